@@ -1,0 +1,55 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's shared file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+
+    @property
+    def uri(self) -> str:
+        return self._path.toString()
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        if not self._fs.exists(self._path):
+            return []
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        unfinished = self._new_path(self._path, f"_{uuid4().hex}.unfinished")
+        stream = self._fs.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.contains(name) or not self._fs.rename(unfinished, self._new_path(self._path, name)):
+            self._fs.delete(unfinished, False)
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def create_temporary_child(self, prefix: str) -> str:
+        """Make a new folder inside this one that is removed when the application ends."""
+        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return child.toString()
