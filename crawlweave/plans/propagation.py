@@ -135,7 +135,9 @@ def _fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
     busy = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_PARTITION_ROWS))
     settings = {
         "spark.sql.adaptive.enabled": "false",
+        # These two act on size estimates, which mean nothing after a few steps.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         "spark.sql.shuffle.partitions": str(max(2, busy, ceil(rows / MAX_PARTITION_ROWS))),
     }
     before = {key: spark.conf.get(key, None) for key in settings}
