@@ -101,13 +101,19 @@ def bulk_load(store: Store, batch: DataFrame, now: datetime) -> Load:
         changed_pages=book.ids_with("page_version", "url_id"),
         append={QUARANTINE: faulty},
     )
-    outcome = """
-        CASE WHEN rule IS NOT NULL THEN rule
-             WHEN writes_page IS NULL THEN 'duplicate'
-             WHEN writes_page THEN 'merged'
-             ELSE 'page_taken' END"""
-    merged = judged.join(records.select("seq", "writes_page"), "seq", "left")
-    return Load(loaded, merged.selectExpr("seq", "url", f"{outcome} AS outcome"))
+    page_writers = book.rows.selectExpr("url AS page_url", "page_version AS version", "true AS won")
+    merged = records.join(page_writers, ["page_url", "version"], "left").selectExpr(
+        "seq", "IF(won, 'merged', 'page_taken') AS fate"
+    )
+    outcomes = judged.join(merged, "seq", "left").selectExpr(
+        "seq", "url", "coalesce(rule, fate, 'duplicate') AS outcome"
+    )
+    return Load(loaded, outcomes)
+
+
+def load_strictly(store: Store, batch: DataFrame, now: datetime) -> Store:
+    """Merge one typed batch whole, or raise ``merge.InvalidBatchError`` and change nothing."""
+    return store.publish(merge.ingest_batch(store.state, batch, now))
 
 
 def replay_feeds(store: Store, batches: DataFrame, updates: DataFrame) -> Store:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlweave.operators.graph.pagerank import INITIAL_DELTA, RankSettings
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import (
+    checkpoint,
     checkpoint_measured,
     materialize,
     materialize_measured,
@@ -77,7 +78,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     backward = edges.selectExpr("destination AS source", "source AS destination")
 
     def summed(graph: Graph, scores: DataFrame) -> DataFrame:
-        return graph.send(scores, "score").groupBy("id").agg(F.sum("score").alias("score"))
+        sums = graph.send(scores, "score").groupBy("id").agg(F.sum("score").alias("score"))
+        return checkpoint(sums, eager=False)
 
     def scaled(scores: DataFrame) -> DataFrame:
         scores, figures = checkpoint_measured(scores, total=F.sum("score"))

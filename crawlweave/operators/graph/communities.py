@@ -3,81 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.plans.frames import union_all
-from crawlweave.plans.lineage import checkpoint_measured, materialize
-from crawlweave.plans.propagation import Graph, prepared_graph
+from crawlweave.operators.graph.contraction import (
+    between_groups,
+    both_ways,
+    final_labels,
+    group_labels,
+)
+from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.skew import lookup
 
 
 def link_communities(
-    edges: DataFrame, max_iterations: int = 20, settled_share: float = 0.01
+    edges: DataFrame, resolution: float = 1.0, min_progress: float = 0.01
 ) -> DataFrame:
-    """Divide the nodes that have a neighbor into communities, by label propagation.
+    """Divide the nodes that have a neighbor into communities of high modularity.
 
-    Each node repeatedly takes the label with the most weight among its neighbors (Raghavan, Albert
-    and Kumara). A tie weighs its edges over the square root of the neighbor's degree, so that a
-    page that everyone links to does not pull the whole crawl into one community. The result does
-    not depend on partitioning.
+    Every node starts as a community. At each level, each community joins the neighbor with which it
+    shares the most edges beyond what their degrees would give by chance, if there is one. This is
+    the greedy method of Clauset, Newman and Moore with all merges of a level done at once. A page
+    that everyone links to is expected to be linked to, so it does not pull the crawl together.
 
     Returns per ``id`` its ``community_id`` (the lowest id), the ``community_size``, the
-    ``internal_edges``, and the ``internal_share`` of the community's edge ends that stay inside.
-    A small community with a share near 1 and many edges is a link ring.
+    ``internal_edges``, and the ``internal_share`` of the community's edge ends that stay inside. A
+    small community with many edges and a share near 1 is a link ring.
 
     Args:
-        edges: Distinct edges without self-loops.
-        max_iterations: The most passes over the edges.
-        settled_share: The search ends when fewer than this share of the nodes want to move.
+        edges: Distinct edges without self-loops. Their direction is ignored.
+        resolution: Higher values give smaller communities.
+        min_progress: The last level is the first to bring at most this share of the edges inside.
     """
-    both_ways = edges.selectExpr(
-        "stack(2, source, destination, destination, source) AS (source, destination)"
-    )
-    ties = materialize(both_ways.groupBy("source", "destination").agg(F.count("*").alias("edges")))
-    with prepared_graph(ties) as graph:
-        labels = graph.senders().selectExpr("id", "id AS label")
-        for iteration in range(max_iterations):
-            labels, nodes = checkpoint_measured(
-                _vote(graph, labels.select("id", "label"), iteration),
-                all=F.count("*"),
-                restless=F.count_if("restless"),
-            )
-            if nodes["restless"] <= settled_share * nodes["all"]:
-                break
-    return _describe(labels.select("id", "label"), ties)
+    ties, size = materialize_measured(edges.withColumn("weight", F.lit(1)), edges=F.count("*"))
+    levels, outside = [], size["edges"]
+    while True:
+        parents = _best_neighbors(ties, resolution / max(2 * size["edges"], 1))
+        levels.append(materialize(group_labels(parents)))
+        merged = between_groups(ties, levels[-1]).groupBy("source", "destination")
+        ties, now = materialize_measured(
+            merged.agg(F.sum("weight").alias("weight")),
+            outside=F.expr("coalesce(sum(IF(source = destination, 0, weight)), 0)"),
+        )
+        if outside - now["outside"] <= min_progress * size["edges"]:
+            return _describe(materialize(final_labels(levels)), ties)
+        outside = now["outside"]
 
 
-def _vote(graph: Graph, labels: DataFrame, iteration: int) -> DataFrame:
-    """One pass. A quarter of the nodes sit it out, or two neighbors could swap labels forever."""
-    # Whole numbers add up to the same total in any order.
-    votes = graph.send(labels, "label", "ceil(edge.edges * 1e6 / sqrt(out_degree)) AS weight")
-    tallies = (
-        union_all([votes, labels.selectExpr("id", "label", "1L AS weight", "label AS held")])
-        .groupBy("id", "label")
-        .agg(F.sum("weight").alias("weight"), F.max("held").alias("held"))
-    )
-    chosen = tallies.groupBy("id").agg(
-        F.expr("max_by(label, (weight, xxhash64(label))) AS wanted"), F.max("held").alias("held")
-    )
-    return chosen.selectExpr(
-        "id",
-        f"IF(pmod(xxhash64(id, {iteration}), 4) = 0, held, wanted) AS label",
-        "wanted != held AS restless",
-    )
+def _best_neighbors(ties: DataFrame, chance: float) -> DataFrame:
+    """Each ``id``'s ``parent``: the neighbor that gains the most modularity, or else itself."""
+    ends = both_ways(ties).groupBy("id", "neighbor").agg(F.sum("weight").alias("weight"))
+    volumes = both_ways(ties).groupBy("id").agg(F.sum("weight").alias("volume"))
+    ends = lookup(lookup(ends, volumes, "id"), volumes.toDF("neighbor", "other_volume"), "neighbor")
+    gain = f"IF(id = neighbor, 0, weight - double(volume) * other_volume * {chance}D) AS gain"
+    best = "IF(max(gain) > 0, max_by(neighbor, (gain, xxhash64(neighbor))), id) AS parent"
+    return ends.selectExpr("id", "neighbor", gain).groupBy("id").agg(F.expr(best))
 
 
 def _describe(labels: DataFrame, ties: DataFrame) -> DataFrame:
-    ends = lookup(ties, labels.selectExpr("id AS source", "label"), "source")
-    ends = lookup(ends, labels.selectExpr("id AS destination", "label AS other"), "destination")
-    volumes = ends.groupBy("label").agg(
-        F.expr("sum(IF(label = other, edges, 0)) AS inside"), F.sum("edges").alias("volume")
+    """Add the figures of each node's community, given the ``ties`` between communities."""
+    inside = "sum(IF(id = neighbor, weight, 0))"
+    cohesion = both_ways(ties).groupBy(F.col("id").alias("label"))
+    cohesion = cohesion.agg(
+        F.expr(f"{inside} DIV 2 AS internal_edges"),
+        F.expr(f"{inside} / sum(weight) AS internal_share"),
     )
-    communities = (
-        labels.groupBy("label")
-        .agg(F.min("id").alias("community_id"), F.count("*").alias("community_size"))
-        .join(volumes, "label")
-        .selectExpr(
-            "* EXCEPT (inside, volume)",
-            "inside DIV 2 AS internal_edges",
-            "inside / volume AS internal_share",
-        )
+    names = labels.groupBy("label").agg(
+        F.min("id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(labels, communities, "label").drop("label")
+    return lookup(labels, names.join(cohesion, "label"), "label").drop("label")

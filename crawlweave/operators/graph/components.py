@@ -5,12 +5,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.operators.graph.contraction import (
+    between_groups,
+    both_ways,
+    final_labels,
+    group_labels,
+    with_end_labels,
+)
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.propagation import prepared_graph, until_settled
 from crawlweave.plans.skew import lookup
 
-_BOTH_WAYS = "stack(2, source, destination, destination, source)"
 # The label of the node that a sweep starts from; no other is lower.
 _PIVOT_LABEL = -(2**63)
 
@@ -18,41 +24,17 @@ _PIVOT_LABEL = -(2**63)
 def connected_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``id`` with a neighbor, equal where a path joins them in any direction.
 
-    Randomised contraction: every node merges into the one with the lowest hash among itself and its
-    neighbors, and the smaller graph is contracted in turn. The number of levels is logarithmic in
-    the number of nodes, also for long chains.
+    Randomised contraction: every node joins its neighbor with the lowest hash, and the smaller graph
+    is contracted in turn. The number of levels is logarithmic in the nodes, also for long chains.
     """
-    edges = edges.where("source != destination")
-    levels = []
-    for seed in count():
+    edges, levels = edges.where("source != destination"), []
+    while True:
         edges, size = materialize_measured(edges, edges=F.count("*"))
         if levels and not size["edges"]:
-            break
-        nearest = f"min_by(neighbor, xxhash64(neighbor, {seed}))"
-        merges = (
-            edges.selectExpr(f"{_BOTH_WAYS} AS (id, neighbor)")
-            .groupBy("id")
-            .agg(F.expr(f"{nearest} AS label"))
-            .selectExpr("id", f"IF(xxhash64(label, {seed}) < xxhash64(id, {seed}), label, id) AS label")
-        )
-        levels.append(merges)
-        edges = (
-            _with_end_labels(edges, merges)
-            .where("source_label != destination_label")
-            .selectExpr(
-                "least(source_label, destination_label) AS source",
-                "greatest(source_label, destination_label) AS destination",
-            )
-            .distinct()
-        )
-
-    labels = levels.pop()
-    for merges in reversed(levels):
-        final = labels.selectExpr("id AS label", "label AS final")
-        labels = lookup(merges, final, "label", "left").selectExpr(
-            "id", "coalesce(final, label) AS label"
-        )
-    return labels
+            return final_labels(levels)
+        parent = F.expr(f"min_by(neighbor, xxhash64({len(levels)}, neighbor)) AS parent")
+        levels.append(materialize(group_labels(both_ways(edges).groupBy("id").agg(parent))))
+        edges = between_groups(edges, levels[-1]).where("source != destination").distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,7 +64,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         open_nodes = labels.where("upstream != downstream").selectExpr(
             "id", "(upstream, downstream) AS label"
         )
-        alike = _with_end_labels(remaining, open_nodes).where("source_label = destination_label")
+        alike = with_end_labels(remaining, open_nodes).where("source_label = destination_label")
         remaining, size = _trimmed(alike.select("source", "destination"))
         if not size:
             break
@@ -102,12 +84,6 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return placed.selectExpr(*components.columns, f"{region} AS region")
 
 
-def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("source", "destination"):
-        edges = lookup(edges, labels.selectExpr(f"id AS {end}", f"label AS {end}_label"), end)
-    return edges
-
-
 def _name_components(labels: DataFrame) -> DataFrame:
     labels = materialize(labels)
     names = labels.groupBy("label").agg(

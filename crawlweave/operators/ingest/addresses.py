@@ -1,8 +1,12 @@
 """The address book of a merge: all that its records say about each address, and the address's id.
 
-Any number of batches is merged at once. Each record carries the ``version`` of its batch, and the
-book keeps, per address, the version that last wrote each thing about it. A record is then a winner
-if it finds its own version there, which is a join on a unique key however hot the address is.
+Any number of batches is merged at once. Each record carries a ``version``, and the book keeps, per
+address, the highest version that wrote each thing about it. A record is then a winner if it finds
+its own version there, which is a join on a unique key however hot the address is.
+
+Besides a record's own fields, a merge needs ``received_at``, ``page_url``, the flags ``writes_page``
+and ``writes_redirect`` on those that compete for either, and ``batch_version``, which no ``version``
+of the same batch exceeds. ``payloads.accepted`` and ``staging.ready_to_merge`` provide them.
 """
 
 from dataclasses import dataclass
@@ -56,7 +60,7 @@ def mentions(records: DataFrame) -> DataFrame:
             named(
                 "url",
                 "version AS fetch_version",
-                "IF(redirect_type IS NULL, version, NULL) AS clear_version",
+                "IF(redirect_type IS NULL, batch_version, NULL) AS clear_version",
             ),
             named("old_url", "IF(writes_redirect, version, NULL) AS redirect_version"),
             named("canonical_url"),

@@ -104,16 +104,16 @@ def clear_redirects(redirects: DataFrame, book: AddressBook) -> DataFrame:
 def redirect_writes(records: DataFrame, book: AddressBook) -> DataFrame:
     """The records' redirects by source ``id``, and whether each is ``standing``.
 
-    It is not if a direct fetch of the source comes later, or in the same batch.
+    It is not if the source is fetched directly in the same batch or later, or is evicted later.
     """
     writes = records.where("writes_redirect").selectExpr(
         "old_url AS url", "url AS target", "redirect_type", "received_at", "version"
     )
     sources = book.rows.where("redirect_version IS NOT NULL").select(
-        "url", "id", "redirect_version", "clear_version"
+        "url", "id", "first_seen_at", "redirect_version", "clear_version"
     )
-    standing = F.expr("clear_version IS NULL OR version > clear_version")
-    return lookup(writes, sources, "url").withColumn("standing", standing)
+    standing = F.expr("(clear_version >= version) IS NOT TRUE AND first_seen_at <= received_at")
+    return lookup(writes, sources, "url").withColumn("standing", standing).drop("first_seen_at")
 
 
 def upsert_redirects(redirects: DataFrame, writes: DataFrame, book: AddressBook) -> DataFrame:

@@ -1,10 +1,11 @@
 """What a batch would change, worked out without changing anything."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crawlweave.operators.ingest import rules
+from crawlweave.operators.ingest.staging import page_winners
+from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize
-from crawlweave.plans.ordering import top_per_group
 from crawlweave.plans.skew import lookup
 from crawlweave.schemas import CONTENT_FIELDS, TEXT_FIELDS
 from crawlweave.state import CrawlState
@@ -23,7 +24,9 @@ def link_changes(state: CrawlState, records: DataFrame) -> DataFrame:
     stored = lookup(lookup(state.links, sources, "source_url_id"), destinations, "destination_url_id")
     ends = ["source_url", "destination_url"]
     return (
-        found.join(stored.selectExpr(*ends, "true AS stored"), ends, "full")
+        union_all([found, stored.selectExpr(*ends, "true AS stored")])
+        .groupBy(*ends)
+        .agg(F.max("found").alias("found"), F.max("stored").alias("stored"))
         .where("found IS NULL OR stored IS NULL")
         .selectExpr(*ends, "IF(found, 'added', 'removed') AS change")
     )
@@ -31,8 +34,7 @@ def link_changes(state: CrawlState, records: DataFrame) -> DataFrame:
 
 def page_writes(state: CrawlState, records: DataFrame) -> DataFrame:
     """The record that wins each page, with the page's row as the struct ``stored``, if it exists."""
-    claims = records.selectExpr("seq", "url", f"{rules.PAGE_URL} AS page_url", *CONTENT_FIELDS)
-    winners = top_per_group(claims, ["page_url"], ["seq"], 1).drop("position")
+    winners = page_winners(records).select("seq", "url", "page_url", *CONTENT_FIELDS)
     addresses = state.urls.selectExpr("url AS page_url", "id AS url_id")
     winners = materialize(winners.join(addresses, "page_url", "left"))
     touched = state.pages.join(winners.select("url_id", "page_url"), "url_id")

@@ -30,20 +30,10 @@ def usable_records(batch: DataFrame) -> DataFrame:
     return dedup_batch(batch.where(rules.first_broken_rule().isNull()))
 
 
-def with_winners(records: DataFrame) -> DataFrame:
-    """Add ``page_url``, and ``writes_page`` and ``writes_redirect`` for the first claim to each."""
-
-    def first_claims(claimants: DataFrame, claim: str, flag: str) -> DataFrame:
-        firsts = claimants.groupBy(F.expr(claim)).agg(F.min("seq").alias("seq"))
-        return firsts.selectExpr("seq", f"true AS {flag}")
-
-    redirected = records.where(f"{rules.REDIRECTED_URL} IS NOT NULL")
-    return (
-        records.join(first_claims(records, rules.PAGE_URL, "writes_page"), "seq", "left")
-        .join(first_claims(redirected, "old_url", "writes_redirect"), "seq", "left")
-        .fillna(False, ["writes_page", "writes_redirect"])
-        .withColumn("page_url", F.expr(rules.PAGE_URL))
-    )
+def page_winners(records: DataFrame) -> DataFrame:
+    """The first record for each ``page_url``, the address that its content is stored under."""
+    claims = records.withColumn("page_url", F.expr(rules.PAGE_URL))
+    return top_per_group(claims, ["page_url"], ["seq"], 1).drop("position")
 
 
 def validate_batch(batch: DataFrame) -> DataFrame:
@@ -52,14 +42,28 @@ def validate_batch(batch: DataFrame) -> DataFrame:
     A record that loses to an earlier one of its url is not checked, and only the record that wins
     a page needs content.
     """
-    conditions = rules.ADDRESS_RULES | {
-        rule: f"writes_page AND ({broken})" for rule, broken in rules.PAGE_RULES.items()
+    verdicts = {
+        "address_faults": rules.broken_rules(rules.ADDRESS_RULES),
+        "page_faults": rules.broken_rules(rules.PAGE_RULES),
     }
-    records = with_winners(dedup_batch(batch))
-    return records.select("seq", F.explode(rules.broken_rules(conditions)).alias("rule"))
+    kept = dedup_batch(batch.withColumns(verdicts))
+    return kept.selectExpr("seq", "explode(address_faults) AS rule").union(
+        page_winners(kept).selectExpr("seq", "explode(page_faults) AS rule")
+    )
 
 
 def ready_to_merge(records: DataFrame, now: datetime) -> DataFrame:
-    """Turn sound records, one per url, into the input of a merge at the time ``now``."""
-    stamped = {"received_at": timestamp(now), "version": F.lit(0)}
-    return materialize(with_winners(records).withColumns(stamped))
+    """Turn sound records, one per url, into the input of a merge at the time ``now``.
+
+    A merge lets the highest ``version`` win, so the versions here count down with ``seq``.
+    """
+    return materialize(
+        records.withColumn("received_at", timestamp(now)).selectExpr(
+            "*",
+            "-CAST(seq AS DECIMAL(20, 0)) AS version",
+            f"{2**63}BD AS batch_version",
+            f"{rules.PAGE_URL} AS page_url",
+            "true AS writes_page",
+            f"{rules.REDIRECTED_URL} IS NOT NULL AS writes_redirect",
+        )
+    )

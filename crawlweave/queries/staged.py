@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.jobs.ingest import bulk_load, prepare_load
+from crawlweave.jobs.ingest import bulk_load, load_strictly, prepare_load
 from crawlweave.operators import listings
 from crawlweave.operators.ingest import addresses, merge, previews, staging
 from crawlweave.queries.trial import LOAD_TIME, trial_store
@@ -53,6 +53,13 @@ def bulk_load_with_quarantine(
     return accounted.unionByName(others, allowMissingColumns=True).drop("url")
 
 
+def ingest_batch(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
+    """Merge the batch's sound records by the all-or-nothing path, and list the whole store."""
+    data = DataFolder(spark, data_dir)
+    sound = staging.with_fault(data.read("staged_pages")).where("rule IS NULL").drop("rule")
+    return listings.list_rows(load_strictly(trial_store(data), sound, now).state)
+
+
 def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first whole record of each address in the batch, before any validation."""
     records = staging.dedup_batch(DataFolder(spark, data_dir).read("staged_pages"))

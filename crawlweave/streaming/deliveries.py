@@ -1,14 +1,19 @@
 """Running a stream that applies each delivery to the tables of a folder."""
 
+import logging
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlweave.sources.snapshots import Snapshot
+from crawlweave.sources.snapshots import ConcurrentWriteError, Snapshot
+
+log = logging.getLogger(__name__)
 
 Handler = Callable[[Snapshot, DataFrame], object]
+# How often a delivery is tried when other jobs keep publishing to the same folder first.
+MAX_ATTEMPTS = 10
 
 
 def follow(
@@ -32,7 +37,7 @@ def follow(
         rows.createOrReplaceGlobalTempView(view)
         try:
             shared_views = spark.conf.get("spark.sql.globalTempDatabase")
-            handle(Snapshot.latest(spark, path), spark.table(f"{shared_views}.{view}"))
+            _apply(handle, path, spark.table(f"{shared_views}.{view}"))
         finally:
             spark.catalog.dropGlobalTempView(view)
 
@@ -48,3 +53,14 @@ def catch_up(stream: DataFrame, path: str, name: str, handle: Handler) -> Snapsh
     """``follow`` the input that is there now, and return the tables afterwards."""
     follow(stream, path, name, handle).awaitTermination()
     return Snapshot.latest(stream.sparkSession, path)
+
+
+def _apply(handle: Handler, path: str, rows: DataFrame) -> None:
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        try:
+            handle(Snapshot.latest(rows.sparkSession, path), rows)
+            return
+        except ConcurrentWriteError:
+            if attempt == MAX_ATTEMPTS:
+                raise
+            log.info("Another job published to %s first; applying the delivery again.", path)

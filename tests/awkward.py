@@ -313,6 +313,7 @@ class AwkwardCrawl:
             too_long = TOO_LONG if name in ("url", "icon") else None
             value = self.random.choice([too_long, self.random.choice(store[BACKUP_STRUCTS[struct]])[name]])
             damaged.append({struct: fields | {name: value}})
-        odd = [{}, rows[0] | rows[-1], {"url_row": {}}]
+        dangling = rows[0]["url_row"] | {"id": 500, "url": "lost alias", "canonical_url_id": 501}
+        odd = [{}, rows[0] | rows[-1], {"url_row": {}}, {"url_row": dangling}]
         kept = self.random.sample(rows, len(rows) * 4 // 5)
         return [row | {"row_id": n} for n, row in enumerate(self.arrival(kept + damaged + odd))]

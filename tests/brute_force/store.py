@@ -185,7 +185,14 @@ def ingest_crawl_batches(tables):
 
 
 def bootstrap_store_from_files(tables):
-    store = PlainStore().ingest(tables)
+    return _all_rows(PlainStore().ingest(tables))
+
+
+def ingest_batch(tables):
+    return _all_rows(loaded(tables))
+
+
+def _all_rows(store):
     rows = [("urls", *row) for row in pick(store.profiles(), "url canonical_url created_at")]
     rows += [("links", *link, None) for link in store.listed_links()]
     rows += [("redirects", *row[:2], row[-1]) for row in store.listed_redirects()]

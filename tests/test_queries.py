@@ -1,10 +1,9 @@
 """Every query with an exact answer, against its brute-force version."""
 
-import inspect
-
 import pytest
 
-from crawlweave.queries import batches, links, ranks, scheduling, search, staged, streams, upkeep
+from crawlweave.queries import batches, models, staged
+from crawlweave.queries.catalog import all_queries
 from tests.brute_force import backups, graph, monitors, records, store
 from tests.brute_force import ranks as plain_ranks
 from tests.brute_force import search as plain_search
@@ -15,25 +14,15 @@ BRUTE_FORCE = {
     for module in (backups, graph, monitors, records, store, plain_ranks, plain_search)
     for name, function in vars(module).items()
 }
-ALL_QUERIES = [
-    function
-    for module in (upkeep, batches, staged, links, ranks, search, scheduling, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
 EXACT_QUERIES = [
     query
-    for query in ALL_QUERIES
-    if not query.__name__.startswith("approx_") and query is not links.link_communities
+    for name, query in all_queries().items()
+    if query.__module__ != models.__name__ and not name.startswith(("approx_", "link_communities"))
 ]
 ISSUING_IDS = (batches.ingest_crawl_batches, staged.register_new_urls, staged.upsert_urls)
 
 
-def name_of(query):
-    return query.__name__
-
-
-@pytest.mark.parametrize("query", EXACT_QUERIES, ids=name_of)
+@pytest.mark.parametrize("query", EXACT_QUERIES)
 def test_query_matches_brute_force(query, result, dataset):
     stored_ids = [0, *(row["id"] for row in dataset["crawl_urls"])]
     highest = max(stored_ids) if query in ISSUING_IDS else None
@@ -45,6 +34,6 @@ def test_query_matches_brute_force(query, result, dataset):
     )
 
 
-@pytest.mark.parametrize("query", ISSUING_IDS, ids=name_of)
+@pytest.mark.parametrize("query", ISSUING_IDS)
 def test_ids_are_distinct(query, result):
     assert len({row.id for row in result.rows}) == len(result.rows)
