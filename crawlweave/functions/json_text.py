@@ -66,7 +66,7 @@ def member(members: str, key: str) -> str:
 
 def may_be_respelled(parsed: str) -> str:
     """A SQL condition: the text begins as Spark's spelling of a number or container would."""
-    return f"""{parsed} RLIKE r'\\A[-0-9"{{\\[]'"""
+    return f"""contains('-0123456789"{{[', left({parsed}, 1))"""
 
 
 def as_written(parsed: str, source: str) -> str:

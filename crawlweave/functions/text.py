@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"[\p{L}\p{N}]+"
+# The range a-z adds nothing to the letters, but testing it first halves the time.
+_TOKEN = r"[a-z\p{L}\p{N}]+"
 # A dotted capital I lower-cases to an i and a combining mark, so it ends the token it stands in.
 _TOKEN_AS_WRITTEN = r"[\p{L}\p{N}&&[^İ]]++İ?|İ"
 _SEPARATOR = r"[^\p{L}\p{N}]*+"

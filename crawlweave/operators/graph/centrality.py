@@ -33,34 +33,26 @@ def random_walk_rank(
     starts, size = materialize_measured(starts.select("id"), rows=F.count("*"))
     if not size["rows"]:
         return starts.withColumn("rank", F.lit(0.0))
-    flow = "rank * edge.share" if "share" in edges.columns else "rank / out_degree"
-    stranded = F.expr("coalesce(sum(IF(has_exit, 0, rank)), 0D)")
-    traits = [F.expr("coalesce(max(restart), 0D) AS restart"), F.max("has_exit").alias("has_exit")]
+    inflow = f"sum(rank {'* share' if 'share' in edges.columns else '/ out_degree'}) AS inflow"
+    stranded = F.expr("sum(IF(has_exit, 0, rank))")
 
     with prepared_graph(edges, size["rows"]) as graph:
-        nodes = union_all(
-            [
-                starts.withColumn("restart", F.lit(1 / size["rows"])),
-                graph.senders().withColumn("has_exit", F.lit(True)),
-            ]
+        nodes = union_all([graph.nodes(), starts.withColumn("restart", F.lit(1 / size["rows"]))])
+        nodes = nodes.groupBy("id").agg(
+            F.expr("coalesce(max(restart), 0) AS restart"), F.expr("max(has_exit) AS has_exit")
         )
         vector, figures = checkpoint_measured(
-            nodes.groupBy("id").agg(*traits).withColumn("rank", F.col("restart")), stranded=stranded
+            nodes.selectExpr("*", "restart AS rank"), stranded=stranded
         )
         iterations = 0
         while settings.goes_on(iterations, figures.get("delta", INITIAL_DELTA)):
             restarting = 1 - settings.damping + settings.damping * figures["stranded"]
-            inflows = graph.send(vector.where("rank > 0"), f"{flow} AS inflow")
-            gathered = (
-                union_all([inflows, vector.select("id", "restart", "has_exit", "rank")])
-                .groupBy("id")
-                .agg(*traits, F.max("rank").alias("old_rank"), F.sum("inflow").alias("inflow"))
-            )
-            rank = f"{restarting}D * restart + {settings.damping}D * coalesce(inflow, 0)"
+            rank = f"{restarting}D * restart + {settings.damping}D * coalesce(inflow, 0) AS rank"
+            moved = graph.exchange(vector, inflow, senders="rank > 0")
             vector, figures = checkpoint_measured(
-                gathered.selectExpr("* EXCEPT (inflow)", f"{rank} AS rank"),
+                moved.selectExpr("id", "restart", "has_exit", rank, "rank AS old_rank"),
                 stranded=stranded,
-                delta=F.expr("sum(abs(rank - coalesce(old_rank, 0)))"),
+                delta=F.expr("sum(abs(rank - old_rank))"),
             )
             iterations += 1
     return vector.where("rank > 0").select("id", "rank")
@@ -78,15 +70,14 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     backward = edges.selectExpr("destination AS source", "source AS destination")
 
     def summed(graph: Graph, scores: DataFrame) -> DataFrame:
-        sums = graph.send(scores, "score").groupBy("id").agg(F.sum("score").alias("score"))
-        return checkpoint(sums, eager=False)
+        return checkpoint(graph.send(scores, "sum(score) AS score"), eager=False)
 
     def scaled(scores: DataFrame) -> DataFrame:
         scores, figures = checkpoint_measured(scores, total=F.sum("score"))
         return scores.selectExpr("id", f"score / {figures['total'] or 1.0}D AS score")
 
     with prepared_graph(edges) as links, prepared_graph(backward) as backlinks:
-        authorities = summed(links, links.senders().withColumn("score", F.lit(1.0)))
+        authorities = summed(links, links.nodes().selectExpr("id", "1D AS score"))
         for iteration in range(1, iterations):
             if iteration % _HITS_ITERATIONS_PER_CHECK == 0:
                 authorities = scaled(authorities)

@@ -137,24 +137,20 @@ def _sweep(edges: DataFrame, pivot: int, seed: int = 0) -> DataFrame:
     )
 
     def spread(labels: DataFrame) -> DataFrame:
-        offers = graph.send(
-            labels.where("changed"),
-            "IF(edge.forward, upstream, NULL) AS offered_up",
-            "IF(edge.forward, NULL, downstream) AS offered_down",
-        )
-        lowered = "min(offered_up) < min(upstream) OR min(offered_down) < min(downstream)"
-        return (
-            union_all([labels.drop("changed"), offers])
-            .groupBy("id")
-            .agg(
-                F.expr("least(min(upstream), min(offered_up)) AS upstream"),
-                F.expr("least(min(downstream), min(offered_down)) AS downstream"),
-                F.expr(f"({lowered}) IS TRUE AS changed"),
-            )
+        return graph.exchange(
+            labels,
+            "min(IF(forward, upstream, NULL)) AS offered_up",
+            "min(IF(forward, NULL, downstream)) AS offered_down",
+            senders="changed",
+        ).selectExpr(
+            "id",
+            "least(upstream, offered_up) AS upstream",
+            "least(downstream, offered_down) AS downstream",
+            "(offered_up < upstream OR offered_down < downstream) IS TRUE AS changed",
         )
 
     with prepared_graph(two_way) as graph:
-        start = graph.senders().selectExpr(
+        start = graph.nodes().selectExpr(
             "id", f"{own} AS upstream", f"{own} AS downstream", "true AS changed"
         )
         return until_settled(start, spread)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlweave.operators.graph.resolution import link_edges
-from crawlweave.plans.frames import literal_frame, union_all
-from crawlweave.plans.lineage import checkpoint_measured
+from crawlweave.plans.frames import literal_frame
+from crawlweave.plans.lineage import checkpoint, checkpoint_measured
 from crawlweave.plans.propagation import Graph, prepared_graph, until_settled
 from crawlweave.state import CrawlState
 
@@ -139,39 +139,35 @@ def rank_dropouts(state: CrawlState, steps: int = RankSettings.max_iterations) -
     """
 
     def peel(nodes: DataFrame) -> DataFrame:
-        losses = graph.send(nodes.where("changed"), "-1L AS sources", "step + 1 AS due")
-        merged = union_all([nodes.drop("changed"), losses]).groupBy("id")
-        dropping = f"sum(sources) = 0 AND (max(due) <= {steps}) IS TRUE"
-        return merged.agg(
-            F.sum("sources").alias("sources"),
-            F.expr(f"IF({dropping}, max(due), max(step)) AS step"),
-            F.expr(f"{dropping} AS changed"),
+        losses = graph.exchange(nodes, "count(*) AS lost", "max(step) + 1 AS due", senders="changed")
+        drops = f"(lost = sources AND due <= {steps}) IS TRUE"
+        return losses.selectExpr(
+            "id",
+            "sources - coalesce(lost, 0) AS sources",
+            f"IF({drops}, due, step) AS step",
+            f"{drops} AS changed",
         )
 
     with prepared_graph(link_edges(state), state.urls.count()) as graph:
-        everyone = state.urls.selectExpr("id", "0L AS sources")
-        degrees = union_all([everyone, graph.send(everyone, "1L AS sources")]).groupBy("id")
-        unlinked = f"sum(sources) = 0 AND {steps} >= 1"
-        nodes = degrees.agg(
-            F.sum("sources").alias("sources"),
-            F.expr(f"IF({unlinked}, 1, NULL) AS step"),
-            F.expr(f"{unlinked} AS changed"),
+        nodes = graph.exchange(state.urls.select("id"), "count(*) AS sources").selectExpr(
+            "*", "IF(sources IS NULL, 1, NULL) AS step", "sources IS NULL AS changed"
         )
-        nodes = until_settled(nodes, peel)
-    return nodes.where("step IS NOT NULL").selectExpr("id AS url_id", "step AS dropped_at_step")
+        nodes = until_settled(checkpoint(nodes, eager=False), peel)
+    return nodes.where(f"step <= {steps}").selectExpr("id AS url_id", "step AS dropped_at_step")
 
 
 def _step(graph: Graph, vector: DataFrame, url_count: int, dampings: dict[str, float]) -> DataFrame:
     """The next vector, with each column's previous value beside it as ``old_<column>``."""
-    shares = graph.send(vector, *(f"{column} / out_degree AS {column}" for column in dampings))
-    previous = vector.selectExpr("id", *(f"{column} AS old_{column}" for column in dampings))
+    inflows = [f"sum({column} / out_degree) AS into_{column}" for column in dampings]
     ranks = [
-        F.expr(f"{(1 - damping) / url_count}D + {damping}D * sum({column}) AS {column}")
+        f"{(1 - damping) / url_count}D + {damping}D * into_{column} AS {column}"
         for column, damping in dampings.items()
     ]
-    old_ranks = [F.expr(f"max(old_{column}) AS old_{column}") for column in dampings]
-    gathered = union_all([shares, previous]).groupBy("id").agg(*ranks, *old_ranks)
-    return gathered.where(f"{next(iter(dampings))} IS NOT NULL")
+    return (
+        graph.exchange(vector, *inflows)
+        .where(f"into_{next(iter(dampings))} IS NOT NULL")
+        .selectExpr("id", *ranks, *(f"{column} AS old_{column}" for column in dampings))
+    )
 
 
 def _distance(new: str, old: str) -> Column:

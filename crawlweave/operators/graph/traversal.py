@@ -18,21 +18,20 @@ def link_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     A breadth-first search from all starts at once; every edge carries one message at most.
     """
 
-    def widen(reached: DataFrame) -> DataFrame:
-        offers = graph.send(reached.where("changed"), "depth + 1 AS next_depth", "start AS via")
-        return (
-            union_all([reached.drop("changed"), offers])
-            .groupBy("id")
-            .agg(
-                F.expr("coalesce(min(depth), min(next_depth)) AS depth"),
-                F.expr("coalesce(min(start), min(via)) AS start"),
-                F.expr("min(depth) IS NULL AS changed"),
-            )
+    def widen(nodes: DataFrame) -> DataFrame:
+        offers = ("min(depth) + 1 AS offered", "min(start) AS via")
+        return graph.exchange(nodes, *offers, senders="changed").selectExpr(
+            "id",
+            "coalesce(depth, offered) AS depth",
+            "coalesce(start, via) AS start",
+            "depth IS NULL AND offered IS NOT NULL AS changed",
         )
 
-    origin = materialize(starts.selectExpr("id", "0 AS depth", "id AS start", "true AS changed"))
+    starts = materialize(starts.selectExpr("id", "id AS start"))
     with prepared_graph(edges) as graph:
-        return until_settled(origin, widen)
+        nodes = union_all([graph.nodes(), starts]).groupBy("id").agg(F.min("start").alias("start"))
+        nodes = nodes.selectExpr("*", "nvl2(start, 0, NULL) AS depth", "start IS NOT NULL AS changed")
+        return until_settled(nodes, widen).where("depth IS NOT NULL")
 
 
 def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataFrame:
@@ -49,17 +48,14 @@ def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataF
         precision: The base-2 logarithm of the sketch size.
     """
     with prepared_graph(edges) as graph:
-        arrivals = graph.send(graph.senders().selectExpr("id", "id AS source"), "source")
-        members = arrivals.selectExpr(
-            "stack(3, id, source, 1L, id, id, 0L, source, source, 0L) AS (id, member, direct)"
-        )
-        balls = members.groupBy("id").agg(
-            F.sum("direct").alias("direct"), F.hll_sketch_agg("member", precision).alias("ball")
-        )
+        balls = graph.nodes().groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
+        arriving = f"hll_sketch_agg(member, {precision}) AS arriving"
+        balls = graph.exchange(balls.selectExpr("*", "id AS member"), arriving, "count(*) AS direct")
+        grown = ("id", "direct", "coalesce(hll_union(ball, arriving), ball) AS ball")
+        balls = balls.selectExpr(*grown)
         for _ in range(distance - 1):
-            balls = checkpoint(balls)
-            merged = union_all([balls, graph.send(balls, "ball")]).groupBy("id")
-            balls = merged.agg(F.sum("direct").alias("direct"), F.hll_union_agg("ball").alias("ball"))
+            balls = graph.exchange(checkpoint(balls), "hll_union_agg(ball) AS arriving")
+            balls = balls.selectExpr(*grown)
         estimate = "greatest(direct, hll_sketch_estimate(ball) - 1) AS supporters"
         return checkpoint(balls.where("direct > 0").selectExpr("id", "direct", estimate))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions.text import tokens
 from crawlweave.plans.frames import spread, union_all
+from crawlweave.plans.lineage import materialize_measured
 from crawlweave.plans.skew import lookup
 from crawlweave.schemas import TEXT_FIELDS
 
@@ -48,17 +49,18 @@ class SearchIndex:
         """The BM25 ``weight`` of the given terms on each ``url_id``, and its part per field."""
         statistics = self.term_statistics().join(terms.select("term").distinct(), "term", "semi")
         weight = f"idf * tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * field_length / avgdl))"
+        parts = [total.alias(field) for field, total in per_field_sums("weight").items()]
         return (
             lookup(self.postings_of(terms), statistics, ["field", "term"])
             .withColumn("weight", F.expr(weight))
             .groupBy("term", "url_id")
-            .agg(F.sum("weight").alias("weight"), *per_field_sums("weight"))
+            .agg(F.sum("weight").alias("weight"), *parts)
         )
 
 
-def per_field_sums(column: str) -> list[Column]:
-    """Aggregates that sum ``column`` for each text field, named after the field."""
-    return [F.expr(f"sum(IF(field = '{name}', {column}, 0)) AS {name}") for name in TEXT_FIELDS]
+def per_field_sums(value: str) -> dict[str, Column]:
+    """For each text field, the aggregate that sums the SQL expression ``value`` over its rows."""
+    return {name: F.expr(f"sum(IF(field = '{name}', {value}, 0))") for name in TEXT_FIELDS}
 
 
 def field_tokens(pages: DataFrame) -> DataFrame:
@@ -71,15 +73,33 @@ def field_tokens(pages: DataFrame) -> DataFrame:
 
 def page_postings(pages: DataFrame) -> DataFrame:
     """One row per field, term and page, with the term's ``tf`` and the ``field_length``."""
-    measured = field_tokens(pages).selectExpr("*", "bigint(size(tokens)) AS field_length")
-    # An inner explode would make the optimizer tokenize twice more, to test for emptiness.
-    return (
-        measured.selectExpr("* EXCEPT (tokens)", "explode_outer(tokens) AS term")
-        .where("term IS NOT NULL")
-        .groupBy("field", "term", "url_id", "field_length")
-        .agg(F.count("*").alias("tf"))
-        .select("field", "term", "url_id", "tf", "field_length")
-    )
+    return _counted_tokens(pages).drop("run")
+
+
+def partial_index(pages: DataFrame, terms: DataFrame) -> SearchIndex:
+    """An index that scores like the whole one but holds only each ``term`` of ``terms``.
+
+    It is the cheap way to answer one set of searches from pages that have no stored index.
+    """
+    wanted = terms.select("term").distinct().withColumn("wanted", F.lit(True))
+    # Every field's first posting is written too, to add up the lengths from.
+    rows = lookup(_counted_tokens(pages), wanted, "term", "left").where("wanted OR run = 0")
+    rows, lengths = materialize_measured(rows, **per_field_sums("IF(run = 0, field_length, 0)"))
+    postings = rows.where("wanted").drop("wanted", "run")
+    return SearchIndex(postings, count_terms(postings), **index_totals(pages.count(), lengths))
+
+
+def unstored_index(pages: DataFrame) -> SearchIndex:
+    """An index of which only the ``terms`` are computed now; postings are derived when read."""
+    postings = page_postings(pages)
+    terms, lengths = materialize_measured(count_terms(postings), **per_field_sums("occurrences"))
+    return SearchIndex(postings, terms, **index_totals(pages.count(), lengths))
+
+
+def index_totals(page_count: int, lengths: dict[str, int | None]) -> dict:
+    """An index's ``page_count`` and ``mean_lengths``, given the summed length of each field."""
+    means = {field: (length or 0) / max(page_count, 1) for field, length in lengths.items()}
+    return {"page_count": page_count, "mean_lengths": means}
 
 
 def count_terms(postings: DataFrame) -> DataFrame:
@@ -116,3 +136,24 @@ def posting_changes(old: SearchIndex, new: SearchIndex, url_ids: DataFrame) -> D
         .agg(F.sum("old_tf").alias("old_tf"), F.sum("new_tf").alias("new_tf"))
         .where("old_tf != new_tf")
     )
+
+
+def _counted_tokens(pages: DataFrame) -> DataFrame:
+    """Postings without a shuffle: a field's tokens are sorted, and each ``run`` of them is one."""
+    starts = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i - 1) <=> get(sorted, i))"
+    return (
+        field_tokens(pages)
+        .selectExpr("url_id", "field", "sort_array(tokens) AS sorted")
+        .selectExpr("*", f"{starts} AS starts")
+        # With an inner explode the optimizer would tokenize again, just to test for emptiness.
+        .selectExpr("*", "posexplode_outer(starts) AS (run, start)")
+        .where("start < size(sorted)")
+        .selectExpr(
+            "field",
+            "sorted[start] AS term",
+            "url_id",
+            "bigint(starts[run + 1] - start) AS tf",
+            "bigint(size(sorted)) AS field_length",
+            "run",
+        )
+    )

@@ -1,6 +1,6 @@
 """Passing values along the edges of a graph, step after step.
 
-The edges are shuffled once, into cached adjacency lists. Node values are checkpointed with the same
+The edges are shuffled once, by source, and cached. Node values are checkpointed with the same
 partitioning, so a step shuffles nothing but its messages, which are combined before they travel.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from crawlweave.plans.lineage import checkpoint, checkpoint_measured, materialize_measured
 
-# A node with more edges out has its list cut into parts of about this size, on different tasks.
-MAX_LIST_LENGTH = 50_000
+# A node with more edges out is a hub. Its edges are cut into parts of about this size.
+HUB_DEGREE = 50_000
 # Rows per partition: fewer do not repay a task, more do not fit its hash tables.
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 4_000_000
@@ -28,39 +28,48 @@ class Graph:
     """A directed graph laid out for repeated use. Make one with ``prepared_graph``.
 
     Attributes:
-        lists: ``id``, ``out_degree`` and ``targets`` of the nodes whose list is whole.
-        hubs: ``id``, ``out_degree`` and ``parts`` of the other nodes, or ``None`` without any.
-        hub_lists: ``id``, ``part`` and ``targets`` of those nodes.
+        edges: The edges of ordinary nodes, partitioned by their source, ``id``.
+        hubs: The ``id`` and number of ``parts`` of each hub, or ``None`` if there is no hub.
+        hub_edges: The edges of the hubs, partitioned by ``id`` and ``part``.
     """
 
-    lists: DataFrame
+    edges: DataFrame
     hubs: DataFrame | None = None
-    hub_lists: DataFrame | None = None
+    hub_edges: DataFrame | None = None
 
-    def senders(self) -> DataFrame:
-        """The ``id`` of every node with an edge out."""
-        ids = self.lists.select("id")
-        return ids if self.hubs is None else ids.union(self.hubs.select("id"))
+    def nodes(self) -> DataFrame:
+        """The ``id`` of every node on an edge, and whether it ``has_exit``."""
+        edges = self.edges.select("id", "destination")
+        if self.hubs is not None:
+            edges = edges.union(self.hub_edges.select("id", "destination"))
+        ends = edges.selectExpr("stack(2, id, true, destination, false) AS (id, has_exit)")
+        return ends.groupBy("id").agg(F.expr("max(has_exit) AS has_exit"))
 
-    def send(self, values: DataFrame, *message: str) -> DataFrame:
-        """One row per edge out of a node of ``values``: the receiver's ``id`` and the message.
+    def send(self, values: DataFrame, *aggregates: str) -> DataFrame:
+        """Send ``values`` along the edges and aggregate what arrives at each receiving ``id``.
 
         Args:
             values: At most one row per ``id``.
-            message: SQL expressions over the sender's columns, its ``out_degree`` and the
-                edge's own columns, which are fields of ``edge``.
+            aggregates: Named SQL aggregates over the sender's columns, its ``out_degree`` and the
+                edge's own columns.
         """
         values = values.hint("shuffle_hash")
-        matched = self.lists.join(values, "id")
+        sent = self.edges.join(values, "id")
         if self.hubs is not None:
             copies = self.hubs.join(values, "id").selectExpr(
                 "* EXCEPT (parts)", "explode(sequence(0, parts - 1)) AS part"
             )
-            matched = matched.unionByName(
-                self.hub_lists.join(copies.hint("shuffle_hash"), ["id", "part"]).drop("part")
-            )
-        edges = matched.selectExpr("* EXCEPT (targets)", "explode(targets) AS edge")
-        return edges.selectExpr("edge.destination AS id", *message)
+            from_hubs = self.hub_edges.join(copies.hint("shuffle_hash"), ["id", "part"])
+            sent = sent.unionByName(from_hubs.drop("part"))
+        return sent.groupBy(F.expr("destination AS id")).agg(*map(F.expr, aggregates))
+
+    def exchange(self, values: DataFrame, *aggregates: str, senders: str | None = None) -> DataFrame:
+        """``values`` with the ``aggregates`` of ``send`` beside them, null where nothing arrives.
+
+        If the SQL condition ``senders`` is given, only the rows that meet it are sent.
+        """
+        received = self.send(values.where(senders) if senders else values, *aggregates)
+        return values.join(received.hint("shuffle_hash"), "id", "left")
 
 
 @contextmanager
@@ -69,32 +78,29 @@ def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
 
     Inside the block the session plans with a fixed number of partitions, chosen from the size of
     the graph, because a checkpoint of an adaptive plan forgets its partitioning. Frames that need
-    adaptive execution should be materialized before the block.
+    adaptive execution should be materialized before the block, and threads need a session each.
 
     Args:
         edges: The directed edges.
         node_count: The number of nodes, if many of them may have no edge.
     """
-    spark = edges.sparkSession
     edges, size = materialize_measured(edges, edges=F.count("*"))
     edges = edges.withColumnRenamed("source", "id")
-    edge = F.struct(*(name for name in edges.columns if name != "id"))
-    targets = F.collect_list(edge).alias("targets")
 
     with ExitStack() as stack:
-        stack.enter_context(_fixed_partitions(spark, size["edges"] + node_count))
+        stack.enter_context(_fixed_partitions(edges.sparkSession, size["edges"] + node_count))
 
         def cached(rows: DataFrame) -> DataFrame:
             stack.callback(rows.persist().unpersist)
             return rows
 
-        hubs = _hubs(edges) if size["edges"] > MAX_LIST_LENGTH else None
-        hub_lists = None
+        hubs = _hubs(edges) if size["edges"] > HUB_DEGREE else None
+        hub_edges = None
         if hubs is not None:
             edges, hub_edges = _split_off_hubs(edges, hubs)
-            hub_lists = cached(hub_edges.groupBy("id", "part").agg(targets))
-        lists = edges.groupBy("id").agg(F.count("*").alias("out_degree"), targets)
-        yield Graph(cached(lists), hubs, hub_lists)
+            hubs, hub_edges = hubs.drop("out_degree"), cached(hub_edges.repartition("id", "part"))
+        edges = edges.selectExpr("*", "count(*) OVER (PARTITION BY id) AS out_degree")
+        yield Graph(cached(edges), hubs, hub_edges)
 
 
 def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -109,23 +115,23 @@ def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 def _hubs(edges: DataFrame) -> DataFrame | None:
     degrees = edges.groupBy("id").agg(F.count("*").alias("out_degree"))
-    hubs = degrees.where(f"out_degree > {MAX_LIST_LENGTH}").selectExpr(
-        "*", f"ceil(out_degree / {MAX_LIST_LENGTH}) AS parts"
+    hubs = degrees.where(f"out_degree > {HUB_DEGREE}").selectExpr(
+        "*", f"ceil(out_degree / {HUB_DEGREE}) AS parts"
     )
     hubs, found = checkpoint_measured(hubs, hubs=F.count("*"))
     return hubs if found["hubs"] else None
 
 
 def _split_off_hubs(edges: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges of ordinary nodes, and those of hubs with the part of the list they belong to."""
+    """The edges of ordinary nodes, and those of hubs with their ``out_degree`` and ``part``."""
     salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted_edges = edges.selectExpr("*", f"pmod(hash(destination), {salts}) AS salt")
-    salted_hubs = hubs.selectExpr("id", "parts", f"explode(sequence(0, {salts - 1})) AS salt")
-    marked = salted_edges.join(salted_hubs, ["id", "salt"], "left")
+    salted_hubs = hubs.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    marked = salted_edges.join(salted_hubs.hint("shuffle_hash"), ["id", "salt"], "left")
     return (
-        marked.where("parts IS NULL"),
+        marked.where("parts IS NULL").select(edges.columns),
         marked.where("parts IS NOT NULL").selectExpr(
-            "*", "pmod(xxhash64(destination), parts) AS part"
+            *edges.columns, "out_degree", "pmod(xxhash64(destination), parts) AS part"
         ),
     )
 

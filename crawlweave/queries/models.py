@@ -12,10 +12,11 @@ from crawlweave.functions.times import timestamp
 from crawlweave.learning import forecasts, thesaurus, topics
 from crawlweave.learning.search_ranking import SearchRanker, candidate_features
 from crawlweave.operators.ingest.staging import usable_records
+from crawlweave.operators.search.index import partial_index
 from crawlweave.operators.search.scoring import rank_boosts
-from crawlweave.operators.search.searches import plain_searches, searched_terms
+from crawlweave.operators.search.searches import plain_searches, search_terms, searched_terms
 from crawlweave.plans.lineage import materialize, scratch_path
-from crawlweave.queries.trial import EXPORT_TIME, trial_store
+from crawlweave.queries.trial import EXPORT_TIME
 from crawlweave.sources.tables import DataFolder
 
 # The fifth of the examples that a forecast is judged on. It is trained on all the others.
@@ -31,7 +32,7 @@ def learn_search_ranking(
     """Learn from earlier searchers' choices, and reorder the 20 best matches of later searches."""
     data = DataFolder(spark, data_dir)
     searches = plain_searches(data.read("search_queries"))
-    index = trial_store(data).rebuild_index().index
+    index = partial_index(data.state.pages, search_terms(searches))
     candidates = candidate_features(index, searches, rank_boosts(data.state))
     earlier = F.col("asked_at") < timestamp(train_until)
     path = model_path or scratch_path(spark, "model")

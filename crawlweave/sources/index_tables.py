@@ -11,6 +11,7 @@ from crawlweave.operators.search.index import (
     SearchIndex,
     adjust_terms,
     count_terms,
+    index_totals,
     page_postings,
     per_field_sums,
 )
@@ -88,9 +89,6 @@ def _for_storage(postings: DataFrame, draft: Draft) -> DataFrame:
 
 
 def _write_statistics(draft: Draft, terms: DataFrame, pages: DataFrame) -> None:
-    terms, tokens = measured(terms, **dict(zip(TEXT_FIELDS, per_field_sums("occurrences"))))
-    _, page_count = run_together(draft.base.spark, [lambda: draft.replace(TERMS, terms), pages.count])
-    draft.properties["index"] = {
-        "page_count": page_count,
-        "mean_lengths": {name: (n or 0) / max(page_count, 1) for name, n in tokens.get.items()},
-    }
+    terms, lengths = measured(terms, **per_field_sums("occurrences"))
+    _, count = run_together(draft.base.spark, [lambda: draft.replace(TERMS, terms), pages.count])
+    draft.properties["index"] = index_totals(count, lengths.get)

@@ -63,8 +63,8 @@ def test_dropouts_end_at_the_step_limit(spark):
     "run, brute_force",
     [(ranks.pagerank_step, plain_ranks.pagerank_step), (links.crawl_depth, graph.crawl_depth)],
 )
-def test_splitting_the_lists_of_hubs_changes_nothing(spark, awkward, monkeypatch, run, brute_force):
-    monkeypatch.setattr(propagation, "MAX_LIST_LENGTH", 2)
+def test_splitting_the_edges_of_hubs_changes_nothing(spark, awkward, monkeypatch, run, brute_force):
+    monkeypatch.setattr(propagation, "HUB_DEGREE", 2)
     assert_same_rows(run(spark, awkward.path).collect(), brute_force(awkward))
 
 
