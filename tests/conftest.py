@@ -9,6 +9,8 @@ from crawlweave import build_session
 from tests.awkward import AwkwardCrawl
 from tests.datasets import Dataset
 
+BUILT_DATASETS = ("awkward", "empty")
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -20,7 +22,10 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset_name" in metafunc.fixturenames:
-        metafunc.parametrize("dataset_name", metafunc.config.getoption("datasets").split(","))
+        names = metafunc.config.getoption("datasets").split(",")
+        if metafunc.definition.get_closest_marker("stored_data_only"):
+            names = [name for name in names if name.partition("-")[0] not in BUILT_DATASETS]
+        metafunc.parametrize("dataset_name", names)
 
 
 @pytest.fixture(scope="session")
@@ -54,7 +59,7 @@ def datasets(tmp_path_factory):
     class Datasets(dict):
         def __missing__(self, name):
             kind, _, seed = name.partition("-")
-            if kind in ("awkward", "empty"):
+            if kind in BUILT_DATASETS:
                 tables = AwkwardCrawl(int(seed)).tables() if seed else {}
                 self[name] = Dataset.write(tmp_path_factory.mktemp(kind), **tables)
             else:
