@@ -23,6 +23,7 @@ from crawlweave.operators.integrity import check_integrity
 from crawlweave.operators.listings import table_sizes
 from crawlweave.queries.catalog import all_queries
 from crawlweave.session import build_session
+from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import DataFolder, read_feed
 from crawlweave.streaming import crawl_monitors, evictions, failure_monitors
@@ -48,6 +49,8 @@ _HELP = {
     "max_iterations": "most steps of a ranking",
     "rank_interval": "seconds between two rankings",
     "poll_seconds": "keep running and look for input this often (default: end with the input)",
+    "buckets": "number of buckets",
+    "table": "name of the table",
     "per_host": "most URLs per host",
     "name": "name of the run or query",
 }
@@ -111,14 +114,18 @@ def _load(spark: SparkSession, store: str, pages: str, now: datetime | None = No
 
 
 @command("load-strictly")
-def _load_strictly(spark: SparkSession, store: str, pages: str, now: datetime | None = None) -> None:
+def _load_strictly(
+    spark: SparkSession, store: str, pages: str, now: datetime | None = None
+) -> None:
     """Merge one large batch, or nothing of it if a record is faulty."""
     batch = _read(spark, pages, schemas.STAGED_PAGES)
     ingest.load_strictly(Store.open(spark, store), batch, now or datetime.now(UTC))
 
 
 @command("load-and-rank")
-def _load_and_rank(spark: SparkSession, store: str, pages: str, now: datetime | None = None) -> None:
+def _load_and_rank(
+    spark: SparkSession, store: str, pages: str, now: datetime | None = None
+) -> None:
     """Load a fresh crawl, publish it with new ranks, and show the 20 best URLs."""
     batch = _read(spark, pages, schemas.STAGED_PAGES)
     ranked = ranking.load_and_rank(Store.open(spark, store), batch, now or datetime.now(UTC))
@@ -134,60 +141,81 @@ def _rank(
     max_iterations: int = RankSettings.max_iterations,
 ) -> None:
     """Recompute the link ranks and replace the published ones."""
-    ranking.refresh_ranks(Store.open(spark, store), RankSettings(damping, epsilon, max_iterations))
+    ranking.refresh_ranks(
+        Store.existing(spark, store), RankSettings(damping, epsilon, max_iterations)
+    )
 
 
 @command("evict")
 def _evict(spark: SparkSession, store: str, updates: str) -> None:
     """Apply failure updates and delete the URLs that fail too often."""
-    maintenance.evict(Store.open(spark, store), _read(spark, updates, schemas.FAILURE_UPDATES))
+    maintenance.evict(Store.existing(spark, store), _read(spark, updates, schemas.FAILURE_UPDATES))
 
 
 @command("delete")
 def _delete(spark: SparkSession, store: str, requests: str) -> None:
     """Delete the addresses of the requests whose action is 'delete'."""
     wanted = _read(spark, requests, schemas.URL_REQUESTS).where("action = 'delete'")
-    maintenance.delete(Store.open(spark, store), wanted)
+    maintenance.delete(Store.existing(spark, store), wanted)
 
 
 @command("rekey")
 def _rekey(spark: SparkSession, store: str, changes: str) -> None:
     """Change URL ids, refusing the changes that would break a key."""
-    maintenance.rekey(Store.open(spark, store), _read(spark, changes, schemas.ID_CHANGES))
+    maintenance.rekey(Store.existing(spark, store), _read(spark, changes, schemas.ID_CHANGES))
 
 
 @command("prune")
 def _prune(spark: SparkSession, store: str) -> None:
     """Remove the never-fetched URLs that nothing points at."""
-    maintenance.prune(Store.open(spark, store))
+    maintenance.prune(Store.existing(spark, store))
 
 
 @command("check")
 def _check(spark: SparkSession, store: str) -> int:
     """Audit the store's constraints. The exit status is 1 if any is broken."""
-    broken = check_integrity(Store.open(spark, store).state).where("violations > 0").collect()
+    broken = check_integrity(Store.existing(spark, store).state).where("violations > 0").collect()
     for row in broken:
         print(f"{row.table_name}: {row.violations} rows break {row.rule}")
     return 1 if broken else 0
 
 
+@command("bucket")
+def _bucket(spark: SparkSession, store: str, buckets: int) -> None:
+    """Bucket the pages by id, so that no later job has to shuffle them."""
+    Store.existing(spark, store).bucket_pages(buckets)
+
+
+@command("export")
+def _export(spark: SparkSession, store: str, table: str, output: str) -> None:
+    """Copy the latest version of a table or side table to a plain Parquet folder."""
+    Snapshot.latest(spark, store).read(table).write.parquet(output)
+
+
+@command("list-unused")
+def _list_unused(spark: SparkSession, store: str) -> None:
+    """Print the folders that only older versions need. Nothing is deleted."""
+    for folder in Snapshot.latest(spark, store).unused_folders():
+        print(folder)
+
+
 @command("frontier")
 def _frontier(spark: SparkSession, store: str, per_host: int = 10) -> None:
     """Write the next fetch list and mark its URLs queued."""
-    maintenance.hand_out_frontier(Store.open(spark, store), per_host)
+    maintenance.hand_out_frontier(Store.existing(spark, store), per_host)
 
 
 @command("index")
 def _index(spark: SparkSession, store: str) -> None:
     """Build the search index. From then on every job keeps it in step with the pages."""
-    Store.open(spark, store).rebuild_index()
+    Store.existing(spark, store).rebuild_index()
 
 
 @command("search")
 def _search(spark: SparkSession, store: str, searches: str, output: str) -> None:
     """Write the ten best pages for each search, by text and link rank."""
     queries = _read(spark, searches, schemas.SEARCH_QUERIES)
-    indexing.search(Store.open(spark, store), queries).write.parquet(output)
+    indexing.search(Store.existing(spark, store), queries).write.parquet(output)
 
 
 @command("cycle")
@@ -240,7 +268,7 @@ def _watch_discovery(
     spark: SparkSession, store: str, batches: str, output: str, poll_seconds: float | None = None
 ) -> None:
     """Keep a table of the addresses in the batches that the store did not know at the start."""
-    known = Store.open(spark, store).state.urls
+    known = Store.existing(spark, store).state.urls
     discover = partial(crawl_monitors.discover_addresses, known=known)
     feed = read_feed(spark, batches, schemas.CRAWL_BATCHES)
     follow(feed, output, "feed", discover, poll_seconds).awaitTermination()

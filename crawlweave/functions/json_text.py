@@ -71,4 +71,5 @@ def may_be_respelled(parsed: str) -> str:
 
 def as_written(parsed: str, source: str) -> str:
     """SQL for a value as text: strings as ``parsed``, other values as they stand in ``source``."""
-    return f"""IF({may_be_respelled(parsed)} AND NOT startswith({source}, '"'), {source}, {parsed})"""
+    no_string = f"""NOT startswith({source}, '"')"""
+    return f"IF({may_be_respelled(parsed)} AND {no_string}, {source}, {parsed})"

@@ -23,7 +23,9 @@ def version_of(time: str, event_id: str) -> Column:
 
 def hour_start(time: str) -> Column:
     """The start of the clock hour in which the column ``time`` lies."""
-    return F.expr(f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)")
+    return F.expr(
+        f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+    )
 
 
 def interval(length: timedelta) -> str:

@@ -32,7 +32,9 @@ def eviction_features(urls: DataFrame) -> DataFrame:
     hosts = urls.groupBy("host").agg(
         F.count("*").alias("host_urls"), F.expr("count_if(failed_tries > 0) AS host_failing")
     )
-    return lookup(urls, hosts, "host").selectExpr("url_id", "url", "host", *_named(_EVICTION_NUMBERS))
+    return lookup(urls, hosts, "host").selectExpr(
+        "url_id", "url", "host", *_named(_EVICTION_NUMBERS)
+    )
 
 
 def eviction_examples(urls: DataFrame, updates: DataFrame) -> DataFrame:

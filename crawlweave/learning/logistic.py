@@ -33,7 +33,8 @@ class LogisticModel:
         )
         if not (classes["positive"] and classes["negative"]):
             return cls({}, log((classes["positive"] + 1) / (classes["negative"] + 1)))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(examples)
         fitted = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(vectors)
         return cls(dict(zip(features, map(float, fitted.coefficients.toArray()))), fitted.intercept)
 

@@ -50,7 +50,9 @@ class SearchRanker:
         """
         choices = candidates.selectExpr("search", "url_id AS chosen_url_id")
         decided = lookup(searches, choices, ["search", "chosen_url_id"], "semi")
-        examples = per_query(decided, candidates).selectExpr("*", "url_id = chosen_url_id AS chosen")
+        examples = per_query(decided, candidates).selectExpr(
+            "*", "url_id = chosen_url_id AS chosen"
+        )
         regression = LogisticModel.fit(examples, FEATURES, "chosen", regularization=0.001)
         if not regression.weights:
             regression = LogisticModel(dict.fromkeys(FEATURES[: len(TEXT_FIELDS)], 1.0), 0.0)
@@ -63,7 +65,7 @@ class SearchRanker:
         return cls(LogisticModel(**Snapshot.latest(spark, path).properties["regression"]))
 
     def reorder(self, searches: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Per ``query_id``, its candidates with the model's ``score`` and their new ``position``."""
+        """Per ``query_id``, its candidates with the model's ``score`` and ``position``."""
         order = Window.partitionBy("search").orderBy(F.desc("score"), "url_id")
         scored = candidates.withColumn("score", F.round(self.regression.log_odds(), SCORE_DECIMALS))
         ordered = scored.withColumn("position", F.row_number().over(order))

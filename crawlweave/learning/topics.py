@@ -39,7 +39,9 @@ def train_topic_model(
 def assign_topics(model: PipelineModel, pages: DataFrame) -> DataFrame:
     """The ``cluster`` of each ``url_id``; null where the content has no token."""
     texts = _tokenized(pages)
-    assigned = model.transform(texts.where("has_token")).selectExpr("url_id", "prediction AS cluster")
+    assigned = model.transform(texts.where("has_token")).selectExpr(
+        "url_id", "prediction AS cluster"
+    )
     return union_all([assigned, texts.where("NOT has_token").select("url_id")])
 
 

@@ -140,10 +140,12 @@ def _through_small_sources(
 def _through_large_sources(
     pages: DataFrame, kind_sources: DataFrame, kind_pairs: DataFrame, k: int
 ) -> DataFrame:
-    """Offer each page the best partners of its kind, one more than ``k`` as it may be among them."""
+    """Offer each page its kind's best partners, one more than ``k`` as it may be among them."""
     pages = pages.dropna(subset="kind").drop("largest")
     least_cited = top_per_group(pages, ["kind"], ["sources", "id"], k + 1).drop("position")
-    offers = lookup(_count_largest(kind_pairs, kind_sources), _as_partner(least_cited), "partner_kind")
+    offers = lookup(
+        _count_largest(kind_pairs, kind_sources), _as_partner(least_cited), "partner_kind"
+    )
     offers = top_per_group(offers, ["kind", "shared"], ["partner_sources", "partner"], k + 1)
     offered = lookup(pages, offers.select("kind", "partner", "partner_sources", "shared"), "kind")
     return offered.where("id != partner").drop("kind")

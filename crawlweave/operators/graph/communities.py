@@ -32,7 +32,13 @@ def link_communities(
         resolution: Higher values give smaller communities.
         min_progress: The last level is the first to bring at most this share of the edges inside.
     """
-    ties, size = materialize_measured(edges.withColumn("weight", F.lit(1)), edges=F.count("*"))
+    pairs = edges.groupBy(
+        F.least("source", "destination").alias("source"),
+        F.greatest("source", "destination").alias("destination"),
+    )
+    ties, size = materialize_measured(
+        pairs.agg(F.count("*").alias("weight")), edges=F.expr("coalesce(sum(weight), 0)")
+    )
     levels, outside = [], size["edges"]
     while True:
         parents = _best_neighbors(ties, resolution / max(2 * size["edges"], 1))
@@ -49,11 +55,13 @@ def link_communities(
 
 def _best_neighbors(ties: DataFrame, chance: float) -> DataFrame:
     """Each ``id``'s ``parent``: the neighbor that gains the most modularity, or else itself."""
-    ends = both_ways(ties).groupBy("id", "neighbor").agg(F.sum("weight").alias("weight"))
-    volumes = both_ways(ties).groupBy("id").agg(F.sum("weight").alias("volume"))
+    ends = both_ways(ties)
+    volumes = ends.groupBy("id").agg(F.sum("weight").alias("volume"))
     ends = lookup(lookup(ends, volumes, "id"), volumes.toDF("neighbor", "other_volume"), "neighbor")
     gain = f"IF(id = neighbor, 0, weight - double(volume) * other_volume * {chance}D) AS gain"
-    best = "IF(max(gain) > 0, max_by(neighbor, (gain, xxhash64(neighbor))), id) AS parent"
+    # Equal gains are told apart by a trace of noise that is the same from both ends.
+    noise = "xxhash64(least(id, neighbor), greatest(id, neighbor)) * 1e-28"
+    best = f"IF(max(gain) > 0, max_by(neighbor, gain * (1 + {noise})), id) AS parent"
     return ends.selectExpr("id", "neighbor", gain).groupBy("id").agg(F.expr(best))
 
 

@@ -24,8 +24,9 @@ _PIVOT_LABEL = -(2**63)
 def connected_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``id`` with a neighbor, equal where a path joins them in any direction.
 
-    Randomised contraction: every node joins its neighbor with the lowest hash, and the smaller graph
-    is contracted in turn. The number of levels is logarithmic in the nodes, also for long chains.
+    Randomised contraction: every node joins its neighbor with the lowest hash, and the smaller
+    graph is contracted in turn. The number of levels is logarithmic in the nodes, also for long
+    chains.
     """
     edges, levels = edges.where("source != destination"), []
     while True:

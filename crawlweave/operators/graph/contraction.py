@@ -19,7 +19,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def group_labels(parents: DataFrame) -> DataFrame:
     """Turn each ``id``'s choice of a ``parent`` into a ``label``, which is one of its ancestors.
 
-    The choices must form trees whose root is a node that chose itself, or two that chose each other.
+    The choices must form trees whose root is a node that chose itself, or two that chose each
+    other.
     """
     climbed = parents.select("id", "parent")
     above = parents.selectExpr("id AS below", "parent")
@@ -45,7 +46,7 @@ def between_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow each ``id`` of the first level to its last ``label``, joining the small levels first."""
+    """Follow each ``id`` of the first level to its last ``label``, small levels first."""
     labels = levels[-1]
     for level in reversed(levels[:-1]):
         final = labels.selectExpr("id AS label", "label AS final")

@@ -139,7 +139,9 @@ def rank_dropouts(state: CrawlState, steps: int = RankSettings.max_iterations) -
     """
 
     def peel(nodes: DataFrame) -> DataFrame:
-        losses = graph.exchange(nodes, "count(*) AS lost", "max(step) + 1 AS due", senders="changed")
+        losses = graph.exchange(
+            nodes, "count(*) AS lost", "max(step) + 1 AS due", senders="changed"
+        )
         drops = f"(lost = sources AND due <= {steps}) IS TRUE"
         return losses.selectExpr(
             "id",

@@ -30,7 +30,9 @@ def link_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     starts = materialize(starts.selectExpr("id", "id AS start"))
     with prepared_graph(edges) as graph:
         nodes = union_all([graph.nodes(), starts]).groupBy("id").agg(F.min("start").alias("start"))
-        nodes = nodes.selectExpr("*", "nvl2(start, 0, NULL) AS depth", "start IS NOT NULL AS changed")
+        nodes = nodes.selectExpr(
+            "*", "nvl2(start, 0, NULL) AS depth", "start IS NOT NULL AS changed"
+        )
         return until_settled(nodes, widen).where("depth IS NOT NULL")
 
 
@@ -50,7 +52,9 @@ def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataF
     with prepared_graph(edges) as graph:
         balls = graph.nodes().groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
         arriving = f"hll_sketch_agg(member, {precision}) AS arriving"
-        balls = graph.exchange(balls.selectExpr("*", "id AS member"), arriving, "count(*) AS direct")
+        balls = graph.exchange(
+            balls.selectExpr("*", "id AS member"), arriving, "count(*) AS direct"
+        )
         grown = ("id", "direct", "coalesce(hll_union(ball, arriving), ball) AS ball")
         balls = balls.selectExpr(*grown)
         for _ in range(distance - 1):

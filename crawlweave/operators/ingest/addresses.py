@@ -4,9 +4,10 @@ Any number of batches is merged at once. Each record carries a ``version``, and
 address, the highest version that wrote each thing about it. A record is then a winner if it finds
 its own version there, which is a join on a unique key however hot the address is.
 
-Besides a record's own fields, a merge needs ``received_at``, ``page_url``, the flags ``writes_page``
-and ``writes_redirect`` on those that compete for either, and ``batch_version``, which no ``version``
-of the same batch exceeds. ``payloads.accepted`` and ``staging.ready_to_merge`` provide them.
+Besides a record's own fields, a merge needs ``received_at``, ``page_url``, the flags
+``writes_page`` and ``writes_redirect`` on those that compete for either, and ``batch_version``,
+which no ``version`` of the same batch exceeds. ``payloads.accepted`` and ``staging.ready_to_merge``
+provide them.
 """
 
 from dataclasses import dataclass
@@ -95,7 +96,9 @@ def address_book(urls: DataFrame, last_id: int, mentioned: DataFrame) -> Address
         summary.join(urls.select("url", "id"), "url", "left")
         .selectExpr("*", "id IS NULL AS is_new", f"pmod(xxhash64(url), {ID_LANES}) AS lane")
         .withColumn("place", place)
-        .withColumn("id", F.expr(f"coalesce(id, (place - 1L) * {ID_LANES} + lane + 1 + {last_id}L)"))
+        .withColumn(
+            "id", F.expr(f"coalesce(id, (place - 1L) * {ID_LANES} + lane + 1 + {last_id}L)")
+        )
         .drop("lane", "place")
     )
     rows, issued = materialize_measured(numbered, highest=F.max("id"))

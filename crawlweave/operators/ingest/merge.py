@@ -80,9 +80,11 @@ def mark_crawled(urls: DataFrame, book: AddressBook, fetched_only: bool = False)
 
 
 def update_canonicals(urls: DataFrame, records: DataFrame, book: AddressBook) -> DataFrame:
-    """Set each fetched URL's canonical to that of its last record, which clears it if it has none."""
+    """Set each fetched URL's canonical to that of its last record, which may be none."""
     fetches = _winners(records, book, "url", "fetch_version")
-    named = _with_target_id(fetches.selectExpr("id", "received_at", "canonical_url AS target"), book)
+    named = _with_target_id(
+        fetches.selectExpr("id", "received_at", "canonical_url AS target"), book
+    )
     pointers = book.ids_with("fetch_version", "id").join(named, "id", "left")
     return (
         urls.join(pointers.selectExpr("id", "target_id", "true AS fetched"), "id", "left")
@@ -117,7 +119,7 @@ def redirect_writes(records: DataFrame, book: AddressBook) -> DataFrame:
 
 
 def upsert_redirects(redirects: DataFrame, writes: DataFrame, book: AddressBook) -> DataFrame:
-    """Record each source's last of the ``redirect_writes``. A known one keeps its ``created_at``."""
+    """Record the last ``redirect_writes`` per source. A known source keeps its ``created_at``."""
     since = writes.groupBy("id").agg(F.min("received_at").alias("written_at"))
     last = _with_target_id(writes.where("version = redirect_version"), book).join(since, "id")
     rows = last.selectExpr(

@@ -21,7 +21,9 @@ def link_changes(state: CrawlState, records: DataFrame) -> DataFrame:
     )
     sources = fetched.selectExpr("id AS source_url_id", "url AS source_url")
     destinations = state.urls.selectExpr("id AS destination_url_id", "url AS destination_url")
-    stored = lookup(lookup(state.links, sources, "source_url_id"), destinations, "destination_url_id")
+    stored = lookup(
+        lookup(state.links, sources, "source_url_id"), destinations, "destination_url_id"
+    )
     ends = ["source_url", "destination_url"]
     return (
         union_all([found, stored.selectExpr(*ends, "true AS stored")])
@@ -33,7 +35,7 @@ def link_changes(state: CrawlState, records: DataFrame) -> DataFrame:
 
 
 def page_writes(state: CrawlState, records: DataFrame) -> DataFrame:
-    """The record that wins each page, with the page's row as the struct ``stored``, if it exists."""
+    """The record that wins each page, with the struct ``stored`` if the page exists."""
     winners = page_winners(records).select("seq", "url", "page_url", *CONTENT_FIELDS)
     addresses = state.urls.selectExpr("url AS page_url", "id AS url_id")
     winners = materialize(winners.join(addresses, "page_url", "left"))

@@ -76,7 +76,7 @@ def _moments(events: DataFrame, fatal: DataFrame) -> DataFrame:
 
 
 def _count_evictions(mentioned: DataFrame, fatal: DataFrame, deaths: DataFrame) -> DataFrame:
-    """A fatal update evicts if the address was mentioned since the one before, or else is stored."""
+    """Count the fatal updates that find their address stored, or mentioned since the last one."""
     moments = _moments(mentioned.selectExpr("url", "received_at AS at"), fatal).where("fatal")
     added = "event OR (event_before IS NOT NULL AND (fatal_before >= event_before) IS NOT TRUE)"
     counts = moments.groupBy("url").agg(

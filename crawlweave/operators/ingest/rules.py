@@ -30,5 +30,7 @@ def broken_rules(conditions: dict[str, str]) -> Column:
 
 def first_broken_rule() -> Column:
     """The first rule that a record breaks when it is judged on its own; null if it is sound."""
-    cases = [f"WHEN {broken} THEN '{rule}'" for rule, broken in (ADDRESS_RULES | PAGE_RULES).items()]
+    cases = [
+        f"WHEN {broken} THEN '{rule}'" for rule, broken in (ADDRESS_RULES | PAGE_RULES).items()
+    ]
     return F.expr(f"CASE {' '.join(cases)} END")

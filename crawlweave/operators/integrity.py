@@ -45,11 +45,15 @@ def restore_backup(backup: DataFrame) -> tuple[CrawlState, DataFrame]:
     copies = _later_rows(valid, "table_name", "first_id", "second_key").union(
         _later_rows(valid.where("url IS NOT NULL"), "url")
     )
-    rows = materialize(rows.join(copies.distinct().withColumn("copy", F.lit(True)), "row_id", "left"))
+    rows = materialize(
+        rows.join(copies.distinct().withColumn("copy", F.lit(True)), "row_id", "left")
+    )
 
     unique = rows.where("valid AND copy IS NULL")
     restored_ids = unique.where("table_name = 'urls'").selectExpr("first_id AS id")
-    pointers = unique.selectExpr("row_id", "explode(array_compact(array(first_id, second_id))) AS id")
+    pointers = unique.selectExpr(
+        "row_id", "explode(array_compact(array(first_id, second_id))) AS id"
+    )
     dangling = lookup(pointers, restored_ids, "id", "anti").select("row_id").distinct()
     outcome = """
         CASE WHEN NOT valid THEN 'invalid'
@@ -104,9 +108,9 @@ def _check_url_ids(state: CrawlState) -> DataFrame:
         for number, (name, column) in enumerate(columns)
     )
     known = state.urls.select("id").distinct().withColumn("known", F.lit(True))
-    dangling = used.groupBy("foreign_key", "id").count().join(known, "id", "left").where("known IS NULL")
+    uses = used.groupBy("foreign_key", "id").count()
     return _report(
-        dangling,
+        uses.join(known, "id", "left").where("known IS NULL"),
         {
             rule: f"coalesce(sum(IF(foreign_key = {number}, count, 0)), 0)"
             for number, rule in enumerate(columns)

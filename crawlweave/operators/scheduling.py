@@ -56,10 +56,11 @@ def recrawl_schedule(
 
 def host_crawl_summary(state: CrawlState) -> DataFrame:
     """Coverage, health and rank per host. Addresses without a host form the group ''."""
+    moved = state.redirects.selectExpr("source_url_id AS url_id", "true AS moved")
     return (
         state.urls.withColumnRenamed("id", "url_id")
         .join(state.pages.selectExpr("url_id", "true AS has_page"), "url_id", "left")
-        .join(state.redirects.selectExpr("source_url_id AS url_id", "true AS moved"), "url_id", "left")
+        .join(moved, "url_id", "left")
         .join(state.ranks, "url_id", "left")
         .groupBy(F.coalesce(host_of("url"), F.lit("")).alias("host"))
         .agg(

@@ -14,6 +14,8 @@ from crawlweave.schemas import TEXT_FIELDS
 # BM25's term saturation and length normalisation (Robertson and Zaragoza).
 K1 = 1.2
 B = 0.75
+# Up to this many terms are pushed into the scan of sorted postings; more are joined.
+_MAX_SOUGHT = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,12 +27,14 @@ class SearchIndex:
         terms: Per ``field`` and ``term``, the pages that hold it (``df``) and its ``occurrences``.
         page_count: All pages, also those without a token.
         mean_lengths: Each field's mean number of tokens over all pages.
+        sorted_by_term: Whether the postings' files are, so that a scan can skip to a term.
     """
 
     postings: DataFrame
     terms: DataFrame
     page_count: int
     mean_lengths: dict[str, float]
+    sorted_by_term: bool = False
 
     def term_statistics(self) -> DataFrame:
         """``terms`` with their ``idf`` and their field's mean length, ``avgdl``."""
@@ -43,17 +47,24 @@ class SearchIndex:
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
         """The postings of each ``term`` in ``terms``."""
-        return lookup(self.postings, terms.select("term").distinct(), "term", "semi")
+        wanted = terms.select("term").distinct()
+        if self.sorted_by_term and len(few := wanted.take(_MAX_SOUGHT + 1)) <= _MAX_SOUGHT:
+            return self.postings.where(F.col("term").isin([row.term for row in few]))
+        return lookup(self.postings, wanted, "term", "semi")
 
     def weights(self, terms: DataFrame) -> DataFrame:
-        """The BM25 ``weight`` of the given terms on each ``url_id``, and its part per field."""
-        statistics = self.term_statistics().join(terms.select("term").distinct(), "term", "semi")
+        """The BM25 ``weight`` of the given terms on each ``url_id``, and its part per field.
+
+        ``demand`` is the number of rows of ``terms`` that name the term.
+        """
+        demand = terms.groupBy("term").agg(F.count("*").alias("demand"))
+        statistics = self.term_statistics().join(demand, "term")
         weight = f"idf * tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * field_length / avgdl))"
         parts = [total.alias(field) for field, total in per_field_sums("weight").items()]
         return (
             lookup(self.postings_of(terms), statistics, ["field", "term"])
             .withColumn("weight", F.expr(weight))
-            .groupBy("term", "url_id")
+            .groupBy("term", "demand", "url_id")
             .agg(F.sum("weight").alias("weight"), *parts)
         )
 

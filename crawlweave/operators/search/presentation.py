@@ -20,7 +20,8 @@ def with_snippets(
     """Add to each hit its page's ``title`` and ``icon`` and a ``snippet`` of the content.
 
     The snippet is the original text from ``context`` tokens before the first matching token to as
-    many after it, and null if only another field matches. A page is tokenized once for all its hits.
+    many after it, and null if only another field matches. A page is tokenized once for all its
+    hits.
     """
     hits = materialize(hits.join(searches.select("search", "terms").distinct(), "search"))
     shown = spread(pages.join(hits.select("url_id").distinct(), "url_id", "semi"), "url_id")
@@ -90,7 +91,9 @@ def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:
     wanted = _patterns(unknown, f"{substituted}, {head} || '*' || {rest}, {head} || {after}", "'*'")
     # Leaving out other lengths keeps a very long junk token from being expanded for nothing.
     lengths = unknown.selectExpr("explode(sequence(length(term) - 1, length(term) + 1)) AS length")
-    near = lookup(dictionary.selectExpr("*", "length(term) AS length"), lengths.distinct(), "length")
+    near = lookup(
+        dictionary.selectExpr("*", "length(term) AS length"), lengths.distinct(), "length"
+    )
     offers = _patterns(near, substituted, "''").groupBy("pattern")
     offers = offers.agg(F.expr("min(struct(-pages, term AS suggestion, pages)) AS best"))
     return (

@@ -63,7 +63,9 @@ class Graph:
             sent = sent.unionByName(from_hubs.drop("part"))
         return sent.groupBy(F.expr("destination AS id")).agg(*map(F.expr, aggregates))
 
-    def exchange(self, values: DataFrame, *aggregates: str, senders: str | None = None) -> DataFrame:
+    def exchange(
+        self, values: DataFrame, *aggregates: str, senders: str | None = None
+    ) -> DataFrame:
         """``values`` with the ``aggregates`` of ``send`` beside them, null where nothing arrives.
 
         If the SQL condition ``senders`` is given, only the rows that meet it are sent.

@@ -26,8 +26,8 @@ CHECKED_BATCHES = f"""
         QUALIFY position = min(position) OVER same_url),
     kept AS (
         SELECT *, position = min(position) OVER (PARTITION BY batch_id, page_url) AS writes_page,
-               redirects AND position = min(position) OVER (PARTITION BY batch_id, old_url, redirects)
-                   AS writes_redirect
+               position = min(position) OVER (PARTITION BY batch_id, old_url, redirects)
+                   AND redirects AS writes_redirect
         FROM firsts),
     faults AS (
         SELECT batch_id, -1 AS position, 'not_an_array' AS rule FROM batches

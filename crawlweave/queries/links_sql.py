@@ -124,7 +124,8 @@ HOST_LINK_GRAPH = f"""
         WHERE s.host <> t.host GROUP BY 1, 2)
     SELECT there.*, coalesce(back.edges, 0) AS edges_back
     FROM pairs there LEFT JOIN pairs back
-        ON back.source_host = there.destination_host AND back.destination_host = there.source_host"""
+        ON back.source_host = there.destination_host
+       AND back.destination_host = there.source_host"""
 
 RELATED_PAGES = f"""
     WITH {graph()},

@@ -8,7 +8,9 @@ _EVEN = "1 / (SELECT count(*) FROM resolved)"
 _PUBLISHED = f"coalesce((SELECT rank FROM crawl_ranks WHERE url_id = id), {_EVEN})"
 
 
-def _ranked(damping: float = 0.85, epsilon: float = 1e-4, limit: int = 100, start: str = _EVEN) -> str:
+def _ranked(
+    damping: float = 0.85, epsilon: float = 1e-4, limit: int = 100, start: str = _EVEN
+) -> str:
     """``steps``, the vector after every step, and ``final``, the last of them."""
     rank = f"(1 - {damping}::DOUBLE) * {_EVEN} + {damping} * sum(sender.rank / out_degree)"
     return f"""
@@ -57,6 +59,7 @@ def _hits_iteration(number: int) -> str:
 
 
 _STORE = f"WITH RECURSIVE {graph()}"
+_SETTINGS = {"low": (0.5, 1e-6), "high": (0.95, 1e-3), "capped": (0.85, 1e-4, 3)}
 _ALL_URLS = "SELECT id FROM resolved"
 _ALL_HOSTS = "SELECT DISTINCT host AS id FROM resolved WHERE host IS NOT NULL"
 _LINK_WEIGHTS = "SELECT a, b, 1 AS weight FROM edges"
@@ -73,7 +76,8 @@ RANKS_AFTER_EVICTION = f"""
 
 TOP_RANKED_AFTER_LOAD = f"""
     WITH RECURSIVE {LOADED_STORE}, {graph("loaded")}, {_ranked()}
-    SELECT (row_number() OVER (ORDER BY printf('%.8e', rank)::DOUBLE DESC, url_id))::INT AS position,
+    SELECT (row_number() OVER (ORDER BY printf('%.8e', rank)::DOUBLE DESC, url_id))::INT
+               AS position,
            url_id AS url, title, rank
     FROM final LEFT JOIN loaded_pages ON loaded_pages.url = url_id QUALIFY position <= 20"""
 
@@ -98,7 +102,7 @@ WARM_STARTED_RANKS = f"{_STORE}, {_ranked(start=_PUBLISHED)} SELECT * FROM final
 
 RANKS_PER_SETTING = " UNION ALL ".join(
     f"({_STORE}, {_ranked(*setting)} SELECT '{name}' AS setting, * FROM final)"
-    for name, setting in {"low": (0.5, 1e-6), "high": (0.95, 1e-3), "capped": (0.85, 1e-4, 3)}.items()
+    for name, setting in _SETTINGS.items()
 )
 
 RANK_MOVERS = f"""

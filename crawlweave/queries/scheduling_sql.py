@@ -19,7 +19,8 @@ FETCH_LIST = f"""
 RECRAWL_SCHEDULE = f"""
     {_HOSTED}
     SELECT id AS url_id, host, TIMESTAMP '2024-03-01' + to_seconds(row_number() OVER (
-               PARTITION BY host ORDER BY rank DESC NULLS LAST, last_crawled_at, id) - 1) AS fetch_at
+               PARTITION BY host ORDER BY rank DESC NULLS LAST, last_crawled_at, id) - 1)
+               AS fetch_at
     FROM hosted LEFT JOIN crawl_ranks ON url_id = id
     WHERE {_FETCHABLE} AND last_crawled_at < TIMESTAMP '2024-03-01' - INTERVAL 7 DAY
       AND id NOT IN (SELECT source_url_id FROM crawl_redirects)"""

@@ -54,7 +54,8 @@ TERM_STATISTICS = f"{_INDEX} SELECT * FROM terms"
 POSTING_CHANGES = f"""
     WITH {LOADED_STORE},
     remaining AS (
-        SELECT * FROM loaded_pages ANTI JOIN (FROM url_requests WHERE action = 'delete') USING (url))
+        SELECT * FROM loaded_pages
+        ANTI JOIN (FROM url_requests WHERE action = 'delete') USING (url))
     SELECT url, field, term, count(*) FILTER (is_old) AS old_tf, count(*) - old_tf AS new_tf
     FROM (SELECT *, true AS is_old FROM {words("stored_pages", "url")}
           UNION ALL SELECT *, false FROM {words("remaining", "url")})
@@ -114,7 +115,8 @@ LANGUAGE_FACETS = f"""
         SELECT url_id, if(json_type(parsed, '$.lang') = 'VARCHAR',
                           lower(json_extract_string(parsed, '$.lang')), 'unknown') AS lang
         FROM (SELECT url_id, try_cast(metadata AS JSON) AS parsed FROM crawl_pages))
-    SELECT query_id, lang, count(*) AS pages FROM matches JOIN languages USING (url_id) GROUP BY ALL"""
+    SELECT query_id, lang, count(*) AS pages
+    FROM matches JOIN languages USING (url_id) GROUP BY ALL"""
 
 SPELLING_SUGGESTIONS = f"""
     {_INDEX},

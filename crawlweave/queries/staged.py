@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.jobs.ingest import bulk_load, load_strictly, prepare_load
+from crawlweave.jobs.ingest import bulk_load, prepare_load
 from crawlweave.operators import listings
 from crawlweave.operators.ingest import addresses, merge, previews, staging
 from crawlweave.queries.trial import LOAD_TIME, trial_store
@@ -54,10 +54,10 @@ def bulk_load_with_quarantine(
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
-    """Merge the batch's sound records by the all-or-nothing path, and list the whole store."""
+    """Load the batch's usable records, and list every row of the four tables that they change."""
     data = DataFolder(spark, data_dir)
-    sound = staging.with_fault(data.read("staged_pages")).where("rule IS NULL").drop("rule")
-    return listings.list_rows(load_strictly(trial_store(data), sound, now).state)
+    load = bulk_load(trial_store(data), data.read("staged_pages"), now)
+    return listings.list_rows(load.store.state)
 
 
 def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,9 @@ def canonical_pages(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIM
     """The content that the batch writes: one record per canonical address, else own address."""
     trial = _TrialMerge(spark, data_dir, now)
     pages = merge.canonical_pages(trial.records, trial.book)
-    return listings.with_addresses(pages, trial.book.rows, url="url_id").select("url", *CONTENT_FIELDS)
+    return listings.with_addresses(pages, trial.book.rows, url="url_id").select(
+        "url", *CONTENT_FIELDS
+    )
 
 
 def upsert_pages(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:

@@ -79,7 +79,8 @@ LOAD_OUTCOMES = f"""
     WITH {LOADED_STORE}
     SELECT j.seq,
            coalesce(j.fault, CASE WHEN k.seq IS NULL THEN 'duplicate'
-                                  WHEN w.seq IS NULL THEN 'page_taken' ELSE 'merged' END) AS outcome,
+                                  WHEN w.seq IS NULL THEN 'page_taken'
+                                  ELSE 'merged' END) AS outcome,
            if(k.seq IS NULL, NULL, (SELECT count(*) FROM loaded_links WHERE source_url_id = k.url))
                AS stored_links,
            r.created_at AS url_created_at

@@ -20,7 +20,9 @@ def _monitor(stream: DataFrame, handle: Handler) -> Snapshot:
 
 
 def _ingest(data: DataFolder, store: Store) -> Store:
-    return Store(catch_up(data.stream("crawl_batches"), store.snapshot.path, "batches", merge_delivery))
+    return Store(
+        catch_up(data.stream("crawl_batches"), store.snapshot.path, "batches", merge_delivery)
+    )
 
 
 def run_crawl_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +79,7 @@ def stream_host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported failure with the successful fetch, if any, that followed within six hours."""
     data = DataFolder(spark, data_dir)
-    feeds = failure_monitors.both_feeds(data.stream("failure_updates"), data.stream("crawl_batches"))
+    feeds = failure_monitors.both_feeds(
+        data.stream("failure_updates"), data.stream("crawl_batches")
+    )
     return failure_monitors.failure_recoveries(_monitor(feeds, failure_monitors.match_recoveries))

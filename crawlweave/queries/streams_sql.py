@@ -24,7 +24,8 @@ FINAL_DICTIONARY = f"""
 EVICTION_LOG = """
     SELECT id AS url_id, url, reported_at AS evicted_at, update_id,
            (SELECT count(*) FROM crawl_links WHERE source_url_id = id)
-           + (SELECT count(*) FROM crawl_links WHERE destination_url_id = id AND source_url_id <> id)
+           + (SELECT count(*) FROM crawl_links
+              WHERE destination_url_id = id AND source_url_id <> id)
                AS links_lost,
            id IN (SELECT url_id FROM crawl_pages) AS had_page
     FROM failure_updates f JOIN crawl_urls USING (url) WHERE f.failed_tries >= 5
@@ -67,7 +68,8 @@ HOST_OUTAGES = f"""
     WITH failures AS (
         SELECT DISTINCT *, {host("url")} AS host FROM failure_updates WHERE failed_tries > 0),
     gaps AS (
-        SELECT *, reported_at - lag(reported_at) OVER (PARTITION BY host ORDER BY reported_at) AS gap
+        SELECT *,
+               reported_at - lag(reported_at) OVER (PARTITION BY host ORDER BY reported_at) AS gap
         FROM failures WHERE host IS NOT NULL),
     bursts AS (
         SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)

@@ -57,7 +57,9 @@ def rekey_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     store = maintenance.rekey(trial_store(data), data.read("id_changes"))
     applied = store.snapshot.read(maintenance.APPLIED_ID_CHANGES)
     refused = store.snapshot.read(maintenance.REFUSED_ID_CHANGES)
-    statuses = applied.selectExpr("new_id AS id", "status").union(refused["id", "status"].distinct())
+    statuses = applied.selectExpr("new_id AS id", "status").union(
+        refused["id", "status"].distinct()
+    )
     return (
         listings.url_profiles(store.state)
         .join(statuses, "id", "left")

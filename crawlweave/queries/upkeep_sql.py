@@ -55,7 +55,8 @@ def _audit(store: str, tables: dict[str, str]) -> list[str]:
             known = f"SELECT id FROM {tables['urls']} WHERE id IS NOT NULL"
             counts[name, column] = f"{rows} {column} IS NOT NULL AND {column} NOT IN ({known})"
     return [
-        f"SELECT '{store}' AS store, '{name}' AS table_name, '{rule}' AS rule, ({sql}) AS violations"
+        f"""SELECT '{store}' AS store, '{name}' AS table_name, '{rule}' AS rule,
+                   ({sql}) AS violations"""
         for (name, rule), sql in counts.items()
     ]
 

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 SQL_SETTINGS = {
     # Split a hot join key even where the next operator could have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of ids compress so well that a hot key stays below the default of 256 MB for too long.
+    # The rows of one key compress so well that the defaults would overlook a hot one for too long.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Addresses share long prefixes and sort slowly; hash them when the measured partitions fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -17,7 +17,6 @@ from crawlweave.operators.search.index import (
 )
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.lineage import measured
-from crawlweave.schemas import TEXT_FIELDS
 from crawlweave.sources.snapshots import Draft, Snapshot
 
 POSTINGS, TERMS, RETIRED = "index_postings", "index_terms", "index_retired"
@@ -38,8 +37,9 @@ def read_index(snapshot: Snapshot) -> SearchIndex:
         retired = snapshot.read(RETIRED).toDF("retired_id", "retired_in")
         outdated = F.expr("url_id = retired_id AND generation < retired_in")
         postings = postings.join(retired, outdated, "anti")
+    totals = snapshot.properties["index"]
     return SearchIndex(
-        postings.drop("generation"), snapshot.read(TERMS), **snapshot.properties["index"]
+        postings.drop("generation"), snapshot.read(TERMS), **totals, sorted_by_term=True
     )
 
 

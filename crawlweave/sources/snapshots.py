@@ -8,6 +8,7 @@ of it, and a job that fails leaves the last version as it was. Nothing is overwr
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 from dataclasses import replace as replace_fields
 from functools import partial
@@ -19,9 +20,11 @@ from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.frames import empty_frame
 from crawlweave.plans.lineage import write_table
 from crawlweave.session import configure
+from crawlweave.sources.buckets import read_bucketed, write_bucketed
 from crawlweave.sources.files import Folder
 
 _MANIFESTS = "_versions"
+_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]{32}")
 # The folders of a table that has been appended to this often are gathered into one.
 MAX_FOLDERS_PER_TABLE = 64
 
@@ -37,8 +40,8 @@ class Snapshot:
     """One published version of a folder of tables. Version 0 is a folder without any.
 
     Attributes:
-        tables: For each table its ``schema`` and its ``folders``, which are relative to ``path``
-            unless the table was attached from elsewhere.
+        tables: For each table its ``schema``, its ``buckets`` if it has any, and its ``folders``,
+            which are relative to ``path`` unless the table was attached from elsewhere.
         properties: Small values that are published with the tables.
     """
 
@@ -65,8 +68,26 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         table = self.tables[name]
         folders = [f if ":" in f else f"{self.path}/{f}" for f in table["folders"]]
+        if "buckets" in table:
+            return read_bucketed(self.spark, *folders, table["schema"], **table["buckets"])
         return self.spark.read.schema(table["schema"]).parquet(*folders)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions or failed jobs wrote and this version does not need.
+
+        They can be deleted once nothing reads an older version. Work in progress is not listed.
+        """
+        in_use = {folder for table in self.tables.values() for folder in table["folders"]}
+        tables = [name for name in Folder(self.spark, self.path).names() if name[0] not in "_."]
+        return [
+            f"{self.path}/{table}/{name}"
+            for table in sorted(tables)
+            for name in sorted(Folder(self.spark, f"{self.path}/{table}").names())
+            if (written := _FOLDER_NAME.fullmatch(name))
+            and int(written["version"]) <= self.version
+            and f"{table}/{name}" not in in_use
+        ]
+
     def draft(self) -> Draft:
         return Draft(self)
 
@@ -91,10 +112,21 @@ class Draft:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         folder = f"{name}/v{self.base.version + 1}-{uuid4().hex}"
-        written = write_table(rows, f"{self.base.path}/{folder}")
-        self.tables[name] = {"schema": rows.schema.toNullable().toDDL(), "folders": [folder]}
+        path, schema = f"{self.base.path}/{folder}", rows.schema.toNullable().toDDL()
+        table = self.tables.get(name, {}) | {"schema": schema, "folders": [folder]}
+        if "buckets" in table:
+            write_bucketed(rows, path, **table["buckets"])
+            written = read_bucketed(self.base.spark, path, schema, **table["buckets"])
+        else:
+            written = write_table(rows, path)
+        self.tables[name] = table
         return written
 
+    def bucket(self, name: str, key: str, count: int) -> None:
+        """Rewrite a table into ``count`` buckets by ``key``. Its later versions keep them."""
+        self.tables[name] = self.tables[name] | {"buckets": {"key": key, "count": count}}
+        self.replace(name, self.base.read(name).repartition(count, key))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table as it was published, if it was, and return them as written."""
         earlier = self.base.tables.get(name, {}).get("folders", [])

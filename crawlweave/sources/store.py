@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.operators.search.index import SearchIndex
 from crawlweave.schemas import STORE_TABLES
 from crawlweave.sources import index_tables
-from crawlweave.sources.snapshots import Snapshot, Tables
+from crawlweave.sources.snapshots import Draft, Snapshot, Tables
 from crawlweave.state import CrawlState
 
 
@@ -39,6 +39,14 @@ class Store:
             return store
         return cls(store.snapshot.publish({name: getattr(store.state, name) for name in missing}))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Store:
+        """The latest version in a folder that must already hold a store."""
+        snapshot = Snapshot.latest(spark, path)
+        if not snapshot.tables:
+            raise FileNotFoundError(f"{path} holds no store.")
+        return cls(snapshot)
+
     @classmethod
     def attach(cls, spark: SparkSession, path: str, locations: dict[str, str]) -> Store:
         """Start a store from Parquet tables that lie elsewhere, without copying them.
@@ -52,7 +60,9 @@ class Store:
 
     @cached_property
     def state(self) -> CrawlState:
-        tables = {name: self.snapshot.read(name, spec.schema) for name, spec in STORE_TABLES.items()}
+        tables = {
+            name: self.snapshot.read(name, spec.schema) for name, spec in STORE_TABLES.items()
+        }
         return CrawlState(**tables, last_id=self.snapshot.properties.get("last_id"))
 
     @cached_property
@@ -86,6 +96,16 @@ class Store:
         index_tables.write_index(draft, self.state.pages)
         return self._after(draft)
 
+    def bucket_pages(self, count: int) -> Store:
+        """Keep the pages in ``count`` buckets by id from now on; aim for about 1 GB in each.
+
+        The pages are nearly all of a store's bytes. Once they are bucketed, no merge or deletion
+        shuffles them, even if it changes too many to broadcast their ids.
+        """
+        draft = self.snapshot.draft()
+        draft.bucket("pages", "url_id", count)
+        return self._after(draft)
+
     def publish(
         self,
         state: CrawlState,

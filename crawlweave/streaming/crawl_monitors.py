@@ -54,7 +54,7 @@ def discovered_addresses(snapshot: Snapshot) -> DataFrame:
 
 
 def discover_addresses(snapshot: Snapshot, batches: DataFrame, known: DataFrame) -> Snapshot:
-    """Update ``discovered_addresses`` with those in ``batches`` that are no ``url`` of ``known``."""
+    """Update ``discovered_addresses`` with those in ``batches`` that ``known`` lacks."""
     named = "array(url, old_url, canonical_url)"
     mentioned = payloads.accepted(payloads.check_batches(batches)).selectExpr(
         "received_at AS first_seen_at",

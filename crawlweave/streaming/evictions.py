@@ -37,14 +37,8 @@ def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
     store = Store(snapshot)
     state = store.state
     versions = snapshot.read(_COUNTER_VERSIONS, "id bigint, version decimal(38, 0)")
-    reports = materialize(
-        maintenance.last_reports(updates)
-        .join(state.urls.select("url", "id"), "url")
-        .join(versions.withColumnRenamed("version", "applied_version"), "id", "left")
-    )
-    evicted = reports.where("last_fatal_at IS NOT NULL").select("id", "url")
-    counters = reports.where("last_fatal_at IS NULL AND (version < applied_version) IS NOT TRUE")
-    remaining = maintenance.delete_urls(state, evicted)
+    remaining, reports = maintenance.evict_failed_urls(state, updates, applied=versions)
+    evicted = reports.where("evicted").select("id", "url")
 
     gone_before = snapshot.read(_LINKS_GONE, "id bigint, links bigint")
     gone = materialize(
@@ -53,11 +47,11 @@ def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
         .agg(F.sum("links").alias("links"))
     )
     return store.publish(
-        remaining.replace(urls=maintenance.set_counters(remaining.urls, counters)),
+        remaining,
         changed_pages=evicted.selectExpr("id AS url_id"),
         replace={
             EVICTION_LOG: _updated_log(eviction_log(snapshot), updates, evicted, gone, state),
-            _COUNTER_VERSIONS: upsert(versions, counters.select("id", "version"), "id"),
+            _COUNTER_VERSIONS: upsert(versions, reports.select("id", "version"), "id"),
             _LINKS_GONE: gone.join(evicted, "id", "anti"),
         },
     )
@@ -68,9 +62,13 @@ def _ends_of_lost_links(state: CrawlState, evicted: DataFrame) -> DataFrame:
     links = state.links
     ends = STORE_TABLES["links"].url_ids
     for end in ends:
-        links = lookup(links, evicted.selectExpr(f"id AS {end}", f"true AS {end}_gone"), end, "left")
+        links = lookup(
+            links, evicted.selectExpr(f"id AS {end}", f"true AS {end}_gone"), end, "left"
+        )
     lost = links.where(" OR ".join(f"{end}_gone" for end in ends))
-    return lost.select(F.explode(F.array_distinct(F.array(*ends))).alias("id"), F.expr("1L AS links"))
+    return lost.select(
+        F.explode(F.array_distinct(F.array(*ends))).alias("id"), F.expr("1L AS links")
+    )
 
 
 def _updated_log(

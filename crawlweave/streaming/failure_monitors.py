@@ -36,7 +36,7 @@ def host_outages(snapshot: Snapshot) -> DataFrame:
 
 
 def detect_outages(snapshot: Snapshot, updates: DataFrame) -> Snapshot:
-    """Update ``host_outages``. Only the bursts that a new failure could touch are worked out anew."""
+    """Update ``host_outages``. Only bursts that a new failure could touch are worked out anew."""
     draft = snapshot.draft()
     log, bursts = snapshot.read("failures", _FAILURES), snapshot.read("bursts", _BURSTS)
     hosted = _new_failures(updates, log).withColumn("host", host_of("url")).dropna(subset="host")

@@ -77,7 +77,8 @@ ODD_PAYLOADS = [
     '[{"url": "first", "url": "last", "content": "", "metadata": {"a": 1, "links": 2.50}}]',
     '[{"url": 1.50, "title": {"a":  [1, "]"]}, "content": true, "icon": -0, "description": 1E2,'
     ' "links": [1.50, "1.50", {"b": 2}, false]}]',
-    '[\n {\n  "url" : "\\u0075", "content" : "\\ud83c\\udf3f \\"x\\" \\\\", "title": "[pdf] 1.50"\n }\n]',
+    '[\n {\n  "url" : "\\u0075", "content" : "\\ud83c\\udf3f \\"x\\" \\\\",'
+    ' "title": "[pdf] 1.50"\n }\n]',
     *(
         f'[{{"url": "u", "old_url": "o", "content": "x", "redirect_type": {kind}}}]'
         for kind in ('"+301"', '"-007"', '" 301"', '"301\\n"', '""', "301.0", "2147483648", "true")
@@ -146,7 +147,9 @@ class AwkwardCrawl:
 
     def address(self):
         """Mostly one of a few stored and a few unknown addresses."""
-        return self.random.choice(self.random.choice([self.addresses[43:55]] * 3 + [self.addresses]))
+        return self.random.choice(
+            self.random.choice([self.addresses[43:55]] * 3 + [self.addresses])
+        )
 
     def time(self):
         return START + timedelta(
@@ -311,7 +314,9 @@ class AwkwardCrawl:
             ((struct, fields),) = row.items()
             name = self.random.choice(list(fields))
             too_long = TOO_LONG if name in ("url", "icon") else None
-            value = self.random.choice([too_long, self.random.choice(store[BACKUP_STRUCTS[struct]])[name]])
+            value = self.random.choice(
+                [too_long, self.random.choice(store[BACKUP_STRUCTS[struct]])[name]]
+            )
             damaged.append({struct: fields | {name: value}})
         dangling = rows[0]["url_row"] | {"id": 500, "url": "lost alias", "canonical_url_id": 501}
         odd = [{}, rows[0] | rows[-1], {"url_row": {}}, {"url_row": dangling}]

@@ -96,7 +96,9 @@ def link_neighbors(tables):
 
 def canonical_aliases(tables):
     rows = PlainStore(tables).profiles()
-    pairs = [(r["url"], r["canonical_url"]) for r in rows if r["canonical_url"] not in (None, r["url"])]
+    pairs = [
+        (r["url"], r["canonical_url"]) for r in rows if r["canonical_url"] not in (None, r["url"])
+    ]
     counts = Counter(canonical for _, canonical in pairs)
     return [(alias, canonical, counts[canonical]) for alias, canonical in pairs]
 
@@ -106,7 +108,9 @@ def broken_links(tables):
     store = web.store
     for source, targets in store.links.items():
         landings = [store.urls[web.landing(target)] for target in targets]
-        failing = [(-r["failed_tries"], r["id"], r["url"]) for r in landings if r["failed_tries"] > 0]
+        failing = [
+            (-r["failed_tries"], r["id"], r["url"]) for r in landings if r["failed_tries"] > 0
+        ]
         redirected = len(targets & store.redirects.keys())
         if failing or redirected:
             worst = min(failing)[2] if failing else None
@@ -227,7 +231,8 @@ def crawl_depth(tables):
         yield from ((url, depth, start) for url, start in level.items())
         seen |= level.keys()
         offers = grouped((far, start) for url, start in level.items() for far in web.targets[url])
-        level, depth = {url: min(starts) for url, starts in offers.items() if url not in seen}, depth + 1
+        level = {url: min(starts) for url, starts in offers.items() if url not in seen}
+        depth += 1
 
 
 def _by_host(rows):
@@ -238,7 +243,9 @@ def _by_host(rows):
 
 
 def _fetchable(store):
-    return (r for r in store.profiles() if host(r["url"]) and not r["queued"] and r["failed_tries"] < 5)
+    return (
+        r for r in store.profiles() if host(r["url"]) and not r["queued"] and r["failed_tries"] < 5
+    )
 
 
 def crawl_frontier(tables):

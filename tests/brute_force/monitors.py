@@ -76,5 +76,7 @@ def stream_failure_recoveries(tables):
     fetches = _fetches(tables)
     for update in _failures(tables):
         failed = update["reported_at"]
-        later = (at for at, _ in fetches[update["url"]] if failed < at <= failed + timedelta(hours=6))
+        later = (
+            at for at, _ in fetches[update["url"]] if failed < at <= failed + timedelta(hours=6)
+        )
         yield update["update_id"], update["url"], update["failed_tries"], failed, next(later, None)

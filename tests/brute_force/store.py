@@ -99,7 +99,9 @@ class PlainStore:
             table.pop(gone, None)
         for targets in self.links.values():
             targets.discard(gone)
-        self.redirects = {k: r for k, r in self.redirects.items() if r["destination_url_id"] != gone}
+        self.redirects = {
+            k: r for k, r in self.redirects.items() if r["destination_url_id"] != gone
+        }
         for row in self.urls.values():
             if row["canonical_url_id"] == gone:
                 row["canonical_url_id"] = None
@@ -148,7 +150,9 @@ class PlainStore:
         return pick(self.profiles(), f"url {STATUS} canonical_url")
 
     def listed_links(self):
-        return [(self.address(source), self.address(target)) for source, target in self.link_pairs()]
+        return [
+            (self.address(source), self.address(target)) for source, target in self.link_pairs()
+        ]
 
     def listed_redirects(self):
         for source, row in self.redirects.items():

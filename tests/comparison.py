@@ -1,4 +1,4 @@
-"""Comparing rows regardless of their order."""
+"""Comparing rows regardless of their order, and looking at plans."""
 
 import json
 import math
@@ -38,3 +38,8 @@ def without_open_choices(rows, columns, highest_stored_id=None):
         return value
 
     return [tuple(map(settled, columns, row)) for row in rows]
+
+
+def plan_of(frame):
+    """The physical plan, in its final form if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -21,7 +21,9 @@ def test_a_missing_setting_is_refused(monkeypatch, capsys):
     assert "--store" in capsys.readouterr().err
 
 
-def test_settings_come_from_arguments_or_else_the_environment(spark, awkward, tmp_path, monkeypatch):
+def test_settings_come_from_arguments_or_else_the_environment(
+    spark, awkward, tmp_path, monkeypatch
+):
     monkeypatch.setenv("CRAWLWEAVE_STORE", str(tmp_path))
     monkeypatch.setenv("CRAWLWEAVE_DAMPING", "0.5")
     monkeypatch.setenv("CRAWLWEAVE_MAX_ITERATIONS", "50")

@@ -20,7 +20,9 @@ def share_within(pairs, relative, absolute):
 def test_referring_hosts(query, result, dataset):
     web = Web.of(dataset)
     external = grouped((b, a) for a, b in web.edges if web.host(a) not in (None, web.host(b)))
-    assert sorted(row[:2] for row in result.rows) == sorted((k, len(v)) for k, v in external.items())
+    assert sorted(row[:2] for row in result.rows) == sorted(
+        (k, len(v)) for k, v in external.items()
+    )
     pairs = [(r.referring_hosts, len(set(map(web.host, external[r.url_id])))) for r in result.rows]
     assert share_within(pairs, 0.05, 1) >= 0.99
     assert share_within(pairs, 0.2, 2) == 1
@@ -82,7 +84,9 @@ def test_communities_are_described_truly(query, result, dataset):
 def test_communities_of_a_crawl_have_high_modularity(spark, datasets):
     dataset = datasets["sf0.01"]
     edges = Web.of(dataset, self_loops=False).edges
-    community = {r.url_id: r.community_id for r in links.link_communities(spark, dataset.path).collect()}
+    community = {
+        r.url_id: r.community_id for r in links.link_communities(spark, dataset.path).collect()
+    }
     inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
     volumes = Counter(community[end] for edge in edges for end in edge).values()
     assert inside - sum((volume / 2 / len(edges)) ** 2 for volume in volumes) > 0.5

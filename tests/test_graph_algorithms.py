@@ -106,13 +106,19 @@ def test_related_pages_are_exact_under_large_sources(spark, monkeypatch, small_s
     draw = random.Random(small_source_links)
     sizes = [80, 80, 70, 40, 20, 20, 12] + [draw.randint(1, 6) for _ in range(50)]
     edges = [(-n, page) for n, size in enumerate(sizes, 1) for page in draw.sample(range(90), size)]
-    assert_same_rows(cocitation.related_pages(edge_frame(spark, edges)).collect(), graph.cocited(edges))
+    assert_same_rows(
+        cocitation.related_pages(edge_frame(spark, edges)).collect(), graph.cocited(edges)
+    )
 
 
 def test_sitemaps_are_not_expanded_into_pairs(spark):
     """Two sources with 100,000 links each make ten billion qualifying pairs."""
-    edges = spark.range(100_000).selectExpr("explode(array(-1L, -2L)) AS source", "id AS destination")
-    partners = cocitation.related_pages(edges).where("id > 4").groupBy("position", "partner").count()
+    edges = spark.range(100_000).selectExpr(
+        "explode(array(-1L, -2L)) AS source", "id AS destination"
+    )
+    partners = cocitation.related_pages(edges).where("id > 4").groupBy(
+        "position", "partner"
+    ).count()
     assert_same_rows(partners.collect(), [(n + 1, n, 99_995) for n in range(5)])
 
 

@@ -85,7 +85,9 @@ def test_every_page_with_a_token_gets_the_cluster_of_its_text(query, result, dat
 @pytest.mark.parametrize("query", [models.learn_related_terms])
 def test_related_terms_are_other_indexed_words_in_order(query, result, dataset):
     searched = Counter(t for row in dataset["search_queries"] for t in set(tokens(row["query"])))
-    texts = (page[key] for page in dataset["crawl_pages"] for key in ("title", "description", "content"))
+    texts = (
+        page[key] for page in dataset["crawl_pages"] for key in ("title", "description", "content")
+    )
     indexed = {term for text in texts for term in tokens(text)}
     places = Counter()
     for row in sorted(result.rows, key=lambda row: (-row.similarity, row.related_term)):
@@ -101,12 +103,15 @@ def test_eviction_forecast_is_accurate_and_can_be_loaded(spark, datasets, tmp_pa
     assert area_under_curve(rows) >= 0.8
 
     features = forecasts.eviction_features(DataFolder(spark, path).read("crawl_urls"))
-    risks = dict(RiskModel.load(spark, tmp_path).score(features, "risk")["url_id", "risk"].collect())
+    risks = dict(
+        RiskModel.load(spark, tmp_path).score(features, "risk")["url_id", "risk"].collect()
+    )
     assert all(risks[row.url_id] == pytest.approx(row.risk) for row in rows)
 
 
 def test_change_forecast_is_accurate(spark, datasets):
-    assert area_under_curve(models.predict_page_change(spark, datasets["sf0.1"].path).collect()) >= 0.7
+    rows = models.predict_page_change(spark, datasets["sf0.1"].path).collect()
+    assert area_under_curve(rows) >= 0.7
 
 
 def test_learned_ranking_beats_text_order_and_can_be_loaded(spark, datasets, tmp_path):

@@ -13,12 +13,7 @@ from crawlweave.plans import lineage, propagation
 from crawlweave.plans.ordering import top_per_group, with_preceding
 from crawlweave.plans.skew import lookup
 from crawlweave.queries import batches, scheduling
-from tests.comparison import assert_same_rows
-
-
-def plan_of(frame):
-    """The physical plan, in its final form if the frame has been collected."""
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.comparison import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -36,7 +31,9 @@ def large_scale(spark):
 @pytest.fixture
 def hot_rows(large_scale):
     """A third of these rows have the same key."""
-    return large_scale.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    return large_scale.range(60_000, numPartitions=8).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id) AS key"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -57,7 +54,9 @@ def test_running_aggregates_carry_over_between_slices(large_scale):
     groups = {"hot": 300, "small": 7, "single": 1, "warm": 60}
     values = {key: [draw.choice([None, *range(99)]) for _ in range(n)] for key, n in groups.items()}
     rows = [(key, place, value) for key in groups for place, value in enumerate(values[key])]
-    frame = large_scale.createDataFrame(draw.sample(rows, len(rows)), "key string, place int, v int")
+    frame = large_scale.createDataFrame(
+        draw.sample(rows, len(rows)), "key string, place int, v int"
+    )
     found = with_preceding(
         frame, ["key"], ["place"], total=("sum", "v"), low=("min", "v"), high=("max", "v")
     )
@@ -98,7 +97,9 @@ def test_batches_are_checked_with_a_single_shuffle(spark, awkward):
 
 def test_postings_need_no_shuffle(spark):
     texts = (f"string(id) AS {field}" for field in ("title", "description", "content"))
-    assert "Exchange" not in plan_of(page_postings(spark.range(9).selectExpr("id AS url_id", *texts)))
+    assert "Exchange" not in plan_of(
+        page_postings(spark.range(9).selectExpr("id AS url_id", *texts))
+    )
 
 
 def test_reports_do_not_read_page_texts(spark, awkward):

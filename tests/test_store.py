@@ -2,14 +2,17 @@
 
 import pytest
 
+from crawlweave.jobs.ingest import prepare_load
+from crawlweave.operators.ingest.merge import merge_records
 from crawlweave.schemas import STORE_TABLES
 from crawlweave.sources import snapshots
 from crawlweave.sources.archive import read_archive, write_archive
 from crawlweave.sources.snapshots import ConcurrentWriteError, Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import DataFolder
-from tests.comparison import assert_same_rows
-from tests.stores import store_of, stored_tables
+from tests.brute_force.store import NOW, loaded
+from tests.comparison import assert_same_rows, plan_of
+from tests.stores import assert_holds, store_of, stored_tables
 
 
 def values(rows):
@@ -84,6 +87,31 @@ def test_appended_folders_are_gathered(spark, tmp_path, monkeypatch):
     assert len(snapshot.tables["log"]["folders"]) <= 3
 
 
+def test_only_superseded_folders_count_as_unused(spark, tmp_path):
+    first = Snapshot.latest(spark, tmp_path).publish({"a": spark.range(1), "b": spark.range(1)})
+    second = first.publish({"a": spark.range(2)})
+    second.draft().replace("b", spark.range(3))
+    assert second.unused_folders() == [f"{first.path}/{first.tables['a']['folders'][0]}"]
+
+
+def test_bucketed_pages_are_merged_without_being_shuffled(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = store_of(session, awkward, tmp_path / "o'clock store").bucket_pages(5)
+    records, book = prepare_load(
+        store.state, DataFolder(session, awkward.path).read("staged_pages"), NOW
+    )
+    merged = merge_records(store.state, records, book)
+    kept_pages = plan_of(merged.pages).split("Bucketed: true")[0]
+    assert "LeftAnti" in kept_pages and "Exchange" not in kept_pages
+
+    store.publish(merged)
+    reopened = Store.open(session, store.snapshot.path)
+    assert_holds(reopened, loaded(awkward))
+    assert 5 <= len(reopened.state.pages.inputFiles()) <= 10
+    assert session.catalog.listTables() == []
+
+
 def test_an_archive_returns_batches_unchanged(spark, awkward, tmp_path):
     batches = DataFolder(spark, awkward.path).read("crawl_batches")
     for part in ("batch_id < 0", "batch_id >= 0"):

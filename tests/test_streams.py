@@ -8,7 +8,6 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import SCHEMAS, DataFolder, read_feed
 from crawlweave.streaming import crawl_monitors, evictions, failure_monitors, service
@@ -70,7 +69,8 @@ def test_ingest_keeps_tables_ids_and_index(spark, awkward, batches, tmp_path):
     issued = {}
 
     def merge(snapshot, rows):
-        for address, url_id in PlainStore(stored_tables(service.merge_delivery(snapshot, rows))).ids.items():
+        merged = service.merge_delivery(snapshot, rows)
+        for address, url_id in PlainStore(stored_tables(merged)).ids.items():
             assert issued.setdefault(address, url_id) == url_id
 
     store = Store(interrupted(merge, tmp_path / "store", batches))
