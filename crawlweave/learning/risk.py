@@ -55,9 +55,12 @@ class RiskModel:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, numbers: Sequence[str], groups: Sequence[
-            str
-        ], label: str, path: str
+        cls,
+        examples: DataFrame,
+        numbers: Sequence[str],
+        groups: Sequence[str],
+        label: str,
+        path: str,
     ) -> RiskModel:
         """Learn ``label`` from non-null columns, and publish the model in the folder ``path``."""
         examples, figures = materialize_measured(

@@ -51,10 +51,8 @@ def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataF
     """
     with prepared_graph(edges) as graph:
         balls = graph.nodes().groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("ball"))
-        arriving = f"hll_sketch_agg(member, {precision}) AS arriving"
-        balls = graph.exchange(
-            balls.selectExpr("*", "id AS member"), arriving, "count(*) AS direct"
-        )
+        arriving = f"hll_sketch_agg(source, {precision}) AS arriving"
+        balls = graph.exchange(balls, arriving, "count(*) AS direct")
         grown = ("id", "direct", "coalesce(hll_union(ball, arriving), ball) AS ball")
         balls = balls.selectExpr(*grown)
         for _ in range(distance - 1):

@@ -28,9 +28,9 @@ class Graph:
     """A directed graph laid out for repeated use. Make one with ``prepared_graph``.
 
     Attributes:
-        edges: The edges of ordinary nodes, partitioned by their source, ``id``.
-        hubs: The ``id`` and number of ``parts`` of each hub, or ``None`` if there is no hub.
-        hub_edges: The edges of the hubs, partitioned by ``id`` and ``part``.
+        edges: The edges of ordinary nodes, partitioned by ``source``.
+        hubs: Each ``hub`` with its number of ``parts``, or ``None`` if there is no hub.
+        hub_edges: The edges of the hubs, partitioned by ``source`` and ``part``.
     """
 
     edges: DataFrame
@@ -39,10 +39,10 @@ class Graph:
 
     def nodes(self) -> DataFrame:
         """The ``id`` of every node on an edge, and whether it ``has_exit``."""
-        edges = self.edges.select("id", "destination")
+        edges = self.edges.select("source", "destination")
         if self.hubs is not None:
-            edges = edges.union(self.hub_edges.select("id", "destination"))
-        ends = edges.selectExpr("stack(2, id, true, destination, false) AS (id, has_exit)")
+            edges = edges.union(self.hub_edges.select("source", "destination"))
+        ends = edges.selectExpr("stack(2, source, true, destination, false) AS (id, has_exit)")
         return ends.groupBy("id").agg(F.expr("max(has_exit) AS has_exit"))
 
     def send(self, values: DataFrame, *aggregates: str) -> DataFrame:
@@ -50,16 +50,16 @@ class Graph:
 
         Args:
             values: At most one row per ``id``.
-            aggregates: Named SQL aggregates over the sender's columns, its ``out_degree`` and the
-                edge's own columns.
+            aggregates: Named SQL aggregates over the edge's columns, the sender's values and its
+                ``out_degree``.
         """
-        values = values.hint("shuffle_hash")
-        sent = self.edges.join(values, "id")
+        values = values.withColumnRenamed("id", "source").hint("shuffle_hash")
+        sent = self.edges.join(values, "source")
         if self.hubs is not None:
-            copies = self.hubs.join(values, "id").selectExpr(
-                "* EXCEPT (parts)", "explode(sequence(0, parts - 1)) AS part"
+            copies = self.hubs.join(values, F.expr("hub = source")).selectExpr(
+                "* EXCEPT (hub, parts)", "explode(sequence(0, parts - 1)) AS part"
             )
-            from_hubs = self.hub_edges.join(copies.hint("shuffle_hash"), ["id", "part"])
+            from_hubs = self.hub_edges.join(copies.hint("shuffle_hash"), ["source", "part"])
             sent = sent.unionByName(from_hubs.drop("part"))
         return sent.groupBy(F.expr("destination AS id")).agg(*map(F.expr, aggregates))
 
@@ -87,7 +87,6 @@ def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
         node_count: The number of nodes, if many of them may have no edge.
     """
     edges, size = materialize_measured(edges, edges=F.count("*"))
-    edges = edges.withColumnRenamed("source", "id")
 
     with ExitStack() as stack:
         stack.enter_context(_fixed_partitions(edges.sparkSession, size["edges"] + node_count))
@@ -100,8 +99,9 @@ def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
         hub_edges = None
         if hubs is not None:
             edges, hub_edges = _split_off_hubs(edges, hubs)
-            hubs, hub_edges = hubs.drop("out_degree"), cached(hub_edges.repartition("id", "part"))
-        edges = edges.selectExpr("*", "count(*) OVER (PARTITION BY id) AS out_degree")
+            hub_edges = cached(hub_edges.repartition("source", "part"))
+            hubs = hubs.drop("out_degree")
+        edges = edges.selectExpr("*", "count(*) OVER (PARTITION BY source) AS out_degree")
         yield Graph(cached(edges), hubs, hub_edges)
 
 
@@ -116,7 +116,7 @@ def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def _hubs(edges: DataFrame) -> DataFrame | None:
-    degrees = edges.groupBy("id").agg(F.count("*").alias("out_degree"))
+    degrees = edges.groupBy(F.expr("source AS hub")).agg(F.count("*").alias("out_degree"))
     hubs = degrees.where(f"out_degree > {HUB_DEGREE}").selectExpr(
         "*", f"ceil(out_degree / {HUB_DEGREE}) AS parts"
     )
@@ -128,8 +128,10 @@ def _split_off_hubs(edges: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataF
     """The edges of ordinary nodes, and those of hubs with their ``out_degree`` and ``part``."""
     salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted_edges = edges.selectExpr("*", f"pmod(hash(destination), {salts}) AS salt")
-    salted_hubs = hubs.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    marked = salted_edges.join(salted_hubs.hint("shuffle_hash"), ["id", "salt"], "left")
+    salted_hubs = hubs.selectExpr(
+        "hub AS source", "out_degree", "parts", f"explode(sequence(0, {salts - 1})) AS salt"
+    )
+    marked = salted_edges.join(salted_hubs.hint("shuffle_hash"), ["source", "salt"], "left")
     return (
         marked.where("parts IS NULL").select(edges.columns),
         marked.where("parts IS NOT NULL").selectExpr(

@@ -103,7 +103,12 @@ def track_content_changes(snapshot: Snapshot, batches: DataFrame) -> Snapshot:
     touched = table.join(new.groupBy("url").agg(F.min("version").alias("earliest")), "url")
     reread = lookup(fetch_log(snapshot), touched.where("earliest < version"), "url", "semi")
     single = new.unionByName(reread).selectExpr(
-        "url", "version", "digest", "1L AS fetches", "0L AS changes", "received_at AS last_fetched_at"
+        "url",
+        "version",
+        "digest",
+        "1L AS fetches",
+        "0L AS changes",
+        "received_at AS last_fetched_at",
     )
     in_order = with_preceding(
         union_all([single, touched.where("earliest > version").drop("earliest")]),

@@ -116,8 +116,10 @@ def match_recoveries(snapshot: Snapshot, delivery: DataFrame) -> Snapshot:
         [F.coalesce("reported_at", "received_at").desc(), F.asc_nulls_last("update_id")],
         next_fetch=("min", "received_at"),
     )
-    recovered_at = f"least(recovered_at, IF(next_fetch <= reported_at + {window}, next_fetch, NULL))"
-    matched = timeline.dropna(subset="update_id").withColumn("recovered_at", F.expr(recovered_at))
+    in_time = F.expr(f"IF(next_fetch <= reported_at + {window}, next_fetch, NULL)")
+    matched = timeline.dropna(subset="update_id").withColumn(
+        "recovered_at", F.least("recovered_at", in_time)
+    )
     rows = [marked.where(~in_reach), matched]
     draft.replace("recoveries", union_all(part.select(table.columns) for part in rows))
     return draft.publish()

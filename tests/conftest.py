@@ -28,6 +28,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset_name", names)
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that patch the library wait until ``results`` has no query left in the background."""
+    items.sort(key=lambda item: "monkeypatch" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

@@ -7,6 +7,7 @@ import pytest
 
 from crawlweave import CrawlState
 from crawlweave.operators.graph import cocitation, communities, components, traversal
+from crawlweave.operators.graph import pagerank as pagerank_module
 from crawlweave.operators.graph.pagerank import RankSettings, pagerank, rank_dropouts
 from crawlweave.plans import propagation
 from crawlweave.queries import links, ranks
@@ -61,13 +62,42 @@ def test_dropouts_end_at_the_step_limit(spark):
 
 @pytest.mark.parametrize(
     "run, brute_force",
-    [(ranks.pagerank_step, plain_ranks.pagerank_step), (links.crawl_depth, graph.crawl_depth)],
+    [
+        (ranks.pagerank_warm_start, plain_ranks.pagerank_warm_start),
+        (ranks.host_rank, plain_ranks.host_rank),
+        (ranks.hubs_and_authorities, plain_ranks.hubs_and_authorities),
+        (ranks.rank_dropouts, plain_ranks.rank_dropouts),
+        (links.crawl_depth, graph.crawl_depth),
+        (links.strong_components, graph.strong_components),
+    ],
 )
 def test_splitting_the_edges_of_hubs_changes_nothing(spark, awkward, monkeypatch, run, brute_force):
     monkeypatch.setattr(propagation, "HUB_DEGREE", 2)
     assert_same_rows(run(spark, awkward.path).collect(), brute_force(awkward))
 
 
+def test_supporters_of_a_hub_are_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "HUB_DEGREE", 2)
+    edges = [(1, 2), (2, 3), (3, 4), *((4, leaf) for leaf in range(5, 12))]
+    expected = [(2, 1, 1), (3, 1, 2), *((node, 1, 3) for node in range(4, 12))]
+    assert_same_rows(traversal.supporters(edge_frame(spark, edges)).collect(), expected)
+
+
+def test_a_ranking_survives_the_loss_of_everything_cached(spark, monkeypatch):
+    checkpoint = pagerank_module.checkpoint_measured
+
+    def forgetful(rows, **aggregates):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return checkpoint(rows, **aggregates)
+
+    state = state_of(spark, 5, [(1, 2), (2, 3), (3, 2), (3, 4)])
+    settings = RankSettings(max_iterations=4)
+    undisturbed = pagerank(state, settings).ranks.collect()
+    monkeypatch.setattr(pagerank_module, "checkpoint_measured", forgetful)
+    assert_same_rows(pagerank(state, settings).ranks.collect(), undisturbed)
+
+
 def test_a_long_chain_is_contracted_in_few_levels(spark, monkeypatch):
     levels, materialize = [], components.materialize_measured
 

@@ -1,7 +1,9 @@
 """The building blocks that make plans hold at scale."""
 
+import json
 import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -39,9 +41,10 @@ def hot_rows(large_scale):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_split_even_between_two_aggregations_by_it(large_scale, hot_rows, how):
     table = large_scale.range(0, 60_000, 2).groupBy(F.col("id").alias("key")).count()
-    joined = lookup(hot_rows, table, "key", how).groupBy("key").agg(F.max("id")).where("key < 1e9")
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    joined = lookup(hot_rows, table, "key", how)
+    regrouped = joined.groupBy("key").agg(F.max(joined.columns[-1]))
+    regrouped.collect()
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_a_limit_per_group_is_applied_before_the_shuffle(hot_rows):
@@ -69,12 +72,17 @@ def test_running_aggregates_carry_over_between_slices(large_scale):
     assert_same_rows(found.collect(), [expected(*row) for row in rows])
 
 
-def test_a_step_over_a_prepared_graph_shuffles_only_its_messages(spark):
+@pytest.mark.parametrize("hub_degree, scans", [(1000, 1), (14, 2)], ids=["no hubs", "hubs"])
+def test_a_step_over_a_prepared_graph_shuffles_no_edges(spark, monkeypatch, hub_degree, scans):
+    monkeypatch.setattr(propagation, "HUB_DEGREE", hub_degree)
     edges = spark.range(100).selectExpr("id % 7 AS source", "id AS destination")
     with propagation.prepared_graph(edges) as graph:
         nodes = lineage.checkpoint(graph.nodes())
-        step = plan_of(graph.exchange(nodes, "count(*) AS received"))
-    assert step.split("InMemoryRelation")[0].count("Exchange") == 1
+        nodes = lineage.checkpoint(graph.exchange(nodes, "count(*) AS first"))
+        step = graph.exchange(nodes, "count(*) AS second")
+        operators = json.loads(step._jdf.queryExecution().executedPlan().toJSON())
+    kinds = Counter(operator["class"].rpartition(".")[2] for operator in operators)
+    assert kinds["ShuffleExchangeExec"] == kinds["InMemoryTableScanExec"] == scans
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert not graph.edges.is_cached
 
