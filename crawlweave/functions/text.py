@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The range a-z adds nothing to the letters, but testing it first halves the time.
 _TOKEN = r"[a-z\p{L}\p{N}]+"
 # A dotted capital I lower-cases to an i and a combining mark, so it ends the token it stands in.
-_TOKEN_AS_WRITTEN = r"[\p{L}\p{N}&&[^İ]]++İ?|İ"
+_TOKEN_AS_WRITTEN = r"[a-z[\p{L}\p{N}&&[^İ]]]++İ?|İ"
 _SEPARATOR = r"[^\p{L}\p{N}]*+"
 
 
@@ -15,11 +15,6 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
-def has_token(text: Column | str) -> Column:
-    """Whether there are any ``tokens``, found without reading past the first."""
-    return F.rlike(text, F.lit(_TOKEN))
-
-
 def distinct_tokens(text: Column | str) -> Column:
     """The sorted set of ``tokens``, which is equal for texts that differ only in word order."""
     return F.sort_array(F.array_distinct(tokens(text)))

@@ -15,7 +15,7 @@ from crawlweave.plans.ordering import top_per_group
 from crawlweave.plans.skew import lookup
 
 
-def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 50) -> DataFrame:
+def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 25) -> DataFrame:
     """Each ``term``'s most telling ``context`` words, with ``weight``s that form a unit vector.
 
     Contexts are chosen by local mutual information, which favours evidence, and are weighed by its
@@ -45,7 +45,7 @@ def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 50) ->
 
 
 def related_terms(
-    profiles: DataFrame, terms: DataFrame, k: int = 5, typical_terms: int = 50
+    profiles: DataFrame, terms: DataFrame, k: int = 5, typical_terms: int = 20
 ) -> DataFrame:
     """For each distinct ``term`` with a profile, the ``k`` most similar other terms.
 
@@ -54,10 +54,15 @@ def related_terms(
     number of terms. ``similarity`` is the cosine of the profiles over those contexts.
     """
     typical = top_per_group(profiles, ["context"], [F.desc("evidence"), "term"], typical_terms)
-    typical = typical.selectExpr("context", "term AS related_term", "weight AS related_weight")
+    typical = typical.groupBy("context").agg(
+        F.expr("collect_list(struct(term AS related_term, weight AS related_weight)) AS typical")
+    )
     similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), SCORE_DECIMALS)
     scored = (
         lookup(profiles.join(terms.select("term"), "term"), typical, "context")
+        # With a term's rows together first, its pairs are summed and ranked where they are made.
+        .repartition("term")
+        .selectExpr("term", "weight", "inline(typical)")
         .where("term != related_term")
         .groupBy("term", "related_term")
         .agg(similarity.alias("similarity"))

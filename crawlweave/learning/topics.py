@@ -6,8 +6,9 @@ from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.functions.text import has_token, tokens
+from crawlweave.functions.text import tokens
 from crawlweave.plans.frames import spread, union_all
+from crawlweave.plans.lineage import materialize
 
 # Terms are hashed to this many dimensions, which bounds the model whatever the vocabulary.
 DIMENSIONS = 2**15
@@ -15,16 +16,26 @@ DIMENSIONS = 2**15
 _FLOOR = 1e-6
 
 
+def term_counts(pages: DataFrame) -> DataFrame:
+    """The content of each ``url_id`` as a vector of ``counts``, and whether it ``has_token``.
+
+    Training reads its input many times, so the texts are tokenized once, here.
+    """
+    texts = spread(pages, "url_id").select("url_id", tokens("content").alias("tokens"))
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=DIMENSIONS)
+    counted = hashing.transform(texts).withColumn("has_token", F.size("tokens") > 0)
+    return materialize(counted.drop("tokens")).withColumn("floor", F.lit(_FLOOR))
+
+
 def train_topic_model(
-    pages: DataFrame, path: str, clusters: int = 12, iterations: int = 10, seed: int = 1
+    counts: DataFrame, path: str, clusters: int = 12, iterations: int = 10, seed: int = 1
 ) -> PipelineModel:
-    """Learn clusters from the pages' content and save the model in ``path``, which must be new.
+    """Learn clusters from ``term_counts`` and save the model in ``path``, which must be new.
 
     ``PipelineModel.load`` reads it back. Without any text to learn from it has a single cluster.
     """
-    texts = _tokenized(pages).where("has_token")
+    texts = counts.where("has_token")
     stages = [
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=DIMENSIONS),
         IDF(inputCol="counts", outputCol="weights"),
         VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
         KMeans(k=clusters, distanceMeasure="cosine", maxIter=iterations, seed=seed),
@@ -36,19 +47,9 @@ def train_topic_model(
     return model
 
 
-def assign_topics(model: PipelineModel, pages: DataFrame) -> DataFrame:
-    """The ``cluster`` of each ``url_id``; null where the content has no token."""
-    texts = _tokenized(pages)
-    assigned = model.transform(texts.where("has_token")).selectExpr(
+def assign_topics(model: PipelineModel, counts: DataFrame) -> DataFrame:
+    """The ``cluster`` of each ``url_id`` of ``term_counts``; null where there is no token."""
+    assigned = model.transform(counts.where("has_token")).selectExpr(
         "url_id", "prediction AS cluster"
     )
-    return union_all([assigned, texts.where("NOT has_token").select("url_id")])
-
-
-def _tokenized(pages: DataFrame) -> DataFrame:
-    return spread(pages, "url_id").select(
-        "url_id",
-        has_token("content").alias("has_token"),
-        tokens("content").alias("tokens"),
-        F.lit(_FLOOR).alias("floor"),
-    )
+    return union_all([assigned, counts.where("NOT has_token").select("url_id")])

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from crawlweave.operators.graph.pagerank import INITIAL_DELTA, RankSettings
 from crawlweave.plans.frames import union_all
-from crawlweave.plans.lineage import (
-    checkpoint,
-    checkpoint_measured,
-    materialize,
-    materialize_measured,
-)
-from crawlweave.plans.propagation import Graph, prepared_graph
+from crawlweave.plans.lineage import checkpoint, checkpoint_measured, materialize_measured
+from crawlweave.plans.propagation import Graph, prepared_both_ways, prepared_graph
 
 # HITS iterations between two checkpoints, at each of which the scores are scaled back to 1.
 _HITS_ITERATIONS_PER_CHECK = 3
@@ -66,8 +61,6 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    edges = materialize(edges)
-    backward = edges.selectExpr("destination AS source", "source AS destination")
 
     def summed(graph: Graph, scores: DataFrame) -> DataFrame:
         return checkpoint(graph.send(scores, "sum(score) AS score"), eager=False)
@@ -76,7 +69,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         scores, figures = checkpoint_measured(scores, total=F.sum("score"))
         return scores.selectExpr("id", f"score / {figures['total'] or 1.0}D AS score")
 
-    with prepared_graph(edges) as links, prepared_graph(backward) as backlinks:
+    with prepared_both_ways(edges) as (links, backlinks):
         authorities = summed(links, links.nodes().selectExpr("id", "1D AS score"))
         for iteration in range(1, iterations):
             if iteration % _HITS_ITERATIONS_PER_CHECK == 0:

@@ -91,9 +91,8 @@ def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:
     wanted = _patterns(unknown, f"{substituted}, {head} || '*' || {rest}, {head} || {after}", "'*'")
     # Leaving out other lengths keeps a very long junk token from being expanded for nothing.
     lengths = unknown.selectExpr("explode(sequence(length(term) - 1, length(term) + 1)) AS length")
-    near = lookup(
-        dictionary.selectExpr("*", "length(term) AS length"), lengths.distinct(), "length"
-    )
+    words = dictionary.selectExpr("*", "length(term) AS length")
+    near = lookup(words, lengths.distinct(), "length", "semi")
     offers = _patterns(near, substituted, "''").groupBy("pattern")
     offers = offers.agg(F.expr("min(struct(-pages, term AS suggestion, pages)) AS best"))
     return (

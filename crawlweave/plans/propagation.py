@@ -5,14 +5,20 @@ partitioning, so a step shuffles nothing but its messages, which are combined be
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlweave.plans.lineage import checkpoint, checkpoint_measured, materialize_measured
+from crawlweave.plans.lineage import (
+    checkpoint,
+    checkpoint_measured,
+    materialize,
+    materialize_measured,
+)
+from crawlweave.plans.skew import lookup
 
 # A node with more edges out is a hub. Its edges are cut into parts of about this size.
 HUB_DEGREE = 50_000
@@ -87,22 +93,23 @@ def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
         node_count: The number of nodes, if many of them may have no edge.
     """
     edges, size = materialize_measured(edges, edges=F.count("*"))
+    parts = _split_off_hubs(edges, size["edges"])
+    with _fixed_partitions(edges.sparkSession, size["edges"] + node_count), _cached(parts) as graph:
+        yield graph
 
-    with ExitStack() as stack:
-        stack.enter_context(_fixed_partitions(edges.sparkSession, size["edges"] + node_count))
 
-        def cached(rows: DataFrame) -> DataFrame:
-            stack.callback(rows.persist().unpersist)
-            return rows
-
-        hubs = _hubs(edges) if size["edges"] > HUB_DEGREE else None
-        hub_edges = None
-        if hubs is not None:
-            edges, hub_edges = _split_off_hubs(edges, hubs)
-            hub_edges = cached(hub_edges.repartition("source", "part"))
-            hubs = hubs.drop("out_degree")
-        edges = edges.selectExpr("*", "count(*) OVER (PARTITION BY source) AS out_degree")
-        yield Graph(cached(edges), hubs, hub_edges)
+@contextmanager
+def prepared_both_ways(edges: DataFrame) -> Iterator[tuple[Graph, Graph]]:
+    """Like ``prepared_graph``, but yields the graph and its reverse."""
+    edges, size = materialize_measured(edges, edges=F.count("*"))
+    reverse = edges.selectExpr("destination AS source", "source AS destination")
+    parts, reverse_parts = (_split_off_hubs(each, size["edges"]) for each in (edges, reverse))
+    with (
+        _fixed_partitions(edges.sparkSession, size["edges"]),
+        _cached(parts) as forward,
+        _cached(reverse_parts) as backward,
+    ):
+        yield forward, backward
 
 
 def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -115,31 +122,38 @@ def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
             return values.drop("changed")
 
 
-def _hubs(edges: DataFrame) -> DataFrame | None:
-    degrees = edges.groupBy(F.expr("source AS hub")).agg(F.count("*").alias("out_degree"))
-    hubs = degrees.where(f"out_degree > {HUB_DEGREE}").selectExpr(
-        "*", f"ceil(out_degree / {HUB_DEGREE}) AS parts"
-    )
-    hubs, found = checkpoint_measured(hubs, hubs=F.count("*"))
-    return hubs if found["hubs"] else None
-
-
-def _split_off_hubs(edges: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges of ordinary nodes, and those of hubs with their ``out_degree`` and ``part``."""
-    salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_edges = edges.selectExpr("*", f"pmod(hash(destination), {salts}) AS salt")
-    salted_hubs = hubs.selectExpr(
-        "hub AS source", "out_degree", "parts", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
-    marked = salted_edges.join(salted_hubs.hint("shuffle_hash"), ["source", "salt"], "left")
-    return (
+def _split_off_hubs(edges: DataFrame, edge_count: int) -> Graph:
+    """The tables of a ``Graph``, not yet partitioned."""
+    if edge_count <= HUB_DEGREE:
+        return Graph(edges)
+    degrees = edges.groupBy("source").agg(F.count("*").alias("out_degree"))
+    hubs = degrees.where(f"out_degree > {HUB_DEGREE}")
+    if hubs.isEmpty():
+        return Graph(edges)
+    hubs = materialize(hubs.selectExpr("*", f"ceil(out_degree / {HUB_DEGREE}) AS parts"))
+    marked = materialize(lookup(edges, hubs, "source", "left"))
+    return Graph(
         marked.where("parts IS NULL").select(edges.columns),
+        hubs.selectExpr("source AS hub", "parts"),
         marked.where("parts IS NOT NULL").selectExpr(
             *edges.columns, "out_degree", "pmod(xxhash64(destination), parts) AS part"
         ),
     )
 
 
+@contextmanager
+def _cached(graph: Graph) -> Iterator[Graph]:
+    """Partition a graph's tables as its joins need them, and cache them for the block."""
+    tables = [graph.edges.selectExpr("*", "count(*) OVER (PARTITION BY source) AS out_degree")]
+    if graph.hubs is not None:
+        tables += [graph.hubs.repartition("hub"), graph.hub_edges.repartition("source", "part")]
+    try:
+        yield Graph(*(table.persist() for table in tables))
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 @contextmanager
 def _fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
     busy = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_PARTITION_ROWS))

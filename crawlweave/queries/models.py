@@ -69,9 +69,9 @@ def cluster_pages_by_topic(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """The pages divided into twelve topical shards, so that a search need only visit a few."""
-    pages = DataFolder(spark, data_dir).read("crawl_pages")
-    model = topics.train_topic_model(pages, model_path or scratch_path(spark, "model"))
-    return topics.assign_topics(model, pages)
+    counts = topics.term_counts(DataFolder(spark, data_dir).read("crawl_pages"))
+    model = topics.train_topic_model(counts, model_path or scratch_path(spark, "model"))
+    return topics.assign_topics(model, counts)
 
 
 def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,7 @@ ODD_PAYLOADS = [
     '[{"url": "u", "content": "x"}, {"url": "alias", "canonical_url": "u"}]',
     '[{"url": "alias", "canonical_url": "u"}, {"url": "u", "content": "x"}]',
     '[{"url": "first", "url": "last", "content": "", "metadata": {"a": 1, "links": 2.50}}]',
+    '[{"url": "huge", "content": "", "metadata": [1e400]}]',
     '[{"url": 1.50, "title": {"a":  [1, "]"]}, "content": true, "icon": -0, "description": 1E2,'
     ' "links": [1.50, "1.50", {"b": 2}, false]}]',
     '[\n {\n  "url" : "\\u0075", "content" : "\\ud83c\\udf3f \\"x\\" \\\\",'

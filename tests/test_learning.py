@@ -156,8 +156,8 @@ def test_topics_are_cohesive_and_the_model_can_be_loaded(spark, datasets, tmp_pa
     assert cohesion >= 1.5 * math.hypot(*sum(sums.values(), Counter()).values())
     assert max(Counter(clusters.values()).values()) <= len(texts) / 2
 
-    pages = DataFolder(spark, dataset.path).read("crawl_pages")
-    assert dict(topics.assign_topics(PipelineModel.load(path), pages).collect()) == clusters
+    counts = topics.term_counts(DataFolder(spark, dataset.path).read("crawl_pages"))
+    assert dict(topics.assign_topics(PipelineModel.load(path), counts).collect()) == clusters
 
 
 def test_identical_pages_form_one_topic(spark, tmp_path):

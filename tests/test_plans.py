@@ -42,7 +42,7 @@ def hot_rows(large_scale):
 def test_a_hot_key_is_split_even_between_two_aggregations_by_it(large_scale, hot_rows, how):
     table = large_scale.range(0, 60_000, 2).groupBy(F.col("id").alias("key")).count()
     joined = lookup(hot_rows, table, "key", how)
-    regrouped = joined.groupBy("key").agg(F.max(joined.columns[-1]))
+    regrouped = joined.groupBy("key").agg(*map(F.max, joined.columns[1:]))
     regrouped.collect()
     assert "skew=true" in plan_of(regrouped)
 
@@ -72,8 +72,10 @@ def test_running_aggregates_carry_over_between_slices(large_scale):
     assert_same_rows(found.collect(), [expected(*row) for row in rows])
 
 
-@pytest.mark.parametrize("hub_degree, scans", [(1000, 1), (14, 2)], ids=["no hubs", "hubs"])
-def test_a_step_over_a_prepared_graph_shuffles_no_edges(spark, monkeypatch, hub_degree, scans):
+@pytest.mark.parametrize("hub_degree, shuffles, caches", [(1000, 1, 1), (14, 2, 3)])
+def test_a_step_shuffles_only_messages_and_the_values_of_hubs(
+    spark, monkeypatch, hub_degree, shuffles, caches
+):
     monkeypatch.setattr(propagation, "HUB_DEGREE", hub_degree)
     edges = spark.range(100).selectExpr("id % 7 AS source", "id AS destination")
     with propagation.prepared_graph(edges) as graph:
@@ -82,7 +84,7 @@ def test_a_step_over_a_prepared_graph_shuffles_no_edges(spark, monkeypatch, hub_
         step = graph.exchange(nodes, "count(*) AS second")
         operators = json.loads(step._jdf.queryExecution().executedPlan().toJSON())
     kinds = Counter(operator["class"].rpartition(".")[2] for operator in operators)
-    assert kinds["ShuffleExchangeExec"] == kinds["InMemoryTableScanExec"] == scans
+    assert (kinds["ShuffleExchangeExec"], kinds["InMemoryTableScanExec"]) == (shuffles, caches)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert not graph.edges.is_cached
 
