@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlweave.jobs.maintenance import as_seen, fresh_updates
 from crawlweave.operators.ingest import late, merge, payloads, staging
 from crawlweave.operators.ingest.addresses import AddressBook
 from crawlweave.operators.ingest.replay import replay
@@ -39,6 +40,7 @@ class _Intake:
 
     records: DataFrame
     side_rows: Tables
+    is_empty: bool
 
 
 def ingest_batches(store: Store, batches: DataFrame) -> Store:
@@ -51,7 +53,7 @@ def ingest_batches(store: Store, batches: DataFrame) -> Store:
     intake, last_id = run_together(
         batches.sparkSession, [lambda: _take_in(store, batches), store.state.highest_id]
     )
-    if intake is None:
+    if intake.is_empty:
         return store
     state, records = store.state.replace(last_id=last_id), intake.records
     book = merge.book_for(state, records)
@@ -119,25 +121,25 @@ def load_strictly(store: Store, batch: DataFrame, now: datetime) -> Store:
 def replay_feeds(store: Store, batches: DataFrame, updates: DataFrame) -> Store:
     """Apply batches and failure updates in one time order, as live operation would have.
 
-    Both feeds are taken to be later than all that the store holds. ``EVICTION_COUNTS`` tells how
-    often this run deleted each address.
+    What the store has seen is skipped, and the rest is taken to be later than all that it holds.
+    ``EVICTION_COUNTS`` tells how often this run deleted each address.
     """
-    intake = _take_in(store, batches, even_if_empty=True)
+    intake, updates = _take_in(store, batches), fresh_updates(store, updates)
     result = replay(store.state, intake.records, updates)
     return store.publish(
-        result.state, replace={EVICTION_COUNTS: result.evictions}, append=intake.side_rows
+        result.state,
+        replace={EVICTION_COUNTS: result.evictions},
+        append=intake.side_rows | as_seen(updates),
     )
 
 
-def _take_in(store: Store, batches: DataFrame, even_if_empty: bool = False) -> _Intake | None:
+def _take_in(store: Store, batches: DataFrame) -> _Intake:
     fresh = unseen(batches, store.snapshot.read(SEEN_BATCHES, "batch_id bigint"), "batch_id")
     checked, size = materialize_measured(payloads.check_batches(fresh), rows=F.count("*"))
-    if not size["rows"] and not even_if_empty:
-        return None
     faults = payloads.batch_faults(checked).groupBy("batch_id")
     faults = faults.agg(F.expr("sort_array(collect_list(struct(position, rule))) AS faults"))
     side_rows = {
         SEEN_BATCHES: checked.where("position <= 0").select("batch_id", "received_at", "rejected"),
         REJECTED_BATCHES: lookup(batches, faults, "batch_id").dropDuplicates(["batch_id"]),
     }
-    return _Intake(payloads.accepted(checked), side_rows)
+    return _Intake(payloads.accepted(checked), side_rows, is_empty=not size["rows"])

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crawlweave.sources.files import Folder
+from crawlweave.files import Folder
 
 _scratch_roots: dict[str, str] = {}
 

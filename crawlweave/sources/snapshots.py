@@ -16,12 +16,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.files import Folder
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.frames import empty_frame
 from crawlweave.plans.lineage import write_table
 from crawlweave.session import configure
 from crawlweave.sources.buckets import read_bucketed, write_bucketed
-from crawlweave.sources.files import Folder
 
 _MANIFESTS = "_versions"
 _FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]{32}")

@@ -135,9 +135,7 @@ class Store:
         draft = self.snapshot.draft()
         draft.write_all(changed | (replace or {}), append)
         if "urls" in changed:
-            known = state.last_id is not None
-            issued = (self.state.last_id or 0) if known else self.state.highest_id()
-            draft.properties["last_id"] = max(issued, state.highest_id())
+            draft.properties["last_id"] = self._last_id_after(state, draft)
         if "pages" in changed and self.is_indexed:
             pages = draft.preview().read("pages")
             if changed_pages is None:
@@ -146,5 +144,12 @@ class Store:
                 index_tables.update_index(draft, pages, changed_pages)
         return self._after(draft)
 
+    def _last_id_after(self, state: CrawlState, draft: Draft) -> int:
+        """The highest id ever issued. The URLs are scanned only if ``state`` does not know it."""
+        if state.last_id is not None:
+            return max(state.last_id, self.state.last_id or 0)
+        written = state.replace(urls=draft.preview().read("urls"))
+        return max(written.highest_id(), self.state.highest_id())
+
     def _after(self, draft: Draft) -> Store:
         return Store(draft.preview() if self._deferred else draft.publish(), self._deferred)

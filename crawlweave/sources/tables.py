@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlweave import schemas
+from crawlweave.files import Folder
 from crawlweave.session import configure
-from crawlweave.sources.files import Folder
 from crawlweave.state import CrawlState
 
 SCHEMAS = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crawlweave.functions.times import hour_start, version_of
 from crawlweave.operators.ingest import payloads
 from crawlweave.plans.frames import union_all
+from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import with_preceding
 from crawlweave.plans.skew import lookup, unseen
 from crawlweave.sources.snapshots import Draft, Snapshot
@@ -62,10 +63,13 @@ def discover_addresses(snapshot: Snapshot, batches: DataFrame, known: DataFrame)
         f"posexplode(concat({named}, coalesce(links, array()))) AS (place, url)",
     )
     mentioned = mentioned.dropna(subset="url").withColumn("only_linked", F.expr("place >= 3"))
-    matched = _first_mentions(mentioned).join(known.selectExpr("url", "1 AS known"), "url", "left")
-    new = matched.where("known IS NULL").drop("known")
-    merged = _first_mentions(discovered_addresses(snapshot).unionByName(new))
-    return snapshot.publish({"discovered": merged})
+    mentioned = materialize(_first_mentions(mentioned))
+    # The large tables are only filtered, so a small delivery does not make them shuffle.
+    new = mentioned.join(known.join(mentioned, "url", "semi"), "url", "anti")
+    table = discovered_addresses(snapshot)
+    revised = _first_mentions(table.join(mentioned, "url", "semi").unionByName(new))
+    untouched = table.join(mentioned, "url", "anti")
+    return snapshot.publish({"discovered": untouched.unionByName(revised)})
 
 
 def fetch_log(snapshot: Snapshot) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.operators import maintenance
+from crawlweave.jobs.maintenance import Eviction
+from crawlweave.operators.maintenance import FATAL
 from crawlweave.plans.frames import union_all, upsert
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import top_per_group
@@ -18,8 +19,6 @@ _LOG_SCHEMA = (
     "url_id bigint, url string, evicted_at timestamp_ntz, update_id bigint, "
     "links_lost bigint, had_page boolean"
 )
-# Per URL, the last update applied to it; an earlier one that arrives late must not undo it.
-_COUNTER_VERSIONS = "counter_versions"
 # Per URL, how many of its links went with the eviction of the other end.
 _LINKS_GONE = "links_gone"
 
@@ -35,25 +34,18 @@ def eviction_log(snapshot: Snapshot) -> DataFrame:
 def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
     """Apply a delivery of failure updates to the store and to its ``eviction_log``."""
     store = Store(snapshot)
-    state = store.state
-    versions = snapshot.read(_COUNTER_VERSIONS, "id bigint, version decimal(38, 0)")
-    remaining, reports = maintenance.evict_failed_urls(state, updates, applied=versions)
-    evicted = reports.where("evicted").select("id", "url")
-
+    eviction = Eviction.plan(store, updates)
     gone_before = snapshot.read(_LINKS_GONE, "id bigint, links bigint")
     gone = materialize(
-        union_all([gone_before, _ends_of_lost_links(state, evicted)])
+        union_all([gone_before, _ends_of_lost_links(store.state, eviction.evicted)])
         .groupBy("id")
         .agg(F.sum("links").alias("links"))
     )
-    return store.publish(
-        remaining,
-        changed_pages=evicted.selectExpr("id AS url_id"),
-        replace={
-            EVICTION_LOG: _updated_log(eviction_log(snapshot), updates, evicted, gone, state),
-            _COUNTER_VERSIONS: upsert(versions, reports.select("id", "version"), "id"),
-            _LINKS_GONE: gone.join(evicted, "id", "anti"),
-        },
+    return eviction.publish(
+        {
+            EVICTION_LOG: _updated_log(eviction_log(snapshot), eviction, gone),
+            _LINKS_GONE: gone.join(eviction.evicted, "id", "anti"),
+        }
     )
 
 
@@ -71,16 +63,15 @@ def _ends_of_lost_links(state: CrawlState, evicted: DataFrame) -> DataFrame:
     )
 
 
-def _updated_log(
-    log: DataFrame, updates: DataFrame, evicted: DataFrame, gone: DataFrame, state: CrawlState
-) -> DataFrame:
+def _updated_log(log: DataFrame, eviction: Eviction, gone: DataFrame) -> DataFrame:
     """Add the new evictions, and date an old one back if an earlier fatal update has come in."""
-    causes = updates.where(maintenance.FATAL).groupBy("url")
+    causes = eviction.fresh_updates.where(FATAL).groupBy("url")
     causes = causes.agg(F.expr("min(struct(reported_at AS evicted_at, update_id)) AS cause"))
+    pages = eviction.store.state.pages.selectExpr("url_id AS id", "true AS had_page")
     entries = (
-        evicted.join(causes, "url")
+        eviction.evicted.join(causes, "url")
         .join(gone, "id", "left")
-        .join(state.pages.selectExpr("url_id AS id", "true AS had_page"), "id", "left")
+        .join(pages, "id", "left")
         .fillna({"links": 0, "had_page": False})
         .selectExpr("id AS url_id", "url", "cause.*", "links AS links_lost", "had_page")
     )

@@ -63,22 +63,20 @@ class CrawlService:
         query = follow(self._batches, self._store_path, "batches", self._merge, self._poll_seconds)
         try:
             due = time.monotonic() + self._rank_interval
-            while not query.awaitTermination(min(self._rank_interval, _STOP_CHECK_SECONDS)):
-                if self._stopping.is_set():
+            while not self._stopping.is_set():
+                if query.awaitTermination(min(self._rank_interval, _STOP_CHECK_SECONDS)):
+                    self._rank()
                     break
                 if time.monotonic() >= due:
                     self._rank_or_carry_on()
                     due = time.monotonic() + self._rank_interval
-            else:
-                self._rank()
         finally:
-            with self._turn:
-                self._stopping.set()
             query.stop()
-        return self._open()
+        with self._turn:
+            return self._open()
 
     def stop(self) -> None:
-        """Ask ``run`` to return once the merge or ranking in progress is published."""
+        """Ask ``run`` to return. A merge that this cuts short is done again at the next start."""
         self._stopping.set()
 
     def _open(self) -> Store:

@@ -21,13 +21,10 @@ def test_both_ways_of_scoring_are_exact(spark, awkward, monkeypatch, name, prune
 
 
 def test_a_word_in_every_search_and_page_is_not_paired_with_all_of_them(spark):
-    """Scoring every match would mean 900 million pairs here."""
+    """All pages tie on that word, and scoring every match would mean 900 million pairs."""
     numbers = spark.range(30_000)
     pages = numbers.selectExpr(
-        "id AS url_id",
-        "IF(id < 3, 'the', NULL) AS title",
-        "'' AS description",
-        "'the w' || id AS content",
+        "id AS url_id", "'' AS title", "'' AS description", "'the w' || id AS content"
     )
     searches = plain_searches(numbers.selectExpr("id AS query_id", "'the w' || id AS query"))
     hits = scoring.best_pages(partial_index(pages, search_terms(searches)), searches, k=3)
