@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,8 +11,7 @@ class Folder:
     """A folder on the cluster's shared file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -47,9 +48,19 @@ class Folder:
             self._fs.delete(unfinished, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a new folder inside this one that is removed when the application ends."""
+    def child_for_application(self, prefix: str) -> str:
+        """A new folder inside this one that is removed when the application ends."""
         child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def child_for_block(self, prefix: str) -> Iterator[str]:
+        """A new folder inside this one that is removed, with its content, when the block ends."""
+        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)

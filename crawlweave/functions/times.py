@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlweave.functions.pairs import sortable_pair
+
 
 def timestamp(moment: datetime) -> Column:
     """The wall-clock reading of ``moment`` as a ``timestamp_ntz`` literal."""
@@ -12,13 +14,8 @@ def timestamp(moment: datetime) -> Column:
 
 
 def version_of(time: str, event_id: str) -> Column:
-    """One number that sorts like the pair of columns (``time``, ``event_id``).
-
-    Its last twenty digits are the id and those before them the microseconds since 1970. Unlike a
-    struct, a decimal can be compared inside Spark's hash aggregation.
-    """
-    micros = f"CAST({seconds_since_1970(time)} * 1000000 AS DECIMAL(18, 0))"
-    return F.expr(f"{micros} * 100000000000000000000BD + {event_id}")
+    """One number that sorts like the pair of columns (``time``, ``event_id``)."""
+    return F.expr(sortable_pair(f"{seconds_since_1970(time)} * 1000000", event_id))
 
 
 def hour_start(time: str) -> Column:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlweave.jobs import side_tables
 from crawlweave.jobs.maintenance import as_seen, fresh_updates
 from crawlweave.operators.ingest import late, merge, payloads, staging
 from crawlweave.operators.ingest.addresses import AddressBook
@@ -18,12 +19,7 @@ from crawlweave.sources.snapshots import Tables
 from crawlweave.sources.store import Store
 from crawlweave.state import CrawlState
 
-# Side tables of a store.
-SEEN_BATCHES = "seen_batches"
-REJECTED_BATCHES = "rejected_batches"
-QUARANTINE = "quarantined_records"
-EVICTION_COUNTS = "eviction_counts"
-_HISTORY = ("address_history", "redirect_history")
+_HISTORY = (side_tables.ADDRESS_HISTORY, side_tables.REDIRECT_HISTORY)
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,7 +84,7 @@ def prepare_load(
 
 
 def bulk_load(store: Store, batch: DataFrame, now: datetime) -> Load:
-    """Merge one typed batch of any size, setting its faulty records aside in ``QUARANTINE``.
+    """Merge one typed batch of any size. Its faulty records go to ``QUARANTINED_RECORDS``.
 
     A record's outcome is the rule it breaks, else 'duplicate' (an earlier one has its url),
     'page_taken' (merged, but an earlier one wrote its page) or 'merged'.
@@ -96,12 +92,12 @@ def bulk_load(store: Store, batch: DataFrame, now: datetime) -> Load:
     records, book = prepare_load(store.state, batch, now)
     judged = staging.with_fault(batch)
     faulty = judged.where("rule IS NOT NULL")
-    if QUARANTINE in store.snapshot.tables:
-        faulty = faulty.subtract(store.snapshot.read(QUARANTINE))
+    if side_tables.QUARANTINED_RECORDS in store.snapshot.tables:
+        faulty = faulty.subtract(store.snapshot.read(side_tables.QUARANTINED_RECORDS))
     loaded = store.publish(
         merge.merge_records(store.state, records, book),
         changed_pages=book.ids_with("page_version", "url_id"),
-        append={QUARANTINE: faulty},
+        append={side_tables.QUARANTINED_RECORDS: faulty},
     )
     page_writers = book.rows.selectExpr("url AS page_url", "page_version AS version", "true AS won")
     merged = records.join(page_writers, ["page_url", "version"], "left").selectExpr(
@@ -128,18 +124,24 @@ def replay_feeds(store: Store, batches: DataFrame, updates: DataFrame) -> Store:
     result = replay(store.state, intake.records, updates)
     return store.publish(
         result.state,
-        replace={EVICTION_COUNTS: result.evictions},
+        replace={side_tables.EVICTION_COUNTS: result.evictions},
         append=intake.side_rows | as_seen(updates),
     )
 
 
 def _take_in(store: Store, batches: DataFrame) -> _Intake:
-    fresh = unseen(batches, store.snapshot.read(SEEN_BATCHES, "batch_id bigint"), "batch_id")
+    fresh = unseen(
+        batches, store.snapshot.read(side_tables.SEEN_BATCHES, "batch_id bigint"), "batch_id"
+    )
     checked, size = materialize_measured(payloads.check_batches(fresh), rows=F.count("*"))
     faults = payloads.batch_faults(checked).groupBy("batch_id")
     faults = faults.agg(F.expr("sort_array(collect_list(struct(position, rule))) AS faults"))
     side_rows = {
-        SEEN_BATCHES: checked.where("position <= 0").select("batch_id", "received_at", "rejected"),
-        REJECTED_BATCHES: lookup(batches, faults, "batch_id").dropDuplicates(["batch_id"]),
+        side_tables.SEEN_BATCHES: checked.where("position <= 0").select(
+            "batch_id", "received_at", "rejected"
+        ),
+        side_tables.REJECTED_BATCHES: lookup(batches, faults, "batch_id").dropDuplicates(
+            ["batch_id"]
+        ),
     }
     return _Intake(payloads.accepted(checked), side_rows, is_empty=not size["rows"])

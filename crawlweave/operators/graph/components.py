@@ -12,9 +12,10 @@ from crawlweave.operators.graph.contraction import (
     group_labels,
     with_end_labels,
 )
+from crawlweave.operators.graph.shortcuts import chain_shortcuts, settle_with_shortcuts
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize, materialize_measured
-from crawlweave.plans.propagation import prepared_graph, until_settled
+from crawlweave.plans.propagation import Graph
 from crawlweave.plans.skew import lookup
 
 # The label of the node that a sweep starts from; no other is lower.
@@ -132,12 +133,13 @@ def _sweep(edges: DataFrame, pivot: int, seed: int = 0) -> DataFrame:
     one to one, so no two nodes share a label.
     """
     own = f"xxhash64({seed}, id) ^ xxhash64({seed}, {pivot}L) ^ {_PIVOT_LABEL}L"
-    two_way = edges.selectExpr(
-        "stack(2, source, destination, true, destination, source, false)"
-        " AS (source, destination, forward)"
-    )
 
-    def spread(labels: DataFrame) -> DataFrame:
+    def own_labels(graph: Graph) -> DataFrame:
+        return graph.nodes().selectExpr(
+            "id", f"{own} AS upstream", f"{own} AS downstream", "true AS changed"
+        )
+
+    def spread(graph: Graph, labels: DataFrame) -> DataFrame:
         return graph.exchange(
             labels,
             "min(IF(forward, upstream, NULL)) AS offered_up",
@@ -150,8 +152,16 @@ def _sweep(edges: DataFrame, pivot: int, seed: int = 0) -> DataFrame:
             "(offered_up < upstream OR offered_down < downstream) IS TRUE AS changed",
         )
 
-    with prepared_graph(two_way) as graph:
-        start = graph.nodes().selectExpr(
-            "id", f"{own} AS upstream", f"{own} AS downstream", "true AS changed"
-        )
-        return until_settled(start, spread)
+    return settle_with_shortcuts(
+        _in_both_directions(edges),
+        own_labels,
+        spread,
+        lambda: _in_both_directions(chain_shortcuts(edges)),
+    )
+
+
+def _in_both_directions(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(
+        "stack(2, source, destination, true, destination, source, false)"
+        " AS (source, destination, forward)"
+    )

@@ -154,7 +154,7 @@ def rank_dropouts(state: CrawlState, steps: int = RankSettings.max_iterations) -
         nodes = graph.exchange(state.urls.select("id"), "count(*) AS sources").selectExpr(
             "*", "IF(sources IS NULL, 1, NULL) AS step", "sources IS NULL AS changed"
         )
-        nodes = until_settled(checkpoint(nodes, eager=False), peel)
+        nodes, _ = until_settled(checkpoint(nodes, eager=False), peel)
     return nodes.where(f"step <= {steps}").selectExpr("id AS url_id", "step AS dropped_at_step")
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.functions.pairs import sortable_pair
+from crawlweave.operators.graph.shortcuts import chain_shortcuts, settle_with_shortcuts
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import checkpoint, materialize, materialize_measured
-from crawlweave.plans.propagation import prepared_graph, until_settled
+from crawlweave.plans.propagation import Graph, prepared_graph
 from crawlweave.plans.skew import lookup
 
 # The HTTP status codes of a permanent redirect.
@@ -15,25 +17,33 @@ PERMANENT_REDIRECTS = (301, 308)
 def link_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``id`` that ``starts`` reach, the ``depth`` and the lowest ``start`` that near.
 
-    A breadth-first search from all starts at once; every edge carries one message at most.
+    A breadth-first search from all starts at once, in which only newly reached nodes send. With
+    shortcuts a node may be reached again by a shorter way, so offers are compared with what it has.
     """
 
-    def widen(nodes: DataFrame) -> DataFrame:
-        offers = ("min(depth) + 1 AS offered", "min(start) AS via")
+    def unreached(graph: Graph) -> DataFrame:
+        nodes = union_all([graph.nodes(), starts]).groupBy("id").agg(F.min("start").alias("start"))
+        return nodes.selectExpr(
+            "*", "nvl2(start, 0L, NULL) AS depth", "isnotnull(start) AS changed"
+        )
+
+    def widen(graph: Graph, nodes: DataFrame) -> DataFrame:
+        offers = (
+            "min(depth + length) AS offered",
+            f"min_by(start, {sortable_pair('depth + length', 'start')}) AS via",
+        )
+        better = "offered IS NOT NULL AND (depth IS NULL OR (offered, via) < (depth, start))"
         return graph.exchange(nodes, *offers, senders="changed").selectExpr(
             "id",
-            "coalesce(depth, offered) AS depth",
-            "coalesce(start, via) AS start",
-            "depth IS NULL AND offered IS NOT NULL AS changed",
+            "least(depth, offered) AS depth",
+            f"IF({better}, via, start) AS start",
+            f"{better} AS changed",
         )
 
     starts = materialize(starts.selectExpr("id", "id AS start"))
-    with prepared_graph(edges) as graph:
-        nodes = union_all([graph.nodes(), starts]).groupBy("id").agg(F.min("start").alias("start"))
-        nodes = nodes.selectExpr(
-            "*", "nvl2(start, 0, NULL) AS depth", "start IS NOT NULL AS changed"
-        )
-        return until_settled(nodes, widen).where("depth IS NOT NULL")
+    single_links = edges.selectExpr("*", "1L AS length")
+    nodes = settle_with_shortcuts(single_links, unreached, widen, lambda: chain_shortcuts(edges))
+    return nodes.where("depth IS NOT NULL").selectExpr("id", "int(depth) AS depth", "start")
 
 
 def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataFrame:

@@ -4,6 +4,9 @@ Everything is written below the folder that the cluster names in ``spark.checkpo
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from crawlweave.files import Folder
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -25,11 +29,29 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lives as long as the application."""
+    """An unused path on shared storage. It ends with the application or ``scratch_scope``."""
+    return f"{_scope.get() or _scratch_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block at its end, as long-running jobs must.
+
+    Frames that read them are of no use afterwards, so publish the results inside the block.
+    """
+    with Folder(spark, _scratch_root(spark)).child_for_block("scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     parent = checkpoint_folder(spark)
     if parent not in _scratch_roots:
-        _scratch_roots[parent] = Folder(spark, parent).create_temporary_child("scratch")
-    return f"{_scratch_roots[parent]}/{label}-{uuid4().hex}"
+        _scratch_roots[parent] = Folder(spark, parent).child_for_application("scratch")
+    return _scratch_roots[parent]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ partitioning, so a step shuffles nothing but its messages, which are combined be
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,14 +112,21 @@ def prepared_both_ways(edges: DataFrame) -> Iterator[tuple[Graph, Graph]]:
         yield forward, backward
 
 
-def until_settled(values: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Repeat ``step`` until no row has ``changed`` set. Further steps must then do no harm."""
+def until_settled(
+    values: DataFrame, step: Callable[[DataFrame], DataFrame], patience: float = inf
+) -> tuple[DataFrame, bool]:
+    """Repeat ``step`` until no row has ``changed`` set. Further steps must then do no harm.
+
+    Returns the values and whether they have settled, which they need not after ``patience`` steps.
+    """
+    steps = 0
     while True:
         for _ in range(STEPS_PER_CHECK - 1):
             values = checkpoint(step(values), eager=False)
         values, progress = checkpoint_measured(step(values), changed=F.count_if("changed"))
-        if not progress["changed"]:
-            return values.drop("changed")
+        steps += STEPS_PER_CHECK
+        if not progress["changed"] or steps >= patience:
+            return values, not progress["changed"]
 
 
 def _split_off_hubs(edges: DataFrame, edge_count: int) -> Graph:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlweave.jobs import ingest
+from crawlweave.jobs import ingest, side_tables
 from crawlweave.operators import listings
 from crawlweave.operators.ingest import payloads
 from crawlweave.plans.lineage import scratch_path
@@ -82,5 +82,5 @@ def replay_crawl_and_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = listings.url_profiles(store.state, addresses=True).select(
         "url", *_URL_FIELDS, "redirect_url", "out_links", "in_links", "has_page", "has_rank"
     )
-    evictions = store.snapshot.read(ingest.EVICTION_COUNTS)
+    evictions = store.snapshot.read(side_tables.EVICTION_COUNTS)
     return profiles.join(evictions, "url", "left").fillna({"evictions": 0})

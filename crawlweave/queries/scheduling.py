@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.jobs.maintenance import FETCH_LIST, hand_out_frontier
+from crawlweave.jobs import side_tables
+from crawlweave.jobs.maintenance import hand_out_frontier
 from crawlweave.operators import scheduling
 from crawlweave.queries.trial import EXPORT_TIME, trial_store
 from crawlweave.sources.tables import DataFolder
@@ -12,7 +13,9 @@ from crawlweave.sources.tables import DataFolder
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose up to ten never-fetched URLs per host, mark them queued, and return the fetch list."""
-    return hand_out_frontier(trial_store(DataFolder(spark, data_dir))).snapshot.read(FETCH_LIST)
+    return hand_out_frontier(trial_store(DataFolder(spark, data_dir))).snapshot.read(
+        side_tables.FETCH_LIST
+    )
 
 
 def recrawl_schedule(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.jobs import maintenance
+from crawlweave.jobs import maintenance, side_tables
 from crawlweave.operators import integrity, listings
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import scratch_path
@@ -55,8 +55,8 @@ def rekey_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the id changes that break nothing; list every URL with the fate of its change."""
     data = DataFolder(spark, data_dir)
     store = maintenance.rekey(trial_store(data), data.read("id_changes"))
-    applied = store.snapshot.read(maintenance.APPLIED_ID_CHANGES)
-    refused = store.snapshot.read(maintenance.REFUSED_ID_CHANGES)
+    applied = store.snapshot.read(side_tables.APPLIED_ID_CHANGES)
+    refused = store.snapshot.read(side_tables.REFUSED_ID_CHANGES)
     statuses = applied.selectExpr("new_id AS id", "status").union(
         refused["id", "status"].distinct()
     )
@@ -80,7 +80,7 @@ def rekey_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_unreferenced_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the never-fetched URLs that nothing points at any more, and list them."""
     store = maintenance.prune(trial_store(DataFolder(spark, data_dir)))
-    return store.snapshot.read(maintenance.PRUNED_URLS)
+    return store.snapshot.read(side_tables.PRUNED_URLS)
 
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def restore_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the damaged backup into a sound new store, and give the outcome of each of its rows."""
     backup = DataFolder(spark, data_dir).read("backup_rows")
     store = maintenance.restore(spark, backup, scratch_path(spark, "store"))
-    return store.snapshot.read(maintenance.RESTORE_OUTCOMES)
+    return store.snapshot.read(side_tables.RESTORE_OUTCOMES)

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlweave.plans.lineage import scratch_scope
 from crawlweave.sources.snapshots import ConcurrentWriteError, Snapshot
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,8 @@ def catch_up(stream: DataFrame, path: str, name: str, handle: Handler) -> Snapsh
 def _apply(handle: Handler, path: str, rows: DataFrame) -> None:
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
-            handle(Snapshot.latest(rows.sparkSession, path), rows)
+            with scratch_scope(rows.sparkSession):
+                handle(Snapshot.latest(rows.sparkSession, path), rows)
             return
         except ConcurrentWriteError:
             if attempt == MAX_ATTEMPTS:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.jobs import side_tables
 from crawlweave.jobs.maintenance import Eviction
 from crawlweave.operators.maintenance import FATAL
 from crawlweave.plans.frames import union_all, upsert
@@ -14,13 +15,10 @@ from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.state import CrawlState
 
-EVICTION_LOG = "eviction_log"
 _LOG_SCHEMA = (
     "url_id bigint, url string, evicted_at timestamp_ntz, update_id bigint, "
     "links_lost bigint, had_page boolean"
 )
-# Per URL, how many of its links went with the eviction of the other end.
-_LINKS_GONE = "links_gone"
 
 
 def eviction_log(snapshot: Snapshot) -> DataFrame:
@@ -28,14 +26,15 @@ def eviction_log(snapshot: Snapshot) -> DataFrame:
 
     ``links_lost`` counts all its links that evictions removed, whichever end went first.
     """
-    return snapshot.read(EVICTION_LOG, _LOG_SCHEMA)
+    return snapshot.read(side_tables.EVICTION_LOG, _LOG_SCHEMA)
 
 
 def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
     """Apply a delivery of failure updates to the store and to its ``eviction_log``."""
     store = Store(snapshot)
     eviction = Eviction.plan(store, updates)
-    gone_before = snapshot.read(_LINKS_GONE, "id bigint, links bigint")
+    # Per URL, how many of its links have gone with the eviction of either end.
+    gone_before = snapshot.read(side_tables.LINKS_GONE, "id bigint, links bigint")
     gone = materialize(
         union_all([gone_before, _ends_of_lost_links(store.state, eviction.evicted)])
         .groupBy("id")
@@ -43,8 +42,8 @@ def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
     )
     return eviction.publish(
         {
-            EVICTION_LOG: _updated_log(eviction_log(snapshot), eviction, gone),
-            _LINKS_GONE: gone.join(eviction.evicted, "id", "anti"),
+            side_tables.EVICTION_LOG: _updated_log(eviction_log(snapshot), eviction, gone),
+            side_tables.LINKS_GONE: gone.join(eviction.evicted, "id", "anti"),
         }
     )
 

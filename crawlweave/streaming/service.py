@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from crawlweave.jobs.ingest import ingest_batches
 from crawlweave.jobs.ranking import refresh_ranks
 from crawlweave.operators.graph.pagerank import RankSettings
+from crawlweave.plans.lineage import scratch_scope
 from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.streaming.deliveries import follow
@@ -87,7 +88,7 @@ class CrawlService:
             ingest_batches(self._open(), batches)
 
     def _rank(self) -> None:
-        with self._turn:
+        with self._turn, scratch_scope(self._batches.sparkSession):
             refresh_ranks(self._open(), self._settings)
 
     def _rank_or_carry_on(self) -> None:

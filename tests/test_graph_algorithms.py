@@ -6,7 +6,7 @@ from itertools import pairwise, permutations
 import pytest
 
 from crawlweave import CrawlState
-from crawlweave.operators.graph import cocitation, communities, components, traversal
+from crawlweave.operators.graph import cocitation, communities, components, shortcuts, traversal
 from crawlweave.operators.graph import pagerank as pagerank_module
 from crawlweave.operators.graph.pagerank import RankSettings, pagerank, rank_dropouts
 from crawlweave.plans import propagation
@@ -120,6 +120,36 @@ def test_the_core_need_not_hold_the_best_connected_node(spark):
     assert_same_rows(found.collect(), graph.circuits(range(62), edges))
 
 
+@pytest.fixture
+def steps_taken(monkeypatch):
+    """A list with one entry per step along the edges. Shortcuts come after the first three."""
+    steps, exchange = [], propagation.Graph.exchange
+
+    def counting(*arguments, **keywords):
+        steps.append(arguments)
+        return exchange(*arguments, **keywords)
+
+    monkeypatch.setattr(propagation.Graph, "exchange", counting)
+    monkeypatch.setattr(shortcuts, "PATIENCE", 3)
+    return steps
+
+
+def test_depths_along_long_chains_take_few_steps(spark, steps_taken):
+    archive = [*pairwise(range(601)), *pairwise(range(600, -1, -1))]
+    edges = archive + [(300, 1000), *pairwise(range(1000, 1400))]
+    found = traversal.link_depths(edge_frame(spark, edges), spark.range(0, 601, 600))
+    expected = [(n, min(n, 600 - n), 0 if n <= 300 else 600) for n in range(601)]
+    assert_same_rows(found.collect(), expected + [(n, n - 699, 0) for n in range(1000, 1400)])
+    assert len(steps_taken) < 40
+
+
+def test_a_long_ring_is_found_in_few_steps(spark, steps_taken):
+    edges = [*pairwise(range(500)), (499, 0), (7, 500), (501, 7)]
+    found = components.strong_components(spark.range(502), edge_frame(spark, edges))
+    assert_same_rows(found.collect(), graph.circuits(range(502), edges))
+    assert len(steps_taken) < 40
+
+
 def test_redirects_are_followed_down_long_chains_and_into_loops(spark):
     hops = [*pairwise(range(70)), *pairwise([100, 101, 102, 103, 104, 102]), (200, 200)]
     rows = [

@@ -4,7 +4,9 @@ import json
 import random
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlweave import configure
 from crawlweave.operators.search.index import page_postings
 from crawlweave.plans import lineage, propagation
+from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.ordering import top_per_group, with_preceding
 from crawlweave.plans.skew import lookup
 from crawlweave.queries import batches, scheduling
@@ -121,6 +124,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    def table():
+        return lineage.materialize(spark.range(1, numPartitions=1))
+
+    outside = table()
+    with lineage.scratch_scope(spark):
+        inside = [frame.inputFiles()[0] for frame in run_together(spark, [table, table])]
+    assert not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
