@@ -5,8 +5,6 @@ the array ``[]`` when it reads either as text, and respells ``1.50`` as ``1.5``.
 close the gaps without leaving the JVM.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,28 +26,35 @@ _CHILD = rf"\G\s*+[\[{{,:]\s*+({_VALUE})"
 
 def parse_array(text: Column) -> Column:
     """The elements of ``text`` as strings; null unless it is exactly one well-formed JSON array."""
-    return _parse_whole(text, "array<string>", '["%s"]', F.array)
+    return _parse_whole(text, "array<string>", F.array(_checksum(text)))
 
 
 def string_field(text: Column, key: str) -> Column:
-    """The string under a top-level ``key``; null unless ``text`` is exactly one well-formed JSON
-    object that holds a string there."""
-    fields = _parse_whole(text, f"struct<{key}: string>", f'{{"{key}": "%s"}}', F.struct)
+    """The string under a top-level ``key`` of a JSON object.
+
+    It is null if ``text`` is malformed or no object, or if the key is absent or holds no string.
+    """
+    whole = _parse_whole(text, "string", _checksum(text))
     name = rf'"{key}"\s*+:\s*+(?=(.))|{_STRING}\s*+:\s*+'
     opening = F.regexp_extract(text, rf"\A\s*+(?:[{{,]\s*+(?:{name})(?:{_VALUE})\s*+)*+", 1)
-    return F.when(opening.isin('"', ""), fields[key])
+    holds_string = text.rlike(r"\A\s*\{") & opening.isin('"', "")
+    return F.when(holds_string, F.from_json(whole, f"{key} string")[key])
+
+
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _parse_whole(text: Column, schema: str, seal_form: str, wrap: Callable) -> Column:
-    """Parse ``text`` as an element of an outer array, followed by its own checksum.
+def _parse_whole(text: Column, schema: str, seal: Column) -> Column:
+    """Parse ``text`` as an element of an outer array, followed by a ``seal`` of the same type.
 
-    The parser arrives at that checksum, as the second and last element, only if nothing trails the
-    first value. ``seal_form`` and ``wrap`` give the checksum the type of ``schema``.
+    The parser arrives at the seal, as the second and last element, only if nothing trails the first
+    value. The seal holds the text's own checksum, so that the text cannot imitate it.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.format_string(f",{seal_form}]", seal))
+    ending = F.substr(F.to_json(F.array(seal)), F.lit(2))
+    sealed = F.concat(F.lit("["), text, F.lit(","), ending)
     attempts = F.array(F.from_json(sealed, f"array<{schema}>", STRICT))
-    whole = F.filter(attempts, lambda parsed: F.slice(parsed, 2, 2) == F.array(wrap(seal)))
+    whole = F.filter(attempts, lambda parsed: F.slice(parsed, 2, 2) == F.array(seal))
     return F.get(F.get(whole, 0), 0)
 
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from crawlweave.operators.search.index import field_tokens
 from crawlweave.operators.search.scoring import SCORE_DECIMALS
-from crawlweave.plans.lineage import materialize, materialize_measured
+from crawlweave.plans.lineage import materialize_measured, write_table
 from crawlweave.plans.ordering import top_per_group
 from crawlweave.plans.skew import lookup
 
 
-def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 25) -> DataFrame:
+def learn_profiles(
+    pages: DataFrame, path: str, window: int = 2, profile_size: int = 25
+) -> DataFrame:
     """Each ``term``'s most telling ``context`` words, with ``weight``s that form a unit vector.
 
     Contexts are chosen by local mutual information, which favours evidence, and are weighed by its
@@ -23,6 +25,7 @@ def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 25) ->
 
     Args:
         pages: The texts, all of which are read in full.
+        path: A new folder, in which the profiles are kept as Parquet.
         window: How many tokens apart two words may stand.
         profile_size: The number of dimensions of the model per term.
     """
@@ -41,7 +44,7 @@ def term_profiles(pages: DataFrame, window: int = 2, profile_size: int = 25) ->
     telling = pairs.selectExpr("term", "context", evidence).where("evidence > 0")
     profiles = top_per_group(telling, ["term"], [F.desc("evidence"), "context"], profile_size)
     weight = F.sqrt(F.col("evidence") / F.sum("evidence").over(Window.partitionBy("term")))
-    return materialize(profiles.select("term", "context", "evidence", weight.alias("weight")))
+    return write_table(profiles.select("term", "context", "evidence", weight.alias("weight")), path)
 
 
 def related_terms(

@@ -82,6 +82,17 @@ def field_tokens(pages: DataFrame) -> DataFrame:
     return fields.dropna(subset="text").select("url_id", "field", tokens("text").alias("tokens"))
 
 
+def page_terms(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per page and distinct ``term`` in any of its fields, with the page's ``columns``."""
+    terms = F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))
+    return pages.select(*columns, F.explode(terms).alias("term"))
+
+
+def vocabulary(pages: DataFrame) -> DataFrame:
+    """Every ``term`` with the number of ``pages`` that hold it in any field."""
+    return page_terms(spread(pages, "url_id")).groupBy("term").agg(F.count("*").alias("pages"))
+
+
 def page_postings(pages: DataFrame) -> DataFrame:
     """One row per field, term and page, with the term's ``tf`` and the ``field_length``."""
     return _counted_tokens(pages).drop("run")

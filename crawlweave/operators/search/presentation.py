@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions import json_text
 from crawlweave.functions.text import token_spans, tokens, without_separator
+from crawlweave.operators.search.index import page_terms, vocabulary
 from crawlweave.operators.search.searches import search_terms, searched_terms
 from crawlweave.plans.frames import spread, union_all
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.skew import lookup
-from crawlweave.schemas import TEXT_FIELDS
 
 UNKNOWN_LANGUAGE = "unknown"
 
@@ -59,7 +59,7 @@ def language_facets(pages: DataFrame, searches: DataFrame) -> DataFrame:
     its other terms are visited, to add those that lack the most frequent one.
     """
     asked = search_terms(searches).select("search", "term")
-    held = _page_terms(page_languages(spread(pages, "url_id")), "url_id", "lang")
+    held = page_terms(page_languages(spread(pages, "url_id")), "url_id", "lang")
     held = materialize(lookup(held, asked.select("term").distinct(), "term", "semi"))
     by_language = held.groupBy("term", "lang").agg(F.count("*").alias("pages"))
 
@@ -80,9 +80,7 @@ def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:
     The best ``suggestion`` is the one on most ``pages``, then the first in code point order. Words
     meet on patterns with one wildcard, so no two are ever compared.
     """
-    dictionary = materialize(
-        _page_terms(spread(pages, "url_id")).groupBy("term").agg(F.count("*").alias("pages"))
-    )
+    dictionary = materialize(vocabulary(pages))
     searched = searched_terms(queries).join(dictionary, "term", "left")
     unknown = searched.where("pages IS NULL").drop("pages")
 
@@ -103,12 +101,6 @@ def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def _page_terms(pages: DataFrame, *columns: str) -> DataFrame:
-    """One row per page and distinct ``term`` in any of its fields."""
-    terms = F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))
-    return pages.select(*columns, F.explode(terms).alias("term"))
-
-
 def _patterns(words: DataFrame, at_each_place: str, ending: str) -> DataFrame:
     """Give each ``term`` the patterns for its every place ``i``, and itself with an ending."""
     inner = f"flatten(transform(sequence(1, length(term)), i -> array({at_each_place})))"

@@ -12,10 +12,11 @@ from crawlweave.functions.times import timestamp
 from crawlweave.learning import forecasts, thesaurus, topics
 from crawlweave.learning.search_ranking import SearchRanker, candidate_features
 from crawlweave.operators.ingest.staging import usable_records
-from crawlweave.operators.search.index import partial_index
+from crawlweave.operators.search.index import partial_index, vocabulary
 from crawlweave.operators.search.scoring import rank_boosts
 from crawlweave.operators.search.searches import plain_searches, search_terms, searched_terms
 from crawlweave.plans.lineage import materialize, scratch_path
+from crawlweave.plans.skew import lookup
 from crawlweave.queries.trial import EXPORT_TIME
 from crawlweave.sources.tables import DataFolder
 
@@ -74,9 +75,18 @@ def cluster_pages_by_topic(
     return topics.assign_topics(model, counts)
 
 
-def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each searched word that the pages use, five words used alike, to widen its searches."""
+def learn_related_terms(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """For each searched word that the pages use, five words used alike, to widen its searches.
+
+    ``pages`` shows which words find little, and ``related_pages`` how much each offer would find.
+    """
     data = DataFolder(spark, data_dir)
-    searched = searched_terms(data.read("search_queries"))
-    related = thesaurus.related_terms(thesaurus.term_profiles(data.read("crawl_pages")), searched)
-    return searched.join(related, "term")
+    pages = data.read("crawl_pages")
+    reach = materialize(vocabulary(pages))
+    searched = searched_terms(data.read("search_queries")).join(reach, "term")
+    profiles = thesaurus.learn_profiles(pages, model_path or scratch_path(spark, "model"))
+    related = searched.join(thesaurus.related_terms(profiles, searched), "term")
+    offers = lookup(related, reach.toDF("related_term", "related_pages"), "related_term")
+    return offers.select(*related.columns, "related_pages")

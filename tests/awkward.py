@@ -48,7 +48,13 @@ METADATA = [
     '"en"',
     "null",
 ]
-BROKEN_METADATA = ['{"lang": "en"', '{"lang": "en"} x', "{'lang': 'en'}", ""]
+BROKEN_METADATA = [
+    '{"lang": "en"',
+    '{"lang": "en"} x',
+    "{'lang': 'en'}",
+    '{"lang": [{}, [x0]], "lang": "en"}',
+    "",
+]
 ODD_PAYLOADS = [
     None,
     "",
