@@ -1,10 +1,13 @@
 """Search beyond what the whole queries show: pruning, skipping and very long texts."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from crawlweave.operators.search import scoring
 from crawlweave.operators.search.index import partial_index
-from crawlweave.operators.search.searches import plain_searches, search_terms
+from crawlweave.operators.search.searches import per_query, search_terms, signed_searches
 from crawlweave.queries import search
 from tests.brute_force import search as brute_force
 from tests.comparison import assert_same_rows, plan_of
@@ -12,12 +15,38 @@ from tests.datasets import Dataset
 from tests.stores import store_of
 
 
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    """Many more matches than places: words of all frequencies, copies, and searches with signs."""
+    draw = random.Random(2)
+
+    def words(most):
+        weights = [1 / number for number in range(1, 81)]
+        return draw.choices(
+            [f"w{number}" for number in range(80)], weights, k=draw.randint(1, most)
+        )
+
+    texts = [" ".join(words(12)) for _ in range(200)]
+    return Dataset.write(
+        tmp_path_factory.mktemp("crowded"),
+        crawl_urls=[{"id": n, "url": f"page {n}"} for n in range(400)],
+        crawl_pages=[
+            {"url_id": n, "content": draw.choice(texts + texts[:2] * 40)} for n in range(400)
+        ],
+        crawl_ranks=[{"url_id": n, "rank": draw.random() ** 9} for n in range(0, 400, 3)],
+        search_queries=[
+            {"query_id": n, "query": " ".join(draw.choice("    +-") + word for word in words(5))}
+            for n in range(600)
+        ],
+    )
+
+
 @pytest.mark.parametrize("prune_above", [0, float("inf")], ids=["pruned", "exhaustive"])
 @pytest.mark.parametrize("name", ["search_with_rank", "search_required_terms"])
-def test_both_ways_of_scoring_are_exact(spark, awkward, monkeypatch, name, prune_above):
+def test_both_ways_of_scoring_are_exact(spark, crowded, monkeypatch, name, prune_above):
     monkeypatch.setattr(scoring, "PRUNE_ABOVE_DEMAND", prune_above)
-    found = getattr(search, name)(spark, awkward.path).collect()
-    assert_same_rows(found, getattr(brute_force, name)(awkward))
+    found = getattr(search, name)(spark, crowded.path).collect()
+    assert_same_rows(found, getattr(brute_force, name)(crowded))
 
 
 def test_a_word_in_every_search_and_page_is_not_paired_with_all_of_them(spark):
@@ -26,10 +55,14 @@ def test_a_word_in_every_search_and_page_is_not_paired_with_all_of_them(spark):
     pages = numbers.selectExpr(
         "id AS url_id", "'' AS title", "'' AS description", "'the w' || id AS content"
     )
-    searches = plain_searches(numbers.selectExpr("id AS query_id", "'the w' || id AS query"))
-    hits = scoring.best_pages(partial_index(pages, search_terms(searches)), searches, k=3)
-    assert hits.count() == 90_000
-    assert hits.where("position = 1").select("url_id").distinct().count() == 30_000
+    query = "array('the w', '+the w', 'the +w', 'the -w')[id % 4] || id AS query"
+    searches = signed_searches(numbers.selectExpr("id AS query_id", query))
+    hits = scoring.best_pages(partial_index(pages, search_terms(searches)), searches, k=2)
+    lists = per_query(searches, hits).where("query_id >= 4").selectExpr(
+        "query_id % 4", "position", "IF(url_id = query_id, 'own', string(url_id))"
+    )
+    expected = [(0, 1, "own"), (0, 2, "0"), (1, 1, "own"), (1, 2, "0"), (2, 1, "own")]
+    assert Counter(lists.collect()) == dict.fromkeys([*expected, (3, 1, "0"), (3, 2, "1")], 7499)
 
 
 def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, awkward, tmp_path):
