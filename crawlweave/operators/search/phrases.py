@@ -27,8 +27,8 @@ def best_phrase_pages(pages: DataFrame, searches: DataFrame, k: int = 10) -> Dat
     )
     found = materialize(lookup(_page_grams(pages), asked.select("gram").distinct(), "gram", "semi"))
 
-    frequencies = found.groupBy("gram").count()
-    anchors = top_per_group(lookup(asked, frequencies, "gram"), ["search"], ["count", "shift"], 1)
+    counted = lookup(asked, found.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
+    anchors = top_per_group(counted, ["search"], ["count", "shift"], 1)
     starts = lookup(found, anchors, "gram").selectExpr(
         "search", "url_id", "field", "place - shift AS start"
     )

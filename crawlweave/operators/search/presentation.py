@@ -1,13 +1,13 @@
 """What a result page shows beside the hits: snippets, facet counts and spelling suggestions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlweave.functions import json_text
 from crawlweave.functions.text import token_spans, tokens, without_separator
 from crawlweave.operators.search.index import page_terms, vocabulary
-from crawlweave.operators.search.searches import search_terms, searched_terms
-from crawlweave.plans.frames import spread, union_all
+from crawlweave.operators.search.searches import fingerprint, search_terms, searched_terms
+from crawlweave.plans.frames import spread
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.skew import lookup
 
@@ -55,23 +55,35 @@ def page_languages(pages: DataFrame) -> DataFrame:
 def language_facets(pages: DataFrame, searches: DataFrame) -> DataFrame:
     """Per ``search`` and ``lang``, the number of ``pages`` that hold any of its terms.
 
-    The pages of a search's most frequent term are counted once for all searches. Only the pages of
-    its other terms are visited, to add those that lack the most frequent one.
+    A search's terms are put into tiers by frequency, and each tier counts the pages that no more
+    frequent one has. Searches that begin with the same tiers share that work, so the pages of
+    common words are visited once and not once per search.
     """
     asked = search_terms(searches).select("search", "term")
     held = page_terms(page_languages(spread(pages, "url_id")), "url_id", "lang")
     held = materialize(lookup(held, asked.select("term").distinct(), "term", "semi"))
-    by_language = held.groupBy("term", "lang").agg(F.count("*").alias("pages"))
 
-    asked = lookup(asked, held.groupBy("term").count(), "term").selectExpr(
-        "search", "term", "max_by(term, (count, term)) OVER (PARTITION BY search) AS commonest"
+    before = Window.partitionBy("search").orderBy(F.desc("magnitude"))
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    tiers = materialize(
+        lookup(asked, held.groupBy("term").count(), "term")
+        .groupBy("search", F.floor(F.log2("count")).alias("magnitude"))
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .withColumn("commoner", F.flatten(F.collect_list("terms").over(before)))
+        .withColumn("tier", fingerprint("terms", "commoner"))
     )
-    bulk = lookup(asked.where("term = commonest"), by_language, "term")
-    others = lookup(held, asked.where("term != commonest"), "term")
-    others = others.selectExpr("search", "commonest AS term", "url_id", "lang").distinct()
-    extra = lookup(others, held.select("term", "url_id"), ["term", "url_id"], "anti")
-    counted = union_all([bulk, extra.withColumn("pages", F.lit(1))])
-    return counted.groupBy("search", "lang").agg(F.sum("pages").alias("pages"))
+    members = tiers.selectExpr("tier", "commoner", "explode(terms) AS term").distinct()
+    probes = lookup(held, members, "term").withColumn("term", F.explode_outer("commoner"))
+    counted_before = held.selectExpr("term", "url_id", "true AS counted")
+    added = (
+        lookup(probes, counted_before, ["term", "url_id"], "left")
+        .groupBy("tier", "lang", "url_id")
+        .agg(F.max("counted").alias("counted"))
+        .where("counted IS NULL")
+        .groupBy("tier", "lang")
+        .count()
+    )
+    return lookup(tiers, added, "tier").groupBy("search", "lang").agg(F.sum("count").alias("pages"))
 
 
 def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:

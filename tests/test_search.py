@@ -7,7 +7,15 @@ import pytest
 
 from crawlweave.operators.search import scoring
 from crawlweave.operators.search.index import partial_index
-from crawlweave.operators.search.searches import per_query, search_terms, signed_searches
+from crawlweave.operators.search.phrases import best_phrase_pages
+from crawlweave.operators.search.presentation import language_facets
+from crawlweave.operators.search.searches import (
+    per_query,
+    plain_searches,
+    quoted_searches,
+    search_terms,
+    signed_searches,
+)
 from crawlweave.queries import search
 from tests.brute_force import search as brute_force
 from tests.comparison import assert_same_rows, plan_of
@@ -49,12 +57,35 @@ def test_both_ways_of_scoring_are_exact(spark, crowded, monkeypatch, name, prune
     assert_same_rows(found, getattr(brute_force, name)(crowded))
 
 
-def test_a_word_in_every_search_and_page_is_not_paired_with_all_of_them(spark):
-    """All pages tie on that word, and scoring every match would mean 900 million pairs."""
-    numbers = spark.range(30_000)
-    pages = numbers.selectExpr(
-        "id AS url_id", "'' AS title", "'' AS description", "'the w' || id AS content"
-    )
+@pytest.fixture
+def numbers(spark):
+    """As many pages as searches. Pairing them through a word that all have makes 900 million."""
+    return spark.range(30_000)
+
+
+@pytest.fixture
+def pages(numbers):
+    empty = (f"'' AS {column}" for column in ("title", "description", "metadata"))
+    return numbers.selectExpr("id AS url_id", "'of the w' || id AS content", *empty)
+
+
+def test_facets_are_exact(spark, crowded):
+    found = search.search_language_facets(spark, crowded.path).collect()
+    assert_same_rows(found, brute_force.search_language_facets(crowded))
+
+
+def test_facets_visit_the_pages_of_common_words_once(numbers, pages):
+    searches = plain_searches(numbers.selectExpr("'the of w' || id AS query"))
+    facets = language_facets(pages, searches).groupBy("lang", "pages").count()
+    assert facets.collect() == [("unknown", 30_000, 30_000)]
+
+
+def test_phrases_start_from_their_rarest_pair_even_if_no_page_has_it(numbers, pages):
+    searches = quoted_searches(numbers.selectExpr("""'"of the w' || (2 * id) || '"' AS query"""))
+    assert best_phrase_pages(pages, searches).count() == 15_000
+
+
+def test_scoring_does_not_visit_all_pages_that_tie_on_a_common_word(numbers, pages):
     query = "array('the w', '+the w', 'the +w', 'the -w')[id % 4] || id AS query"
     searches = signed_searches(numbers.selectExpr("id AS query_id", query))
     hits = scoring.best_pages(partial_index(pages, search_terms(searches)), searches, k=2)
