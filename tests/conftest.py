@@ -48,6 +48,8 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
+            # With this, a join without a condition fails in whichever plan it occurs.
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
         }

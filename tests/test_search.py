@@ -98,7 +98,7 @@ def test_scoring_does_not_visit_all_pages_that_tie_on_a_common_word(numbers, pag
 
 def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, awkward, tmp_path):
     index = store_of(spark, awkward, tmp_path).rebuild_index().index
-    weights = index.weights(spark.sql("SELECT 'fox' AS term"))
+    weights = index.weights(spark.createDataFrame([("fox",)], "term string"))
     assert "EqualTo(term,fox)" in plan_of(weights)
     assert "crawl_pages" not in "".join(weights.inputFiles())
     expected = brute_force.PlainIndex.of(awkward).scores(["fox"])
