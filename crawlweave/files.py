@@ -36,12 +36,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         unfinished = self._new_path(self._path, f"_{uuid4().hex}.unfinished")
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.contains(name) or not self._fs.rename(unfinished, self._new_path(self._path, name)):

@@ -159,9 +159,10 @@ class Draft:
         """Make the version visible, unless another job has published since it was begun."""
         snapshot = replace_fields(self.preview(), version=self.base.version + 1)
         manifest = {key: getattr(snapshot, key) for key in ("version", "tables", "properties")}
+        content = json.dumps(manifest, indent=1, sort_keys=True).encode()
         try:
-            Folder(snapshot.spark, f"{snapshot.path}/{_MANIFESTS}").create_text(
-                f"{snapshot.version:012d}.json", json.dumps(manifest, indent=1, sort_keys=True)
+            Folder(snapshot.spark, f"{snapshot.path}/{_MANIFESTS}").create_file(
+                f"{snapshot.version:012d}.json", content
             )
         except FileExistsError as error:
             raise ConcurrentWriteError(
