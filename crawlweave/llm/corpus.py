@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.llm.mixing import Recipe
+from crawlweave.llm.pii.detection import PiiModel, train_pii_model
+from crawlweave.llm.pii.examples import planted_examples
 from crawlweave.llm.toxicity import ToxicityModel, train_toxicity
 from crawlweave.session import configure
 
@@ -9,6 +12,20 @@ BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOXIC_SCORE = 0.7
 # The third of the documents whose labels are kept for evaluation.
 HELD_OUT = "(crc32(string(doc_id)) % 3 <=> 1)"
+# As many tokens as the corpus has: 60% from the open web, and 55% of each domain in English.
+MIXTURE = Recipe(
+    weights={
+        ("web",): 60,
+        ("news",): 25,
+        ("books",): 15,
+        ("*", "en"): 55,
+        ("*", "de"): 15,
+        ("*", "es"): 15,
+        ("*", "fr"): 15,
+    },
+    domains={f"src{number}": "news" if number < 17 else "books" for number in range(11, 20)},
+    max_epochs=2,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +36,8 @@ def corpus_toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """The model learned from those of the folder's ``labels`` that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")
     return train_toxicity(documents, labels.where(f"NOT {HELD_OUT}"))
+
+
+def corpus_pii_model(documents: DataFrame) -> PiiModel:
+    """The model learned from values planted into the documents' prose."""
+    return train_pii_model(planted_examples(documents))

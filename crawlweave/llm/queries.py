@@ -10,11 +10,20 @@ from crawlweave.llm.bpe import decode_ids, encode_texts
 from crawlweave.llm.corpus import (
     BPE_RANKS,
     HELD_OUT,
+    MIXTURE,
     TOXIC_SCORE,
+    corpus_pii_model,
     corpus_toxicity_model,
     read_table,
 )
+from crawlweave.llm.embedding_dedup import FINITE, embedding_duplicate_groups
+from crawlweave.llm.html_extraction import extract_main_text
+from crawlweave.llm.impact_search import build_impact_index, search_top_k
+from crawlweave.llm.licenses import scan_licenses
 from crawlweave.llm.minhash import near_duplicate_groups
+from crawlweave.llm.mixing import mix_sources
+from crawlweave.llm.pii.detection import find_pii
+from crawlweave.llm.pii.rules import BASE_KINDS
 from crawlweave.llm.signatures import Similarity
 from crawlweave.llm.token_counts import count_tokens
 from crawlweave.llm.toxicity import score_toxicity
@@ -23,6 +32,19 @@ from crawlweave.llm.workers import broadcast_vocabulary
 CONTEXT_TOKENS = 2048
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product.
+
+    Components are first turned into integers, as ``floor(256 * x)``.
+    """
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where(FINITE)
+        .selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
+    )
+    return search_top_k(build_impact_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score``, and whether its label was ``held_out`` of training."""
     documents = read_table(spark, data_dir, "documents")
@@ -49,6 +71,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that a cosine of 0.95 links, and each one's number of links."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base ones."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return (
+        find_pii(documents, corpus_pii_model(documents))
+        .withColumn("base", F.expr("filter(spans, span -> span.base)"))
+        .selectExpr(
+            "doc_id",
+            *(
+                f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}"
+                for kind in BASE_KINDS
+            ),
+            f"sha2({listed.format('base')}, 256) AS base_sha256",
+            f"{listed.format('spans')} AS spans",
+        )
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the standard mixture, one row for each ``epoch`` that uses one."""
+    mixture = mix_sources(read_table(spark, data_dir, "documents"), MIXTURE)
+    return mixture.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 2,048 tokens."""
     documents = read_table(spark, data_dir, "documents").selectExpr(
@@ -58,3 +110,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(documents, tokenizer, drops_white_space=True).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and the number and places of its base phrases."""
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')"
+    return (
+        scan_licenses(read_table(spark, data_dir, "documents"))
+        .selectExpr("doc_id", "licenses.*", "filter(licenses.spans, span -> span.base) AS base")
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(base)) AS n_base",
+            "array_min(base.start) AS first_word",
+            "array_max(base.start) AS last_word",
+            f"{labels.format('base')} AS base_labels",
+            f"{labels.format('spans')} AS labels",
+            "score",
+        )
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
