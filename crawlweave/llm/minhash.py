@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 from crawlweave.llm.clusters import component_ids
 from crawlweave.llm.rows import broadcast_if_few, restore_rows
 from crawlweave.llm.signatures import Similarity, spanning_links
+from crawlweave.llm.words import extend_hashes
 from crawlweave.llm.workers import column_function, list_array, slices
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import (
@@ -58,9 +59,9 @@ def near_duplicate_groups(
         sketches = materialize(_sketch(texts, similarity))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = materialize(
-            linkable.groupBy("digest", "key")
-            .agg(F.expr("min(struct(doc_id, text_hash)) AS first"))
-            .select("digest", "key", "first.*")
+            linkable.groupBy("digest")
+            .agg(F.expr("min(struct(doc_id, text_hash, couples)) AS first"))
+            .selectExpr("digest", "first.*", "monotonically_increasing_id() AS key")
         )
         copies = lookup(
             linkable.selectExpr("digest", "doc_id AS source"),
@@ -68,7 +69,7 @@ def near_duplicate_groups(
             "digest",
         ).drop("digest")
 
-        suspects = _suspects(texts, linkable, sets, similarity)
+        suspects = _suspects(texts, sets, similarity)
         placed = materialize(_into_blocks(_anchored(suspects, similarity), ["anchor"], block_bytes))
         near = materialize(_confirmed_links(_around_anchors(placed), suspects, similarity))
         meetings = _between_blocks(placed, component_ids(near), similarity, block_bytes)
@@ -108,47 +109,44 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's set size, the set's ``digest`` and ``key``, and the ``head`` of its signature."""
+    """Each text's set size, the set's ``digest``, and its signature's tokens hashed in ``couples``."""
 
     def sketch(batch: pa.Array) -> pa.Array:
         sets = similarity.shingle_sets(batch)
+        tokens = similarity.signatures(sets).view(np.uint64)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
-            "head": list_array(similarity.signatures(sets, similarity.prefix_length)),
+            "couples": list_array(extend_hashes(tokens[:, :-1:2], tokens[:, 1::2]).view(np.int64)),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    result_type = "n_shingles long, digest binary, head array<long>"
+    result_type = "n_shingles long, digest binary, couples array<long>"
     sketched = column_function(texts.sparkSession, sketch, result_type)("text")
-    return texts.withColumn("sketch", sketched).selectExpr(
-        "doc_id", "text_hash", "sketch.*", "xxhash64(sketch.digest) AS key"
-    )
+    return texts.withColumn("sketch", sketched).select("doc_id", "text_hash", "sketch.*")
 
 
-def _suspects(
-    texts: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """One ``text`` and the full ``signature`` for each set that its signature's head leaves open.
+def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One ``text`` and the ``signature`` of each set that may reach the match threshold with any.
 
-    A set that is alone in more lists than a pair may have mismatches cannot match any other.
+    A couple that no other set has is a mismatch with all of them. In a large corpus most single
+    tokens are shared by chance, but few couples are.
     """
     loners = (
-        sketches.select("key", F.explode("head").alias("token"))
-        .groupBy("token")
-        .agg(F.min("key").alias("key"), F.max("key").alias("last_key"))
-        .where("key = last_key")
+        sets.select("key", F.explode("couples").alias("couple"))
+        .groupBy("couple")
+        .agg(F.min("key").alias("key"), F.count("*").alias("holders"))
+        .where("holders = 1")
         .groupBy("key")
         .count()
         .where(f"count > {similarity.max_mismatches}")
     )
     open_sets, size = materialize_measured(
-        sets.drop("digest").join(loners, "key", "anti"), sets=F.count("*")
+        sets.select("key", "doc_id", "text_hash").join(loners, "key", "anti"), sets=F.count("*")
     )
 
     def sign(batch: pa.Array) -> pa.Array:
-        sets = similarity.shingle_sets(batch)
-        return list_array(similarity.signatures(sets, similarity.coordinates))
+        return list_array(similarity.signatures(similarity.shingle_sets(batch)))
 
     return materialize(
         lookup(texts, broadcast_if_few(open_sets, size["sets"]), ["doc_id", "text_hash"])
@@ -161,31 +159,29 @@ def _suspects(
 
 def _anchored(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets with enough shared tokens in their ``prefix``, and the key of their ``anchor``."""
-    identity = ["key", "doc_id", "bytes"]
-    postings = suspects.select(*identity, F.explode("signature").alias("token"))
+    postings = suspects.select("key", F.explode("signature").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
     # A set's unshared tokens are its rarest, and take up the first places of its prefix.
     places = f"{similarity.prefix_length} - ({similarity.coordinates} - size(lists))"
     candidates = materialize(
         lookup(postings, shared, "token")
-        .groupBy(*identity)
+        .groupBy("key")
         .agg(F.expr("collect_list((count, token)) AS lists"), F.expr("sum(count) AS typicality"))
         .where(f"size(lists) >= {similarity.min_matches}")
-        .selectExpr(
-            *identity, "typicality", f"slice(sort_array(lists).token, 1, {places}) AS prefix"
-        )
+        .selectExpr("key", "typicality", f"slice(sort_array(lists).token, 1, {places}) AS prefix")
     )
     entries = candidates.select("key", "typicality", F.explode("prefix").alias("token"))
     leaders = entries.groupBy("token").agg(F.expr("max((typicality, key)) AS leader"))
     anchor = F.expr("max(leader).key AS anchor")
     anchors = lookup(entries, leaders, "token").groupBy("key").agg(anchor)
-    return materialize(candidates.drop("typicality").join(anchors, "key"))
+    anchored = candidates.drop("typicality").join(anchors, "key")
+    return materialize(anchored.join(suspects.select("key", "doc_id", "bytes"), "key"))
 
 
 def _into_blocks(sets: DataFrame, family: list[str], block_bytes: int) -> DataFrame:
     """Give each set a ``block``, which it shares with about ``block_bytes`` of its ``family``."""
     parts = sets.groupBy(*family).agg(F.expr(f"ceil(sum(bytes) / {block_bytes}) AS parts"))
-    block = F.xxhash64(*family, F.pmod("key", "parts"))
+    block = F.xxhash64(*family, F.pmod(F.xxhash64("key"), "parts"))
     return lookup(sets, parts, family).withColumn("block", block).drop("parts")
 
 

@@ -69,8 +69,9 @@ class Similarity:
             sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
         return sets
 
-    def signatures(self, sets: list[np.ndarray], length: int) -> np.ndarray:
-        """The first ``length`` coordinates for each set, each as a hash of coordinate and value."""
+    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
+        """Each set's signature, with one hash per pair of a coordinate and its value."""
+        length = self.coordinates
         permutations = np.array([[xxh32_intdigest(b"", i) | 1] for i in range(length)], np.uint32)
         minima = np.zeros((len(sets), length), np.uint64)
         for row, shingles in zip(minima, sets):
@@ -152,7 +153,7 @@ def spanning_links(
     Sets with equal ``components`` are connected already, and those with equal ``lots`` are compared
     elsewhere.
     """
-    lists = PostingLists(similarity.signatures(sets, similarity.coordinates), similarity)
+    lists = PostingLists(similarity.signatures(sets), similarity)
     full_sets = FullSets(sets, similarity.percent)
     components = components.copy()
     for probe in range(1, len(sets)):

@@ -75,7 +75,7 @@ def test_prefix_and_skip_merging_find_exactly_the_pairs_above_the_match_threshol
     rng, similarity = random.Random(2), Similarity(3, 85)
     base = prose(rng, 100)
     sets = similarity.shingle_sets(pa.array([edited(rng, base, i % 7) for i in range(200)]))
-    signatures = similarity.signatures(sets, similarity.coordinates)
+    signatures = similarity.signatures(sets)
     lists = PostingLists(signatures, similarity)
     for probe in range(1, len(sets)):
         collisions = lists.merge_prefix(probe)
@@ -89,7 +89,7 @@ def test_equal_coordinates_are_binomial_as_the_miss_probability_assumes():
     similarity = Similarity(1, 80)
     words = np.char.add("w", np.arange(200_000).astype(str)).reshape(2000, 100)
     left, right = (
-        similarity.signatures(similarity.shingle_sets(pa.array(map(" ".join, part))), 128)
+        similarity.signatures(similarity.shingle_sets(pa.array(map(" ".join, part))))
         for part in (words[:, :90], words[:, 10:])
     )
     matches = (left == right).sum(axis=1)
