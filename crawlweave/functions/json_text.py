@@ -8,20 +8,16 @@ close the gaps without leaving the JVM.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crawlweave.functions.arrays import let, running
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Values nested deeper than this are still read, but in Spark's spelling.
-_MAX_DEPTH = 12
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _container_pattern(depth: int) -> str:
-    nested = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
-
-
-_VALUE = rf'{_STRING}|{_container_pattern(_MAX_DEPTH)}|[^\s",\[\]{{}}]++'
-_CHILD = rf"\G\s*+[\[{{,:]\s*+({_VALUE})"
+# A bracket and all that follows it up to the next one outside of a string.
+_STRETCH = rf'[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++)*+'
+_UP_TO_SEPARATOR = rf'\G((?:{_STRING}|[^",:]++)*+)[,:]'
+# Well-formed JSON never holds this control character as it is.
+_MARK = "\x01"
 
 
 def parse_array(text: Column) -> Column:
@@ -29,19 +25,21 @@ def parse_array(text: Column) -> Column:
     return _parse_whole(text, "array<string>", F.array(_checksum(text)))
 
 
-def string_field(text: Column, key: str) -> Column:
-    """The string under a top-level ``key`` of a JSON object.
+def string_field(text: str, key: str) -> Column:
+    """The string under a top-level ``key`` of the JSON object in the column ``text``.
 
     It is null if ``text`` is malformed or no object, or if the key is absent or holds no string.
     """
-    whole = _parse_whole(text, "string", _checksum(text))
-    name = rf'"{key}"\s*+:\s*+(?=(.))|{_STRING}\s*+:\s*+'
-    opening = F.regexp_extract(text, rf"\A\s*+(?:[{{,]\s*+(?:{name})(?:{_VALUE})\s*+)*+", 1)
-    holds_string = text.rlike(r"\A\s*\{") & opening.isin('"', "")
-    return F.when(holds_string, F.from_json(whole, f"{key} string")[key])
+    parsed = F.from_json(_parse_whole(F.col(text), "string", _checksum(text)), f"{key} string")[key]
+    source = F.expr(let(member("members", key), members=children(text)))
+    strings = F.filter(
+        F.array(parsed),
+        lambda value: F.when(value.rlike(r"\A[-0-9\[{\"tf]"), source.startswith('"')).otherwise(True),
+    )
+    return F.when(F.col(text).rlike(r"\A\s*\{"), F.get(strings, 0))
 
 
-def _checksum(text: Column) -> Column:
+def _checksum(text: Column | str) -> Column:
     return F.xxhash64(text).cast("string")
 
 
@@ -58,15 +56,30 @@ def _parse_whole(text: Column, schema: str, seal: Column) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
-def children(container: Column | str) -> Column:
-    """The source text of the elements of a well-formed array, or an object's keys and values."""
-    return F.regexp_extract_all(container, F.lit(_CHILD), 1)
+def children(container: str) -> str:
+    """SQL for the source text of a well-formed array's elements, or an object's keys and values.
+
+    The text is cut at every bracket, a running sum gives each stretch its depth, and only the commas
+    and colons at depth 1 separate children. So values may be nested to any depth.
+    """
+    marked = let(
+        f"""concat_ws('', transform(stretches, (stretch, i) -> CASE depths[i] WHEN 0 THEN ''
+            WHEN 1 THEN regexp_replace(stretch, r'{_UP_TO_SEPARATOR}', '$1{_MARK}')
+            ELSE stretch END))""",
+        stretches=f"regexp_extract_all({container}, r'{_STRETCH}', 0)",
+        steps="transform(stretches, stretch -> IF(left(stretch, 1) IN ('[', '{'), 1, -1))",
+        depths=running("steps"),
+    )
+    trimmed = rf"transform(split(substr({marked}, 2), '{_MARK}'), text -> btrim(text, ' \t\r\n'))"
+    return f"array_remove({trimmed}, '')"
 
 
 def member(members: str, key: str) -> str:
     """SQL for the source text of the last value under ``key`` among an object's ``children``."""
-    matches = f"""filter({members}, (_, i) -> i % 2 = 1 AND get({members}, i - 1) = '"{key}"')"""
-    return f"try_element_at({matches}, -1)"
+    name = f"get({members}, i - 1)"
+    is_key = rf"""{name} = '"{key}"'
+        OR contains({name}, '\\') AND get_json_object({name}, '$') = '{key}'"""
+    return f"try_element_at(filter({members}, (_, i) -> i % 2 = 1 AND ({is_key})), -1)"
 
 
 def may_be_respelled(parsed: str) -> str:

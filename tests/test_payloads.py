@@ -4,6 +4,7 @@ import json
 import random
 from datetime import datetime
 
+from crawlweave.operators.search.presentation import page_languages
 from crawlweave.queries import batches
 from tests.brute_force import records
 from tests.comparison import assert_same_rows, without_open_choices
@@ -14,8 +15,16 @@ LITERALS = "null true 0 -0 301 -2147483649 1.50 1e2 1E-400 0.1234567890123456789
 STRINGS = ["", "a", "301", "null", "1.5", "[]", '{"url": "a"}', '"', "\\", "é🌿\n", '"metadata": "']
 
 
+def nested(depth, core="0"):
+    for level in range(depth):
+        core = f'{{"url": {core}}}' if level % 3 == 1 else f"[{core}, 1.50]"
+    return core
+
+
 def random_json(draw, depth, kind=None):
     kind = kind or draw.choice(["literal", "string", "string"] + ["array", "object"] * (depth > 0))
+    if kind == "array" and draw.random() < 0.05:
+        return nested(draw.randint(13, 200), random_json(draw, 1))
     space = draw.choice(["", "", " ", "\n\t"])
     if kind == "literal":
         return draw.choice(LITERALS.split())
@@ -60,3 +69,28 @@ def test_random_payloads_are_read_and_checked_as_python_does(spark, tmp_path):
         without_open_choices(read.collect(), read.columns),
         without_open_choices(records.read_batch_records(dataset), read.columns),
     )
+
+
+def test_a_deep_value_changes_nothing_about_the_rest_of_its_batch(spark, tmp_path):
+    ghost = json.dumps('{"url":"ghost","content":"boo"}')
+    payload = f"""[{ghost}, {{"url": "deep", "content": "", "other": {nested(500)}}},
+        {{"url": "a", "content": "", "ti\\u0074le": 1.50, "metadata": [0.1234567890123456789]}},
+        {{"url": "b", "content": "", "metadata": "hello"}}]"""
+    row = {"batch_id": 1, "received_at": datetime(2024, 3, 1), "payload": payload}
+    path = Dataset.write(tmp_path, crawl_batches=[row]).path
+    faults = batches.validate_batches(spark, path).collect()
+    assert sorted(faults) == [(1, 0, "null_content"), (1, 0, "null_url")]
+    read = batches.read_batch_records(spark, path).orderBy("position")
+    assert read["url", "title", "metadata"].collect() == [
+        (None, None, None),
+        ("deep", None, None),
+        ("a", "1.50", "[0.1234567890123456789]"),
+        ("b", None, '"hello"'),
+    ]
+
+
+def test_only_a_string_is_a_language_however_deep_its_neighbors_are(spark):
+    values = {"5": "unknown", '"5"': "5", "true": "unknown", '"FR"': "fr", '["de"]': "unknown"}
+    rows = [(f'{{"a": {nested(40)}, "lang": {value}}}',) for value in values]
+    pages = page_languages(spark.createDataFrame(rows, "metadata string"))
+    assert [page.lang for page in pages.collect()] == list(values.values())
