@@ -7,6 +7,7 @@ from crawlweave.operators.graph.pagerank import INITIAL_DELTA, RankSettings
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import checkpoint, checkpoint_measured, materialize_measured
 from crawlweave.plans.propagation import Graph, prepared_both_ways, prepared_graph
+from crawlweave.plans.sessions import in_session
 
 # HITS iterations between two checkpoints, at each of which the scores are scaled back to 1.
 _HITS_ITERATIONS_PER_CHECK = 3
@@ -50,7 +51,7 @@ def random_walk_rank(
                 delta=F.expr("sum(abs(rank - old_rank))"),
             )
             iterations += 1
-    return vector.where("rank > 0").select("id", "rank")
+    return in_session(vector, edges.sparkSession).where("rank > 0").select("id", "rank")
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -77,5 +78,6 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
             authorities = summed(links, summed(backlinks, authorities))
         authorities = scaled(authorities)
         hubs = scaled(summed(backlinks, authorities))
+    hubs = in_session(hubs, edges.sparkSession)
     both = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
     return both.fillna(0.0, ["hub", "authority"])

@@ -16,6 +16,7 @@ from crawlweave.operators.graph.resolution import link_edges
 from crawlweave.plans.frames import literal_frame
 from crawlweave.plans.lineage import checkpoint, checkpoint_measured
 from crawlweave.plans.propagation import Graph, prepared_graph, until_settled
+from crawlweave.plans.sessions import in_session
 from crawlweave.state import CrawlState
 
 # The change that is assumed before the first step.
@@ -122,7 +123,8 @@ def pagerank_sweep(
                     vector.selectExpr("id AS url_id", f"{column} AS rank"),
                     (*taken, Step(len(taken) + 1, figures["ranked"], mass, delta)),
                 )
-    return results
+    spark = state.urls.sparkSession
+    return {name: Ranking(in_session(r.ranks, spark), r.steps) for name, r in results.items()}
 
 
 def rank_delta(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def rank_dropouts(state: CrawlState, steps: int = RankSettings.max_iterations) -
             "*", "IF(sources IS NULL, 1, NULL) AS step", "sources IS NULL AS changed"
         )
         nodes, _ = until_settled(checkpoint(nodes, eager=False), peel)
-    return nodes.where(f"step <= {steps}").selectExpr("id AS url_id", "step AS dropped_at_step")
+    dropped = in_session(nodes, state.urls.sparkSession).where(f"step <= {steps}")
+    return dropped.selectExpr("id AS url_id", "step AS dropped_at_step")
 
 
 def _step(graph: Graph, vector: DataFrame, url_count: int, dampings: dict[str, float]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize_measured
 from crawlweave.plans.propagation import Graph, prepared_graph, until_settled
+from crawlweave.plans.sessions import in_session
 from crawlweave.plans.skew import lookup
 
 PATIENCE = 42
@@ -30,7 +31,7 @@ def settle_with_shortcuts(
     if not settled:
         with prepared_graph(edges.unionByName(shortcuts())) as graph:
             values, _ = until_settled(values, partial(step, graph))
-    return values
+    return in_session(values, edges.sparkSession)
 
 
 def chain_shortcuts(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from crawlweave.operators.graph.shortcuts import chain_shortcuts, settle_with_sh
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import checkpoint, materialize, materialize_measured
 from crawlweave.plans.propagation import Graph, prepared_graph
+from crawlweave.plans.sessions import in_session
 from crawlweave.plans.skew import lookup
 
 # The HTTP status codes of a permanent redirect.
@@ -69,7 +70,8 @@ def supporters(edges: DataFrame, distance: int = 3, precision: int = 9) -> DataF
             balls = graph.exchange(checkpoint(balls), "hll_union_agg(ball) AS arriving")
             balls = balls.selectExpr(*grown)
         estimate = "greatest(direct, hll_sketch_estimate(ball) - 1) AS supporters"
-        return checkpoint(balls.where("direct > 0").selectExpr("id", "direct", estimate))
+        counts = checkpoint(balls.where("direct > 0").selectExpr("id", "direct", estimate))
+    return in_session(counts, edges.sparkSession)
 
 
 def follow_redirects(redirects: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from crawlweave.plans.lineage import materialize
 
 Order = Sequence[Column | str]
 
+# Spark limits a group before the shuffle only up to this setting. Beyond it a group is cut into
+# this many parts, each of which is limited on its own first.
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_PARTS = 1024
 # How the result for earlier slices and the result within a slice are put together.
 _COMBINE = {
     "sum": "coalesce({}, 0) + coalesce({}, 0)",
@@ -20,8 +24,15 @@ _COMBINE = {
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
 
-    Spark applies the limit before the shuffle too, so a hot group sends ``k`` rows per task.
+    The limit applies before the shuffle too, so a hot group sends ``k`` rows per task or part.
     """
+    if k > int(rows.sparkSession.conf.get(_EARLY_LIMIT)):
+        parts = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(_PARTS)))
+        rows = _numbered(parts, [*keys, "_part"], order, k).drop("_part", "position")
+    return _numbered(rows, keys, order, k)
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {k}")
 

@@ -18,6 +18,7 @@ from crawlweave.plans.lineage import (
     materialize,
     materialize_measured,
 )
+from crawlweave.plans.sessions import in_session, side_session
 from crawlweave.plans.skew import lookup
 
 # A node with more edges out is a hub. Its edges are cut into parts of about this size.
@@ -76,6 +77,7 @@ class Graph:
 
         If the SQL condition ``senders`` is given, only the rows that meet it are sent.
         """
+        values = in_session(values, self.edges.sparkSession)
         received = self.send(values.where(senders) if senders else values, *aggregates)
         return values.join(received.hint("shuffle_hash"), "id", "left")
 
@@ -84,9 +86,9 @@ class Graph:
 def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
     """Lay out ``edges`` (``source``, ``destination`` and any further columns) for a loop.
 
-    Inside the block the session plans with a fixed number of partitions, chosen from the size of
-    the graph, because a checkpoint of an adaptive plan forgets its partitioning. Frames that need
-    adaptive execution should be materialized before the block, and threads need a session each.
+    The graph lives in a session of its own, which plans with a fixed number of partitions, chosen
+    from its size, because a checkpoint of an adaptive plan forgets its partitioning. Bring the
+    loop's result back to the caller's session with ``in_session``.
 
     Args:
         edges: The directed edges.
@@ -94,7 +96,7 @@ def prepared_graph(edges: DataFrame, node_count: int = 0) -> Iterator[Graph]:
     """
     edges, size = materialize_measured(edges, edges=F.count("*"))
     parts = _split_off_hubs(edges, size["edges"])
-    with _fixed_partitions(edges.sparkSession, size["edges"] + node_count), _cached(parts) as graph:
+    with _cached(parts, _loop_session(edges.sparkSession, size["edges"] + node_count)) as graph:
         yield graph
 
 
@@ -104,11 +106,8 @@ def prepared_both_ways(edges: DataFrame) -> Iterator[tuple[Graph, Graph]]:
     edges, size = materialize_measured(edges, edges=F.count("*"))
     reverse = edges.selectExpr("destination AS source", "source AS destination")
     parts, reverse_parts = (_split_off_hubs(each, size["edges"]) for each in (edges, reverse))
-    with (
-        _fixed_partitions(edges.sparkSession, size["edges"]),
-        _cached(parts) as forward,
-        _cached(reverse_parts) as backward,
-    ):
+    session = _loop_session(edges.sparkSession, size["edges"])
+    with _cached(parts, session) as forward, _cached(reverse_parts, session) as backward:
         yield forward, backward
 
 
@@ -149,11 +148,13 @@ def _split_off_hubs(edges: DataFrame, edge_count: int) -> Graph:
 
 
 @contextmanager
-def _cached(graph: Graph) -> Iterator[Graph]:
+def _cached(graph: Graph, session: SparkSession) -> Iterator[Graph]:
     """Partition a graph's tables as its joins need them, and cache them for the block."""
-    tables = [graph.edges.selectExpr("*", "count(*) OVER (PARTITION BY source) AS out_degree")]
+    out_degree = "count(*) OVER (PARTITION BY source) AS out_degree"
+    tables = [in_session(graph.edges, session).selectExpr("*", out_degree)]
     if graph.hubs is not None:
-        tables += [graph.hubs.repartition("hub"), graph.hub_edges.repartition("source", "part")]
+        tables.append(in_session(graph.hubs, session).repartition("hub"))
+        tables.append(in_session(graph.hub_edges, session).repartition("source", "part"))
     try:
         yield Graph(*(table.persist() for table in tables))
     finally:
@@ -161,8 +162,7 @@ def _cached(graph: Graph) -> Iterator[Graph]:
             table.unpersist()
 
 
-@contextmanager
-def _fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
+def _loop_session(spark: SparkSession, rows: int) -> SparkSession:
     busy = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_PARTITION_ROWS))
     settings = {
         "spark.sql.adaptive.enabled": "false",
@@ -170,15 +170,7 @@ def _fixed_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         "spark.sql.shuffle.partitions": str(max(2, busy, ceil(rows / MAX_PARTITION_ROWS))),
+        # The loop runs no code of its own, so all loops can share what Spark has compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return side_session(spark, settings)

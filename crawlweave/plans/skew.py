@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key that would make more pairs than the square of this is cut into tiles of about that size.
+TILE_ROWS = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -17,6 +20,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumns(opaque), keys, how)
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may have many rows per ``key``. Both are read twice.
+
+    Adaptive execution sees only the bytes that go into a join, and these say little about the pairs
+    that come out. So the pairs are counted first, and a hot key's are spread over a grid of tiles.
+    """
+    counts = [rows.groupBy(key).count() for rows in (left, right)]
+    grids = (
+        counts[0]
+        .toDF(key, "lefts")
+        .join(counts[1].toDF(key, "rights"), key)
+        .selectExpr("*", f"ceil(double(lefts) * rights / {TILE_ROWS**2}) AS tiles")
+        .where("tiles > 1")
+        .selectExpr(key, "tiles", f"least(tiles, ceil(lefts / {TILE_ROWS})) AS _rows")
+        .selectExpr(key, "_rows", "ceil(tiles / _rows) AS _columns")
+    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, key, "left")
+            .fillna(1, ["_rows", "_columns"])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+            .repartition(partitions, key, "_rows", "_columns")
+        )
+
+    sides = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return sides[0].join(sides[1], [key, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` does not occur in ``seen``. Either side may repeat a key."""
     return lookup(rows, seen.select(key).distinct(), key, "anti")

@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlweave.plans.lineage import scratch_scope
+from crawlweave.plans.sessions import in_session
 from crawlweave.sources.snapshots import ConcurrentWriteError, Snapshot
 
 log = logging.getLogger(__name__)
@@ -30,17 +30,10 @@ def follow(
         poll_seconds: How often to look for new input. Without it, the stream ends once it has
             delivered the input that is there at the start.
     """
-    spark = stream.sparkSession
-    view = f"delivery_{uuid4().hex}"
 
     def deliver(rows: DataFrame, _epoch: int) -> None:
-        # Spark delivers in a clone of the session; the view brings the rows into the caller's.
-        rows.createOrReplaceGlobalTempView(view)
-        try:
-            shared_views = spark.conf.get("spark.sql.globalTempDatabase")
-            _apply(handle, path, spark.table(f"{shared_views}.{view}"))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        # Spark delivers in a clone of the session, which plans differently.
+        _apply(handle, path, in_session(rows, stream.sparkSession))
 
     writer = stream.writeStream.foreachBatch(deliver)
     if poll_seconds is None:

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlweave import configure
+from crawlweave.operators.graph.traversal import supporters
 from crawlweave.operators.search.index import page_postings
-from crawlweave.plans import lineage, propagation
+from crawlweave.plans import lineage, propagation, skew
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.ordering import top_per_group, with_preceding
 from crawlweave.plans.skew import lookup
@@ -55,6 +56,22 @@ def test_a_limit_per_group_is_applied_before_the_shuffle(hot_rows):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_large_limit_is_applied_to_parts_of_a_group_first(hot_rows):
+    best = top_per_group(hot_rows, ["key"], ["id"], 5000)
+    assert re.search(r"Exchange hashpartitioning\(key#\w+, _part", plan_of(best))
+    hottest = best.where("key = 0")["id", "position"].collect()
+    assert sorted(hottest) == [(3 * place, place + 1) for place in range(5000)]
+
+
+def test_the_pairs_of_a_hot_key_are_spread_over_the_partitions(hot_rows, monkeypatch):
+    monkeypatch.setattr(skew, "TILE_ROWS", 32)
+    left, right = hot_rows.where("id < 3000"), hot_rows.where("id < 900").toDF("other", "key")
+    pairs = skew.pair_up(left, right, "key")
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 1000 * 300 + 600
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_running_aggregates_carry_over_between_slices(large_scale):
     draw = random.Random(5)
     groups = {"hot": 300, "small": 7, "single": 1, "warm": 60}
@@ -92,6 +109,14 @@ def test_a_step_shuffles_only_messages_and_the_values_of_hubs(
     assert not graph.edges.is_cached
 
 
+def test_a_graph_loop_leaves_the_callers_session_alone(spark):
+    edges = spark.range(9).selectExpr("id AS source", "id + 1 AS destination")
+    before = spark.conf.getAll
+    with propagation.prepared_graph(edges):
+        assert spark.conf.getAll == before
+    assert supporters(edges).sparkSession is spark
+
+
 def test_the_edges_of_a_hub_are_spread_over_the_partitions(hot_rows, monkeypatch):
     monkeypatch.setattr(propagation, "HUB_DEGREE", 200)
     monkeypatch.setattr(propagation, "MAX_PARTITION_ROWS", 4_000)
