@@ -1,34 +1,90 @@
-"""Learning which terms are used alike: a distributional thesaurus (Biemann and Riedl).
+"""Learning which terms are used alike, by factorising the matrix of all their co-occurrences.
 
-A term's *profile* is the words that stand near it far more often than chance would have it. Two
-terms are related if their profiles point the same way, even if they never share a page. The model
-is a table, so unlike word embeddings it need not fit in one machine's memory.
+Two terms are related if their vectors point the same way, even if they never share a page. The
+matrix and the vectors are tables, so neither has to fit in one machine's memory.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlweave.operators.search.index import field_tokens
 from crawlweave.operators.search.scoring import SCORE_DECIMALS
-from crawlweave.plans.lineage import materialize_measured, write_table
+from crawlweave.plans.lineage import materialize, materialize_measured, write_table
 from crawlweave.plans.ordering import top_per_group
 from crawlweave.plans.skew import lookup
 
 
-def learn_profiles(
-    pages: DataFrame, path: str, window: int = 2, profile_size: int = 25
+def learn_vectors(
+    pages: DataFrame, path: str, window: int = 2, dimensions: int = 24, iterations: int = 4
 ) -> DataFrame:
-    """Each ``term``'s most telling ``context`` words, with ``weight``s that form a unit vector.
+    """A unit ``vector`` for every ``term`` that stands near another more often than by chance.
 
-    Contexts are chosen by local mutual information, which favours evidence, and are weighed by its
-    square root, so that no single one dominates.
+    The matrix holds the square root of each pair's local mutual information. Subspace iteration
+    from a random start (Halko, Martinsson and Tropp) finds its leading directions; only the Gram
+    matrix of those, ``dimensions`` squared numbers, leaves the executors.
 
     Args:
         pages: The texts, all of which are read in full.
-        path: A new folder, in which the profiles are kept as Parquet.
+        path: A new folder, in which the vectors are kept as Parquet.
         window: How many tokens apart two words may stand.
-        profile_size: The number of dimensions of the model per term.
+        dimensions: The length of a vector.
+        iterations: How often the vectors are multiplied by the matrix.
+    """
+    matrix, axes = materialize(_associations(pages, window)), range(dimensions)
+    start = f"transform(sequence(1, {dimensions}), axis -> xxhash64(context, axis) / 9.3e18)"
+    reached = matrix.withColumn("vector", F.expr(start))
+    for remaining in reversed(range(iterations)):
+        sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in axes)
+        vectors = materialize(reached.groupBy("term").agg(F.expr(f"array({sums}) AS vector")))
+        if remaining:
+            basis = materialize(_orthonormal(vectors, dimensions).toDF("context", "vector"))
+            reached = lookup(matrix, basis, "context")
+    lengths = vectors.selectExpr("*", f"sqrt({_dot('vector', 'vector', dimensions)}) AS length")
+    scaled = ", ".join(f"vector[{axis}] / length" for axis in axes)
+    return write_table(lengths.where("length > 0").selectExpr("term", f"array({scaled}) vector"), path)
+
+
+def related_terms(
+    vectors: DataFrame, terms: DataFrame, k: int = 5, tables: int = 24, bucket_terms: int = 64
+) -> DataFrame:
+    """For each distinct ``term`` with a vector, ``k`` near neighbors by their cosine ``similarity``.
+
+    All vectors are hashed by random hyperplanes into buckets of about ``bucket_terms``, once in each
+    of ``tables``, and a term is compared with those that share a bucket with it. So the work is
+    linear in the number of terms, and a neighbor is found the more surely the closer it is.
     """
+    count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    bits = max(math.ceil(math.log2(max(count, 1) / bucket_terms)), 0)
+    planes = np.random.default_rng(1).normal(size=(tables if bits else 1, bits, dimensions))
+    sides = f"transform(planes, plane -> {_product('plane')} > 0)"
+    hashed = materialize(
+        vectors.selectExpr("*", f"posexplode({_literal(planes)}) AS (table, planes)").selectExpr(
+            "term", "vector", f"xxhash64(table, {sides}) AS bucket"
+        )
+    )
+    # Terms that no hyperplane separates are all alike, so any part of them has good neighbors.
+    parts = hashed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {16 * bucket_terms}) AS parts"))
+    hashed = lookup(hashed, parts, "bucket").selectExpr(
+        "term", "vector", "xxhash64(bucket, pmod(xxhash64(term, bucket), parts)) AS bucket"
+    )
+    similarity = f"round({_dot('vector', 'related', dimensions)}, {SCORE_DECIMALS}) AS similarity"
+    order = [F.desc("similarity"), "related_term"]
+    scored = (
+        lookup(hashed, terms.select("term"), "term", "semi")
+        .join(hashed.toDF("related_term", "related", "bucket"), "bucket")
+        .where("term != related_term")
+        .selectExpr("bucket", "term", "related_term", similarity)
+    )
+    offers = top_per_group(scored, ["bucket", "term"], order, k).drop("bucket", "position")
+    best = top_per_group(offers.where("similarity > 0").distinct(), ["term"], order, k)
+    return best.select("term", "position", "related_term", "similarity")
+
+
+def _associations(pages: DataFrame, window: int) -> DataFrame:
+    """The symmetric matrix, as the ``weight`` of each ``term`` and ``context``."""
     words = field_tokens(pages).selectExpr("tokens", "posexplode_outer(tokens) AS (place, word)")
     nearby = words.selectExpr("word", f"explode(slice(tokens, place + 2, {window})) AS other")
     unordered, size = materialize_measured(
@@ -42,33 +98,32 @@ def learn_profiles(
     pairs = lookup(lookup(pairs, uses, "term"), uses.toDF("context", "context_uses"), "context")
     evidence = f"count * ln({size['pairs']}D * count / uses / context_uses) AS evidence"
     telling = pairs.selectExpr("term", "context", evidence).where("evidence > 0")
-    profiles = top_per_group(telling, ["term"], [F.desc("evidence"), "context"], profile_size)
-    weight = F.sqrt(F.col("evidence") / F.sum("evidence").over(Window.partitionBy("term")))
-    return write_table(profiles.select("term", "context", "evidence", weight.alias("weight")), path)
+    return telling.selectExpr("term", "context", "sqrt(evidence) AS weight")
 
 
-def related_terms(
-    profiles: DataFrame, terms: DataFrame, k: int = 5, typical_terms: int = 20
-) -> DataFrame:
-    """For each distinct ``term`` with a profile, the ``k`` most similar other terms.
-
-    A context speaks only for the ``typical_terms`` terms with the most evidence for it. That keeps
-    rare words, which could not widen a search, from being offered, and makes the work linear in the
-    number of terms. ``similarity`` is the cosine of the profiles over those contexts.
-    """
-    typical = top_per_group(profiles, ["context"], [F.desc("evidence"), "term"], typical_terms)
-    typical = typical.groupBy("context").agg(
-        F.expr("collect_list(struct(term AS related_term, weight AS related_weight)) AS typical")
-    )
-    similarity = F.round(F.sum(F.col("weight") * F.col("related_weight")), SCORE_DECIMALS)
-    scored = (
-        lookup(profiles.join(terms.select("term"), "term"), typical, "context")
-        # With a term's rows together first, its pairs are summed and ranked where they are made.
-        .repartition("term")
-        .selectExpr("term", "weight", "inline(typical)")
-        .where("term != related_term")
-        .groupBy("term", "related_term")
-        .agg(similarity.alias("similarity"))
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The same span with orthonormal columns; those beyond the matrix's rank become zero."""
+    rows = (
+        vectors.selectExpr("vector", "posexplode(vector) AS (axis, value)")
+        .groupBy("axis")
+        .agg(*(F.expr(f"sum(value * vector[{axis}])") for axis in range(dimensions)))
+        .collect()
     )
-    best = top_per_group(scored, ["term"], [F.desc("similarity"), "related_term"], k)
-    return best.select("term", "position", "related_term", "similarity")
+    if not rows:
+        return vectors
+    squares, directions = np.linalg.eigh([row[1:] for row in sorted(rows)])
+    kept = squares > 1e-12 * squares.max()
+    whitening = directions[:, kept] / np.sqrt(squares[kept]) @ directions[:, kept].T
+    return vectors.selectExpr("term", f"transform({_literal(whitening)}, row -> {_product('row')})")
+
+
+def _dot(left: str, right: str, dimensions: int) -> str:
+    return " + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(dimensions))
+
+
+def _product(other: str) -> str:
+    return f"aggregate(zip_with(vector, {other}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
+
+
+def _literal(values: np.ndarray) -> str:
+    return f"from_json('{values.tolist()}', '{'array<' * values.ndim}double{'>' * values.ndim}')"

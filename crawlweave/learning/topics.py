@@ -10,19 +10,18 @@ from crawlweave.functions.text import tokens
 from crawlweave.plans.frames import spread, union_all
 from crawlweave.plans.lineage import materialize
 
-# Terms are hashed to this many dimensions, which bounds the model whatever the vocabulary.
-DIMENSIONS = 2**15
 # One more dimension holds this, so that a page of words that all pages have still has a direction.
 _FLOOR = 1e-6
 
 
-def term_counts(pages: DataFrame) -> DataFrame:
+def term_counts(pages: DataFrame, dimensions: int = 2**15) -> DataFrame:
     """The content of each ``url_id`` as a vector of ``counts``, and whether it ``has_token``.
 
-    Training reads its input many times, so the texts are tokenized once, here.
+    Terms are hashed to ``dimensions``, which bounds the model; choose about as many as the
+    vocabulary has terms. Training reads its input many times, so the texts are tokenized once, here.
     """
     texts = spread(pages, "url_id").select("url_id", tokens("content").alias("tokens"))
-    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=DIMENSIONS)
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=dimensions)
     counted = hashing.transform(texts).withColumn("has_token", F.size("tokens") > 0)
     return materialize(counted.drop("tokens")).withColumn("floor", F.lit(_FLOOR))
 

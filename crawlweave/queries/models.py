@@ -67,10 +67,10 @@ def predict_page_change(
 
 
 def cluster_pages_by_topic(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None = None, dimensions: int = 2**15
 ) -> DataFrame:
     """The pages divided into twelve topical shards, so that a search need only visit a few."""
-    counts = topics.term_counts(DataFolder(spark, data_dir).read("crawl_pages"))
+    counts = topics.term_counts(DataFolder(spark, data_dir).read("crawl_pages"), dimensions)
     model = topics.train_topic_model(counts, model_path or scratch_path(spark, "model"))
     return topics.assign_topics(model, counts)
 
@@ -86,7 +86,7 @@ def learn_related_terms(
     pages = data.read("crawl_pages")
     reach = materialize(vocabulary(pages))
     searched = searched_terms(data.read("search_queries")).join(reach, "term")
-    profiles = thesaurus.learn_profiles(pages, model_path or scratch_path(spark, "model"))
-    related = searched.join(thesaurus.related_terms(profiles, searched), "term")
+    vectors = thesaurus.learn_vectors(pages, model_path or scratch_path(spark, "model"))
+    related = searched.join(thesaurus.related_terms(vectors, searched), "term")
     offers = lookup(related, reach.toDF("related_term", "related_pages"), "related_term")
     return offers.select(*related.columns, "related_pages")

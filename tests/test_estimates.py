@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from crawlweave.operators.graph.link_reports import hot_link_targets
 from crawlweave.queries import links, ranks
 from tests.brute_force.graph import Web, grouped, reachable
 from tests.brute_force.records import accepted_batches
@@ -50,6 +51,17 @@ def test_hot_link_targets(query, result, dataset):
         assert row.total == total
 
 
+def test_hot_link_targets_are_found_among_far_more_addresses_than_the_sketch_holds(spark):
+    total, periods = 600_000, {"hot": 10, "warm": 400, "cool": 1300}
+    cases = " ".join(f"WHEN id % {n} = {i} THEN '{url}'" for i, (url, n) in enumerate(periods.items()))
+    records = spark.range(total, numPartitions=5).selectExpr(
+        f"array(CASE {cases} ELSE string(id % 200003) END) AS links"
+    )
+    found = {row.url: row.mentions for row in hot_link_targets(records, share=0.002).collect()}
+    exact = {url: total // periods[url] for url in ("hot", "warm")}
+    assert found == pytest.approx(exact, abs=0.0005 * total)
+
+
 @pytest.mark.parametrize("query", [ranks.approx_rank_percentiles])
 def test_rank_percentiles(query, result, dataset):
     store, groups = PlainStore(dataset), defaultdict(list)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -141,6 +142,38 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, awkward, tmp_path):
     assert_same_rows([row[::2] for row in first], [row[::2] for row in second])
 
 
+def test_later_choices_do_not_reach_the_learned_ranking(spark, awkward, tmp_path):
+    page = awkward["crawl_pages"][0]["url_id"]
+    rechosen = [
+        row | {"chosen_url_id": page} if row["asked_at"] >= TRAINED_UNTIL else row
+        for row in awkward["search_queries"]
+    ]
+    other = altered(awkward, tmp_path, search_queries=rechosen)
+    first, second = (models.learn_search_ranking(spark, d.path).collect() for d in (awkward, other))
+    assert first and rechosen != awkward["search_queries"]
+    assert_same_rows(first, second)
+
+
+def test_held_out_fetches_do_not_reach_the_change_forecast(spark, datasets, tmp_path):
+    dataset = datasets["sf0.001"]
+    ids = PlainStore(dataset).ids
+    rewritten = [
+        record | {"content": "rewritten"}
+        if ids.get(rec.page_url(record), 1) % 5 == 0 and record["content"] is not None
+        else record
+        for record in dataset["staged_pages"]
+    ]
+    other = altered(dataset, tmp_path, staged_pages=rewritten)
+    first, second = (models.predict_page_change(spark, d.path).collect() for d in (dataset, other))
+    assert all(row.changed for row in second) and not all(row.changed for row in first)
+    assert_same_rows([row[::2] for row in first], [row[::2] for row in second])
+
+
+def test_the_dimensions_of_the_topic_model_can_be_chosen(spark, awkward):
+    counts = topics.term_counts(DataFolder(spark, awkward.path).read("crawl_pages"), 2**20)
+    assert counts.first().counts.size == 2**20
+
+
 def test_topics_are_cohesive_and_the_model_can_be_loaded(spark, datasets, tmp_path):
     dataset, path = datasets["sf0.01"], str(tmp_path / "model")
     clusters = dict(models.cluster_pages_by_topic(spark, dataset.path, path).collect())
@@ -188,3 +221,18 @@ def test_words_that_never_meet_are_related_by_their_contexts(spark, tmp_path):
         closest["term", "related_term"].collect(),
         [("auto", "car"), ("auto", "lorry"), ("soup", "stew"), ("soup", "broth")],
     )
+
+
+def test_related_terms_are_near_neighbors_by_the_full_cosine_of_their_vectors(
+    spark, datasets, tmp_path
+):
+    path = str(tmp_path / "model")
+    rows = models.learn_related_terms(spark, datasets["sf0.01"].path, path).collect()
+    vectors = {term: np.array(vector) for term, vector in spark.read.parquet(path).collect()}
+    matrix = np.array(list(vectors.values()))
+    assert np.linalg.norm(matrix, axis=1) == pytest.approx(1)
+    fifth_best = {row.term: np.sort(matrix @ vectors[row.term])[-6] for row in rows}
+    for row in rows:
+        assert row.similarity == pytest.approx(vectors[row.term] @ vectors[row.related_term])
+    among_best = sum(row.similarity >= fifth_best[row.term] - 1e-8 for row in rows)
+    assert among_best >= 0.9 * 5 * len(fifth_best)
