@@ -7,17 +7,23 @@ links has half a trillion pairs, yet says the same about all of them. So the pag
 * Two pages that share a small source are met through it, and add what their kinds share.
 * Between all other pages of two kinds the shared count is the same, so the best partners in a kind
   are those with the fewest sources. Only these few are tried; no other can make the list.
+* Most kinds are *narrow*, with few large sources, and carry them as a list. A cheap first pass finds
+  a similarity that their partners must reach, which leaves only their smallest sources to search,
+  and a task passes on no more than the best few partners of each.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import top_per_group
-from crawlweave.plans.skew import lookup
+from crawlweave.plans.skew import lookup, pair_up
 
 # A source with more links than this is large.
 SMALL_SOURCE_LINKS = 128
+# A kind with more large sources than this is wide.
+NARROW_KIND_SOURCES = 64
 # Two pages are related if they share at least this many sources.
 MIN_SHARED = 2
 
@@ -37,14 +43,22 @@ def related_pages(edges: DataFrame, k: int = 5) -> DataFrame:
     cited = lookup(cited, large_sizes, "source", "left")
     pages = materialize(_describe_pages(cited))
 
-    delegates = pages.dropna(subset="kind").groupBy("kind", "largest").agg(F.min("id").alias("id"))
+    delegates = pages.dropna(subset="kind").groupBy("kind", "largest", "wide")
+    delegates = delegates.agg(F.min("id").alias("id"))
     kind_sources = materialize(lookup(cited.where("size IS NOT NULL"), delegates, "id").drop("id"))
-    kind_pairs = materialize(_kind_pairs(kind_sources))
-
-    candidates = _through_small_sources(cited, pages, kind_sources, kind_pairs).unionByName(
-        _through_large_sources(pages, kind_sources, kind_pairs, k)
+    kind_pairs = materialize(_wide_kind_pairs(kind_sources))
+    smallest_first = F.expr("sort_array(collect_list((size, source))).source AS large")
+    lists = materialize(kind_sources.where("NOT wide").groupBy("kind").agg(smallest_first))
+
+    pages = pages.drop("wide")
+    candidates = union_all(
+        [
+            _through_small_sources(cited, pages, kind_sources, kind_pairs, lists),
+            _through_wide_kinds(pages, kind_sources, kind_pairs, k),
+            _between_narrow_kinds(lookup(pages.drop("largest"), lists, "kind"), k),
+        ]
     )
-    # A pair that is found both ways has its full count only in the first.
+    # A pair that is found in two ways has its full count only in the first.
     scored = (
         candidates.groupBy("id", "partner", "sources", "partner_sources")
         .agg(F.max("shared").alias("shared"))
@@ -66,6 +80,7 @@ def _describe_pages(cited: DataFrame) -> DataFrame:
             F.count("*").alias("sources"),
             F.expr(f"hex({halves[0]}) || ':' || hex({halves[1]}) AS kind"),
             F.expr("max(IF(size IS NULL, NULL, struct(size, source))) AS largest"),
+            F.expr(f"count(size) > {NARROW_KIND_SOURCES} AS wide"),
         )
         .where(f"sources >= {MIN_SHARED}")
     )
@@ -76,25 +91,25 @@ def _as_partner(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.withColumnsRenamed(names).withColumnRenamed("partner_id", "partner")
 
 
-def _kind_pairs(kind_sources: DataFrame) -> DataFrame:
-    """Per ordered pair of kinds, the ``shared`` large sources that are the largest of neither.
+def _wide_kind_pairs(kind_sources: DataFrame) -> DataFrame:
+    """Per ordered pair of kinds with a wide one, the ``shared`` sources that are largest in neither.
 
     Of two shared sources the smaller one is such a source, so no qualifying pair is missed, and the
-    very largest sources are never expanded. What remains of a source is cut into blocks.
+    very largest sources are never expanded.
     """
     members = kind_sources.where("source != largest.source").drop("size")
-    blocks = members.groupBy("source").agg(
-        F.expr(f"ceil(count(*) / {SMALL_SOURCE_LINKS}) AS blocks")
-    )
-    members = lookup(members, blocks, "source")
-    in_own_block = members.selectExpr("* EXCEPT (blocks)", "pmod(xxhash64(kind), blocks) AS block")
-    in_each_block = members.selectExpr(
-        "* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block"
-    )
     return (
-        in_each_block.join(_as_partner(in_own_block, "source", "block"), ["source", "block"])
-        .groupBy("kind", "largest", "partner_kind", "partner_largest")
+        pair_up(members.where("wide"), _as_partner(members, "source"), "source")
+        .groupBy("kind", "largest", "partner_kind", "partner_largest", "partner_wide")
         .agg(F.count("*").alias("shared"))
+        .selectExpr(
+            """stack(2, kind, largest, partner_kind, partner_largest, false,
+                partner_kind, partner_largest, kind, largest, partner_wide)
+            AS (kind, largest, partner_kind, partner_largest, repeated)""",
+            "shared",
+        )
+        .where("NOT repeated")
+        .drop("repeated")
     )
 
 
@@ -114,7 +129,11 @@ def _count_largest(pairs: DataFrame, kind_sources: DataFrame) -> DataFrame:
 
 
 def _through_small_sources(
-    cited: DataFrame, pages: DataFrame, kind_sources: DataFrame, kind_pairs: DataFrame
+    cited: DataFrame,
+    pages: DataFrame,
+    kind_sources: DataFrame,
+    kind_pairs: DataFrame,
+    narrow: DataFrame,
 ) -> DataFrame:
     lists = cited.where("size IS NULL").groupBy("source").agg(F.collect_list("id").alias("ids"))
     pairs = (
@@ -129,7 +148,10 @@ def _through_small_sources(
     )
     kinds = ["kind", "partner_kind"]
     pairs = lookup(pairs, kind_pairs.select(*kinds, "shared"), kinds, "left")
-    pairs = pairs.withColumn("shared", F.expr("shared_small + coalesce(shared, 0)"))
+    lesser = narrow.selectExpr("kind", "slice(large, 1, size(large) - 1) AS lesser")
+    pairs = lookup(lookup(pairs, lesser, "kind", "left"), _as_partner(lesser), kinds[1], "left")
+    in_lists = "array_size(array_intersect(lesser, partner_lesser))"
+    pairs = pairs.withColumn("shared", F.expr(f"shared_small + coalesce(shared, {in_lists}, 0)"))
     return _count_largest(pairs, kind_sources).selectExpr(
         """stack(2, id, partner, sources, partner_sources, partner, id, partner_sources, sources)
            AS (id, partner, sources, partner_sources)""",
@@ -137,7 +159,7 @@ def _through_small_sources(
     )
 
 
-def _through_large_sources(
+def _through_wide_kinds(
     pages: DataFrame, kind_sources: DataFrame, kind_pairs: DataFrame, k: int
 ) -> DataFrame:
     """Offer each page its kind's best partners, one more than ``k`` as it may be among them."""
@@ -149,3 +171,52 @@ def _through_large_sources(
     offers = top_per_group(offers, ["kind", "shared"], ["partner_sources", "partner"], k + 1)
     offered = lookup(pages, offers.select("kind", "partner", "partner_sources", "shared"), "kind")
     return offered.where("id != partner").drop("kind")
+
+
+def _between_narrow_kinds(pages: DataFrame, k: int) -> DataFrame:
+    """Offer each page the ``k + 1`` best partners by ``large`` sources alone.
+
+    Pages of one kind with equally many sources form a ``profile`` and share that search.
+    """
+    pages = pages.where(f"size(large) >= {MIN_SHARED}")
+    profiles = materialize(pages.groupBy("kind", "sources", "large").agg(F.expr("min(id) profile")))
+    least_cited = top_per_group(pages, ["kind"], ["sources", "id"], k + 1)
+    offers = materialize(
+        _as_partner(_under_smallest(least_cited["id", "sources", "large"], MIN_SHARED), "source")
+    )
+
+    def best(pairs: DataFrame) -> DataFrame:
+        def similarity(shared: str) -> str:
+            return f"{shared} / (sources + partner_sources - {shared})"
+
+        # A pair counts under the smallest source that it shares, so the others all come after it.
+        scored = (
+            pairs.where(f"{similarity('least(onward, partner_onward)')} >= floor")
+            .withColumn("common", F.array_intersect("large", "partner_large"))
+            .where(f"get(common, 0) = source AND size(common) >= {MIN_SHARED}")
+            .withColumn("shared", F.size("common").cast("bigint"))
+            .withColumn("similarity", F.expr(similarity("shared")))
+            .where("similarity >= floor")
+            .select("profile", "partner", "partner_sources", "shared", "similarity")
+        )
+        return top_per_group(scored, ["profile"], [F.desc("similarity"), "partner"], k + 1)
+
+    sample = top_per_group(offers, ["source"], ["partner_sources", "partner"], SMALL_SOURCE_LINKS)
+    trials = profiles.selectExpr("*", "large[0] AS source", "size(large) AS onward", "0 AS floor")
+    floors = best(lookup(trials, sample, "source")).where(f"position = {k + 1}")
+    probes = profiles.join(floors.selectExpr("profile", "similarity AS floor"), "profile", "left")
+    needed = f"greatest({MIN_SHARED}, int(ceil(floor * sources - 1e-9)))"
+    probes = materialize(_under_smallest(probes.drop("kind").fillna({"floor": 0}), needed))
+    found = best(pair_up(probes, offers, "source")).join(profiles.drop("large"), "profile")
+    offered = lookup(pages, found, ["kind", "sources"]).where("id != partner")
+    return offered.select("id", "partner", "sources", "partner_sources", "shared")
+
+
+def _under_smallest(rows: DataFrame, needed: int | str) -> DataFrame:
+    """One row for each ``source`` that can be the smallest of ``needed`` shared ones.
+
+    ``onward`` counts the row's large sources from that one on.
+    """
+    listed = rows.selectExpr("*", "posexplode(large) AS (place, source)")
+    counted = listed.withColumn("onward", F.expr("size(large) - place")).drop("place")
+    return counted.where(f"onward >= {needed}")

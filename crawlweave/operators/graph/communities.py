@@ -13,15 +13,14 @@ from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.skew import lookup
 
 
-def link_communities(
-    edges: DataFrame, resolution: float = 1.0, min_progress: float = 0.01
-) -> DataFrame:
+def link_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Divide the nodes that have a neighbor into communities of high modularity.
 
     Every node starts as a community. At each level, each community joins the neighbor with which it
     shares the most edges beyond what their degrees would give by chance, if there is one. This is
     the greedy method of Clauset, Newman and Moore with all merges of a level done at once. A page
-    that everyone links to is expected to be linked to, so it does not pull the crawl together.
+    that everyone links to is expected to be linked to, so it does not pull the crawl together. The
+    levels go on until no merge would gain modularity.
 
     Returns per ``id`` its ``community_id`` (the lowest id), the ``community_size``, the
     ``internal_edges``, and the ``internal_share`` of the community's edge ends that stay inside. A
@@ -30,7 +29,6 @@ def link_communities(
     Args:
         edges: Distinct edges without self-loops. Their direction is ignored.
         resolution: Higher values give smaller communities.
-        min_progress: The last level is the first to bring at most this share of the edges inside.
     """
     pairs = edges.groupBy(
         F.least("source", "destination").alias("source"),
@@ -48,7 +46,7 @@ def link_communities(
             merged.agg(F.sum("weight").alias("weight")),
             outside=F.expr("coalesce(sum(IF(source = destination, 0, weight)), 0)"),
         )
-        if outside - now["outside"] <= min_progress * size["edges"]:
+        if now["outside"] == outside:
             return _describe(materialize(final_labels(levels)), ties)
         outside = now["outside"]
 

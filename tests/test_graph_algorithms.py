@@ -1,6 +1,7 @@
 """The graph algorithms on shapes that crawls have at scale: hubs, sitemaps and long chains."""
 
 import random
+import re
 from itertools import pairwise, permutations
 
 import pytest
@@ -13,7 +14,7 @@ from crawlweave.plans import propagation
 from crawlweave.queries import links, ranks
 from tests.brute_force import graph
 from tests.brute_force import ranks as plain_ranks
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 THIRD = 1 / 3
 
@@ -160,8 +161,11 @@ def test_redirects_are_followed_down_long_chains_and_into_loops(spark):
     assert_same_rows(found.collect(), graph.follow_redirect_chains({"crawl_redirects": rows}))
 
 
-@pytest.mark.parametrize("small_source_links", [2, 9])
-def test_related_pages_are_exact_under_large_sources(spark, monkeypatch, small_source_links):
+@pytest.mark.parametrize("small_source_links, narrow_sources", [(2, 5), (9, 3), (9, 64)])
+def test_related_pages_are_exact_under_large_sources(
+    spark, monkeypatch, small_source_links, narrow_sources
+):
+    monkeypatch.setattr(cocitation, "NARROW_KIND_SOURCES", narrow_sources)
     monkeypatch.setattr(cocitation, "SMALL_SOURCE_LINKS", small_source_links)
     draw = random.Random(small_source_links)
     sizes = [80, 80, 70, 40, 20, 20, 12] + [draw.randint(1, 6) for _ in range(50)]
@@ -171,6 +175,23 @@ def test_related_pages_are_exact_under_large_sources(spark, monkeypatch, small_s
     )
 
 
+def test_overlapping_large_sources_write_and_shuffle_no_table_of_pairs(spark, monkeypatch):
+    """Nearly every page is a kind of its own, and nearly all million pairs qualify."""
+    draw, written, materialize = random.Random(1), [], cocitation.materialize
+
+    def counting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(cocitation, "materialize", counting)
+    edges = [(-n, page) for n in range(1, 21) for page in draw.sample(range(1000), 500)]
+    related = cocitation.related_pages(edge_frame(spark, edges))
+    assert_same_rows(related.collect(), graph.cocited(edges))
+    assert max(table.count() for table in written) <= len(edges)
+    limited_first = r"Exchange hashpartitioning\(profile.*\n.*WindowGroupLimit.*Partial"
+    assert re.search(limited_first, plan_of(related))
+
+
 def test_sitemaps_are_not_expanded_into_pairs(spark):
     """Two sources with 100,000 links each make ten billion qualifying pairs."""
     edges = spark.range(100_000).selectExpr(
@@ -189,3 +210,10 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     found = communities.link_communities(edge_frame(spark, edges)).where("id != 99")
     expected = [(member, ring[0]) for ring in rings for member in ring]
     assert_same_rows(found["id", "community_id"].collect(), expected)
+
+
+def test_a_link_ring_becomes_one_community_whatever_lies_beside_it(spark):
+    ring = spark.range(200).selectExpr("id AS source", "(id + 1) % 200 AS destination")
+    pairs = spark.range(1000, 121_000, 2).selectExpr("id AS source", "id + 1 AS destination")
+    found = communities.link_communities(ring.union(pairs)).where("id < 200")
+    assert found["community_id", "community_size"].distinct().collect() == [(0, 200)]
