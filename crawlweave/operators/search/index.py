@@ -20,20 +20,22 @@ _MAX_SOUGHT = 100
 
 @dataclass(frozen=True, eq=False)
 class SearchIndex:
-    """All that scoring needs; the pages themselves are not part of it.
+    """All that searches need; the pages themselves are not part of it.
 
     Attributes:
         postings: ``field``, ``term``, ``url_id``, ``tf`` and ``field_length``.
         terms: Per ``field`` and ``term``, the pages that hold it (``df``) and its ``occurrences``.
         page_count: All pages, also those without a token.
         mean_lengths: Each field's mean number of tokens over all pages.
-        sorted_by_term: Whether the postings' files are, so that a scan can skip to a term.
+        places: The ``page_places``, if the index is to answer phrases.
+        sorted_by_term: Whether the files are, so that a scan can skip to a term.
     """
 
     postings: DataFrame
     terms: DataFrame
     page_count: int
     mean_lengths: dict[str, float]
+    places: DataFrame | None = None
     sorted_by_term: bool = False
 
     def term_statistics(self) -> DataFrame:
@@ -47,10 +49,19 @@ class SearchIndex:
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
         """The postings of each ``term`` in ``terms``."""
+        return self._rows_of(self.postings, terms)
+
+    def places_of(self, terms: DataFrame) -> DataFrame:
+        """The places of each ``term`` in ``terms``."""
+        if self.places is None:
+            raise ValueError("Phrases need an index that was built with places.")
+        return self._rows_of(self.places, terms)
+
+    def _rows_of(self, table: DataFrame, terms: DataFrame) -> DataFrame:
         wanted = terms.select("term").distinct()
         if self.sorted_by_term and len(few := wanted.take(_MAX_SOUGHT + 1)) <= _MAX_SOUGHT:
-            return self.postings.where(F.col("term").isin([row.term for row in few]))
-        return lookup(self.postings, wanted, "term", "semi")
+            return table.where(F.col("term").isin([row.term for row in few]))
+        return lookup(table, wanted, "term", "semi")
 
     def weights(self, terms: DataFrame) -> DataFrame:
         """The BM25 ``weight`` of the given terms on each ``url_id``, and its part per field.
@@ -82,15 +93,18 @@ def field_tokens(pages: DataFrame) -> DataFrame:
     return fields.dropna(subset="text").select("url_id", "field", tokens("text").alias("tokens"))
 
 
-def page_terms(pages: DataFrame, *columns: str) -> DataFrame:
-    """One row per page and distinct ``term`` in any of its fields, with the page's ``columns``."""
-    terms = F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))
-    return pages.select(*columns, F.explode(terms).alias("term"))
-
-
 def vocabulary(pages: DataFrame) -> DataFrame:
     """Every ``term`` with the number of ``pages`` that hold it in any field."""
-    return page_terms(spread(pages, "url_id")).groupBy("term").agg(F.count("*").alias("pages"))
+    terms = F.explode(F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))).alias("term")
+    return spread(pages, "url_id").select(terms).groupBy("term").agg(F.count("*").alias("pages"))
+
+
+def page_places(pages: DataFrame) -> DataFrame:
+    """Every ``term`` at its ``place`` in a page's field, with the term ``following`` it."""
+    words = field_tokens(pages).selectExpr("*", "posexplode_outer(tokens) AS (place, term)")
+    return words.where("place < size(tokens)").selectExpr(
+        "term", "get(tokens, place + 1) AS following", "url_id", "field", "place"
+    )
 
 
 def page_postings(pages: DataFrame) -> DataFrame:
@@ -115,7 +129,8 @@ def unstored_index(pages: DataFrame) -> SearchIndex:
     """An index of which only the ``terms`` are computed now; postings are derived when read."""
     postings = page_postings(pages)
     terms, lengths = materialize_measured(count_terms(postings), **per_field_sums("occurrences"))
-    return SearchIndex(postings, terms, **index_totals(pages.count(), lengths))
+    totals = index_totals(pages.count(), lengths)
+    return SearchIndex(postings, terms, **totals, places=page_places(pages))
 
 
 def index_totals(page_count: int, lengths: dict[str, int | None]) -> dict:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.operators.search.index import field_tokens
+from crawlweave.operators.search.index import SearchIndex
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import top_per_group
-from crawlweave.plans.skew import lookup
+from crawlweave.plans.skew import lookup, pair_up
 
 
-def best_phrase_pages(pages: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+def best_phrase_pages(index: SearchIndex, searches: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages with the most ``occurrences`` of each of the ``quoted_searches``.
 
     Occurrences may overlap but never span fields. A phrase is taken apart into overlapping pairs of
@@ -25,11 +25,15 @@ def best_phrase_pages(pages: DataFrame, searches: DataFrame, k: int = 10) -> Dat
         "concat_ws(' ', slice(phrase, shift + 1, 2)) AS gram",
         "greatest(size(phrase) - 1, 1) AS grams",
     )
-    found = materialize(lookup(_page_grams(pages), asked.select("gram").distinct(), "gram", "semi"))
+    places = index.places_of(phrases.selectExpr("explode(phrase) AS term"))
+    grams = places.selectExpr(
+        "url_id", "field", "place", "stack(2, term, term || ' ' || following) AS gram"
+    )
+    found = materialize(lookup(grams, asked.select("gram").distinct(), "gram", "semi"))
 
     counted = lookup(asked, found.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
-    anchors = top_per_group(counted, ["search"], ["count", "shift"], 1)
-    starts = lookup(found, anchors, "gram").selectExpr(
+    anchors = materialize(top_per_group(counted, ["search"], ["count", "shift"], 1))
+    starts = pair_up(found, anchors, "gram").selectExpr(
         "search", "url_id", "field", "place - shift AS start"
     )
     expected = lookup(starts, asked, "search").withColumn("place", F.expr("start + shift"))
@@ -42,11 +46,3 @@ def best_phrase_pages(pages: DataFrame, searches: DataFrame, k: int = 10) -> Dat
         .agg(F.count("*").alias("occurrences"))
     )
     return top_per_group(occurrences, ["search"], [F.desc("occurrences"), "url_id"], k)
-
-
-def _page_grams(pages: DataFrame) -> DataFrame:
-    """Every word and every pair of adjacent words of the pages, with the ``place`` it starts at."""
-    words = field_tokens(pages).selectExpr("*", "posexplode_outer(tokens) AS (place, word)")
-    return words.selectExpr(
-        "url_id", "field", "place", "stack(2, word, word || ' ' || get(tokens, place + 1)) AS gram"
-    )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions import json_text
 from crawlweave.functions.text import token_spans, tokens, without_separator
-from crawlweave.operators.search.index import page_terms, vocabulary
+from crawlweave.operators.search.index import SearchIndex
 from crawlweave.operators.search.searches import fingerprint, search_terms, searched_terms
 from crawlweave.plans.frames import spread
 from crawlweave.plans.lineage import materialize
-from crawlweave.plans.skew import lookup
+from crawlweave.plans.skew import lookup, pair_up
 
 UNKNOWN_LANGUAGE = "unknown"
 
@@ -48,20 +48,20 @@ def with_snippets(
 
 def page_languages(pages: DataFrame) -> DataFrame:
     """Add ``lang``: the lower-cased string under that key of the metadata, else 'unknown'."""
-    language = F.lower(json_text.string_field(F.col("metadata"), "lang"))
+    language = F.lower(json_text.string_field("metadata", "lang"))
     return pages.withColumn("lang", F.coalesce(language, F.lit(UNKNOWN_LANGUAGE)))
 
 
-def language_facets(pages: DataFrame, searches: DataFrame) -> DataFrame:
+def language_facets(index: SearchIndex, pages: DataFrame, searches: DataFrame) -> DataFrame:
     """Per ``search`` and ``lang``, the number of ``pages`` that hold any of its terms.
 
     A search's terms are put into tiers by frequency, and each tier counts the pages that no more
     frequent one has. Searches that begin with the same tiers share that work, so the pages of
-    common words are visited once and not once per search.
+    common words are visited once and not once per search. Of the pages only the metadata is read.
     """
     asked = search_terms(searches).select("search", "term")
-    held = page_terms(page_languages(spread(pages, "url_id")), "url_id", "lang")
-    held = materialize(lookup(held, asked.select("term").distinct(), "term", "semi"))
+    held = index.postings_of(asked).select("term", "url_id").distinct()
+    held = materialize(lookup(held, page_languages(pages).select("url_id", "lang"), "url_id"))
 
     before = Window.partitionBy("search").orderBy(F.desc("magnitude"))
     before = before.rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +73,7 @@ def language_facets(pages: DataFrame, searches: DataFrame) -> DataFrame:
         .withColumn("tier", fingerprint("terms", "commoner"))
     )
     members = tiers.selectExpr("tier", "commoner", "explode(terms) AS term").distinct()
-    probes = lookup(held, members, "term").withColumn("term", F.explode_outer("commoner"))
+    probes = pair_up(held, members, "term").withColumn("term", F.explode_outer("commoner"))
     counted_before = held.selectExpr("term", "url_id", "true AS counted")
     added = (
         lookup(probes, counted_before, ["term", "url_id"], "left")
@@ -86,34 +86,49 @@ def language_facets(pages: DataFrame, searches: DataFrame) -> DataFrame:
     return lookup(tiers, added, "tier").groupBy("search", "lang").agg(F.sum("count").alias("pages"))
 
 
-def suggest_spellings(pages: DataFrame, queries: DataFrame) -> DataFrame:
+def suggest_spellings(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """For each searched ``term`` that no page holds, the best indexed word one edit away.
 
     The best ``suggestion`` is the one on most ``pages``, then the first in code point order. Words
-    meet on patterns with one wildcard, so no two are ever compared.
+    meet on the hashes of patterns with one wildcard, so no two are compared until the end, and a
+    word is expanded only if the other side has one of nearly its length.
     """
-    dictionary = materialize(vocabulary(pages))
-    searched = searched_terms(queries).join(dictionary, "term", "left")
-    unknown = searched.where("pages IS NULL").drop("pages")
+    described = ("*", "length(term) AS length", "unhex(sha2(term, 224)) AS key")
+    dictionary = index.terms.select("term").distinct().selectExpr(*described)
+    searched = searched_terms(queries).join(dictionary.select("term", "length"), "term", "left")
+    unknown = materialize(searched.where("length IS NULL").drop("length").selectExpr(*described))
 
     head, rest, after = "substr(term, 1, i - 1)", "substr(term, i)", "substr(term, i + 1)"
-    substituted = f"{head} || '*' || {after}"
-    wanted = _patterns(unknown, f"{substituted}, {head} || '*' || {rest}, {head} || {after}", "'*'")
-    # Leaving out other lengths keeps a very long junk token from being expanded for nothing.
-    lengths = unknown.selectExpr("explode(sequence(length(term) - 1, length(term) + 1)) AS length")
-    words = dictionary.selectExpr("*", "length(term) AS length")
-    near = lookup(words, lengths.distinct(), "length", "semi")
-    offers = _patterns(near, substituted, "''").groupBy("pattern")
-    offers = offers.agg(F.expr("min(struct(-pages, term AS suggestion, pages)) AS best"))
-    return (
-        lookup(wanted, offers, "pattern", "left")
-        .groupBy("term", "searches")
-        .agg(F.min("best").alias("best"))
-        .select("term", "searches", "best.suggestion", "best.pages")
+    substituted = f"{head} || IF(i > length, '', '*') || {after}"
+    edits = f"{substituted}, {head} || '*' || {rest}, {head} || {after}"
+    wanted = materialize(_patterns(unknown, dictionary, edits).drop("symbol"))
+    offers = _patterns(dictionary, unknown, substituted)
+    offers = materialize(lookup(offers, wanted.select("pattern").distinct(), "pattern", "semi"))
+
+    offered = index.postings_of(dictionary.join(offers.select("key").distinct(), "key"))
+    words = offered.groupBy("term").agg(F.count_distinct("url_id").alias("pages"))
+    words = materialize(words.selectExpr("term AS suggestion", "pages", described[-1]))
+    # The words of one pattern differ only in the symbol at its wildcard.
+    leaders = offers.join(words.drop("suggestion"), "key").groupBy("pattern")
+    leaders = leaders.agg(F.expr("min((-pages, symbol, key)).key AS word"))
+    pairs = lookup(wanted, leaders, "pattern").select("key", "word").distinct().join(unknown, "key")
+    best = (
+        lookup(pairs, words.withColumnRenamed("key", "word"), "word")
+        .where("levenshtein(term, suggestion, 1) = 1")
+        .groupBy("key")
+        .agg(F.expr("min(struct(-pages, suggestion, pages)) AS best"))
+    )
+    return unknown.join(best, "key", "left").select(
+        "term", "searches", "best.suggestion", "best.pages"
     )
 
 
-def _patterns(words: DataFrame, at_each_place: str, ending: str) -> DataFrame:
-    """Give each ``term`` the patterns for its every place ``i``, and itself with an ending."""
-    inner = f"flatten(transform(sequence(1, length(term)), i -> array({at_each_place})))"
-    return words.selectExpr("*", f"explode(array_append({inner}, term || {ending})) AS pattern")
+def _patterns(words: DataFrame, others: DataFrame, at_each_place: str) -> DataFrame:
+    """Each word's hashed ``pattern``s and ``symbol`` for every place ``i``, up to one past its end."""
+    lengths = others.selectExpr("explode(sequence(length - 1, length + 1)) AS length").distinct()
+    return (
+        lookup(words, lengths, "length", "semi")
+        .selectExpr("*", "explode(sequence(1, length + 1)) AS i")
+        .selectExpr("key", "substr(term, i, 1) AS symbol", f"array({at_each_place}) AS patterns")
+        .selectExpr("key", "symbol", "explode(transform(patterns, p -> xxhash64(p))) AS pattern")
+    )

@@ -1,9 +1,13 @@
 """Keeping a search index among the tables of a snapshot.
 
 An update appends the postings of the changed pages and marks their earlier ones as retired, so it
-writes in proportion to the change. Retired postings are dropped when enough have gathered.
+reads and writes postings in proportion to the change. Retired ones are dropped once many have
+gathered.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from crawlweave.operators.search.index import (
     adjust_terms,
     count_terms,
     index_totals,
+    page_places,
     page_postings,
     per_field_sums,
 )
@@ -19,7 +24,7 @@ from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.lineage import measured
 from crawlweave.sources.snapshots import Draft, Snapshot
 
-POSTINGS, TERMS, RETIRED = "index_postings", "index_terms", "index_retired"
+POSTINGS, PLACES, TERMS, RETIRED = "index_postings", "index_places", "index_terms", "index_retired"
 # The property that counts the updates since the index was built.
 _GENERATION = "index_generation"
 # The postings are rewritten when the retired pages outnumber this share of the live ones.
@@ -32,53 +37,65 @@ def has_index(snapshot: Snapshot) -> bool:
 
 def read_index(snapshot: Snapshot) -> SearchIndex:
     """The index that was published with ``snapshot``."""
-    postings = snapshot.read(POSTINGS)
-    if RETIRED in snapshot.tables:
-        retired = snapshot.read(RETIRED).toDF("retired_id", "retired_in")
-        outdated = F.expr("url_id = retired_id AND generation < retired_in")
-        postings = postings.join(retired, outdated, "anti")
-    totals = snapshot.properties["index"]
     return SearchIndex(
-        postings.drop("generation"), snapshot.read(TERMS), **totals, sorted_by_term=True
+        _live_rows(snapshot, POSTINGS),
+        snapshot.read(TERMS),
+        **snapshot.properties["index"],
+        places=_live_rows(snapshot, PLACES) if PLACES in snapshot.tables else None,
+        sorted_by_term=True,
     )
 
 
-def write_index(draft: Draft, pages: DataFrame) -> None:
-    """Index ``pages`` from nothing, in place of any earlier index."""
+def write_index(draft: Draft, pages: DataFrame, places: bool = False) -> None:
+    """Index ``pages`` in place of any earlier index, with ``places`` if that had them too."""
     draft.properties[_GENERATION] = 0
     postings = draft.replace(POSTINGS, _for_storage(page_postings(pages), draft))
+    if places or PLACES in draft.tables:
+        draft.replace(PLACES, _for_storage(page_places(pages), draft))
     draft.drop(RETIRED)
-    _write_statistics(draft, count_terms(postings), pages)
+    _write_statistics(draft, count_terms(postings), pages.count)
 
 
-def update_index(draft: Draft, pages: DataFrame, changed: DataFrame) -> None:
-    """Bring the published index in step with ``pages``.
+def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: DataFrame) -> None:
+    """Bring the published index in step with the pages. Old postings come from the old texts.
 
     Args:
         draft: The next version of a snapshot that has an index.
-        pages: All pages, as they are after the change.
+        before: The pages, or a part that holds the changed ones, as they were.
+        after: The same part as it is now.
         changed: The distinct ``url_id`` of every page that was written or deleted.
     """
     index = read_index(draft.base)
     draft.properties[_GENERATION] += 1
-    fresh = _for_storage(page_postings(pages.join(changed, "url_id", "semi")), draft)
-    added, _ = run_together(
-        draft.base.spark,
-        [
-            lambda: draft.append(POSTINGS, fresh),
-            lambda: draft.append(RETIRED, _with_generation(changed.select("url_id"), draft)),
-        ],
+    old, new = (pages.join(changed, "url_id", "semi") for pages in (before, after))
+    fresh = {
+        POSTINGS: _for_storage(page_postings(new), draft),
+        RETIRED: _with_generation(changed.select("url_id"), draft),
+    }
+    if PLACES in draft.tables:
+        fresh[PLACES] = _for_storage(page_places(new), draft)
+    added, *_ = run_together(draft.base.spark, [partial(draft.append, *t) for t in fresh.items()])
+    _write_statistics(
+        draft,
+        adjust_terms(index.terms, added, page_postings(old)),
+        lambda: index.page_count + after.count() - before.count(),
     )
-    removed = index.postings.join(changed, "url_id", "semi")
-    _write_statistics(draft, adjust_terms(index.terms, added, removed), pages)
 
     updated = draft.preview()
-    index = read_index(updated)
-    if updated.read(RETIRED).count() > MAX_RETIRED_SHARE * index.page_count:
-        draft.replace(POSTINGS, _for_storage(index.postings, draft))
+    if updated.read(RETIRED).count() > MAX_RETIRED_SHARE * read_index(updated).page_count:
+        for name in fresh.keys() - {RETIRED}:
+            draft.replace(name, _for_storage(_live_rows(updated, name), draft))
         draft.drop(RETIRED)
 
 
+def _live_rows(snapshot: Snapshot, name: str) -> DataFrame:
+    rows = snapshot.read(name)
+    if RETIRED in snapshot.tables:
+        retired = snapshot.read(RETIRED).toDF("retired_id", "retired_in")
+        rows = rows.join(retired, F.expr("url_id = retired_id AND generation < retired_in"), "anti")
+    return rows.drop("generation")
+
+
 def _with_generation(rows: DataFrame, draft: Draft) -> DataFrame:
     return rows.withColumn("generation", F.lit(draft.properties[_GENERATION]))
 
@@ -88,7 +105,7 @@ def _for_storage(postings: DataFrame, draft: Draft) -> DataFrame:
     return _with_generation(postings, draft).sortWithinPartitions("term")
 
 
-def _write_statistics(draft: Draft, terms: DataFrame, pages: DataFrame) -> None:
+def _write_statistics(draft: Draft, terms: DataFrame, count_pages: Callable[[], int]) -> None:
     terms, lengths = measured(terms, **per_field_sums("occurrences"))
-    _, count = run_together(draft.base.spark, [lambda: draft.replace(TERMS, terms), pages.count])
+    _, count = run_together(draft.base.spark, [lambda: draft.replace(TERMS, terms), count_pages])
     draft.properties["index"] = index_totals(count, lengths.get)

@@ -3,6 +3,9 @@
 A table is always written to a new folder. A small numbered manifest then names the folders that
 belong together, and readers take the highest manifest. They therefore see all of a change or none
 of it, and a job that fails leaves the last version as it was. Nothing is overwritten or deleted.
+
+A table may be partitioned into one folder per *part*. A job that first narrows its snapshot to the
+parts that it touches reads and replaces only those folders.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from dataclasses import replace as replace_fields
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlweave.files import Folder
 from crawlweave.plans.concurrency import run_together
-from crawlweave.plans.frames import empty_frame
-from crawlweave.plans.lineage import write_table
+from crawlweave.plans.frames import empty_frame, union_all
 from crawlweave.session import configure
 from crawlweave.sources.buckets import read_bucketed, write_bucketed
 
@@ -27,6 +30,9 @@ _MANIFESTS = "_versions"
 _FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]{32}")
 # The folders of a table that has been appended to this often are gathered into one.
 MAX_FOLDERS_PER_TABLE = 64
+# Ids go to the parts in ranges of this length, so that newly issued ones touch few of them.
+_ID_RANGE = 1024
+_MIN_PARTS = 8
 
 Tables = dict[str, DataFrame]
 
@@ -35,14 +41,29 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this change is visible; run it again."""
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The ``touched`` parts of a table, and the SQL expression for a row's ``part``."""
+
+    part: str
+    touched: frozenset[int]
+
+    def covers_row(self) -> Column:
+        return F.expr(f"{self.part} IN ({', '.join(map(str, self.touched)) or 'NULL'})")
+
+    def covers_folder(self, folder: str) -> bool:
+        return int(folder.rpartition("=")[2]) in self.touched
+
+
 @dataclass(frozen=True, eq=False)
 class Snapshot:
     """One published version of a folder of tables. Version 0 is a folder without any.
 
     Attributes:
-        tables: For each table its ``schema``, its ``buckets`` if it has any, and its ``folders``,
-            which are relative to ``path`` unless the table was attached from elsewhere.
+        tables: For each table its ``schema``, its ``buckets`` or ``part`` if it has any, and its
+            ``folders``, which are relative to ``path`` unless it was attached from elsewhere.
         properties: Small values that are published with the tables.
+        scopes: The tables of which only some parts are in view; see ``narrowed``.
     """
 
     spark: SparkSession
@@ -50,15 +71,51 @@ class Snapshot:
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    scopes: dict[str, Scope] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> Snapshot:
         path = Folder(configure(spark), str(path)).uri
-        manifests = Folder(spark, f"{path}/{_MANIFESTS}")
-        names = [name for name in manifests.names() if name.endswith(".json")]
-        if not names:
-            return cls(spark, path)
-        return cls(spark, path, **json.loads(manifests.read_text(max(names))))
+        names = Folder(spark, f"{path}/{_MANIFESTS}").names()
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return cls.at(spark, path, max(versions)) if versions else cls(spark, path)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, version: int) -> Snapshot:
+        """An earlier version, which can be read for as long as its folders are kept."""
+        path = Folder(spark, str(path)).uri
+        manifest = Folder(spark, f"{path}/{_MANIFESTS}").read_text(f"{version:012d}.json")
+        return cls(spark, path, **json.loads(manifest))
+
+    def partitioned(self) -> Snapshot:
+        """The same version with a number of ``parts`` among its properties: by default per core."""
+        parts = max(_MIN_PARTS, self.spark.sparkContext.defaultParallelism)
+        return replace_fields(self, properties={"parts": parts} | self.properties)
+
+    def part_by(self, key: str, kind: str) -> str:
+        """SQL for a row's part, from a key that is an id, a time or else hashed."""
+        if kind == "timestamp_ntz":
+            return f"unix_date(date({key}))"
+        spread = f"{key} DIV {_ID_RANGE}" if kind == "bigint" else f"xxhash64({key})"
+        return f"pmod({spread}, {self.properties['parts']})"
+
+    def narrowed(self, keys: Tables) -> Snapshot:
+        """The same version, in which each named table has only the parts that hold its ``keys``.
+
+        These are a frame of the one column that the table is partitioned by. Replacing such a table
+        replaces just those parts. A snapshot that is not ``partitioned`` stays as it is.
+        """
+        keys = {name: rows for name, rows in keys.items() if "buckets" not in self.tables.get(name, ())}
+        if "parts" not in self.properties or not keys:
+            return self
+        parts = {name: self.part_by(*rows.dtypes[0]) for name, rows in keys.items()}
+        named = (keys[n].selectExpr(f"'{n}' AS name", f"{parts[n]} AS part") for n in keys)
+        touched = union_all(named).distinct().collect()
+        scopes = {
+            name: Scope(part, frozenset(row.part for row in touched if row.name == name))
+            for name, part in parts.items()
+        }
+        return replace_fields(self, scopes=self.scopes | scopes)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table of this version. With a ``schema``, one that does not exist yet is empty."""
@@ -66,11 +123,16 @@ class Snapshot:
             if schema is None:
                 raise KeyError(f"{self.path} has no table {name!r}")
             return empty_frame(self.spark, schema)
-        table = self.tables[name]
+        table, scope = self.tables[name], self.scopes.get(name)
         folders = [f if ":" in f else f"{self.path}/{f}" for f in table["folders"]]
         if "buckets" in table:
             return read_bucketed(self.spark, *folders, table["schema"], **table["buckets"])
-        return self.spark.read.schema(table["schema"]).parquet(*folders)
+        if scope and scope.part == table.get("part"):
+            folders, scope = list(filter(scope.covers_folder, folders)), None
+        if not folders:
+            return empty_frame(self.spark, table["schema"])
+        rows = self.spark.read.schema(table["schema"]).parquet(*folders)
+        return rows.where(scope.covers_row()) if scope else rows
 
     def unused_folders(self) -> list[str]:
         """The folders that only older versions or failed jobs wrote and this version does not need.
@@ -79,14 +141,15 @@ class Snapshot:
         """
         in_use = {folder for table in self.tables.values() for folder in table["folders"]}
         tables = [name for name in Folder(self.spark, self.path).names() if name[0] not in "_."]
-        return [
-            f"{self.path}/{table}/{name}"
-            for table in sorted(tables)
-            for name in sorted(Folder(self.spark, f"{self.path}/{table}").names())
-            if (written := _FOLDER_NAME.fullmatch(name))
-            and int(written["version"]) <= self.version
-            and f"{table}/{name}" not in in_use
-        ]
+        written = {
+            f"{table}/{name}"
+            for table in tables
+            for name in Folder(self.spark, f"{self.path}/{table}").names()
+            if (match := _FOLDER_NAME.fullmatch(name)) and int(match["version"]) <= self.version
+        }
+        for partly_used in written & {folder.rpartition("/")[0] for folder in in_use}:
+            written ^= {partly_used, *_part_folders(self, partly_used)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - in_use)]
 
     def draft(self) -> Draft:
         return Draft(self)
@@ -101,6 +164,11 @@ class Snapshot:
         return draft.publish()
 
 
+def _part_folders(snapshot: Snapshot, folder: str) -> list[str]:
+    names = Folder(snapshot.spark, f"{snapshot.path}/{folder}").names()
+    return [f"{folder}/{name}" for name in sorted(names) if name.startswith("part=")]
+
+
 class Draft:
     """The next version in the making. Tables that it does not touch are carried over unwritten."""
 
@@ -110,21 +178,43 @@ class Draft:
         self.properties = dict(base.properties)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
+        """Make ``rows`` the table, as far as it is in view, and return the table as written."""
         folder = f"{name}/v{self.base.version + 1}-{uuid4().hex}"
         path, schema = f"{self.base.path}/{folder}", rows.schema.toNullable().toDDL()
         table = self.tables.get(name, {}) | {"schema": schema, "folders": [folder]}
-        if "buckets" in table:
+        if name in self.base.scopes:
+            table = self._write_scope(name, rows, folder) | {"schema": schema}
+        elif "part" in table:
+            table["folders"] = self._write_parts(rows, table["part"], folder)
+        elif "buckets" in table:
             write_bucketed(rows, path, **table["buckets"])
-            written = read_bucketed(self.base.spark, path, schema, **table["buckets"])
         else:
-            written = write_table(rows, path)
+            rows.write.parquet(path)
         self.tables[name] = table
-        return written
+        return self.preview().read(name)
+
+    def _write_scope(self, name: str, rows: DataFrame, folder: str) -> dict:
+        """Write the touched parts, and the others too if the table is not yet partitioned so."""
+        scope = self.base.scopes[name]
+        table = self.base.tables.get(name, {"part": scope.part, "folders": []})
+        if not scope.touched:
+            return table
+        kept = []
+        if table.get("part") == scope.part:
+            kept = [old for old in table["folders"] if not scope.covers_folder(old)]
+        else:
+            whole = replace_fields(self.base, scopes={}).read(name)
+            rows = rows.unionByName(whole.where(~scope.covers_row()))
+        return {"part": scope.part, "folders": kept + self._write_parts(rows, scope.part, folder)}
+
+    def _write_parts(self, rows: DataFrame, part: str, folder: str) -> list[str]:
+        gathered = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
+        gathered.write.partitionBy("part").parquet(f"{self.base.path}/{folder}")
+        return _part_folders(self.base, folder)
 
     def bucket(self, name: str, key: str, count: int) -> None:
         """Rewrite a table into ``count`` buckets by ``key``. Its later versions keep them."""
-        self.tables[name] = self.tables[name] | {"buckets": {"key": key, "count": count}}
+        self.tables[name] = {"buckets": {"key": key, "count": count}}
         self.replace(name, self.base.read(name).repartition(count, key))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -153,7 +243,9 @@ class Draft:
 
     def preview(self) -> Snapshot:
         """What has been written so far, unseen by others and still under the old number."""
-        return replace_fields(self.base, tables=dict(self.tables), properties=dict(self.properties))
+        return replace_fields(
+            self.base, tables=dict(self.tables), properties=dict(self.properties), scopes={}
+        )
 
     def publish(self) -> Snapshot:
         """Make the version visible, unless another job has published since it was begun."""

@@ -82,6 +82,14 @@ class Store:
         )
         return noted
 
+    def narrowed(self, keys: Tables) -> Store:
+        """The same version with only those parts in view that a job touches; see ``Snapshot``."""
+        narrow = copy.copy(self)
+        narrow.snapshot = self.snapshot.narrowed(keys)
+        if narrow.snapshot is self.snapshot or keys.keys().isdisjoint(STORE_TABLES):
+            return narrow
+        return Store(narrow.snapshot, self._deferred).noting(last_id=self.state.highest_id())
+
     def begin(self) -> Store:
         """The same version, but what jobs publish from it stays unseen until ``commit``."""
         return Store(self.snapshot, deferred=True)
@@ -90,10 +98,10 @@ class Store:
         """Publish all changes since ``begin`` as one version."""
         return Store(self.snapshot.draft().publish())
 
-    def rebuild_index(self) -> Store:
-        """Publish an index of the pages, in place of any earlier one."""
+    def rebuild_index(self, places: bool = False) -> Store:
+        """Publish an index of the pages in place of any earlier one; phrases need ``places``."""
         draft = self.snapshot.draft()
-        index_tables.write_index(draft, self.state.pages)
+        index_tables.write_index(draft, self.state.pages, places)
         return self._after(draft)
 
     def bucket_pages(self, count: int) -> Store:
@@ -137,11 +145,12 @@ class Store:
         if "urls" in changed:
             draft.properties["last_id"] = self._last_id_after(state, draft)
         if "pages" in changed and self.is_indexed:
-            pages = draft.preview().read("pages")
             if changed_pages is None:
-                index_tables.write_index(draft, pages)
+                index_tables.write_index(draft, draft.preview().read("pages"))
             else:
-                index_tables.update_index(draft, pages, changed_pages)
+                in_view = dataclasses.replace(draft.preview(), scopes=self.snapshot.scopes)
+                before, after = self.state.pages, in_view.read("pages")
+                index_tables.update_index(draft, before, after, changed_pages)
         return self._after(draft)
 
     def _last_id_after(self, state: CrawlState, draft: Draft) -> int:

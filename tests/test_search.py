@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from crawlweave.jobs import indexing, ingest
 from crawlweave.operators.search import scoring
-from crawlweave.operators.search.index import partial_index
+from crawlweave.operators.search.index import partial_index, unstored_index
 from crawlweave.operators.search.phrases import best_phrase_pages
 from crawlweave.operators.search.presentation import language_facets
 from crawlweave.operators.search.searches import (
@@ -17,10 +19,13 @@ from crawlweave.operators.search.searches import (
     signed_searches,
 )
 from crawlweave.queries import search
+from crawlweave.schemas import TEXT_FIELDS
+from crawlweave.sources.store import Store
+from crawlweave.sources.tables import DataFolder
 from tests.brute_force import search as brute_force
 from tests.comparison import assert_same_rows, plan_of
 from tests.datasets import Dataset
-from tests.stores import store_of
+from tests.stores import store_of, stored_tables
 
 
 @pytest.fixture(scope="module")
@@ -76,13 +81,13 @@ def test_facets_are_exact(spark, crowded):
 
 def test_facets_visit_the_pages_of_common_words_once(numbers, pages):
     searches = plain_searches(numbers.selectExpr("'the of w' || id AS query"))
-    facets = language_facets(pages, searches).groupBy("lang", "pages").count()
-    assert facets.collect() == [("unknown", 30_000, 30_000)]
+    facets = language_facets(unstored_index(pages), pages, searches)
+    assert facets.groupBy("lang", "pages").count().collect() == [("unknown", 30_000, 30_000)]
 
 
 def test_phrases_start_from_their_rarest_pair_even_if_no_page_has_it(numbers, pages):
     searches = quoted_searches(numbers.selectExpr("""'"of the w' || (2 * id) || '"' AS query"""))
-    assert best_phrase_pages(pages, searches).count() == 15_000
+    assert best_phrase_pages(unstored_index(pages), searches).count() == 15_000
 
 
 def test_scoring_does_not_visit_all_pages_that_tie_on_a_common_word(numbers, pages):
@@ -96,6 +101,58 @@ def test_scoring_does_not_visit_all_pages_that_tie_on_a_common_word(numbers, pag
     assert Counter(lists.collect()) == dict.fromkeys([*expected, (3, 1, "0"), (3, 2, "1")], 7499)
 
 
+@pytest.mark.parametrize("size", [15_000, 30_000])
+def test_searches_with_several_common_words_visit_each_page_a_few_times(spark, monkeypatch, size):
+    visits, pair_up = [], scoring.pair_up
+
+    def counting(*arguments):
+        visits.append(pair_up(*arguments).count())
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(scoring, "pair_up", counting)
+    content = f"IF(id < {size - 2}, 'of', 'in') || ' the w' || id AS content"
+    pages = spark.range(size).selectExpr("id AS url_id", "'' AS title", "'' AS description", content)
+    query = "array('the of w', 'the -of w', 'the -of -w')[id % 3] || id AS query"
+    searches = signed_searches(spark.range(3, size - 3).selectExpr("id AS query_id", query))
+    hits = per_query(searches, scoring.best_pages(unstored_index(pages), searches, k=2))
+    lists = hits.selectExpr("query_id % 3", "position", "nullif(url_id, query_id)")
+    expected = [(0, 1, None), (0, 2, 0), *((n, p, size - 3 + p) for n in (1, 2) for p in (1, 2))]
+    assert Counter(lists.collect()) == dict.fromkeys(expected, size // 3 - 2)
+    assert sum(visits) < 4 * size
+
+
+def test_every_kind_of_search_is_answered_by_an_updated_index_alone(spark, awkward, tmp_path):
+    data = DataFolder(spark, awkward.path)
+    store = store_of(spark, awkward, tmp_path).rebuild_index(places=True)
+    store = ingest.ingest_batches(store, data.read("crawl_batches").orderBy("batch_id").limit(5))
+    tables = stored_tables(store) | {"search_queries": awkward["search_queries"]}
+    address = {row["id"]: row["url"] for row in tables["crawl_urls"]}
+    blank = store.state.pages.withColumns(dict.fromkeys(TEXT_FIELDS, F.lit("")))
+    textless, queries = Store(store.snapshot.publish({"pages": blank})), data.read("search_queries")
+
+    phrases = [(*row[:2], address[row[2]], row[3]) for row in brute_force.search_phrases(tables)]
+    for found, expected in [
+        (indexing.search_phrases(textless, queries), phrases),
+        (indexing.count_languages(textless, queries), brute_force.search_language_facets(tables)),
+        (indexing.suggest_spellings(textless, queries), brute_force.suggest_spellings(tables)),
+    ]:
+        assert_same_rows(found.collect(), expected)
+    signed = indexing.search(textless, queries, signs=True)["query_id", "position"].collect()
+    assert_same_rows(signed, [row[:2] for row in brute_force.search_required_terms(tables)])
+
+
+def test_very_long_searched_words_are_corrected_like_any_other(spark, tmp_path):
+    word = "ab" * 2000
+    texts = ["x" * 300_000, word[:1234] + word[1235:]]
+    dataset = Dataset.write(
+        tmp_path,
+        crawl_pages=[{"url_id": 1, "content": f"a {word}"}],
+        search_queries=[{"query_id": number, "query": text} for number, text in enumerate(texts)],
+    )
+    found = search.suggest_spellings(spark, dataset.path)["term", "suggestion"].collect()
+    assert dict(found) == dict(zip(texts, [None, word]))
+
+
 def test_a_few_terms_are_pushed_into_the_scan_of_a_stored_index(spark, awkward, tmp_path):
     index = store_of(spark, awkward, tmp_path).rebuild_index().index
     weights = index.weights(spark.createDataFrame([("fox",)], "term string"))
