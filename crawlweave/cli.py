@@ -53,6 +53,15 @@ _HELP = {
     "table": "name of the table",
     "per_host": "most URLs per host",
     "name": "name of the run or query",
+    "kind": "plain, signed, phrase, languages or spelling",
+    "parts": "number of folders per table",
+}
+_SEARCHES = {
+    "plain": indexing.search,
+    "signed": partial(indexing.search, signs=True),
+    "phrase": indexing.search_phrases,
+    "languages": indexing.count_languages,
+    "spelling": indexing.suggest_spellings,
 }
 
 
@@ -186,6 +195,12 @@ def _bucket(spark: SparkSession, store: str, buckets: int) -> None:
     Store.existing(spark, store).bucket_pages(buckets)
 
 
+@command("partition")
+def _partition(spark: SparkSession, store: str, parts: int) -> None:
+    """Keep each table in this many folders, so that a small change rewrites only a few."""
+    Store.existing(spark, store).snapshot.publish(parts=parts)
+
+
 @command("export")
 def _export(spark: SparkSession, store: str, table: str, output: str) -> None:
     """Copy the latest version of a table or side table to a plain Parquet folder."""
@@ -208,14 +223,18 @@ def _frontier(spark: SparkSession, store: str, per_host: int = 10) -> None:
 @command("index")
 def _index(spark: SparkSession, store: str) -> None:
     """Build the search index. From then on every job keeps it in step with the pages."""
-    Store.existing(spark, store).rebuild_index()
+    Store.existing(spark, store).rebuild_index(places=True)
 
 
 @command("search")
-def _search(spark: SparkSession, store: str, searches: str, output: str) -> None:
-    """Write the ten best pages for each search, by text and link rank."""
+def _search(
+    spark: SparkSession, store: str, searches: str, output: str, kind: str = "plain"
+) -> None:
+    """Answer searches from the stored index: by default the ten best pages by text and rank."""
+    if kind not in _SEARCHES:
+        raise SystemExit(f"There is no search of the kind {kind!r}. Choose {_HELP['kind']}.")
     queries = _read(spark, searches, schemas.SEARCH_QUERIES)
-    indexing.search(Store.existing(spark, store), queries).write.parquet(output)
+    _SEARCHES[kind](Store.existing(spark, store), queries).write.parquet(output)
 
 
 @command("cycle")
@@ -268,7 +287,7 @@ def _watch_discovery(
     spark: SparkSession, store: str, batches: str, output: str, poll_seconds: float | None = None
 ) -> None:
     """Keep a table of the addresses in the batches that the store did not know at the start."""
-    known = Store.existing(spark, store).state.urls
+    known = crawl_monitors.urls_known_at_start(spark, store, output)
     discover = partial(crawl_monitors.discover_addresses, known=known)
     feed = read_feed(spark, batches, schemas.CRAWL_BATCHES)
     follow(feed, output, "feed", discover, poll_seconds).awaitTermination()

@@ -44,24 +44,22 @@ def ingest_batches(store: Store, batches: DataFrame) -> Store:
 
     A batch with a fault changes nothing and goes to ``REJECTED_BATCHES`` with the rules it breaks.
     One that the store has seen is skipped, and one that is late acts as it would have in its turn,
-    so the result does not depend on how the batches are divided among calls.
+    so the result does not depend on how the batches are divided among calls. Of a partitioned
+    store only the parts that the batches touch are rewritten.
     """
     intake, last_id = run_together(
         batches.sparkSession, [lambda: _take_in(store, batches), store.state.highest_id]
     )
     if intake.is_empty:
         return store
-    state, records = store.state.replace(last_id=last_id), intake.records
-    book = merge.book_for(state, records)
-    if _HISTORY[0] in store.snapshot.tables:
-        history = late.History(*map(store.snapshot.read, _HISTORY))
-        state, book, history = late.reconcile(state, records, book, history)
-    else:
-        history = late.first_history(records, book)
+    records = intake.records
+    book = merge.book_for(store.state.replace(last_id=last_id), records)
+    store = store.narrowed(_touched_keys(book))
+    state, book, history = _with_history(store, records, book)
     return store.publish(
         merge.merge_records(state, records, book),
         changed_pages=book.ids_with("page_version", "url_id"),
-        replace=dict(zip(_HISTORY, (history.addresses, history.redirect_writes))),
+        replace=history,
         append=intake.side_rows,
     )
 
@@ -97,6 +95,7 @@ def bulk_load(store: Store, batch: DataFrame, now: datetime) -> Load:
     loaded = store.publish(
         merge.merge_records(store.state, records, book),
         changed_pages=book.ids_with("page_version", "url_id"),
+        replace=_history_after(store, *late.as_one_batch(records, book)),
         append={side_tables.QUARANTINED_RECORDS: faulty},
     )
     page_writers = book.rows.selectExpr("url AS page_url", "page_version AS version", "true AS won")
@@ -111,7 +110,13 @@ def bulk_load(store: Store, batch: DataFrame, now: datetime) -> Load:
 
 def load_strictly(store: Store, batch: DataFrame, now: datetime) -> Store:
     """Merge one typed batch whole, or raise ``merge.InvalidBatchError`` and change nothing."""
-    return store.publish(merge.ingest_batch(store.state, batch, now))
+    records = merge.faultless_records(batch, now)
+    book = merge.book_for(store.state, records)
+    return store.publish(
+        merge.merge_records(store.state, records, book),
+        changed_pages=book.ids_with("page_version", "url_id"),
+        replace=_history_after(store, *late.as_one_batch(records, book)),
+    )
 
 
 def replay_feeds(store: Store, batches: DataFrame, updates: DataFrame) -> Store:
@@ -122,13 +127,43 @@ def replay_feeds(store: Store, batches: DataFrame, updates: DataFrame) -> Store:
     """
     intake, updates = _take_in(store, batches), fresh_updates(store, updates)
     result = replay(store.state, intake.records, updates)
+    history = _history_after(store, intake.records, result.book)
     return store.publish(
         result.state,
-        replace={side_tables.EVICTION_COUNTS: result.evictions},
+        replace={side_tables.EVICTION_COUNTS: result.evictions} | history,
         append=intake.side_rows | as_seen(updates),
     )
 
 
+def _touched_keys(book: AddressBook) -> Tables:
+    """For each table that a merge writes, the keys of the rows that it may change."""
+    redirected = book.rows.where("coalesce(redirect_version, clear_version) IS NOT NULL")
+    return {
+        "urls": book.rows.select("id"),
+        "links": book.ids_with("fetch_version", "source_url_id"),
+        "redirects": redirected.selectExpr("id AS source_url_id"),
+        "pages": book.ids_with("page_version", "url_id"),
+        side_tables.ADDRESS_HISTORY: book.rows.select("id"),
+        side_tables.REDIRECT_HISTORY: redirected.select("id"),
+    }
+
+
+def _with_history(
+    store: Store, records: DataFrame, book: AddressBook
+) -> tuple[CrawlState, AddressBook, Tables]:
+    """The state and book by which late records act in their turn, and the next history tables."""
+    state, history = store.state, late.first_history(records, book)
+    if _HISTORY[0] in store.snapshot.tables:
+        earlier = late.History(*map(store.snapshot.read, _HISTORY))
+        state, book, history = late.reconcile(state, records, book, earlier)
+    return state, book, dict(zip(_HISTORY, (history.addresses, history.redirect_writes)))
+
+
+def _history_after(store: Store, records: DataFrame, book: AddressBook) -> Tables:
+    """The history after a merge that counts as the latest, so that no late batch undoes it."""
+    return _with_history(store, records, book)[2]
+
+
 def _take_in(store: Store, batches: DataFrame) -> _Intake:
     fresh = unseen(
         batches, store.snapshot.read(side_tables.SEEN_BATCHES, "batch_id bigint"), "batch_id"

@@ -74,6 +74,8 @@ def landing_ids(state: CrawlState, addresses: DataFrame) -> DataFrame:
 
 
 def register_views(state: CrawlState) -> None:
-    """Offer ``resolved_links`` and ``outgoing_links`` to the session's SQL users."""
+    """Offer the five tables, ``resolved_links`` and ``outgoing_links`` to the session's SQL."""
+    for name, table in state.tables().items():
+        table.createOrReplaceTempView(name)
     resolved_links(state).createOrReplaceTempView("resolved_links")
     outgoing_links(state).createOrReplaceTempView("outgoing_links")

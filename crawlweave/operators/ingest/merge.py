@@ -39,7 +39,13 @@ def merge_records(state: CrawlState, records: DataFrame, book: AddressBook) -> C
 
 
 def ingest_batch(state: CrawlState, batch: DataFrame, now: datetime) -> CrawlState:
-    """Merge one typed batch wholly or not at all.
+    """Merge one typed batch wholly, or not at all if ``faultless_records`` refuses it."""
+    records = faultless_records(batch, now)
+    return merge_records(state, records, book_for(state, records))
+
+
+def faultless_records(batch: DataFrame, now: datetime) -> DataFrame:
+    """The records of a typed batch, ready to merge.
 
     Raises:
         InvalidBatchError: If ``staging.validate_batch`` finds a fault.
@@ -48,8 +54,7 @@ def ingest_batch(state: CrawlState, batch: DataFrame, now: datetime) -> CrawlSta
     if faults:
         listed = ", ".join(f"{fault.rule} at seq {fault.seq}" for fault in faults)
         raise InvalidBatchError(f"The batch was not merged. Its first faults: {listed}.")
-    records = staging.ready_to_merge(staging.dedup_batch(batch), now)
-    return merge_records(state, records, book_for(state, records))
+    return staging.ready_to_merge(staging.dedup_batch(batch), now)
 
 
 def register_urls(urls: DataFrame, book: AddressBook) -> DataFrame:
@@ -60,12 +65,18 @@ def register_urls(urls: DataFrame, book: AddressBook) -> DataFrame:
     return urls.unionByName(new, allowMissingColumns=True)
 
 
-def mark_crawled(urls: DataFrame, book: AddressBook, fetched_only: bool = False) -> DataFrame:
+def upsert_fetched_urls(urls: DataFrame, book: AddressBook) -> DataFrame:
+    """Insert or stamp the URLs that have a record of their own, and no others."""
+    fetched = AddressBook(book.rows.where("fetch_version IS NOT NULL"), book.last_id)
+    return mark_crawled(register_urls(urls, fetched), fetched)
+
+
+def mark_crawled(urls: DataFrame, book: AddressBook) -> DataFrame:
     """Stamp URLs as crawled, take them off the queue and forget their failures.
 
-    The old and canonical address of a record count as crawled too, unless ``fetched_only`` is set.
+    The old and canonical address of a record count as crawled too.
     """
-    stamps = book.rows.where(f"{'fetch_version' if fetched_only else 'crawled_at'} IS NOT NULL")
+    stamps = book.rows.where("crawled_at IS NOT NULL")
     return (
         urls.join(stamps.select("id", "crawled_at"), "id", "left")
         .withColumns(

@@ -22,9 +22,10 @@ from crawlweave.state import CrawlState
 
 @dataclass(frozen=True, eq=False)
 class Replay:
-    """The final ``state``, and per ``url`` with a fatal update the number of its ``evictions``."""
+    """The final ``state``, the ``book`` of its merge, and the ``evictions`` per fatal ``url``."""
 
     state: CrawlState
+    book: AddressBook
     evictions: DataFrame
 
 
@@ -55,7 +56,7 @@ def replay(state: CrawlState, records: DataFrame, updates: DataFrame) -> Replay:
     )
     merged = delete_urls(merge_records(state, records, book), dead_ids)
     urls = set_counters(merged.urls, _standing_counters(reports, book))
-    return Replay(merged.replace(urls=urls), evictions)
+    return Replay(merged.replace(urls=urls), book, evictions)
 
 
 def _moments(events: DataFrame, fatal: DataFrame) -> DataFrame:

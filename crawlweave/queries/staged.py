@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.jobs.ingest import bulk_load, prepare_load
+from crawlweave.jobs.ingest import bulk_load, load_strictly, prepare_load
 from crawlweave.operators import listings
 from crawlweave.operators.ingest import addresses, merge, previews, staging
 from crawlweave.queries.trial import LOAD_TIME, trial_store
@@ -54,10 +54,10 @@ def bulk_load_with_quarantine(
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
-    """Load the batch's usable records, and list every row of the four tables that they change."""
+    """Merge the batch's sound records wholly or not at all, and list the four tables' rows."""
     data = DataFolder(spark, data_dir)
-    load = bulk_load(trial_store(data), data.read("staged_pages"), now)
-    return listings.list_rows(load.store.state)
+    sound = staging.with_fault(data.read("staged_pages")).where("rule IS NULL").drop("rule")
+    return listings.list_rows(load_strictly(trial_store(data), sound, now).state)
 
 
 def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def register_new_urls(spark: SparkSession, data_dir: str, now: datetime = LOAD_T
 def upsert_fetched_urls(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:
     """The crawl status of all URLs once the fetched ones alone are inserted or reset."""
     trial = _TrialMerge(spark, data_dir, now)
-    urls = merge.mark_crawled(trial.registered_urls, trial.book, fetched_only=True)
-    return urls.select("url", *_STATUS)
+    return merge.upsert_fetched_urls(trial.state.urls, trial.book).select("url", *_STATUS)
 
 
 def mark_crawled(spark: SparkSession, data_dir: str, now: datetime = LOAD_TIME) -> DataFrame:

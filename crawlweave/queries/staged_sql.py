@@ -107,7 +107,8 @@ RECORD_FAULTS = f"""
 
 UNSEEN_ADDRESSES = f"WITH {LOADED_STORE} SELECT * FROM unseen"
 
-STATUS_AFTER_FETCHES = f"WITH {LOADED_STORE} {_stamped('url')}"
+STATUS_AFTER_FETCHES = f"""
+    WITH {LOADED_STORE} {_stamped("url")} WHERE stamped OR url IN (SELECT url FROM crawl_urls)"""
 
 STATUS_AFTER_LOAD = f"WITH {LOADED_STORE} {_stamped('url, old_url, canonical_url')}"
 

@@ -55,15 +55,13 @@ class DataFolder:
         return self.read("url_requests").where(F.col("action") == action).select("url")
 
     def store_locations(self) -> dict[str, str]:
-        """Where each table of the exported store lies, for those that the folder has."""
-        present = Folder(self.spark, self.path).names()
-        names = [name for name in schemas.STORE_TABLES if f"crawl_{name}.parquet" in present]
-        if not names:
-            raise FileNotFoundError(f"{self.path} holds no table of a store.")
-        return {name: self.location(f"crawl_{name}") for name in names}
+        """Where each table of the exported store lies. None of the five may be missing."""
+        files = {f"crawl_{name}.parquet" for name in schemas.STORE_TABLES}
+        if missing := files - set(Folder(self.spark, self.path).names()):
+            raise FileNotFoundError(f"{self.path} lacks {', '.join(sorted(missing))}.")
+        return {name: self.location(f"crawl_{name}") for name in schemas.STORE_TABLES}
 
     @cached_property
     def state(self) -> CrawlState:
-        """The exported store. As when a store is opened, a table that is missing is empty."""
-        tables = {name: self.read(f"crawl_{name}") for name in self.store_locations()}
-        return CrawlState.of(self.spark, **tables)
+        """The exported store."""
+        return CrawlState(**{name: self.read(f"crawl_{name}") for name in self.store_locations()})

@@ -1,6 +1,6 @@
 """Tables that follow the stream of crawl batches: throughput, new addresses and content changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlweave.functions.times import hour_start, version_of
@@ -9,7 +9,8 @@ from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import with_preceding
 from crawlweave.plans.skew import lookup, unseen
-from crawlweave.sources.snapshots import Draft, Snapshot
+from crawlweave.sources.snapshots import Snapshot, Tables
+from crawlweave.sources.store import Store
 
 _COUNTS = ("batches", "rejected_batches", "records", "kept_records")
 _HOURS = "hour_start timestamp_ntz, crawler string, " + ", ".join(f"{n} bigint" for n in _COUNTS)
@@ -54,6 +55,14 @@ def discovered_addresses(snapshot: Snapshot) -> DataFrame:
     return snapshot.read("discovered", _DISCOVERED)
 
 
+def urls_known_at_start(spark: SparkSession, store_path: str, monitor_path: str) -> DataFrame:
+    """The store's URLs as they were when the monitor first started, also after a restart."""
+    monitor = Snapshot.latest(spark, monitor_path)
+    if "store_version" not in monitor.properties:
+        monitor = monitor.publish(store_version=Store.existing(spark, store_path).snapshot.version)
+    return Store(Snapshot.at(spark, store_path, monitor.properties["store_version"])).state.urls
+
+
 def discover_addresses(snapshot: Snapshot, batches: DataFrame, known: DataFrame) -> Snapshot:
     """Update ``discovered_addresses`` with those in ``batches`` that ``known`` lacks."""
     named = "array(url, old_url, canonical_url)"
@@ -65,10 +74,11 @@ def discover_addresses(snapshot: Snapshot, batches: DataFrame, known: DataFrame)
     mentioned = mentioned.dropna(subset="url").withColumn("only_linked", F.expr("place >= 3"))
     mentioned = materialize(_first_mentions(mentioned))
     # The large tables are only filtered, so a small delivery does not make them shuffle.
-    new = mentioned.join(known.join(mentioned, "url", "semi"), "url", "anti")
+    new = materialize(mentioned.join(known.join(mentioned, "url", "semi"), "url", "anti"))
+    snapshot = snapshot.partitioned().narrowed({"discovered": new.select("url")})
     table = discovered_addresses(snapshot)
-    revised = _first_mentions(table.join(mentioned, "url", "semi").unionByName(new))
-    untouched = table.join(mentioned, "url", "anti")
+    revised = _first_mentions(table.join(new, "url", "semi").unionByName(new))
+    untouched = table.join(new, "url", "anti")
     return snapshot.publish({"discovered": untouched.unionByName(revised)})
 
 
@@ -77,17 +87,19 @@ def fetch_log(snapshot: Snapshot) -> DataFrame:
     return snapshot.read("fetches", _FETCHES)
 
 
-def log_fetches(draft: Draft, batches: DataFrame) -> DataFrame:
-    """Append the fetches of ``batches`` that the ``fetch_log`` lacks, and return them."""
-    fresh = unseen(batches, fetch_log(draft.base), "batch_id")
-    fetches = payloads.accepted(payloads.check_batches(fresh)).selectExpr(
-        "url",
-        "batch_id",
-        "received_at",
-        "version",
-        "unhex(sha2(content, 256)) AS digest",
+def unlogged_fetches(snapshot: Snapshot, batches: DataFrame) -> DataFrame:
+    """The fetches of ``batches`` that the ``fetch_log`` lacks."""
+    fresh = unseen(batches, snapshot.read("logged_batches", "batch_id bigint"), "batch_id")
+    return materialize(
+        payloads.accepted(payloads.check_batches(fresh)).selectExpr(
+            "url", "batch_id", "received_at", "version", "unhex(sha2(content, 256)) AS digest"
+        )
     )
-    return draft.append("fetches", fetches)
+
+
+def as_logged(fetches: DataFrame) -> Tables:
+    """The rows to append so that the ``fetch_log`` has these fetches."""
+    return {"fetches": fetches, "logged_batches": fetches.select("batch_id").distinct()}
 
 
 def content_changes(snapshot: Snapshot) -> DataFrame:
@@ -101,11 +113,13 @@ def track_content_changes(snapshot: Snapshot, batches: DataFrame) -> Snapshot:
     A URL's row stands in for all its earlier fetches. They are read from the log again only if a
     late fetch falls among them.
     """
-    draft = snapshot.draft()
+    new = unlogged_fetches(snapshot, batches)
+    snapshot = snapshot.partitioned().narrowed({"changes": new.select("url")})
     table = snapshot.read("changes", _CHANGES)
-    new = log_fetches(draft, batches)
     touched = table.join(new.groupBy("url").agg(F.min("version").alias("earliest")), "url")
-    reread = lookup(fetch_log(snapshot), touched.where("earliest < version"), "url", "semi")
+    overtaken = touched.where("earliest < version")
+    log = fetch_log(snapshot)
+    reread = log.limit(0) if overtaken.isEmpty() else lookup(log, overtaken, "url", "semi")
     single = new.unionByName(reread).selectExpr(
         "url",
         "version",
@@ -129,8 +143,8 @@ def track_content_changes(snapshot: Snapshot, batches: DataFrame) -> Snapshot:
         F.max("version").alias("version"),
         F.max_by("digest", "version").alias("digest"),
     )
-    draft.replace("changes", unseen(table, new, "url").unionByName(rows))
-    return draft.publish()
+    changes = unseen(table, new, "url").unionByName(rows)
+    return snapshot.publish({"changes": changes}, append=as_logged(new))
 
 
 def _first_mentions(mentioned: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Evicting URLs as failure updates stream in, with a log of the evictions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +33,23 @@ def eviction_log(snapshot: Snapshot) -> DataFrame:
 
 def evict_delivery(snapshot: Snapshot, updates: DataFrame) -> Store:
     """Apply a delivery of failure updates to the store and to its ``eviction_log``."""
-    store = Store(snapshot)
-    eviction = Eviction.plan(store, updates)
+    eviction = Eviction.plan(Store(snapshot.partitioned()), updates)
+    ends = _ends_of_lost_links(eviction.store.state, eviction.evicted)
+    store = eviction.store.narrowed(
+        {
+            side_tables.LINKS_GONE: union_all([ends, eviction.evicted]).select("id"),
+            side_tables.EVICTION_LOG: eviction.fresh_updates.where(FATAL).select("url"),
+        }
+    )
+    eviction = replace(eviction, store=store)
     # Per URL, how many of its links have gone with the eviction of either end.
-    gone_before = snapshot.read(side_tables.LINKS_GONE, "id bigint, links bigint")
+    gone_before = store.snapshot.read(side_tables.LINKS_GONE, "id bigint, links bigint")
     gone = materialize(
-        union_all([gone_before, _ends_of_lost_links(store.state, eviction.evicted)])
-        .groupBy("id")
-        .agg(F.sum("links").alias("links"))
+        union_all([gone_before, ends]).groupBy("id").agg(F.sum("links").alias("links"))
     )
     return eviction.publish(
         {
-            side_tables.EVICTION_LOG: _updated_log(eviction_log(snapshot), eviction, gone),
+            side_tables.EVICTION_LOG: _updated_log(eviction_log(store.snapshot), eviction, gone),
             side_tables.LINKS_GONE: gone.join(eviction.evicted, "id", "anti"),
         }
     )

@@ -1,17 +1,17 @@
 """Tables that follow the stream of failure updates: host outages and recoveries."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlweave.functions.addresses import host_of
-from crawlweave.functions.times import interval, seconds_since_1970
+from crawlweave.functions.times import interval, seconds_since_1970, timestamp
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.ordering import with_preceding
 from crawlweave.plans.skew import lookup, unseen
 from crawlweave.sources.snapshots import Snapshot
-from crawlweave.streaming.crawl_monitors import fetch_log, log_fetches
+from crawlweave.streaming.crawl_monitors import as_logged, fetch_log, unlogged_fetches
 
 # A longer silence on a host ends a burst of failures.
 BURST_GAP = timedelta(minutes=30)
@@ -94,16 +94,24 @@ def failure_recoveries(snapshot: Snapshot) -> DataFrame:
 def match_recoveries(snapshot: Snapshot, delivery: DataFrame) -> Snapshot:
     """Update ``failure_recoveries`` from a delivery of ``both_feeds``.
 
-    New failures meet all fetches within their reach, and old failures only the new ones.
+    New failures meet all fetches within their reach, and old failures only the new ones. The table
+    is kept by day, and only the days within reach of the delivery are read and written.
     """
-    draft = snapshot.draft()
-    table, window = failure_recoveries(snapshot), interval(RECOVERY_WINDOW)
-    new_fetches = log_fetches(draft, delivery.dropna(subset="batch").select("batch.*"))
-    new_failures = _new_failures(delivery.dropna(subset="update").select("update.*"), table)
+    window = interval(RECOVERY_WINDOW)
+    updates = delivery.dropna(subset="update").select("update.*")
+    new_fetches = unlogged_fetches(snapshot, delivery.dropna(subset="batch").select("batch.*"))
+    reached = new_fetches.selectExpr(f"stack(2, received_at, received_at - {window})")
+    moments = updates.select("reported_at").union(reached)
+    snapshot = snapshot.partitioned().narrowed({"recoveries": moments})
+    table = failure_recoveries(snapshot)
+    new_failures = _new_failures(updates, table)
+    # The log lies in order of arrival, so a scan from a literal time skips its older files.
+    earliest = updates.agg(F.min("reported_at")).first()[0]
+    recent = fetch_log(snapshot).where(F.col("received_at") >= timestamp(earliest or datetime.max))
 
     marked = lookup(table, _spans(new_fetches, "received_at"), "url", "left")
     in_reach = F.expr(f"(reported_at BETWEEN first - {window} AND last) IS TRUE")
-    old_fetches = lookup(fetch_log(snapshot), _spans(new_failures, "reported_at"), "url").where(
+    old_fetches = lookup(recent, _spans(new_failures, "reported_at"), "url").where(
         f"received_at BETWEEN first AND last + {window}"
     )
     failures = union_all([new_failures, marked.where(in_reach).select(table.columns)])
@@ -120,9 +128,8 @@ def match_recoveries(snapshot: Snapshot, delivery: DataFrame) -> Snapshot:
     matched = timeline.dropna(subset="update_id").withColumn(
         "recovered_at", F.least("recovered_at", in_time)
     )
-    rows = [marked.where(~in_reach), matched]
-    draft.replace("recoveries", union_all(part.select(table.columns) for part in rows))
-    return draft.publish()
+    rows = union_all(part.select(table.columns) for part in (marked.where(~in_reach), matched))
+    return snapshot.publish({"recoveries": rows}, append=as_logged(new_fetches))
 
 
 def _new_failures(updates: DataFrame, seen: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ _STOP_CHECK_SECONDS = 1
 
 
 def merge_delivery(snapshot: Snapshot, batches: DataFrame) -> Store:
-    """Merge a delivery of batches into the store, and into its index if it has one."""
-    return ingest_batches(Store(snapshot), batches)
+    """Merge a delivery into the parts of the store that it touches, and into its index if any."""
+    return ingest_batches(Store(snapshot.partitioned()), batches)
 
 
 class CrawlService:
@@ -85,7 +85,7 @@ class CrawlService:
 
     def _merge(self, _snapshot: Snapshot, batches: DataFrame) -> None:
         with self._turn:
-            ingest_batches(self._open(), batches)
+            merge_delivery(self._open().snapshot, batches)
 
     def _rank(self) -> None:
         with self._turn, scratch_scope(self._batches.sparkSession):

@@ -236,8 +236,9 @@ def discover_urls(tables):
 
 
 def upsert_fetched_urls(tables):
-    store = registered(tables)
+    store = PlainStore(tables)
     for record in rec.usable_staged(tables):
+        store.register(record["url"], NOW)
         store.stamp(record["url"], NOW)
     return pick(store.urls.values(), f"url {STATUS}")
 

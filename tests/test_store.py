@@ -3,7 +3,9 @@
 import pytest
 
 from crawlweave.jobs.ingest import prepare_load
+from crawlweave.operators.graph.resolution import register_views
 from crawlweave.operators.ingest.merge import merge_records
+from crawlweave.queries import links
 from crawlweave.schemas import STORE_TABLES
 from crawlweave.sources import snapshots
 from crawlweave.sources.archive import read_archive, write_archive
@@ -12,6 +14,7 @@ from crawlweave.sources.store import Store
 from crawlweave.sources.tables import DataFolder
 from tests.brute_force.store import NOW, loaded
 from tests.comparison import assert_same_rows, plan_of
+from tests.datasets import write_rows
 from tests.stores import assert_holds, store_of, stored_tables
 
 
@@ -122,3 +125,18 @@ def test_an_archive_returns_batches_unchanged(spark, awkward, tmp_path):
 def test_a_folder_without_store_tables_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DataFolder(spark, tmp_path).store_locations()
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    for name in ("urls", "links", "pages", "ranks"):
+        write_rows(tmp_path / f"crawl_{name}.parquet", f"crawl_{name}", [])
+    with pytest.raises(FileNotFoundError, match="crawl_redirects"):
+        links.resolved_links(spark, str(tmp_path))
+
+
+def test_sql_can_join_the_views_to_the_tables(spark, awkward, tmp_path):
+    session = spark.newSession()
+    register_views(store_of(session, awkward, tmp_path).state)
+    joined = session.sql("SELECT url FROM resolved_links JOIN urls ON id = destination_url_id")
+    assert joined.count() == links.resolved_links(session, awkward.path).count() > 0
+    assert len(session.catalog.listTables()) == 7

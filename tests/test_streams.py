@@ -1,13 +1,18 @@
 """Streams whose rows arrive late and twice, in several deliveries, with a restart in between."""
 
+import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crawlweave.sources.index_tables import POSTINGS
+from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import SCHEMAS, DataFolder, read_feed
 from crawlweave.streaming import crawl_monitors, evictions, failure_monitors, service
@@ -118,6 +123,76 @@ def test_recoveries(awkward, updates, batches, tmp_path):
     assert_same_rows(recoveries.collect(), monitors.stream_failure_recoveries(awkward))
 
 
+def one_record(spark, batch_id, url):
+    payload = json.dumps([{"url": url, "content": f"text number {batch_id}"}])
+    row = (batch_id, "crawler", datetime(2024, 4, 1), payload)
+    return spark.createDataFrame([row], SCHEMAS["crawl_batches"])
+
+
+def rewritten(before, after, table):
+    """How many of a table's folders were replaced, which must be fewer than it had."""
+    old, new = (set(snapshot.tables[table]["folders"]) for snapshot in (before, after))
+    assert old & new
+    return len(old - new)
+
+
+def test_a_small_delivery_rewrites_single_folders_and_reads_no_old_postings(
+    spark, datasets, tmp_path
+):
+    dataset = datasets["sf0.001"]
+    plain = PlainStore(dataset)
+    linked = {row["destination_url_id"] for row in dataset["crawl_links"]}
+    address = plain.address(min(plain.pages.keys() - linked))
+    store = store_of(spark, dataset, tmp_path).rebuild_index()
+    before = service.merge_delivery(store.snapshot, one_record(spark, 1, address)).snapshot
+    # The postings are made unreadable on purpose for the length of the second delivery.
+    postings = {file: file.read_bytes() for file in (tmp_path / POSTINGS).rglob("*.parquet")}
+    for file, content in postings.items():
+        file.write_bytes(bytes(len(content)))
+    after = service.merge_delivery(before, one_record(spark, 2, address))
+    for file, content in postings.items():
+        file.write_bytes(content)
+
+    for table in ("urls", "links", "redirects", "pages"):
+        assert rewritten(before, after.snapshot, table) <= 1
+    assert_index_is_current(after)
+    in_use = {f"{tmp_path}/{f}" for t in after.snapshot.tables.values() for f in t["folders"]}
+    unused = [folder.removeprefix("file:") for folder in after.snapshot.unused_folders()]
+    assert sum("/pages/" in folder for folder in unused) == 1
+    assert not any(Path(used).is_relative_to(folder) for used in in_use for folder in unused)
+
+    fatal = spark.createDataFrame([(1, address, 5, datetime(2024, 4, 2))], SCHEMAS["failure_updates"])
+    evicted = evictions.evict_delivery(after.snapshot, fatal)
+    for table in ("links", "pages"):
+        assert rewritten(after.snapshot, evicted.snapshot, table) <= 1
+    assert_index_is_current(evicted)
+
+
+def test_a_small_delivery_leaves_most_of_a_monitor_alone(spark, awkward, tmp_path):
+    data = DataFolder(spark, awkward.path)
+    batches, updates = data.read("crawl_batches"), data.read("failure_updates")
+    small = one_record(spark, 10**15, "never seen")
+    discover = partial(crawl_monitors.discover_addresses, known=data.read("crawl_urls"))
+    both = [failure_monitors.both_feeds(*f) for f in [(updates, batches), (updates.limit(0), small)]]
+    for table, handle, deliveries in [
+        ("discovered", discover, (batches, small)),
+        ("changes", crawl_monitors.track_content_changes, (batches, small)),
+        ("recoveries", failure_monitors.match_recoveries, both),
+    ]:
+        before = handle(Snapshot.latest(spark, tmp_path / table), deliveries[0])
+        assert rewritten(before, handle(before, deliveries[1]), table) <= 1
+
+
+def test_discovery_keeps_to_the_urls_known_at_its_first_start(spark, awkward, tmp_path):
+    store = store_of(spark, awkward, tmp_path / "store")
+    known = partial(crawl_monitors.urls_known_at_start, spark, store.snapshot.path, tmp_path / "out")
+    at_start = known().count()
+    assert service.merge_delivery(store.snapshot, one_record(spark, 1, "new")).state.urls.count() > (
+        at_start
+    )
+    assert known().count() == at_start
+
+
 def test_a_delivery_is_applied_again_if_another_job_publishes_first(updates, tmp_path):
     def overtaken_once(snapshot, _rows):
         if snapshot.version == 0:
