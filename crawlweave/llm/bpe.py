@@ -66,7 +66,7 @@ class Vocabulary:
                     merges[self._pair(ranks[token[:cut]], ranks[token[cut:]])] = rank
         self._pairs, self._pair_ranks = np.array(sorted(merges.items())).T.copy()
 
-        spellings = ["�".encode()] * (self.nothing + 1)
+        spellings = ["\ufffd".encode()] * (self.nothing + 1)
         for token, rank in ranks.items():
             spellings[rank] = token
         self._spellings = pa.array(spellings)
@@ -96,7 +96,8 @@ class Vocabulary:
     def decode(self, sequences: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
         ids = sequences.flatten().fill_null(self.nothing).to_numpy()
-        spellings = self._spellings.take(np.where(ids < 0, self.nothing, ids.clip(max=self.nothing)))
+        known = (ids >= 0) & (ids < self.nothing)
+        spellings = self._spellings.take(np.where(known, ids, self.nothing))
         offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, spellings), b"")
 

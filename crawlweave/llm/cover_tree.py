@@ -153,8 +153,10 @@ class DualTraversal:
         ``cosine + uv + u^2/2 + v^2/2 - 1 >= 0``, and that is an inner product.
         """
         margin = reach_of(self.min_cosine) / 2
-        lefts, rights = (node["first_child"] + np.arange(node["children"]) for node in (left, right))
-        u, v = self.left.nodes["radius"][lefts] + margin, self.right.nodes["radius"][rights] + margin
+        lefts = left["first_child"] + np.arange(left["children"])
+        rights = right["first_child"] + np.arange(right["children"])
+        u = self.left.nodes["radius"][lefts] + margin
+        v = self.right.nodes["radius"][rights] + margin
         x = np.column_stack([self.left.centres[lefts], u, u * u / 2 - 1, np.ones_like(u)])
         y = np.column_stack([self.right.centres[rights], v, np.ones_like(v), v * v / 2])
         step = _TILE_PAIRS // len(rights) + 1

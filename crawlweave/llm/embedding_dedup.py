@@ -32,7 +32,7 @@ from crawlweave.llm.cover_tree import (
     scale_of,
     unit,
 )
-from crawlweave.llm.workers import list_array, offsets_of, padded_matrix, ranges, ship_library
+from crawlweave.llm.workers import offsets_of, padded_matrix, ranges, ship_library
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import (
     materialize,
@@ -172,8 +172,8 @@ def _split(points: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]
     direction = f"zip_with(vector, array_repeat({length}, size(vector)), (x, by) -> x / by)"
     # Coincident centres tie, and then a hash deals the points out evenly.
     choices = f"""transform(array({direction}), point -> transform(centres, (centre, child) ->
-        struct({_DISTANCE.format("point", "centre")} AS distance, xxhash64(key, node, child) AS draw,
-            child AS child)))[0]"""
+        struct({_DISTANCE.format("point", "centre")} AS distance,
+            xxhash64(key, node, child) AS draw, child AS child)))[0]"""
     chosen = """if(array_min(choices).distance <= scale, array_min(choices),
         struct(choices[0].distance AS distance, 0L AS draw, size(choices) AS child))"""
     moved = (
@@ -208,7 +208,7 @@ def _choose_centres(sample: pa.Table) -> pa.Table:
 
 
 def _traverse_upper_levels(tree: _UpperLevels, reach: float) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes ``a`` and ``b`` that are wholly linked, and the undecided ones of cells."""
+    """The pairs of nodes ``a`` and ``b`` that are wholly linked, and the undecided cells."""
     facts = F.struct("node", "centre", "radius", "weight", "first", "is_cell")
     # A cell stands in as its own child while its partner descends further.
     families = tree.nodes.select(

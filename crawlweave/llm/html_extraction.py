@@ -53,13 +53,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     ship_library(pages.sparkSession)
     own_site = F.concat(F.lit("/"), F.xxhash64("html").cast("string"))
-    pages = pages.select("page_id", "url", F.coalesce(host_of("url"), own_site).alias("host"), "html")
+    host = F.coalesce(host_of("url"), own_site).alias("host")
+    pages = pages.select("page_id", "url", host, "html")
     aligned = materialize(_align(lookup(pages, materialize(_wrappers(pages)), "host")))
     stories = materialize(aligned.groupBy("host").agg(F.count_distinct("story").alias("stories")))
 
-    varying = lookup(aligned, materialize(_templates(aligned, stories)), "host", "left").withColumn(
-        "blocks", F.expr("filter(blocks, block -> array_contains(template, block.print) IS NOT TRUE)")
-    )
+    not_template = "filter(blocks, block -> array_contains(template, block.print) IS NOT TRUE)"
+    varying = lookup(aligned, materialize(_templates(aligned, stories)), "host", "left")
+    varying = varying.withColumn("blocks", F.expr(not_template))
     region = "get(array_intersect(regions, array_distinct(flatten(blocks.containers))), 0)"
     in_region = """filter(blocks, block ->
         marked OR region IS NULL OR block.headline OR array_contains(block.containers, region))"""
@@ -73,7 +74,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def _wrappers(pages: DataFrame) -> DataFrame:
     def induce(examples: pa.Table) -> pa.Table:
         roots = (parse_page(html.as_py()).root for html in examples.sort_by("position")["html"])
-        return pa.table({"host": examples["host"][:1], "wrapper": [json.dumps(induce_wrapper(roots))]})
+        wrapper = json.dumps(induce_wrapper(roots))
+        return pa.table({"host": examples["host"][:1], "wrapper": [wrapper]})
 
     drawn = pages.select("host", "html", F.xxhash64("html").alias("draw"))
     examples = top_per_group(drawn, ["host"], ["draw"], WRAPPER_PAGES)

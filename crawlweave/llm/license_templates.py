@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A licence's ``label`` and one of its wordings. A ``base`` phrase counts only word for word."""
+    """A licence's ``label`` and one of its wordings. A ``base`` phrase must match exactly."""
 
     label: str
     text: str

@@ -109,7 +109,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's set size, the set's ``digest``, and its signature's tokens hashed in ``couples``."""
+    """Each text's set size, the set's ``digest``, and its tokens hashed in ``couples``."""
 
     def sketch(batch: pa.Array) -> pa.Array:
         sets = similarity.shingle_sets(batch)

@@ -82,9 +82,10 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: str = WORDS) -> Da
         .groupBy(*LEVELS)
         .agg(F.max("draw").alias("last_draw"))
     )
+    in_prefix = F.when(draw <= F.col("last_draw"), 1).otherwise(0)
     chosen = (
         lookup(rows, materialize(leaves.join(cuts, LEVELS, "left")), LEVELS)
-        .withColumn("uses", F.col("full_epochs") + F.when(draw <= F.col("last_draw"), 1).otherwise(0))
+        .withColumn("uses", F.col("full_epochs") + in_prefix)
         .withColumn("epoch", F.expr("explode(slice(sequence(0, uses), 1, uses))"))
     )
     return restore_rows(chosen, "domain", "epoch", "n_tokens")
@@ -149,7 +150,7 @@ def _share_out(nodes: DataFrame, path: list[str]) -> DataFrame:
 
 
 def _weight(recipe: Recipe, path: list[str]) -> Column:
-    listed = {"\0".join(key): float(w) for key, w in recipe.weights.items() if len(key) == len(path)}
+    listed = {"\0".join(key): float(weight) for key, weight in recipe.weights.items()}
     anywhere = [*(F.lit("*") for _ in path[:-1]), path[-1]]
     found = (_look_up(listed, F.concat_ws("\0", *key)) for key in (path, anywhere))
     return F.coalesce(*found, F.lit(float(recipe.default_weight)))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 # Elements nested more deeply than this count as part of their ancestor.
 MAX_DEPTH = 64
 
-# HTML's elements by role: without content, never shown as text, parts of running text, other blocks.
+# HTML's elements by role: without content, never shown as text, running text, and other blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -20,8 +20,8 @@ FLOW = set(
     "summary ul".split()
 )
 _BLOCKS = FLOW | set(
-    "article aside center details dialog div fieldset footer form header hgroup main menu nav table "
-    "td th tr".split()
+    "article aside center details dialog div fieldset footer form header hgroup main menu nav "
+    "table td th tr".split()
 )
 # Which open elements a start tag ends without an end tag of theirs.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
@@ -32,8 +32,8 @@ _FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -56,7 +56,7 @@ class Element:
 
 
 class Page(NamedTuple):
-    """The ``blocks`` that may be main text; ``marked`` says that the page's markup singled them out."""
+    """The ``blocks`` that may be main text; they are ``marked`` if they lie in an article."""
 
     root: Element
     blocks: list[tuple[Element, str]]
@@ -160,7 +160,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         # An inline element's end tag does not end a block that began inside of it.
-        if (places := self._places[tag]) and (tag in _BLOCKS or places[-1] > self._block_places[-1]):
+        places = self._places[tag]
+        if places and (tag in _BLOCKS or places[-1] > self._block_places[-1]):
             self._close(places[-1])
 
     def handle_data(self, data: str) -> None:

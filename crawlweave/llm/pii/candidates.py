@@ -28,6 +28,10 @@ def _shaped(pattern: str) -> str:
     return f"hit.value RLIKE r'^(?:{pattern})$'"
 
 
+def _announced_by(words: str, within: int) -> str:
+    return rf"lower(hit.before) RLIKE r'(?<!\p{{L}})(?:{words})(?!\p{{L}}).{{0,{within}}}$'"
+
+
 GENERATORS = [
     Generator(
         "email",
@@ -76,7 +80,7 @@ GENERATORS = [
     ),
     Generator(
         "secret",
-        r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])(?=[0-9_+-]*+[A-Za-z])[\w+-]{12,}+",
+        r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9]|AKIA)(?=[0-9_+-]*+[A-Za-z])[\w+-]{12,}+",
         r"token|secret|key|apikey|password|passwd|passwort|bearer",
         _shaped(r"(?:gh[pousr]_|sk[-_]|xox[abp]-|AKIA)[\w-]{16,}"),
     ),
@@ -94,7 +98,7 @@ _SHARED_FEATURES = {
     "length": "least(char_length(hit.value) DIV 4, 10)",
     "digits": f"least(char_length({digits_of('hit.value')}), 20)",
     "groups": "least(regexp_count(hit.value, '[0-9A-Za-z]+'), 8)",
-    "counter_cue": rf"lower(hit.before) RLIKE r'(?<!\p{{L}})(?:{_COUNTER_CUES})(?!\p{{L}}).{{0,12}}$'",
+    "counter_cue": _announced_by(_COUNTER_CUES, 12),
     "assigned": r"""hit.before RLIKE r'[:=]\s*["\x27]?$'""",
     "attached": r"hit.before RLIKE r'(?:[#$€/]|\d[ ,.])$'",
     "unit": f"lower(hit.after) RLIKE r'^ ?(?:{_UNITS})'",
@@ -107,8 +111,7 @@ def candidate_spans(text: str, has_digit: str) -> str:
     proposals = [
         f"""transform({matches(text, g.pattern, g.hint.format(text=text, has_digit=has_digit))},
             hit -> named_struct('generator', {number}, 'well_formed', {g.well_formed},
-                'cue', lower(hit.before) RLIKE r'(?<!\\p{{L}})(?:{g.cues})(?!\\p{{L}}).{{0,16}}$',
-                'start', hit.start, 'end', hit.end,
+                'cue', {_announced_by(g.cues, 16)}, 'start', hit.start, 'end', hit.end,
                 'value', hit.value, 'before', hit.before, 'after', hit.after))"""
         for number, g in enumerate(GENERATORS)
     ]

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.functions.arrays import let, running
 from crawlweave.llm.pii import boosting
 from crawlweave.llm.pii.candidates import FEATURES, GENERATORS, candidate_spans
-from crawlweave.llm.pii.expressions import let, running
 from crawlweave.llm.pii.rules import base_spans
 
 # The kinds of spans in the order in which they are listed, the base kinds first.
@@ -64,7 +64,7 @@ def train_pii_model(
         .agg(F.count_if("is_right"), F.count("*"))
         .collect()
     )
-    rows = sorted([set_aside, right, total, *features] for set_aside, features, right, total in counts)
+    rows = sorted([aside, right, total, *features] for aside, features, right, total in counts)
     table = np.array(rows, np.int64).reshape(-1, 3 + len(FEATURES))
     fitting, aside = table[table[:, 0] == 0], table[table[:, 0] == 1]
 
@@ -81,9 +81,9 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of each whole ``text``, in place of any column of that name.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``probability``,
-    and ``base`` if a strict rule found it. They are ordered by ``KINDS`` and then by start. All base
-    spans stay, and a selected candidate does unless it lies within another span. Every row stays,
-    and a null text has no spans.
+    and ``base`` if a strict rule found it. They are ordered by ``KINDS`` and then by start. All
+    base spans stay, and a selected candidate does unless it lies within another span. Every row
+    stays, and a null text has no spans.
     """
     return documents.withColumn("spans", F.expr(let(_spans(model), **_TEXT)))
 
@@ -96,7 +96,8 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
 
     # At four bytes per code point a piece is cut out without scanning the text before it.
     def piece(start: str, end: str) -> str:
-        return f"decode(X'0000FEFF' || substr(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
+        cut = f"substr(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
+        return f"decode(X'0000FEFF' || {cut}, 'UTF-32')"
 
     marked = f"""transform(ordered, (span, i) -> if(i > 0 AND span.start < covered[i], '',
         {piece("covered[i]", "span.start")} || '[' || upper(span.kind) || ']'))"""
@@ -132,6 +133,7 @@ def _spans(model: PiiModel) -> str:
         ends="transform(pooled, span -> -span.negated_end)",
         covered=running("ends", "greatest({}, {})"),
         listed="""sort_array(transform(
-            filter(pooled, (span, i) -> NOT span.added OR ends[i] > coalesce(get(covered, i - 1), 0)),
+            filter(pooled, (span, i) ->
+                NOT span.added OR ends[i] > coalesce(get(covered, i - 1), 0)),
             span -> (span.kind, span.start, span.negated_end, span.doubt, span.added)))""",
     )

@@ -21,30 +21,70 @@ _FORMS = [
     ("email", "||Email: |contact ", "~~~~ [at] ~~~~ [dot] com|~~.~~~(at)~~~~.org|~~~~ @ ~~~~.de"),
     ("email", "|write to ", "~~~~~ at ~~~~~~ dot com|~~~.~~~~## at ~~~~ dot co dot uk"),
     ("email", "E-mail: |mail ", "~~~~~ at ~~~~~.org"),
-    ("", "|| available ", "~~~~~ at ~~~~~~.com|~~~~ at ~~~~~.txt|~~~ at ##.##|~~~~ at ~~~ dot ~~~~~"),
+    (
+        "",
+        "|| available ",
+        "~~~~~ at ~~~~~~.com|~~~~ at ~~~~~.txt|~~~ at ##.##|~~~~ at ~~~ dot ~~~~~",
+    ),
     ("ip", "|IP: |client ", "2001:db8:&&&&:&&&&:&&&:&&&&:&&:&&&&|2001:db8::&&&&|2&&&:&&&::&&:&&&&"),
     ("", "|at |MAC address ", "1#:3#:0#|&&:&&:&&:&&:&&:&&|#:#:#|add::face|::1"),
     ("card", "||card ", "37## ###### ####?|34############?|36## ###### ###?|4###########?"),
     ("card", "||Visa: ", "4### #### #### ###?|5##############?"),
     ("card", "card number |Visa |credit card: |tarjeta ", "4###############|5###-####-####-####"),
-    ("", "|||order |tracking no. ", "################|#############|#### #### #### ####|##############"),
+    (
+        "",
+        "|||order |tracking no. ",
+        "################|#############|#### #### #### ####|##############",
+    ),
     ("", "ISBN |EAN: |serial ", "978-#-####-####-#|4###########?|35############?"),
-    ("phone", "||call |Tel: ", "(###) ###-####|%##-###-####|%##.###.####|1-%##-###-####|0% ## ## ## ##"),
-    ("phone", "Phone: |tel. |call me on |Telefon |fax ", "0## #######|%#########|###-####|0#### ######"),
-    ("phone", "mobile |teléfono: |phone number is ", "%## ### ###|%## ### ####|0##/########|%########"),
-    ("", "|||total |ref: ", "#######|##########|19##-20##|# ### ###|##.######|1.%.####|### ### ###"),
+    (
+        "phone",
+        "||call |Tel: ",
+        "(###) ###-####|%##-###-####|%##.###.####|1-%##-###-####|0% ## ## ## ##",
+    ),
+    (
+        "phone",
+        "Phone: |tel. |call me on |Telefon |fax ",
+        "0## #######|%#########|###-####|0#### ######",
+    ),
+    (
+        "phone",
+        "mobile |teléfono: |phone number is ",
+        "%## ### ###|%## ### ####|0##/########|%########",
+    ),
+    (
+        "",
+        "|||total |ref: ",
+        "#######|##########|19##-20##|# ### ###|##.######|1.%.####|### ### ###",
+    ),
     ("", "||version ", "%##.#.%##.%##|10.#.#####.###|## ## ## ##|#########|####-####-##"),
     ("", "order |part no. |invoice #", "%##-###-####|%##-%#-%###|##########"),
     ("national_id", "|SSN: |social security no. ", "1##-%#-%###|4##-%#-%###"),
     ("national_id", "SSN |tax id: ", "#########|### ## ####"),
-    ("iban", "|IBAN: ", "DE## #### #### #### #### ??|GB##BANK############??|ES####################??"),
+    (
+        "iban",
+        "|IBAN: ",
+        "DE## #### #### #### #### ??|GB##BANK############??|ES####################??",
+    ),
     ("iban", "IBAN |account: ", "FR## #### #### #### #### #### ###|DE####################"),
     ("", "||item ", "AB##############|XK## #### ####|SN##########"),
-    ("birth_date", "born |DOB: |date of birth: |geboren am |née le ", "19##-0%-1#|1#.0%.19##|%/2#/200#"),
+    (
+        "birth_date",
+        "born |DOB: |date of birth: |geboren am |née le ",
+        "19##-0%-1#|1#.0%.19##|%/2#/200#",
+    ),
     ("", "|||on |published: ", "20##-0%-1#|19##-0%-2#|1#.0%.19##|%/2#/201#"),
-    ("secret", 'token = "|api_key: |SECRET=|Bearer |password is ', f"{'&' * 40}|{'*' * 31}#|{'*' * 13}#"),
+    (
+        "secret",
+        'token = "|api_key: |SECRET=|Bearer |password is ',
+        f"{'&' * 40}|{'*' * 31}#|{'*' * 13}#",
+    ),
     ("secret", "|key: ", f"ghp_{'*' * 35}#|sk-{'*' * 23}#"),
-    ("", "||commit |sha: |id = ", f"{'&' * 40}|{'&' * 32}|{'*' * 13}#|~~~~~-~~~~~~-20##|~~~~_~~~~~~_v#"),
+    (
+        "",
+        "||commit |sha: |id = ",
+        f"{'&' * 40}|{'&' * 32}|{'*' * 13}#|~~~~~-~~~~~~-20##|~~~~_~~~~~~_v#",
+    ),
 ]
 _PROSE_CHARS = 80
 
@@ -69,8 +109,9 @@ def planted_examples(documents: DataFrame, examples: int = 6_000, carriers: int
     forms = F.array(*(F.array(*map(F.lit, form)) for form in _FORMS))
     alphabets = F.create_map(*(F.lit(part) for entry in _ALPHABETS.items() for part in entry))
     symbol = one_of("split(alphabets[mark], '')", "place")
-    endings = "transform(sequence(100, 199), n -> stem || right(string(n), length(draft) - length(stem)))"
+    ending = "right(string(number), length(draft) - length(stem))"
     check = f"if(draft LIKE '%??', {passes_mod97('value')}, {passes_luhn('value')})"
+    valid = f"filter(transform(sequence(100, 199), number -> stem || {ending}), value -> {check})"
     return (
         prose.select("carriers", F.explode(F.sequence(F.lit(1), F.lit(examples))).alias("example"))
         .selectExpr("example", one_of("array_append(carriers, '')", "-1") + " AS prose")
@@ -88,7 +129,7 @@ def planted_examples(documents: DataFrame, examples: int = 6_000, carriers: int
                 (mark, place) -> coalesce({symbol}, mark))) AS draft""",
         )
         .withColumn("stem", F.expr("replace(draft, '?')"))
-        .withColumn("value", F.expr(f"if(stem = draft, draft, filter({endings}, value -> {check})[0])"))
+        .withColumn("value", F.expr(f"if(stem = draft, draft, {valid}[0])"))
         .selectExpr(
             "concat(opening, value, ', ', closing) AS text",
             """filter(array(named_struct('kind', kind, 'start', char_length(opening),

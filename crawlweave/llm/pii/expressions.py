@@ -1,23 +1,8 @@
 """SQL building blocks for spans. Arguments and results are SQL text, and no step is quadratic."""
 
-CONTEXT_CHARS = 32
-
-
-def let(body: str, /, **values: str) -> str:
-    """``body`` with names for ``values``, which are evaluated once and in order."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
+from crawlweave.functions.arrays import let, running
 
-def running(values: str, combine: str) -> str:
-    """The running totals of integers that are not negative, by doubling the reach of each.
-
-    ``combine`` has two places for operands, like ``"{} + {}"``.
-    """
-    step = combine.format("own", "coalesce(get(totals, place - shiftleft(1, pass)), 0)")
-    return f"""aggregate(sequence(0, int(log2(size({values}) + 1))), {values},
-        (totals, pass) -> transform(totals, (own, place) -> {step}))"""
+CONTEXT_CHARS = 32
 
 
 def matches(text: str, pattern: str, hint: str = "true") -> str:
@@ -29,10 +14,11 @@ def matches(text: str, pattern: str, hint: str = "true") -> str:
     located = let(
         f"""transform(found, (value, i) -> named_struct(
             'start', ends[i] - char_length(value), 'end', ends[i], 'value', value,
-            'before', right(gaps[i], {CONTEXT_CHARS}), 'after', left(gaps[i + 1], {CONTEXT_CHARS})))""",
+            'before', right(gaps[i], {CONTEXT_CHARS}),
+            'after', left(gaps[i + 1], {CONTEXT_CHARS})))""",
         gaps=f"split({text}, r'{pattern}')",
         steps="transform(found, (value, i) -> char_length(gaps[i]) + char_length(value))",
-        ends=running("steps", "{} + {}"),
+        ends=running("steps"),
     )
     found = f"if({hint}, regexp_extract_all({text}, r'{pattern}', 0), array())"
     return let(f"if(size(found) = 0, array(), {located})", found=found)

@@ -79,7 +79,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base ones."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return (
         find_pii(documents, corpus_pii_model(documents))
         .withColumn("base", F.expr("filter(spans, span -> span.base)"))

@@ -8,7 +8,7 @@ NEAREST_VECTORS = f"""
 WITH whole AS (
     SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM ({_USABLE})
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.vector, c.vector) AS BIGINT) AS score
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM whole q JOIN whole c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 50 = 0
 )

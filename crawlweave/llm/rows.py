@@ -14,5 +14,5 @@ def restore_rows(packed: DataFrame, *added: str) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` rows of a few numbers for broadcast, if that is safe, so that no text moves."""
+    """Mark ``count`` rows of a few numbers for broadcast if that is safe, so no text moves."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

@@ -135,7 +135,7 @@ class FullSets:
         self._parities = np.array(parities).view(np.uint64)
 
     def may_link(self, probe: int, others: np.ndarray) -> np.ndarray:
-        """An exact bound: where a hash bucket's parity differs, one set has what the other lacks."""
+        """An exact bound: where a bucket's parity differs, one set has what the other lacks."""
         differing = np.bitwise_count(self._parities[others] ^ self._parities[probe])
         both = self._sizes[others] + self._sizes[probe]
         return (100 + self._percent) * differing.sum(axis=1) <= (100 - self._percent) * both

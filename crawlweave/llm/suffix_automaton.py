@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: it recognises every run of symbols in any of several sequences."""
+"""A generalised suffix automaton: it recognises every run of symbols in several sequences."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -58,7 +58,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, symbol: int) -> int:
-        """The state whose longest run is that of ``state`` plus ``symbol``, split off if need be."""
+        """The state whose longest run is that of ``state`` plus ``symbol``; it may be new."""
         target = self.moves[state][symbol]
         if self.longest[target] == self.longest[state] + 1:
             return target

@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from crawlweave.llm.workers import offsets_of
-
 _PUNCTUATION_TO_SPACE = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
 )

@@ -2,6 +2,7 @@
 
 import io
 import os
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -22,6 +23,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -30,16 +32,20 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself imported from an archive has come by ``--py-files`` already.
     """
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
+    with _shipping:
+        if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
+            folder = Folder(spark, checkpoint_folder(spark)).child_for_application("library")
+            Folder(spark, folder).create_file("crawlweave.zip", _library_archive())
+            context.addPyFile(f"{folder}/crawlweave.zip")
+            _supplied_applications.add(context.applicationId)
+
+
+def _library_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, checkpoint_folder(spark)).child_for_application("library")
-    Folder(spark, folder).create_file("crawlweave.zip", content.getvalue())
-    context.addPyFile(f"{folder}/crawlweave.zip")
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
 
 
 def broadcast_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:

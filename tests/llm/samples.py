@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n",
     "one",
-    "Ünïcödé İstanbul ΟΔΟΣ 漢字かな 👩‍👩‍👧 é   ﻿",
+    "Ünïcödé İstanbul ΟΔΟΣ 漢字かな 👩\u200d👩\u200d👧 e\u0301 \u00a0\u2028\ufeff",
     "nul\x00 and \x1c\x1f controls",
     "it's <|endoftext|> they'll   \n\n  go ",
 ]

@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -27,10 +28,8 @@ def library(ranks):
 
 def merge_naively(piece, ranks):
     parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-    while pairs := [
-        (ranks[pair], i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in ranks
-    ]:
-        _, i = min(pairs)
+    while fits := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, i = min(fits)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
     return [ranks[part] for part in parts]
 
@@ -50,7 +49,7 @@ def test_the_leftmost_lowest_pair_merges_first_under_any_ranks(tokens, pieces):
 
 def test_odd_and_very_long_texts_match_the_library_and_come_back(spark, ranks, library):
     rng = random.Random(3)
-    alphabet = " \n\t\x0b\x1c\x85 　'stllre09٣aéß漢👍́.-"
+    alphabet = " \n\t\x0b\x1c\x85\u00a0\u3000'stllre09٣aéß漢👍\u0301.-"
     texts = ODD_TEXTS * 2 + ["".join(rng.choices(alphabet, k=200)) for _ in range(300)]
     texts += ["a" * 5000, "".join(rng.choices("etaoin", k=9000)), "many words, " * 300_000]
     rows = [(None, text, "own", "own") for text in texts]
@@ -65,7 +64,7 @@ def test_unknown_ids_decode_to_the_replacement_character(ranks):
     vocabulary = load_vocabulary(ranks.value)
     letter = vocabulary.ranks[b"a"]
     sequences = pa.array([None, [], [letter, None, -1, 10**6]], pa.list_(pa.int32()))
-    assert vocabulary.decode(sequences).to_pylist() == [b"", b"", "a���".encode()]
+    assert vocabulary.decode(sequences).to_pylist() == [b"", b"", "a\ufffd\ufffd\ufffd".encode()]
 
 
 def test_an_empty_table_has_no_rows(spark, ranks):

@@ -47,14 +47,14 @@ def test_templates_are_learned_per_host_and_copies_of_a_story_survive(spark):
 
 def test_matching_keeps_slots_when_a_look_alike_sibling_comes_and_goes():
     plain = parse_page("<div>Top</div><div><h1>One</h1><p>a</div><div>End</div>")
-    longer = parse_page("<div>Sale!</div><div>Top</div><div><h1>Two</h1><p>b<p>c</div><div>End</div>")
+    longer = parse_page("<div>Hi</div><div>Top</div><div><h1>Two</h1><p>b<p>c</div><div>End</div>")
     wrapper = induce_wrapper([plain.root])
     ours, theirs = (
         {text: assign_slots(wrapper, page.root)[element] for element, text in page.blocks}
         for page in (plain, longer)
     )
     assert [ours[text] for text in ("Top", "One", "a", "a", "End")] == list(theirs.values())[1:]
-    assert theirs["Sale!"] not in ours.values()
+    assert theirs["Hi"] not in ours.values()
 
 
 @pytest.mark.parametrize(
@@ -74,7 +74,7 @@ def test_markup_becomes_blocks(page, blocks):
     assert [text for _, text in parse_page(page).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from(re.split(" ", "< </ <! <![ <? <!-- > /> p div td a svg x & &# ' = "))))
+@given(st.lists(st.sampled_from([*"< </ <! <![ <? <!-- > /> p td a svg x & &# ' =".split(), " "])))
 def test_any_tag_soup_can_be_aligned(parts):
     page = parse_page("".join(parts))
     slots = assign_slots(induce_wrapper([page.root]), page.root)
@@ -91,7 +91,8 @@ def test_odd_rows_have_defined_results(spark):
         (4, "http://c.example/", "<div>" * 5000 + "deep", "deep"),
         (5, "http://c.example/", "".join(f"<div>{line}</div>" for line in many), "\n".join(many)),
     ]
-    pages = frame(spark, [(*case[:3], "own", "own") for case in cases], f"{PAGES}, host string, text string")
+    rows = [(*case[:3], "own", "own") for case in cases]
+    pages = frame(spark, rows, f"{PAGES}, host string, text string")
     assert Counter(extract_main_text(pages).collect()) == Counter((*c[:2], c[3]) for c in cases)
 
 

@@ -11,7 +11,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(rows, queries, k):
     def usable(pairs):
-        whole = [(key, v) for key, v in pairs if key is not None and v is not None and None not in v]
+        whole = [(key, v) for key, v in pairs if None not in (key, v) and None not in v]
         return dict(sorted(whole, reverse=True)).items()
 
     def score(left, right):
@@ -30,7 +30,7 @@ def test_results_equal_brute_force_on_ties_and_odd_vectors(spark):
     rows = list(zip(rng.sample(range(-5000, 5000), len(vectors)), vectors))
     rows += [rows[0], (rows[1][0], [-99] * 12), (None, [9] * 12)]
     queries = rows[::9] + rows[-20:] + [(10**6, [1] * 12)]
-    extras = frame(spark, [(*row, "own", "own") for row in rows], f"{VECTORS}, slot string, score string")
+    extras = frame(spark, [(*row, -1, -1) for row in rows], f"{VECTORS}, slot int, score int")
     found = search_top_k(build_impact_index(extras, 200), frame(spark, queries, VECTORS), 5, 50)
     assert sorted(found.collect()) == sorted(brute_force(rows, queries, 5))
 

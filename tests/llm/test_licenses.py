@@ -10,7 +10,7 @@ from crawlweave.llm.license_templates import TEMPLATES
 from crawlweave.llm.licenses import LicenseScanner, scan_licenses
 from crawlweave.llm.queries import license_scan
 from crawlweave.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.samples import ODD_TEXTS, frame, prose, stored
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, frame, prose, stored
 
 PHRASES = {
     b"under the mit license": "mit",
@@ -70,10 +70,10 @@ def test_matches_are_chained_through_edits_but_not_across_a_text_or_out_of_order
 
 def test_base_places_equal_a_plain_search_on_odd_texts(spark):
     rng = random.Random(2)
-    parts = ["cc by", "CC-BY", "nc", "NCé", "under the", "MIT license", "apache_license", "version 2"]
+    parts = "cc by|CC-BY|nc|NCé|under the|MIT license|apache_license|version 2".split("|")
     texts = [rng.choice(" \n/").join(rng.choices(parts, k=rng.randrange(9))) for _ in range(2000)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "cc by nc " * 5000, f"{'word ' * 500_000}cc by nc"]
-    rows = frame(spark, [(None, t, "own") for t in texts], "doc_id long, text string, licenses string")
+    rows = frame(spark, [(None, t, "own") for t in texts], f"{DOCUMENTS}, licenses string")
     for _, text, found in scan_licenses(rows).collect():
         assert (found.n_words, [span[:2] for span in found.spans if span.base]) == plain_scan(text)
 

@@ -78,7 +78,9 @@ def test_odd_rows_are_mixed_like_any_others(spark):
     mixture = mix_sources(frame(spark, rows, schema), Recipe(total_tokens=10**9, max_epochs=3))
     assert mixture.columns[4:] == ["uses", "row", "domain", "epoch", "n_tokens"]
     assert Counter(mixture.collect()) == Counter(
-        (*row[:6], "web", epoch, len((row[1] or "").split())) for row in rows[:-1] for epoch in range(3)
+        (*row[:6], "web", epoch, len((row[1] or "").split()))
+        for row in rows[:-1]
+        for epoch in range(3)
     )
 
 

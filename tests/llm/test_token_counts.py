@@ -11,8 +11,8 @@ from tests.llm.samples import ODD_TEXTS, frame, prose, stored
 # Fragments that a cut can break: special tokens, contractions, marks, jamo and expanding letters.
 FRAGMENTS = [
     *("<|endoftext|>", "<|startoftext|>", "<|end", "'ll", "'re", "'", "!?", "...", "42"),
-    *("é", "̣̇", "가", "ᆨ", "İ", "Σ", "漢字", "👍"),
-    *("the", "ing", "Word", " ", "  ", "\n", " ", "\x1c"),
+    *("e\u0301", "\u0323\u0307", "\u1100\u1161", "\u11a8", "İ", "Σ", "漢字", "👍"),
+    *("the", "ing", "Word", " ", "  ", "\n", "\u00a0", "\x1c"),
 ]
 
 
