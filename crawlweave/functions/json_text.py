@@ -32,10 +32,11 @@ def string_field(text: str, key: str) -> Column:
     """
     parsed = F.from_json(_parse_whole(F.col(text), "string", _checksum(text)), f"{key} string")[key]
     source = F.expr(let(member("members", key), members=children(text)))
-    strings = F.filter(
-        F.array(parsed),
-        lambda value: F.when(value.rlike(r"\A[-0-9\[{\"tf]"), source.startswith('"')).otherwise(True),
-    )
+
+    def is_string(value: Column) -> Column:
+        return F.when(value.rlike(r'\A[-0-9\[{"tf]'), source.startswith('"')).otherwise(True)
+
+    strings = F.filter(F.array(parsed), is_string)
     return F.when(F.col(text).rlike(r"\A\s*\{"), F.get(strings, 0))
 
 
@@ -59,8 +60,8 @@ def _parse_whole(text: Column, schema: str, seal: Column) -> Column:
 def children(container: str) -> str:
     """SQL for the source text of a well-formed array's elements, or an object's keys and values.
 
-    The text is cut at every bracket, a running sum gives each stretch its depth, and only the commas
-    and colons at depth 1 separate children. So values may be nested to any depth.
+    The text is cut at every bracket, a running sum gives each stretch its depth, and only the
+    commas and colons at depth 1 separate children. So values may be nested to any depth.
     """
     marked = let(
         f"""concat_ws('', transform(stretches, (stretch, i) -> CASE depths[i] WHEN 0 THEN ''

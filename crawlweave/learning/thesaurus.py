@@ -44,16 +44,17 @@ def learn_vectors(
             reached = lookup(matrix, basis, "context")
     lengths = vectors.selectExpr("*", f"sqrt({_dot('vector', 'vector', dimensions)}) AS length")
     scaled = ", ".join(f"vector[{axis}] / length" for axis in axes)
-    return write_table(lengths.where("length > 0").selectExpr("term", f"array({scaled}) vector"), path)
+    units = lengths.where("length > 0").selectExpr("term", f"array({scaled}) AS vector")
+    return write_table(units, path)
 
 
 def related_terms(
     vectors: DataFrame, terms: DataFrame, k: int = 5, tables: int = 24, bucket_terms: int = 64
 ) -> DataFrame:
-    """For each distinct ``term`` with a vector, ``k`` near neighbors by their cosine ``similarity``.
+    """For each distinct ``term`` with a vector, ``k`` near neighbors by cosine ``similarity``.
 
-    All vectors are hashed by random hyperplanes into buckets of about ``bucket_terms``, once in each
-    of ``tables``, and a term is compared with those that share a bucket with it. So the work is
+    In each of ``tables``, random hyperplanes hash all vectors into buckets of about
+    ``bucket_terms``, and a term is compared with those that share a bucket with it. So the work is
     linear in the number of terms, and a neighbor is found the more surely the closer it is.
     """
     count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()

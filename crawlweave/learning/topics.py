@@ -18,7 +18,7 @@ def term_counts(pages: DataFrame, dimensions: int = 2**15) -> DataFrame:
     """The content of each ``url_id`` as a vector of ``counts``, and whether it ``has_token``.
 
     Terms are hashed to ``dimensions``, which bounds the model; choose about as many as the
-    vocabulary has terms. Training reads its input many times, so the texts are tokenized once, here.
+    vocabulary has terms. Training reads its input many times, so texts are tokenized only here.
     """
     texts = spread(pages, "url_id").select("url_id", tokens("content").alias("tokens"))
     hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=dimensions)

@@ -7,9 +7,9 @@ links has half a trillion pairs, yet says the same about all of them. So the pag
 * Two pages that share a small source are met through it, and add what their kinds share.
 * Between all other pages of two kinds the shared count is the same, so the best partners in a kind
   are those with the fewest sources. Only these few are tried; no other can make the list.
-* Most kinds are *narrow*, with few large sources, and carry them as a list. A cheap first pass finds
-  a similarity that their partners must reach, which leaves only their smallest sources to search,
-  and a task passes on no more than the best few partners of each.
+* Most kinds are *narrow*, with few large sources, and carry them as a list. A cheap first pass
+  finds a similarity that their partners must reach, which leaves only their smallest sources to
+  search, and a task passes on no more than the best few partners of each.
 """
 
 from pyspark.sql import DataFrame
@@ -92,7 +92,7 @@ def _as_partner(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _wide_kind_pairs(kind_sources: DataFrame) -> DataFrame:
-    """Per ordered pair of kinds with a wide one, the ``shared`` sources that are largest in neither.
+    """Per ordered pair with a wide kind, the ``shared`` sources that are the largest of neither.
 
     Of two shared sources the smaller one is such a source, so no qualifying pair is missed, and the
     very largest sources are never expanded.

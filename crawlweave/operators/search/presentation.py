@@ -124,7 +124,7 @@ def suggest_spellings(index: SearchIndex, queries: DataFrame) -> DataFrame:
 
 
 def _patterns(words: DataFrame, others: DataFrame, at_each_place: str) -> DataFrame:
-    """Each word's hashed ``pattern``s and ``symbol`` for every place ``i``, up to one past its end."""
+    """Each word's hashed ``pattern``s and ``symbol`` at every place ``i`` up to past its end."""
     lengths = others.selectExpr("explode(sequence(length - 1, length + 1)) AS length").distinct()
     return (
         lookup(words, lengths, "length", "semi")

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,7 +25,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="crawlweave-"))
+        if shared is None:
+            local = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+            shared = local.child_for_application("crawlweave")
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

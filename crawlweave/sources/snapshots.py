@@ -105,11 +105,11 @@ class Snapshot:
         These are a frame of the one column that the table is partitioned by. Replacing such a table
         replaces just those parts. A snapshot that is not ``partitioned`` stays as it is.
         """
-        keys = {name: rows for name, rows in keys.items() if "buckets" not in self.tables.get(name, ())}
-        if "parts" not in self.properties or not keys:
+        names = [name for name in keys if "buckets" not in self.tables.get(name, {})]
+        if "parts" not in self.properties or not names:
             return self
-        parts = {name: self.part_by(*rows.dtypes[0]) for name, rows in keys.items()}
-        named = (keys[n].selectExpr(f"'{n}' AS name", f"{parts[n]} AS part") for n in keys)
+        parts = {name: self.part_by(*keys[name].dtypes[0]) for name in names}
+        named = (keys[n].selectExpr(f"'{n}' AS name", f"{parts[n]} AS part") for n in names)
         touched = union_all(named).distinct().collect()
         scopes = {
             name: Scope(part, frozenset(row.part for row in touched if row.name == name))

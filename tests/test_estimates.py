@@ -53,9 +53,9 @@ def test_hot_link_targets(query, result, dataset):
 
 def test_hot_link_targets_are_found_among_far_more_addresses_than_the_sketch_holds(spark):
     total, periods = 600_000, {"hot": 10, "warm": 400, "cool": 1300}
-    cases = " ".join(f"WHEN id % {n} = {i} THEN '{url}'" for i, (url, n) in enumerate(periods.items()))
+    case = " ".join(f"WHEN id % {periods[url]} = {i} THEN '{url}'" for i, url in enumerate(periods))
     records = spark.range(total, numPartitions=5).selectExpr(
-        f"array(CASE {cases} ELSE string(id % 200003) END) AS links"
+        f"array(CASE {case} ELSE string(id % 200003) END) AS links"
     )
     found = {row.url: row.mentions for row in hot_link_targets(records, share=0.002).collect()}
     exact = {url: total // periods[url] for url in ("hot", "warm")}

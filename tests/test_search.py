@@ -111,7 +111,7 @@ def test_searches_with_several_common_words_visit_each_page_a_few_times(spark, m
 
     monkeypatch.setattr(scoring, "pair_up", counting)
     content = f"IF(id < {size - 2}, 'of', 'in') || ' the w' || id AS content"
-    pages = spark.range(size).selectExpr("id AS url_id", "'' AS title", "'' AS description", content)
+    pages = spark.range(size).selectExpr("id url_id", "'' title", "'' description", content)
     query = "array('the of w', 'the -of w', 'the -of -w')[id % 3] || id AS query"
     searches = signed_searches(spark.range(3, size - 3).selectExpr("id AS query_id", query))
     hits = per_query(searches, scoring.best_pages(unstored_index(pages), searches, k=2))

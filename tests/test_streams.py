@@ -161,7 +161,8 @@ def test_a_small_delivery_rewrites_single_folders_and_reads_no_old_postings(
     assert sum("/pages/" in folder for folder in unused) == 1
     assert not any(Path(used).is_relative_to(folder) for used in in_use for folder in unused)
 
-    fatal = spark.createDataFrame([(1, address, 5, datetime(2024, 4, 2))], SCHEMAS["failure_updates"])
+    update = (1, address, 5, datetime(2024, 4, 2))
+    fatal = spark.createDataFrame([update], SCHEMAS["failure_updates"])
     evicted = evictions.evict_delivery(after.snapshot, fatal)
     for table in ("links", "pages"):
         assert rewritten(after.snapshot, evicted.snapshot, table) <= 1
@@ -173,7 +174,7 @@ def test_a_small_delivery_leaves_most_of_a_monitor_alone(spark, awkward, tmp_pat
     batches, updates = data.read("crawl_batches"), data.read("failure_updates")
     small = one_record(spark, 10**15, "never seen")
     discover = partial(crawl_monitors.discover_addresses, known=data.read("crawl_urls"))
-    both = [failure_monitors.both_feeds(*f) for f in [(updates, batches), (updates.limit(0), small)]]
+    both = list(map(failure_monitors.both_feeds, (updates, updates.limit(0)), (batches, small)))
     for table, handle, deliveries in [
         ("discovered", discover, (batches, small)),
         ("changes", crawl_monitors.track_content_changes, (batches, small)),
@@ -185,11 +186,11 @@ def test_a_small_delivery_leaves_most_of_a_monitor_alone(spark, awkward, tmp_pat
 
 def test_discovery_keeps_to_the_urls_known_at_its_first_start(spark, awkward, tmp_path):
     store = store_of(spark, awkward, tmp_path / "store")
-    known = partial(crawl_monitors.urls_known_at_start, spark, store.snapshot.path, tmp_path / "out")
+    paths = store.snapshot.path, tmp_path / "out"
+    known = partial(crawl_monitors.urls_known_at_start, spark, *paths)
     at_start = known().count()
-    assert service.merge_delivery(store.snapshot, one_record(spark, 1, "new")).state.urls.count() > (
-        at_start
-    )
+    merged = service.merge_delivery(store.snapshot, one_record(spark, 1, "new"))
+    assert merged.state.urls.count() > at_start
     assert known().count() == at_start
 
 
