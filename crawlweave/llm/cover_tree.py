@@ -17,6 +17,8 @@ from crawlweave.llm.workers import offsets_of, ranges
 
 # Points closer than this are not told apart by further levels.
 FINEST_SCALE = 2.0**-20
+# Any two balls of twice this radius touch on the unit sphere, so their level could prune nothing.
+_COARSEST_SCALE = 0.5
 # Bounds decide a pair only if they clear the threshold by this much, far more than rounding.
 SLACK = 1e-9
 
@@ -25,7 +27,7 @@ NODE = np.dtype(
 )
 _BUCKET_POINTS = 8
 _BATCH_PAIRS = 1 << 13
-_TILE_PAIRS = 1 << 20
+_TILE_NODES = 512
 
 NodePairs = tuple[np.ndarray, np.ndarray]
 
@@ -68,7 +70,7 @@ def grow_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A node's centre is the first point of its range. A single point is its own only child.
     """
     points, order = unit(vectors), np.arange(len(vectors))
-    queue, nodes = [(0, len(points), 2.0)], []
+    queue, nodes = [(0, len(points), 2 * _COARSEST_SCALE)], []
     for start, end, scale in queue:
         if end - start == 1:
             nodes.append((start, end, len(nodes), 1, 0))
@@ -150,7 +152,8 @@ class DualTraversal:
         """The bound on two wide families, as matrix products.
 
         With ``u`` and ``v`` the radii plus half the reach, ``gap <= u + v`` is the same as
-        ``cosine + uv + u^2/2 + v^2/2 - 1 >= 0``, and that is an inner product.
+        ``cosine + uv + u^2/2 + v^2/2 - 1 >= 0``, and that is an inner product. It only prunes,
+        so single precision will do, with room for its rounding.
         """
         margin = reach_of(self.min_cosine) / 2
         lefts = left["first_child"] + np.arange(left["children"])
@@ -159,8 +162,12 @@ class DualTraversal:
         v = self.right.nodes["radius"][rights] + margin
         x = np.column_stack([self.left.centres[lefts], u, u * u / 2 - 1, np.ones_like(u)])
         y = np.column_stack([self.right.centres[rights], v, np.ones_like(v), v * v / 2])
-        step = _TILE_PAIRS // len(rights) + 1
-        for first in range(0, len(lefts), step):
-            near = np.flatnonzero(x[first : first + step] @ y.T >= -SLACK)
-            rows, columns = np.divmod(near, len(rights))
-            yield lefts[first + rows], rights[columns]
+        x, y, rounding = x.astype(np.float32), y.astype(np.float32), 4e-6 * x.shape[1]
+        is_one_family = self.left is self.right and left == right
+        for top in range(0, len(x), _TILE_NODES):
+            found = []
+            for side in range(top if is_one_family else 0, len(y), _TILE_NODES):
+                tile = x[top : top + _TILE_NODES] @ y[side : side + _TILE_NODES].T
+                rows, columns = np.divmod(np.flatnonzero(tile >= -rounding), tile.shape[1])
+                found.append((lefts[top + rows], rights[side + columns]))
+            yield tuple(np.hstack(found))
