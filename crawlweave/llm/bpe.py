@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task forgets the pieces that it has merged once it knows more than this many, or as many ids.
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_IDS = 8_000_000
+# Fewer pieces of one width do not repay the array operations, and are merged one by one.
+_PIECES_IN_STEP = 12
 
 
 def encode_texts(documents: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -82,10 +84,15 @@ class Vocabulary:
         widths = 1 << np.ceil(np.log2(lengths)).astype(np.int64)
         for width in np.unique(widths[~known]).tolist():
             rows = np.flatnonzero(~known & (widths == width))
+            if len(rows) < _PIECES_IN_STEP:
+                merged = [self._merge_alone(pieces[row]) for row in rows]
+                owners.append(np.repeat(rows, list(map(len, merged))))
+                ids += merged
+                continue
             tokens = np.full((len(rows), width + 1), self.nothing)
             filled = np.arange(width + 1) < lengths[rows, None]
             tokens[filled] = self._byte_ids[data[ranges(starts[rows], lengths[rows])]]
-            self._merge(tokens, width)
+            self._merge_in_step(tokens, width)
             live = tokens != self.nothing
             owners.append(np.repeat(rows, live.sum(axis=1)))
             ids.append(tokens[live])
@@ -101,12 +108,42 @@ class Vocabulary:
         offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, spellings), b"")
 
-    def _merge(self, tokens: np.ndarray, width: int) -> None:
-        """Merge each row in place. A token stays at its first byte, and its others become nothing.
+    def _merge_alone(self, piece: bytes) -> list[int]:
+        """The ids of one piece. A token lives at the position of its first byte.
 
         A leaf holds ``rank * width + position`` for the pair that begins at its position, so the
         minimum at the root is the lowest rank and, among equals, the leftmost.
         """
+        width, no_pair = len(piece), self.nothing * len(piece)
+        following, preceding = list(range(1, width + 2)), [0, *range(width)]
+        tree = [no_pair] * (2 * width)
+
+        def update(position: int, end: int) -> None:
+            rank = self.ranks.get(piece[position:end]) if end <= width else None
+            node, least = position + width, no_pair if rank is None else rank * width + position
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for position in range(width):
+            update(position, position + 2)
+        while tree[1] < no_pair:
+            left = tree[1] % width
+            right = following[left]
+            following[left] = beyond = following[right]
+            preceding[beyond] = left
+            update(right, width + 1)
+            for position in (preceding[left], left):
+                update(position, following[following[position]])
+
+        ids, position = [], 0
+        while position < width:
+            ids.append(self.ranks[piece[position : following[position]]])
+            position = following[position]
+        return ids
+
+    def _merge_in_step(self, tokens: np.ndarray, width: int) -> None:
+        """The same for each row of byte ids, in place; merged positions come to hold nothing."""
         rows, positions = np.arange(len(tokens)), np.arange(width + 1)
         following = np.tile(positions + 1, (len(rows), 1))
         preceding = np.tile((positions - 1).clip(min=0), (len(rows), 1))

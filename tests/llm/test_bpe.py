@@ -38,8 +38,10 @@ def merge_naively(piece, ranks):
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True),
     st.lists(st.text("abc", min_size=1, max_size=70).map(str.encode)),
+    st.sampled_from([1, 20]),
 )
-def test_the_leftmost_lowest_pair_merges_first_under_any_ranks(tokens, pieces):
+def test_the_leftmost_lowest_pair_merges_first_alone_and_in_step(tokens, pieces, copies):
+    pieces = pieces * copies
     ranks = {token: rank for rank, token in enumerate([bytes([i]) for i in range(256)] + tokens)}
     expected = [merge_naively(piece, ranks) for piece in pieces]
     ids, lengths = Vocabulary(ranks).encode(pieces)
