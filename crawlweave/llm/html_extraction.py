@@ -106,7 +106,8 @@ def _aligned_page(html: str | None, wrapper: Slot) -> dict:
     slots = assign_slots(wrapper, page.root)
     containers = {None: []}
     for element, slot in slots.items():
-        containers[element] = containers[element.parent] + [slot] * (element.tag not in FLOW)
+        is_container = element.tag not in FLOW and bool(element.children)
+        containers[element] = containers[element.parent] + [slot] * is_container
     blocks = [
         {
             "text": text,

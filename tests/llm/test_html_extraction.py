@@ -45,6 +45,17 @@ def test_templates_are_learned_per_host_and_copies_of_a_story_survive(spark):
     assert {row.page_id: row.text for row in texts.collect()} == expected
 
 
+def test_a_story_of_many_plain_divisions_is_kept_whole(spark):
+    rng = random.Random(2)
+    stories = [[prose(rng, 20) for _ in range(400)] for _ in range(3)]
+    rows = [
+        (number, "http://a.example/", "".join(f"<div>{block}</div>" for block in ["Home", *story]))
+        for number, story in enumerate(stories)
+    ]
+    texts = extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text.split("\n") for row in texts] == stories
+
+
 def test_matching_keeps_slots_when_a_look_alike_sibling_comes_and_goes():
     plain = parse_page("<div>Top</div><div><h1>One</h1><p>a</div><div>End</div>")
     longer = parse_page("<div>Hi</div><div>Top</div><div><h1>Two</h1><p>b<p>c</div><div>End</div>")
