@@ -54,7 +54,8 @@ def ingest_batches(store: Store, batches: DataFrame) -> Store:
         return store
     records = intake.records
     book = merge.book_for(store.state.replace(last_id=last_id), records)
-    store = store.narrowed(_touched_keys(book))
+    if store.is_partitioned:
+        store = store.narrowed(_touched_keys(book))
     state, book, history = _with_history(store, records, book)
     return store.publish(
         merge.merge_records(state, records, book),

@@ -95,7 +95,7 @@ class Snapshot:
     def part_by(self, key: str, kind: str) -> str:
         """SQL for a row's part, from a key that is an id, a time or else hashed."""
         if kind == "timestamp_ntz":
-            return f"unix_date(date({key}))"
+            return f"coalesce(unix_date(date({key})), 0)"
         spread = f"{key} DIV {_ID_RANGE}" if kind == "bigint" else f"xxhash64({key})"
         return f"pmod({spread}, {self.properties['parts']})"
 
@@ -103,11 +103,9 @@ class Snapshot:
         """The same version, in which each named table has only the parts that hold its ``keys``.
 
         These are a frame of the one column that the table is partitioned by. Replacing such a table
-        replaces just those parts. A snapshot that is not ``partitioned`` stays as it is.
+        replaces just those parts. The snapshot must be ``partitioned``; bucketed tables stay whole.
         """
         names = [name for name in keys if "buckets" not in self.tables.get(name, {})]
-        if "parts" not in self.properties or not names:
-            return self
         parts = {name: self.part_by(*keys[name].dtypes[0]) for name in names}
         named = (keys[n].selectExpr(f"'{n}' AS name", f"{parts[n]} AS part") for n in names)
         touched = union_all(named).distinct().collect()

@@ -74,6 +74,10 @@ class Store:
     def is_indexed(self) -> bool:
         return index_tables.has_index(self.snapshot)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return "parts" in self.snapshot.properties
+
     def noting(self, **properties) -> Store:
         """The same version, with properties that its next ``publish`` will include."""
         noted = copy.copy(self)
@@ -86,7 +90,7 @@ class Store:
         """The same version with only those parts in view that a job touches; see ``Snapshot``."""
         narrow = copy.copy(self)
         narrow.snapshot = self.snapshot.narrowed(keys)
-        if narrow.snapshot is self.snapshot or keys.keys().isdisjoint(STORE_TABLES):
+        if keys.keys().isdisjoint(STORE_TABLES):
             return narrow
         return Store(narrow.snapshot, self._deferred).noting(last_id=self.state.highest_id())
 
