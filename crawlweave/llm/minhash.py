@@ -70,7 +70,7 @@ def near_duplicate_groups(
         ).drop("digest")
 
         suspects = _suspects(texts, sets, similarity)
-        placed = materialize(_into_blocks(_anchored(suspects, similarity), ["anchor"], block_bytes))
+        placed = _into_blocks(_anchored(suspects, similarity), block_bytes)
         near = materialize(_confirmed_links(_around_anchors(placed), suspects, similarity))
         meetings = _between_blocks(placed, component_ids(near), similarity, block_bytes)
         rest = _confirmed_links(meetings, suspects, similarity)
@@ -158,7 +158,10 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 
 def _anchored(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with enough shared tokens in their ``prefix``, and the key of their ``anchor``."""
+    """The sets with enough shared tokens in their ``prefix``, and the key of their ``anchor``.
+
+    Until links are known, the anchor stands in for the ``component``.
+    """
     postings = suspects.select("key", F.explode("signature").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
     # A set's unshared tokens are its rarest, and take up the first places of its prefix.
@@ -169,20 +172,34 @@ def _anchored(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.expr("collect_list((count, token)) AS lists"), F.expr("sum(count) AS typicality"))
         .where(f"size(lists) >= {similarity.min_matches}")
         .selectExpr("key", "typicality", f"slice(sort_array(lists).token, 1, {places}) AS prefix")
+        .join(suspects.select("key", "doc_id", "bytes"), "key")
     )
     entries = candidates.select("key", "typicality", F.explode("prefix").alias("token"))
     leaders = entries.groupBy("token").agg(F.expr("max((typicality, key)) AS leader"))
     anchor = F.expr("max(leader).key AS anchor")
     anchors = lookup(entries, leaders, "token").groupBy("key").agg(anchor)
-    anchored = candidates.drop("typicality").join(anchors, "key")
-    return materialize(anchored.join(suspects.select("key", "doc_id", "bytes"), "key"))
+    return candidates.join(anchors, "key").selectExpr("* EXCEPT (typicality)", "anchor component")
 
 
-def _into_blocks(sets: DataFrame, family: list[str], block_bytes: int) -> DataFrame:
-    """Give each set a ``block``, which it shares with about ``block_bytes`` of its ``family``."""
-    parts = sets.groupBy(*family).agg(F.expr(f"ceil(sum(bytes) / {block_bytes}) AS parts"))
-    block = F.xxhash64(*family, F.pmod(F.xxhash64("key"), "parts"))
-    return lookup(sets, parts, family).withColumn("block", block).drop("parts")
+def _into_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each set a ``block``, which it shares with about ``block_bytes`` of its anchor's sets.
+
+    The ``stray`` ones, outside of the anchor's largest ``component``, get blocks of their own.
+    """
+    sets = materialize(sets)
+    families = (
+        sets.groupBy("anchor", "component")
+        .agg(F.sum("bytes").alias("size"))
+        .groupBy("anchor")
+        .agg(F.expr("max((size, component)) AS largest"), F.sum("size").alias("total"))
+    )
+    parts = f"ceil(if(stray, total - largest.size, largest.size) / {block_bytes})"
+    return materialize(
+        lookup(sets, families, "anchor")
+        .withColumn("stray", F.expr("component != largest.component"))
+        .withColumn("block", F.expr(f"xxhash64(anchor, stray, pmod(xxhash64(key), {parts}))"))
+        .drop("largest", "total")
+    )
 
 
 def _around_anchors(placed: DataFrame) -> DataFrame:
@@ -197,29 +214,10 @@ def _around_anchors(placed: DataFrame) -> DataFrame:
 def _between_blocks(
     placed: DataFrame, components: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Meetings for all pairs that collide in their prefixes and are neither compared nor connected.
-
-    The sets are put into new blocks, those of an anchor's main component apart from the strays.
-    """
+    """Meetings for all pairs that collide in their prefixes and are not compared or connected."""
     labelled = lookup(placed, components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    entries = labelled.selectExpr(
-        "key",
-        "bytes",
-        "anchor",
-        "block AS first_block",
-        "coalesce(component_id, doc_id) AS component",
-        "explode(prefix) AS token",
-    )
-    is_mixed = "min(component) < max(component) AND min(first_block) < max(first_block) AS mixed"
-    mixed = entries.groupBy("token").agg(F.expr(is_mixed)).where("mixed")
-    unsettled = materialize(
-        lookup(entries, mixed, "token", "semi")
-        .groupBy("key", "bytes", "anchor", "first_block", "component")
-        .agg(F.collect_list("token").alias("prefix"))
-    )
-    sorted_out = _with_strays(unsettled, "anchor")
-    members = materialize(_into_blocks(sorted_out, ["anchor", "stray"], block_bytes))
-
+    known = {"component": F.coalesce("component_id", "doc_id"), "first_block": F.col("block")}
+    members = _into_blocks(labelled.withColumns(known).drop("component_id"), block_bytes)
     enough = f">= {similarity.prefix_matches}"
     sides = (
         _colliding_blocks(members)
@@ -239,37 +237,27 @@ def _between_blocks(
 
 
 def _colliding_blocks(members: DataFrame) -> DataFrame:
-    """The ``tokens`` that two blocks share, unless both lie wholly in the same component.
+    """The ``tokens`` under which two blocks have sets that are neither connected nor have met.
 
-    In each list only the blocks outside of its largest component look for partners.
+    In each list only the blocks outside of its most frequent component look for partners.
     """
     lists = materialize(
-        members.selectExpr(
-            "explode(prefix) AS token", "block", "if(stray, NULL, component) AS component"
-        ).distinct()
+        members.withColumn("token", F.explode("prefix"))
+        .groupBy("token", "block", F.expr("if(stray, NULL, component) AS component"))
+        .agg(F.expr("if(min(first_block) = max(first_block), min(first_block), NULL) AS met_in"))
     )
-    outsiders = _with_strays(lists, "token").where("stray")
-    partners = lists.selectExpr("token", "block AS partner", "component AS partner_component")
+    largest = lists.groupBy("token").agg(F.mode("component", deterministic=True).alias("largest"))
+    outsiders = lookup(lists, largest, "token").where("(component = largest) IS NOT TRUE")
+    partners = lists.selectExpr("token", "struct(block, component, met_in) AS partner")
+    ends = ("least(block, partner.block) AS low", "greatest(block, partner.block) AS high")
     return (
         lookup(partners, outsiders, "token")
-        .where("(component = partner_component) IS NOT TRUE")
-        .groupBy(F.expr("least(block, partner) AS low"), F.expr("greatest(block, partner) AS high"))
+        .where("(component = partner.component OR met_in = partner.met_in) IS NOT TRUE")
+        .groupBy(*map(F.expr, ends))
         .agg(F.collect_set("token").alias("tokens"))
     )
 
 
-def _with_strays(rows: DataFrame, key: str) -> DataFrame:
-    """Mark as ``stray`` the rows outside of the most frequent ``component`` of their ``key``."""
-    largest = (
-        rows.groupBy(key, "component")
-        .agg(F.count("component").alias("members"))
-        .groupBy(key)
-        .agg(F.expr("max((members, component)).component AS largest"))
-    )
-    stray = F.expr("(component = largest) IS NOT TRUE")
-    return lookup(rows, largest, key).withColumn("stray", stray).drop("largest")
-
-
 def _confirmed_links(meetings: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Run the inverted join among the sets of each ``meeting``."""
 
