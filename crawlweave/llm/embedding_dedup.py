@@ -32,7 +32,7 @@ from crawlweave.llm.cover_tree import (
     scale_of,
     unit,
 )
-from crawlweave.llm.workers import offsets_of, padded_matrix, ranges, ship_library
+from crawlweave.llm.workers import BLOCK_COMPONENTS, offsets_of, padded_matrix, ranges, ship_library
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import (
     materialize,
@@ -74,8 +74,9 @@ def embedding_duplicate_groups(
     ship_library(spark)
     result_path = scratch_path(spark, "groups")
     with scratch_scope(spark):
-        rows = materialize(_scaled(embeddings))
-        tree = _grow_upper_levels(rows.dropna(), cell_points)
+        rows, size = materialize_measured(_scaled(embeddings), width=F.max(F.array_size("vector")))
+        fitting = BLOCK_COMPONENTS // (size["width"] or 1) + 1
+        tree = _grow_upper_levels(rows.dropna(), min(cell_points, fitting))
         linked, undecided = _traverse_upper_levels(tree, reach_of(min_cosine))
         matches = materialize(
             _wholesale_matches(tree, linked).unionByName(_cell_matches(tree, undecided, min_cosine))

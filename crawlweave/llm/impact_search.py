@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlweave.llm.workers import offsets_of, padded_matrix, ship_library
+from crawlweave.llm.workers import BLOCK_COMPONENTS, offsets_of, padded_matrix, ship_library
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.ordering import top_per_group
@@ -53,8 +53,7 @@ def build_impact_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> Impa
     A row whose id, vector or any component is null takes no part. An id counts once, with the
     smallest of its vectors. Components beyond the end of a vector are zero.
     """
-    vectors, count = _one_vector_per_id(vectors)
-    shards = count // shard_rows + 1
+    vectors, shards = _one_vector_per_id(vectors, shard_rows)
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("vec_id")) - 1
     rows = materialize(vectors.withColumn("shard", _dealt(shards)).withColumn("slot", slot))
     step = f"pow(2, floor(log2(abs(double(value)))) + 1 - {_IMPACT_BITS})"
@@ -81,9 +80,9 @@ def search_top_k(
         raise ValueError("k must be at least 1.")
     spark = queries.sparkSession
     ship_library(spark)
-    queries, count = _one_vector_per_id(queries)
+    queries, blocks = _one_vector_per_id(queries, block_queries)
     cores = spark.sparkContext.defaultParallelism
-    blocks = max(count // block_queries + 1, math.ceil(cores / index.shards))
+    blocks = max(blocks, math.ceil(cores / index.shards))
 
     def to_tasks(rows: DataFrame, other_side: str, parts: int) -> DataFrame:
         copies = rows.withColumn(other_side, F.expr(f"explode(sequence(0, {parts - 1}))"))
@@ -109,15 +108,16 @@ def search_top_k(
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
-def _one_vector_per_id(vectors: DataFrame) -> tuple[DataFrame, int]:
+def _one_vector_per_id(vectors: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
+    """The usable rows, and into how many parts they must be dealt for each to fit a task."""
     usable = (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
         .where("vec_id IS NOT NULL AND NOT exists(vector, value -> value IS NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
-    stored, size = materialize_measured(usable, rows=F.count("*"))
-    return stored, size["rows"]
+    stored, size = materialize_measured(usable, rows=F.count("*"), values=F.sum(F.size("vector")))
+    return stored, max(size["rows"] // part_rows, (size["values"] or 0) // BLOCK_COMPONENTS) + 1
 
 
 def _dealt(parts: int) -> Column:

@@ -19,6 +19,8 @@ from crawlweave.plans.lineage import checkpoint_folder
 
 # How many bytes or list elements a worker takes on at once, unless one value is larger.
 SLICE_SIZE = 1 << 21
+# How many vector components a block that one task holds may have, whatever their dimension.
+BLOCK_COMPONENTS = 1 << 22
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
