@@ -37,6 +37,8 @@ _FURNITURE_WORDS = set(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits; eight already lie beyond the last code point.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -66,7 +68,7 @@ class Page(NamedTuple):
 def parse_page(html: str | None) -> Page:
     """Parse any text as HTML, and leave out the blocks that it declares to be furniture."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html or ""))
     builder.finish()
     root, *elements = builder.elements
 

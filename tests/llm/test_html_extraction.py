@@ -77,6 +77,7 @@ def test_matching_keeps_slots_when_a_look_alike_sibling_comes_and_goes():
         ("<p>a<span hidden>x</span>b<div style='display: none'><p>y</div></i></div>c", ["ab", "c"]),
         ("<p>a</p><![if old]><![weird]><p>b &", ["a", "b &"]),
         ("<p>1 < 2</p><p>cut<a href='x", ["1 < 2", "cut"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("<p>a<button><div>Buy</div></button>b</p>", ["ab"]),
         ("<pre><code>x <span class=comment># why</span></code></pre>", ["x # why"]),
     ],
