@@ -18,7 +18,7 @@ from crawlweave.files import Folder
 from crawlweave.plans.lineage import checkpoint_folder
 
 # How many bytes or list elements a worker takes on at once, unless one value is larger.
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
 # How many vector components a block that one task holds may have, whatever their dimension.
 BLOCK_COMPONENTS = 1 << 22
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -77,6 +77,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     run = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
     for start, count in zip(*np.unique(run, return_index=True, return_counts=True)[1:]):
         yield values.slice(start, count)
+    # A worker outlives its task, and Arrow would keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
