@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from crawlweave.llm.workers import column_function, offsets_of, ranges
 
@@ -27,6 +28,10 @@ _REMEMBERED_PIECES = 500_000
 _REMEMBERED_IDS = 8_000_000
 # Fewer pieces of one width do not repay the array operations, and are merged one by one.
 _PIECES_IN_STEP = 12
+# Every code point below U+0378 has long been assigned, and U+FFFF never will be.
+_MAYBE_UNASSIGNED = regex.compile(r"[^\x00-\u0377]")
+_NEVER_ASSIGNED = "\uffff"
+_DROP_ASSIGNED = normalizers.Replace(Regex(r"\P{Cn}+"), "")
 
 
 def encode_texts(documents: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -52,6 +57,21 @@ def decode_ids(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     return documents.withColumn("decoded", decode("token_ids"))
 
 
+def split_pieces(text: str, pattern: regex.Pattern) -> list[str]:
+    """The matches of ``pattern``, with letters and numbers as the tokenizer libraries know them.
+
+    ``regex`` follows new versions of Unicode sooner than they do. A character that is unassigned
+    for them is therefore matched as one that is unassigned for all.
+    """
+    if text.isascii() or not _MAYBE_UNASSIGNED.search(text):
+        return pattern.findall(text)
+    unassigned = _DROP_ASSIGNED.normalize_str("".join(set(text)))
+    if not unassigned:
+        return pattern.findall(text)
+    masked = text.translate(dict.fromkeys(map(ord, unassigned), _NEVER_ASSIGNED))
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
 class Vocabulary:
     """The tokens of a rank file. A token's rank is also its id."""
 
@@ -200,7 +220,7 @@ class _Encoder:
             self._numbers = defaultdict(count().__next__)
             self._ids, self._lengths = np.empty(0, np.int32), np.empty(0, np.int64)
         numbered = [
-            list(map(self._numbers.__getitem__, self._pattern.findall(text or "")))
+            list(map(self._numbers.__getitem__, split_pieces(text or "", self._pattern)))
             for text in texts.to_pylist()
         ]
         newest = islice(reversed(self._numbers), len(self._numbers) - len(self._lengths))

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,15 @@ def test_odd_and_very_long_texts_match_the_library_and_come_back(spark, ranks, l
     assert result["decoded"] == [(text or "").encode() for text in texts]
 
 
+def test_characters_of_a_later_unicode_are_split_as_the_library_does(spark, ranks, library):
+    known = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    # The contraction is one piece after a letter or number, and falls apart after anything else.
+    texts = ["'s".join(known[start : start + 500]) + "'s" for start in range(0, len(known), 500)]
+    encoded = encode_texts(frame(spark, [(text,) for text in texts], "text string"), ranks)
+    rows = encoded.toArrow().to_pylist()
+    assert sum(row["token_ids"] != library.encode_ordinary(row["text"]) for row in rows) == 0
+
+
 def test_unknown_ids_decode_to_the_replacement_character(ranks):
     vocabulary = load_vocabulary(ranks.value)
     letter = vocabulary.ranks[b"a"]
