@@ -38,6 +38,10 @@ class SearchIndex:
     places: DataFrame | None = None
     sorted_by_term: bool = False
 
+    def total_length(self, field: str) -> int:
+        """The field's number of tokens in all pages together."""
+        return round(self.mean_lengths[field] * self.page_count)
+
     def term_statistics(self) -> DataFrame:
         """``terms`` with their ``idf`` and their field's mean length, ``avgdl``."""
         lengths = ", ".join(f"'{field}', {mean}D" for field, mean in self.mean_lengths.items())
@@ -146,17 +150,26 @@ def count_terms(postings: DataFrame) -> DataFrame:
     )
 
 
-def adjust_terms(terms: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The ``terms`` table after some postings are added and removed."""
-    changes = [
+def term_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """By how much ``df`` and ``occurrences`` move when some postings are added and removed."""
+    signed = [
         postings.selectExpr("field", "term", f"{sign}1L AS df", f"{sign}tf AS occurrences")
         for sign, postings in (("+", added), ("-", removed))
     ]
+    return _summed_per_term(signed).where("df != 0 OR occurrences != 0")
+
+
+def adjust_terms(terms: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``terms`` table after any number of ``term_changes``. Only changed terms are grouped."""
+    touched, untouched = (terms.join(changes, ["field", "term"], how) for how in ("semi", "anti"))
+    return untouched.unionByName(_summed_per_term([touched, changes]).where("df > 0"))
+
+
+def _summed_per_term(counts: list[DataFrame]) -> DataFrame:
     return (
-        union_all([terms, *changes])
+        union_all(counts)
         .groupBy("field", "term")
         .agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
-        .where("df > 0")
     )
 
 

@@ -1,8 +1,8 @@
 """Keeping a search index among the tables of a snapshot.
 
-An update appends the postings of the changed pages and marks their earlier ones as retired, so it
-reads and writes postings in proportion to the change. Retired ones are dropped once many have
-gathered.
+An update appends the postings of the changed pages, marks their earlier ones as retired, and notes
+how the counts of their terms move. So it reads and writes in proportion to the change. Once many
+pages are retired, their postings are dropped and the notes are folded into the dictionary.
 """
 
 from collections.abc import Callable
@@ -19,12 +19,14 @@ from crawlweave.operators.search.index import (
     page_places,
     page_postings,
     per_field_sums,
+    term_changes,
 )
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.lineage import measured
 from crawlweave.sources.snapshots import Draft, Snapshot
 
 POSTINGS, PLACES, TERMS, RETIRED = "index_postings", "index_places", "index_terms", "index_retired"
+TERM_CHANGES = "index_term_changes"
 # The property that counts the updates since the index was built.
 _GENERATION = "index_generation"
 # The postings are rewritten when the retired pages outnumber this share of the live ones.
@@ -39,7 +41,7 @@ def read_index(snapshot: Snapshot) -> SearchIndex:
     """The index that was published with ``snapshot``."""
     return SearchIndex(
         _live_rows(snapshot, POSTINGS),
-        snapshot.read(TERMS),
+        _current_terms(snapshot),
         **snapshot.properties["index"],
         places=_live_rows(snapshot, PLACES) if PLACES in snapshot.tables else None,
         sorted_by_term=True,
@@ -53,7 +55,10 @@ def write_index(draft: Draft, pages: DataFrame, places: bool = False) -> None:
     if places or PLACES in draft.tables:
         draft.replace(PLACES, _for_storage(page_places(pages), draft))
     draft.drop(RETIRED)
-    _write_statistics(draft, count_terms(postings), pages.count)
+    draft.drop(TERM_CHANGES)
+    write = partial(draft.replace, TERMS)
+    page_count, lengths = _write_counts(write, count_terms(postings), pages.count)
+    draft.properties["index"] = index_totals(page_count, lengths)
 
 
 def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: DataFrame) -> None:
@@ -75,17 +80,28 @@ def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: Dat
     if PLACES in draft.tables:
         fresh[PLACES] = _for_storage(page_places(new), draft)
     added, *_ = run_together(draft.base.spark, [partial(draft.append, *t) for t in fresh.items()])
-    _write_statistics(
-        draft,
-        adjust_terms(index.terms, added, page_postings(old)),
+    page_count, growth = _write_counts(
+        partial(draft.append, TERM_CHANGES),
+        term_changes(added, page_postings(old)),
         lambda: index.page_count + after.count() - before.count(),
     )
+    lengths = {field: index.total_length(field) + (more or 0) for field, more in growth.items()}
+    draft.properties["index"] = index_totals(page_count, lengths)
 
     updated = draft.preview()
-    if updated.read(RETIRED).count() > MAX_RETIRED_SHARE * read_index(updated).page_count:
+    if updated.read(RETIRED).count() > MAX_RETIRED_SHARE * page_count:
         for name in fresh.keys() - {RETIRED}:
             draft.replace(name, _for_storage(_live_rows(updated, name), draft))
+        draft.replace(TERMS, _current_terms(updated))
         draft.drop(RETIRED)
+        draft.drop(TERM_CHANGES)
+
+
+def _current_terms(snapshot: Snapshot) -> DataFrame:
+    terms = snapshot.read(TERMS)
+    if TERM_CHANGES in snapshot.tables:
+        terms = adjust_terms(terms, snapshot.read(TERM_CHANGES))
+    return terms
 
 
 def _live_rows(snapshot: Snapshot, name: str) -> DataFrame:
@@ -105,7 +121,10 @@ def _for_storage(postings: DataFrame, draft: Draft) -> DataFrame:
     return _with_generation(postings, draft).sortWithinPartitions("term")
 
 
-def _write_statistics(draft: Draft, terms: DataFrame, count_pages: Callable[[], int]) -> None:
-    terms, lengths = measured(terms, **per_field_sums("occurrences"))
-    _, count = run_together(draft.base.spark, [lambda: draft.replace(TERMS, terms), count_pages])
-    draft.properties["index"] = index_totals(count, lengths.get)
+def _write_counts(
+    write: Callable[[DataFrame], DataFrame], counts: DataFrame, count_pages: Callable[[], int]
+) -> tuple[int, dict[str, int | None]]:
+    """Write counts per term. Returns the number of pages, and the occurrences of each field."""
+    counts, lengths = measured(counts, **per_field_sums("occurrences"))
+    _, page_count = run_together(counts.sparkSession, [lambda: write(counts), count_pages])
+    return page_count, lengths.get

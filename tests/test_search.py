@@ -20,12 +20,13 @@ from crawlweave.operators.search.searches import (
 )
 from crawlweave.queries import search
 from crawlweave.schemas import TEXT_FIELDS
+from crawlweave.sources.index_tables import TERMS
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import DataFolder
 from tests.brute_force import search as brute_force
 from tests.comparison import assert_same_rows, plan_of
 from tests.datasets import Dataset
-from tests.stores import store_of, stored_tables
+from tests.stores import assert_index_is_current, store_of, stored_tables
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +142,23 @@ def test_every_kind_of_search_is_answered_by_an_updated_index_alone(spark, awkwa
     assert_same_rows(signed, [row[:2] for row in brute_force.search_required_terms(tables)])
 
 
+def test_the_dictionary_is_exact_after_each_update_but_seldom_rewritten(spark, tmp_path_factory):
+    dataset = Dataset.write(
+        tmp_path_factory.mktemp("crawl"),
+        crawl_urls=[{"id": n, "url": f"page {n}"} for n in range(7)],
+        crawl_pages=[{"url_id": n, "content": f"the w{n}"} for n in range(7)],
+    )
+    store = store_of(spark, dataset, tmp_path_factory.mktemp("store")).rebuild_index()
+    first_page, rewritten = spark.range(1).toDF("url_id"), []
+    for text in ("the the new", "the the new", "w0 w1", "", "new"):
+        content = F.when(F.col("url_id") == 0, text).otherwise(F.col("content"))
+        state = store.state.replace(pages=store.state.pages.withColumn("content", content))
+        before, store = store, store.publish(state, changed_pages=first_page)
+        assert_index_is_current(store)
+        rewritten.append(before.snapshot.tables[TERMS] != store.snapshot.tables[TERMS])
+    assert rewritten == [False, False, False, True, False]
+
+
 def test_very_long_searched_words_are_corrected_like_any_other(spark, tmp_path):
     word = "ab" * 2000
     texts = ["x" * 300_000, word[:1234] + word[1235:]]

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crawlweave.sources.index_tables import POSTINGS
+from crawlweave.sources.index_tables import POSTINGS, TERMS
 from crawlweave.sources.snapshots import Snapshot
 from crawlweave.sources.store import Store
 from crawlweave.sources.tables import SCHEMAS, DataFolder, read_feed
@@ -145,12 +145,13 @@ def test_a_small_delivery_rewrites_single_folders_and_reads_no_old_postings(
     address = plain.address(min(plain.pages.keys() - linked))
     store = store_of(spark, dataset, tmp_path).rebuild_index()
     before = service.merge_delivery(store.snapshot, one_record(spark, 1, address)).snapshot
-    # The postings are made unreadable on purpose for the length of the second delivery.
-    postings = {file: file.read_bytes() for file in (tmp_path / POSTINGS).rglob("*.parquet")}
-    for file, content in postings.items():
+    # The postings and the dictionary are made unreadable on purpose during the second delivery.
+    files = (file for table in (POSTINGS, TERMS) for file in (tmp_path / table).rglob("*.parquet"))
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
         file.write_bytes(bytes(len(content)))
     after = service.merge_delivery(before, one_record(spark, 2, address))
-    for file, content in postings.items():
+    for file, content in contents.items():
         file.write_bytes(content)
 
     for table in ("urls", "links", "redirects", "pages"):
