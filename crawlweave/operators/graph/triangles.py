@@ -34,17 +34,26 @@ def _count_triangles(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 
     Every pair is pointed at its better connected end. A node then has at most the square root of
     twice the number of pairs ahead of it, and the biggest hub has none. Each triangle shows exactly
-    once, as a node that lies ahead of both ends of a pair.
+    once, as a node that lies ahead of both ends of a pair. So a pair carries along only those of
+    its low end's neighbors that come after its high end.
     """
     for end in ("a", "b"):
         pairs = lookup(pairs, degrees.selectExpr(f"id AS {end}", f"neighbors AS {end}_degree"), end)
     uphill = materialize(
         pairs.selectExpr(
-            "IF(a_degree <= b_degree, a, b) AS low", "IF(a_degree <= b_degree, b, a) AS high"
+            "IF(a_degree <= b_degree, a, b) AS low",
+            "IF(a_degree <= b_degree, b, a) AS high",
+            "greatest(a_degree, b_degree) AS degree",
         )
     )
-    ahead = uphill.groupBy("low").agg(F.collect_list("high").alias("ahead"))
-    from_low = ahead.where("size(ahead) > 1").selectExpr("low", "ahead", "explode(ahead) AS high")
+    ahead = uphill.groupBy("low").agg(
+        F.expr("sort_array(collect_list((degree, high))).high AS ahead")
+    )
+    from_low = (
+        ahead.selectExpr("low", "ahead", "posexplode(ahead) AS (place, high)")
+        .where("place + 1 < size(ahead)")
+        .selectExpr("low", "high", "slice(ahead, place + 2, size(ahead)) AS ahead")
+    )
     closed = (
         lookup(from_low, ahead.selectExpr("low AS high", "ahead AS beyond"), "high")
         .selectExpr("low", "high", "explode(array_intersect(ahead, beyond)) AS third")
