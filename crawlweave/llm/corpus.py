@@ -1,11 +1,13 @@
 """A corpus folder, and the settings that the ready-made queries and the pipeline share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlweave.llm.mixing import Recipe
 from crawlweave.llm.pii.detection import PiiModel, train_pii_model
 from crawlweave.llm.pii.examples import planted_examples
 from crawlweave.llm.toxicity import ToxicityModel, train_toxicity
+from crawlweave.plans.frames import spread
 from crawlweave.session import configure
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -26,12 +28,23 @@ MIXTURE = Recipe(
     domains={f"src{number}": "news" if number < 17 else "books" for number in range(11, 20)},
     max_epochs=2,
 )
+# A Parquet file of this size is worth several tasks, but is usually one row group and gets one.
+_UNSPLIT_FILE_BYTES = range(2 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A table that takes much work per row. It is spread by ``key`` if most cores would idle."""
+    table = read_table(spark, data_dir, name)
+    if not 0 < len(table.inputFiles()) <= spark.sparkContext.defaultParallelism // 2:
+        return table
+    (largest,) = table.select(F.max(table.metadataColumn("_metadata").file_size)).first()
+    return spread(table, key) if (largest or 0) in _UNSPLIT_FILE_BYTES else table
+
+
 def corpus_toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """The model learned from those of the folder's ``labels`` that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")

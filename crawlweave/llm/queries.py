@@ -15,6 +15,7 @@ from crawlweave.llm.corpus import (
     corpus_pii_model,
     corpus_toxicity_model,
     read_table,
+    read_texts,
 )
 from crawlweave.llm.embedding_dedup import FINITE, embedding_duplicate_groups
 from crawlweave.llm.html_extraction import extract_main_text
@@ -47,7 +48,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score``, and whether its label was ``held_out`` of training."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir, "documents", "doc_id")
     return score_toxicity(documents, corpus_toxicity_model(documents, data_dir)).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
     )
@@ -55,15 +56,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share at least 85% of their three-word shingles."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir, "documents", "doc_id")
     return near_duplicate_groups(documents, Similarity(3, 85)).drop("text_hash")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     ranks = broadcast_vocabulary(spark, BPE_RANKS)
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_ids(encoded, ranks).selectExpr(
+    documents = read_texts(spark, data_dir, "documents", "doc_id").select("doc_id", "text")
+    return decode_ids(encode_texts(documents, ranks), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
@@ -78,7 +79,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base ones."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_texts(spark, data_dir, "documents", "doc_id").select("doc_id", "text")
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return (
         find_pii(documents, corpus_pii_model(documents))
@@ -103,7 +104,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 2,048 tokens."""
-    documents = read_table(spark, data_dir, "documents").selectExpr(
+    documents = read_texts(spark, data_dir, "documents", "doc_id").selectExpr(
         "doc_id", "text", "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
     )
     tokenizer = broadcast_vocabulary(spark, "word_bpe_49k.json")
@@ -133,5 +134,5 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(read_texts(spark, data_dir, "pages", "page_id"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
