@@ -14,7 +14,7 @@ from crawlweave.llm.corpus import (
     TOXIC_SCORE,
     corpus_pii_model,
     corpus_toxicity_model,
-    read_texts,
+    read_table,
 )
 from crawlweave.llm.minhash import drop_near_duplicates
 from crawlweave.llm.mixing import mix_sources
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each result by way of a Parquet table."""
-    docs = read_texts(spark, sf_dir, "documents", "doc_id")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
