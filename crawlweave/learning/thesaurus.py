@@ -14,7 +14,7 @@ from crawlweave.operators.search.index import field_tokens
 from crawlweave.operators.search.scoring import SCORE_DECIMALS
 from crawlweave.plans.lineage import materialize, materialize_measured, write_table
 from crawlweave.plans.ordering import top_per_group
-from crawlweave.plans.skew import lookup
+from crawlweave.plans.skew import lookup, pair_up
 
 
 def learn_vectors(
@@ -54,8 +54,9 @@ def related_terms(
     """For each distinct ``term`` with a vector, ``k`` near neighbors by cosine ``similarity``.
 
     In each of ``tables``, random hyperplanes hash all vectors into buckets of about
-    ``bucket_terms``, and a term is compared with those that share a bucket with it. So the work is
-    linear in the number of terms, and a neighbor is found the more surely the closer it is.
+    ``bucket_terms``, and a term is compared with all that share a bucket with it, so a neighbor is
+    found the more surely the closer it is. Terms that no hyperplane separates make a larger bucket,
+    whose pairs of a searched term and a candidate are spread over many tasks.
     """
     count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     bits = max(math.ceil(math.log2(max(count, 1) / bucket_terms)), 0)
@@ -66,16 +67,11 @@ def related_terms(
             "term", "vector", f"xxhash64(table, {sides}) AS bucket"
         )
     )
-    # Terms that no hyperplane separates are all alike, so any part of them has good neighbors.
-    parts = hashed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {16 * bucket_terms}) AS parts"))
-    hashed = lookup(hashed, parts, "bucket").selectExpr(
-        "term", "vector", "xxhash64(bucket, pmod(xxhash64(term, bucket), parts)) AS bucket"
-    )
+    searched = lookup(hashed, terms.select("term"), "term", "semi")
     similarity = f"round({_dot('vector', 'related', dimensions)}, {SCORE_DECIMALS}) AS similarity"
     order = [F.desc("similarity"), "related_term"]
     scored = (
-        lookup(hashed, terms.select("term"), "term", "semi")
-        .join(hashed.toDF("related_term", "related", "bucket"), "bucket")
+        pair_up(searched, hashed.toDF("related_term", "related", "bucket"), "bucket")
         .where("term != related_term")
         .selectExpr("bucket", "term", "related_term", similarity)
     )

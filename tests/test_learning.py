@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from crawlweave.learning import forecasts, topics
+from crawlweave.learning import forecasts, thesaurus, topics
 from crawlweave.learning.risk import RiskModel
 from crawlweave.learning.search_ranking import SearchRanker
 from crawlweave.queries import models
@@ -236,3 +236,14 @@ def test_related_terms_are_near_neighbors_by_the_full_cosine_of_their_vectors(
         assert row.similarity == pytest.approx(vectors[row.term] @ vectors[row.related_term])
     among_best = sum(row.similarity >= fifth_best[row.term] - 1e-8 for row in rows)
     assert among_best >= 0.9 * 5 * len(fifth_best)
+
+
+def test_a_dense_group_of_terms_keeps_its_nearest_neighbors(spark):
+    matrix = 1 + np.random.default_rng(2).normal(scale=0.01, size=(16_000, 8))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(str(number), vector) for number, vector in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "term string, vector array<double>")
+    related = thesaurus.related_terms(vectors, vectors.where("int(term) < 12")).collect()
+    found = {(int(row.term), int(row.related_term)) for row in related}
+    best = {(term, near) for term in range(12) for near in np.argsort(-matrix @ matrix[term])[1:6]}
+    assert len(found & best) == len(related) == 60
