@@ -7,10 +7,12 @@
 4. Menus and adverts can vary too. They go if the markup declares them, or if they lie outside the
    slot in which the host's varying text is concentrated.
 
-A host's pages never meet in one task, and its wrapper and template are of bounded size.
+A host's pages never meet in one task. Its wrapper is of bounded size, and its template and regions
+are tables that the pages are joined to, so a host may have any number of layouts.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from crawlweave.functions.addresses import host_of
-from crawlweave.llm.page_trees import FLOW, parse_page
+from crawlweave.functions.arrays import let, running
+from crawlweave.llm.page_trees import FLOW, Element, Page, parse_page
 from crawlweave.llm.tree_matching import Slot, assign_slots, fingerprint, induce_wrapper
 from crawlweave.llm.workers import ship_library, slices
 from crawlweave.plans.lineage import materialize
@@ -32,14 +35,18 @@ WRAPPER_PAGES = 6
 # A text is constant if this share of the stories that have its slot hold it there, and at least
 # two do, or four within an element that calls itself the article.
 CONSTANT_SHARE = 0.8
-# What fewer of a host's stories show is no part of its template. This bounds the template's size.
-LAYOUT_SHARE = 0.02
 
 _BLOCK = pa.struct(
-    {"text": pa.string(), "print": pa.int64(), "chars": pa.int64(), "headline": pa.bool_()}
-    | {"slot": pa.int64(), "containers": pa.list_(pa.int64())}
+    {"text": pa.string(), "print": pa.int64(), "chars": pa.int32(), "headline": pa.bool_()}
+    | {"slot": pa.int64()}
+)
+_CONTAINER = pa.struct(
+    {"slot": pa.int64(), "depth": pa.int32(), "first": pa.int32(), "last": pa.int32()}
+)
+_ALIGNED = pa.schema(
+    {"story": pa.int64(), "marked": pa.bool_()}
+    | {"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAINER)}
 )
-_ALIGNED = pa.schema({"story": pa.int64(), "marked": pa.bool_(), "blocks": pa.list_(_BLOCK)})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -55,20 +62,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     own_site = F.concat(F.lit("/"), F.xxhash64("html").cast("string"))
     host = F.coalesce(host_of("url"), own_site).alias("host")
     pages = pages.select("page_id", "url", host, "html")
-    aligned = materialize(_align(lookup(pages, materialize(_wrappers(pages)), "host")))
-    stories = materialize(aligned.groupBy("host").agg(F.count_distinct("story").alias("stories")))
-
-    not_template = "filter(blocks, block -> array_contains(template, block.print) IS NOT TRUE)"
-    varying = lookup(aligned, materialize(_templates(aligned, stories)), "host", "left")
-    varying = varying.withColumn("blocks", F.expr(not_template))
-    region = "get(array_intersect(regions, array_distinct(flatten(blocks.containers))), 0)"
-    in_region = """filter(blocks, block ->
-        marked OR region IS NULL OR block.headline OR array_contains(block.containers, region))"""
-    return lookup(varying, materialize(_regions(varying, stories)), "host", "left").selectExpr(
-        "page_id",
-        "url",
-        f"array_join(transform(array({region}), region -> {in_region})[0].text, '\\n') AS text",
-    )
+    aligned = _align(lookup(pages, materialize(_wrappers(pages)), "host"))
+    # Page ids may repeat or be null. These numbers are stored before any use, so they stay put.
+    aligned = materialize(aligned.withColumn("row_id", F.monotonically_increasing_id()))
+    templates = materialize(_template_places(aligned))
+    regions = materialize(_page_regions(materialize(_container_shares(aligned, templates))))
+
+    places = "transform(blocks, (block, place) -> place)"
+    in_region = f"""array_union(
+        filter({places}, place -> blocks[place].headline),
+        flatten(transform(filter(containers, c -> c.slot = region),
+            c -> sequence(c.first, c.last))))"""
+    kept = f"array_except(if(region IS NULL, {places}, {in_region}), coalesce(template, array()))"
+    text = f"array_join(transform(sort_array({kept}), place -> blocks[place].text), '\\n') AS text"
+    judged = aligned.join(templates, "row_id", "left").join(regions, "row_id", "left")
+    return judged.selectExpr("page_id", "url", text)
 
 
 def _wrappers(pages: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def _wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _align(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` and ``wrapper`` by the page's ``blocks``, ``marked`` and its ``story``."""
+    """Replace ``html`` and ``wrapper`` by ``blocks``, ``containers``, ``marked`` and ``story``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(256)(lambda wrapper: Slot.from_lists(json.loads(wrapper)))
@@ -104,10 +112,6 @@ def _aligned_page(html: str | None, wrapper: Slot) -> dict:
     """A story is known by its article's headline, and else by its longest block as well."""
     page = parse_page(html)
     slots = assign_slots(wrapper, page.root)
-    containers = {None: []}
-    for element, slot in slots.items():
-        is_container = element.tag not in FLOW and bool(element.children)
-        containers[element] = containers[element.parent] + [slot] * is_container
     blocks = [
         {
             "text": text,
@@ -115,18 +119,46 @@ def _aligned_page(html: str | None, wrapper: Slot) -> dict:
             "chars": len(text),
             "headline": element.tag == "h1",
             "slot": slots[element],
-            "containers": [] if page.marked else containers[element],
         }
         for element, text in page.blocks
     ]
     telling = [block["text"] for block in blocks if block["headline"]]
     if not (page.marked and telling):
         telling.append(max((text for _, text in page.blocks), key=len, default=""))
-    return {"story": fingerprint("\n".join(telling)), "marked": page.marked, "blocks": blocks}
+    return {
+        "story": fingerprint("\n".join(telling)),
+        "marked": page.marked,
+        "blocks": blocks,
+        "containers": [] if page.marked else _containers(page, slots),
+    }
 
 
-def _templates(aligned: DataFrame, stories: DataFrame) -> DataFrame:
-    """Per host the ``template``: the prints of the texts that are constant in their slots."""
+def _containers(page: Page, slots: dict[Element, int]) -> list[dict]:
+    """The elements that group blocks, each with the places of its ``first`` and ``last`` block.
+
+    Look-alike siblings that the wrapper lacks share a slot; here their order tells them apart.
+    """
+    first, last = {}, {}
+    for place, (element, _) in enumerate(page.blocks):
+        first.setdefault(element, place)
+        last[element] = place
+    for element in reversed(slots):
+        if element in first:
+            first[element.parent] = min(first.get(element.parent, len(page.blocks)), first[element])
+            last[element.parent] = max(last.get(element.parent, 0), last[element])
+    own, alike = {None: 0}, Counter()
+    for element, slot in slots.items():
+        alike[element.parent, slot] += element.tag not in FLOW
+        own[element] = fingerprint(f"{own[element.parent]}/{slot}/{alike[element.parent, slot]}")
+    return [
+        dict(slot=own[element], depth=element.depth, first=first[element], last=last[element])
+        for element in slots
+        if element in first and element.tag not in FLOW and element.children
+    ]
+
+
+def _templates(aligned: DataFrame) -> DataFrame:
+    """The ``host`` and ``print`` of the texts that are constant in their slots."""
     cells = aligned.selectExpr(
         "host", "story", "marked", "inline(arrays_zip(blocks.slot, blocks.print)) AS (slot, print)"
     )
@@ -137,40 +169,75 @@ def _templates(aligned: DataFrame, stories: DataFrame) -> DataFrame:
         .where("with_text >= if(marked, 4, 2)")
     )
     return (
-        lookup(lookup(repeated, per_slot, ["host", "slot"]), stories, "host")
-        .where(f"with_text >= greatest({CONSTANT_SHARE} * with_slot, {LAYOUT_SHARE} * stories)")
-        .groupBy("host")
-        .agg(F.collect_set("print").alias("template"))
+        lookup(repeated, per_slot, ["host", "slot"])
+        .where(f"with_text >= {CONSTANT_SHARE} * with_slot")
+        .select("host", "print")
+    )
+
+
+def _template_places(aligned: DataFrame) -> DataFrame:
+    """Per ``row_id`` that has any, the places of the blocks that are ``template``."""
+    blocks = aligned.selectExpr("row_id", "host", "posexplode(blocks.print) AS (place, print)")
+    constant = lookup(blocks, materialize(_templates(aligned)), ["host", "print"], "semi")
+    return constant.groupBy("row_id").agg(F.collect_list("place").alias("template"))
+
+
+def _container_shares(aligned: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each container's ``share`` of an unmarked page's varying text, and if it has a ``headline``.
+
+    Pages with the same varying text agree in ``page`` and in their containers' ``start``.
+    """
+
+    def varying(values: str) -> str:
+        return f"transform({values}, (x, place) -> if(array_contains(template, place), 0, int(x)))"
+
+    def within(sums: str) -> str:
+        return f"({sums}[c.last + 1] - {sums}[c.first])"
+
+    shares = let(
+        f"""transform(containers, c -> named_struct(
+            'slot', c.slot, 'depth', c.depth, 'start', chars_before[c.first],
+            'share', try_divide({within("chars_before")}, element_at(chars_before, -1)),
+            'headline', int({within("headlines_before")} > 0)))""",
+        lengths=varying("chars"),
+        headlines=varying("headline"),
+        chars_before=f"concat(array(0), {running('lengths')})",
+        headlines_before=f"concat(array(0), {running('headlines')})",
+    )
+    page = "xxhash64(filter(print, (x, place) -> array_contains(template, place) IS NOT TRUE))"
+    without_text = ("blocks.print", "blocks.chars", "blocks.headline")
+    return (
+        aligned.where("NOT marked AND size(containers) > 0")
+        .select("row_id", "host", "story", "containers", *without_text)
+        .join(templates, "row_id", "left")
+        .withColumn("page", F.expr(page))
+        .selectExpr("row_id", "host", "story", "page", f"inline_outer({shares})")
+        .where("share > 0")
     )
 
 
-def _regions(varying: DataFrame, stories: DataFrame) -> DataFrame:
-    """Per host the ``regions``, innermost first: the slots that hold an unmarked page's story.
+def _regions(shares: DataFrame) -> DataFrame:
+    """The ``host``, ``slot`` and mean ``share`` of the containers that hold a page's story.
 
     On average such a slot has three quarters of the varying text, or 40% and the headline.
     """
-    shares = (
-        varying.where("NOT marked")
-        .withColumn("page", F.xxhash64("blocks.print"))
-        .withColumn("total", F.expr("aggregate(blocks.chars, 0L, (sum, chars) -> sum + chars)"))
-        .selectExpr("host", "story", "page", "total", "posexplode(blocks) AS (place, block)")
-        .selectExpr(
-            *("host", "story", "page", "place", "block.headline", "block.chars / total AS share"),
-            "posexplode(block.containers) AS (depth, slot)",
-        )
+    return (
+        shares.drop("row_id")
         .distinct()
-        .groupBy("host", "depth", "slot", "story", "page")
-        .agg(F.sum("share").alias("share"), F.max("headline").cast("int").alias("headline"))
-        .groupBy("host", "depth", "slot")
+        .groupBy("host", "slot", "story", "page")
+        .agg(F.sum("share").alias("share"), F.max("headline").alias("headline"))
+        .groupBy("host", "slot")
         .agg(
             F.avg("share").alias("share"),
             F.avg("headline").alias("headline"),
             F.count_distinct("story").alias("seen"),
         )
+        .where("seen >= 2 AND (share > 0.75 OR share > 0.4 AND headline > 0.5)")
+        .select("host", "slot", "share")
     )
-    return (
-        lookup(shares.where("share > 0.75 OR share > 0.4 AND headline > 0.5"), stories, "host")
-        .where(f"seen >= greatest(2, {LAYOUT_SHARE} * stories)")
-        .groupBy("host")
-        .agg(F.expr("sort_array(collect_list((depth, share, slot)), false).slot AS regions"))
-    )
+
+
+def _page_regions(shares: DataFrame) -> DataFrame:
+    """Per ``row_id`` that has any, the slot of its innermost ``region``."""
+    held = lookup(shares.drop("share"), materialize(_regions(shares)), ["host", "slot"])
+    return held.groupBy("row_id").agg(F.expr("max((depth, share, slot)).slot AS region"))

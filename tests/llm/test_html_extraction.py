@@ -45,6 +45,20 @@ def test_templates_are_learned_per_host_and_copies_of_a_story_survive(spark):
     assert {row.page_id: row.text for row in texts.collect()} == expected
 
 
+def test_a_rare_layout_on_a_large_host_is_cleaned(spark):
+    rng, rows, expected = random.Random(3), [], {}
+    common = "<article><h1>{headline}</h1>{story}</article>"
+    for host, rare in LAYOUTS.items():
+        for layout in [rare] * 12 + [common] * 2000:
+            blocks = [prose(rng, 5), *(prose(rng, 30) for _ in range(rng.randint(1, 4)))]
+            paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
+            page = layout.format(headline=blocks[0], story=paragraphs, other=prose(rng, 8))
+            expected[len(rows)] = "\n".join(blocks)
+            rows.append((len(rows), f"https://{host}.example/{len(rows)}", page))
+    texts = dict(extract_main_text(frame(spark, rows, PAGES)).drop("url").collect())
+    assert sum(texts[page_id] != text for page_id, text in expected.items()) == 0
+
+
 def test_a_story_of_many_plain_divisions_is_kept_whole(spark):
     rng = random.Random(2)
     stories = [[prose(rng, 20) for _ in range(400)] for _ in range(3)]
