@@ -6,9 +6,6 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements nested more deeply than this count as part of their ancestor.
-MAX_DEPTH = 64
-
 # HTML's elements by role: without content, never shown as text, running text, and other blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
@@ -178,8 +175,6 @@ class _TreeBuilder(HTMLParser):
 
     def _add_element(self, tag: str, style: str, names: frozenset[str]) -> Element:
         parent = self._open[-1].block
-        if parent.depth == MAX_DEPTH:
-            return parent
         self.elements.append(Element(tag, f"{tag}.{style[:40]}", parent, names, parent.depth + 1))
         parent.children.append(self.elements[-1])
         return self.elements[-1]

@@ -5,6 +5,7 @@ nodes match if their labels are equal, and their children are aligned in order s
 descendants match. A wrapper grows by partial tree alignment (Zhai and Liu, 2005).
 """
 
+from collections import deque
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from crawlweave.llm.page_trees import FLOW, Element
 # These bound a wrapper, and so the matching. Elements that it lacks get their slot by their label.
 MAX_WRAPPER_NODES = 500
 MAX_WRAPPER_CHILDREN = 48
+MAX_WRAPPER_DEPTH = 64
 
 
 class Slot(NamedTuple):
@@ -78,7 +80,7 @@ def induce_wrapper(roots: Iterable[Element]) -> Slot:
             partner, below = matching.children.get(child, (None, Matching(0, {})))
             if partner is None:
                 full = nodes >= MAX_WRAPPER_NODES or len(slot.children) >= MAX_WRAPPER_CHILDREN
-                if full or _repeated(slot, child):
+                if full or child.depth > MAX_WRAPPER_DEPTH or _repeated(slot, child):
                     continue
                 partner, nodes = Slot(nodes, child.label, fingerprint(child.text), []), nodes + 1
                 slot.children.insert(place, partner)
@@ -91,10 +93,13 @@ def induce_wrapper(roots: Iterable[Element]) -> Slot:
 
 
 def assign_slots(wrapper: Slot, root: Element) -> dict[Element, int]:
-    """The number of every element's slot. Elements that correspond across pages get the same."""
-    numbers = {}
+    """The number of every element's slot. Elements that correspond across pages get the same.
 
-    def assign(slot: Slot, element: Element, matching: Matching) -> None:
+    Parents come before their children, and siblings in page order.
+    """
+    numbers, pending = {}, deque([(wrapper, root, match_trees(wrapper, root))])
+    while pending:
+        slot, element, matching = pending.popleft()
         numbers[element] = slot.number
         for child in element.children:
             if child in matching.children:
@@ -103,9 +108,7 @@ def assign_slots(wrapper: Slot, root: Element) -> dict[Element, int]:
                 unlisted = fingerprint(f"{slot.number}/{child.label}")
                 partner = _repeated(slot, child) or Slot(unlisted, child.label, 0, [])
                 below = match_trees(partner, child)
-            assign(partner, child, below)
-
-    assign(wrapper, root, match_trees(wrapper, root))
+            pending.append((partner, child, below))
     return numbers
 
 

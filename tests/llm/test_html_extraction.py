@@ -122,6 +122,29 @@ def test_odd_rows_have_defined_results(spark):
     assert Counter(extract_main_text(pages).collect()) == Counter((*c[:2], c[3]) for c in cases)
 
 
+@pytest.mark.parametrize("depth", [100, 5000])
+def test_markup_is_recognised_at_any_depth(depth):
+    unclosed, furniture = "<div>" * depth, "<nav>a</nav><p class=comments>b</p><footer>c</footer>"
+    plain = parse_page(f"{unclosed}<p>Story</p>{furniture}")
+    marked = parse_page(f"{unclosed}Teaser<article><p>Story</p></article>{furniture}")
+    assert [text for page in (plain, marked) for _, text in page.blocks] == ["Story", "Story"]
+    assert marked.marked and not plain.marked
+
+
+def test_templates_and_regions_are_learned_at_any_depth(spark):
+    rng, rows, expected = random.Random(4), [], {}
+    for host, layout in LAYOUTS.items():
+        for _ in range(6):
+            headline, story = prose(rng, 5), prose(rng, 60)
+            page = layout.format(headline=headline, story=f"<p>{story}</p>", other=prose(rng, 8))
+            expected[len(rows)] = f"{headline}\n{story}"
+            rows.append((len(rows), f"https://{host}.example/", "<div>" * 100 + page))
+    lines = [f"line {number}" for number in range(20_000)]
+    expected[len(rows)] = "\n".join(lines)
+    rows.append((len(rows), "https://stairs.example/", "<div>".join(lines)))
+    assert dict(extract_main_text(frame(spark, rows, PAGES)).drop("url").collect()) == expected
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).collect() == []
 
