@@ -83,6 +83,7 @@ GENERATORS = [
         r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9]|AKIA)(?=[0-9_+-]*+[A-Za-z])[\w+-]{12,}+",
         r"token|secret|key|apikey|password|passwd|passwort|bearer",
         _shaped(r"(?:gh[pousr]_|sk[-_]|xox[abp]-|AKIA)[\w-]{16,}"),
+        "{has_digit} OR contains({text}, 'AKIA')",
     ),
 ]
 
