@@ -5,16 +5,31 @@ matrix and the vectors are tables, so neither has to fit in one machine's memory
 """
 
 import math
+import sys
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.operators.search.index import field_tokens
+from crawlweave.learning.cooccurrence import Batches, Cooccurrences
 from crawlweave.operators.search.scoring import SCORE_DECIMALS
-from crawlweave.plans.lineage import materialize, materialize_measured, write_table
+from crawlweave.plans.frames import task_count
+from crawlweave.plans.lineage import materialize, write_table
 from crawlweave.plans.ordering import top_per_group
-from crawlweave.plans.skew import lookup, pair_up
+from crawlweave.plans.skew import lookup
+
+# The executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A larger bucket is cut into tiles of about this many searched terms by as many candidates.
+TILE_TERMS = 16_384
+# About this many vectors go to one task, which holds this many similarities at a time.
+_TASK_VECTORS = 1_000_000
+_SCORES_AT_ONCE = 250_000
 
 
 def learn_vectors(
@@ -33,15 +48,13 @@ def learn_vectors(
         dimensions: The length of a vector.
         iterations: How often the vectors are multiplied by the matrix.
     """
-    matrix, axes = materialize(_associations(pages, window)), range(dimensions)
-    start = f"transform(sequence(1, {dimensions}), axis -> xxhash64(context, axis) / 9.3e18)"
-    reached = matrix.withColumn("vector", F.expr(start))
+    matrix, axes = Cooccurrences.count(pages, window), range(dimensions)
+    start = f"transform(sequence(1, {dimensions}), axis -> xxhash64(term, axis) / 9.3e18)"
+    basis = matrix.terms.withColumn("vector", F.expr(start))
     for remaining in reversed(range(iterations)):
-        sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in axes)
-        vectors = materialize(reached.groupBy("term").agg(F.expr(f"array({sums}) AS vector")))
+        vectors = materialize(matrix.times(basis, dimensions))
         if remaining:
-            basis = materialize(_orthonormal(vectors, dimensions).toDF("context", "vector"))
-            reached = lookup(matrix, basis, "context")
+            basis = _orthonormal(vectors, dimensions)
     lengths = vectors.selectExpr("*", f"sqrt({_dot('vector', 'vector', dimensions)}) AS length")
     scaled = ", ".join(f"vector[{axis}] / length" for axis in axes)
     units = lengths.where("length > 0").selectExpr("term", f"array({scaled}) AS vector")
@@ -56,46 +69,91 @@ def related_terms(
     In each of ``tables``, random hyperplanes hash all vectors into buckets of about
     ``bucket_terms``, and a term is compared with all that share a bucket with it, so a neighbor is
     found the more surely the closer it is. Terms that no hyperplane separates make a larger bucket,
-    whose pairs of a searched term and a candidate are spread over many tasks.
+    whose pairs of a searched term and a candidate are spread over many tasks. Only the ``k`` best
+    of a term's pairs in a bucket or tile ever become rows.
     """
     count, dimensions = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     bits = max(math.ceil(math.log2(max(count, 1) / bucket_terms)), 0)
     planes = np.random.default_rng(1).normal(size=(tables if bits else 1, bits, dimensions))
-    sides = f"transform(planes, plane -> {_product('plane')} > 0)"
+    searched = terms.selectExpr("term", "true AS searched").distinct()
+    marked = vectors.join(searched, "term", "left")
     hashed = materialize(
-        vectors.selectExpr("*", f"posexplode({_literal(planes)}) AS (table, planes)").selectExpr(
-            "term", "vector", f"xxhash64(table, {sides}) AS bucket"
+        marked.selectExpr("term", "vector", "searched IS NOT NULL AS searched").mapInArrow(
+            partial(_with_buckets, planes=planes),
+            "term string, vector array<double>, searched boolean, buckets array<bigint>",
         )
     )
-    searched = lookup(hashed, terms.select("term"), "term", "semi")
-    similarity = f"round({_dot('vector', 'related', dimensions)}, {SCORE_DECIMALS}) AS similarity"
-    order = [F.desc("similarity"), "related_term"]
-    scored = (
-        pair_up(searched, hashed.toDF("related_term", "related", "bucket"), "bucket")
-        .where("term != related_term")
-        .selectExpr("bucket", "term", "related_term", similarity)
+    # Most tiles are tiny, so they are scored in lots.
+    spark, size = vectors.sparkSession, count * len(planes)
+    lot = f"pmod(xxhash64(bucket, tile), {task_count(spark, size, TILE_TERMS)}) AS lot"
+    offers = (
+        _in_tiles(hashed.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket"))
+        .selectExpr("*", lot)
+        .repartition(task_count(spark, size, _TASK_VECTORS), "lot")
+        .groupBy("lot")
+        .applyInArrow(
+            lambda rows: _best_per_tile(rows, k),
+            "term string, related_term string, similarity double",
+        )
     )
-    offers = top_per_group(scored, ["bucket", "term"], order, k).drop("bucket", "position")
-    best = top_per_group(offers.where("similarity > 0").distinct(), ["term"], order, k)
+    best = top_per_group(offers.distinct(), ["term"], [F.desc("similarity"), "related_term"], k)
     return best.select("term", "position", "related_term", "similarity")
 
 
-def _associations(pages: DataFrame, window: int) -> DataFrame:
-    """The symmetric matrix, as the ``weight`` of each ``term`` and ``context``."""
-    words = field_tokens(pages).selectExpr("tokens", "posexplode_outer(tokens) AS (place, word)")
-    nearby = words.selectExpr("word", f"explode(slice(tokens, place + 2, {window})) AS other")
-    unordered, size = materialize_measured(
-        nearby.where("word != other")
-        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
-        .count(),
-        pairs=F.expr("2 * coalesce(sum(count), 0)"),
+def _with_buckets(batches: Batches, planes: np.ndarray) -> Batches:
+    """Add one bucket per table, numbered by the table and the vector's side of each plane."""
+    tables, bits, dimensions = planes.shape
+    for batch in batches:
+        matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+        sides = np.einsum("vd,tbd->vtb", matrix, planes) > 0
+        buckets = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        offsets = np.arange(len(batch) + 1) * tables
+        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each member of a bucket in every ``tile`` in which it ``asks`` or is ``offered``."""
+    grids = members.groupBy("bucket").agg(
+        F.expr(f"greatest(ceil(count_if(searched) / {TILE_TERMS}), 1) AS height"),
+        F.expr(f"ceil(count(*) / {TILE_TERMS}) AS width"),
+    )
+    down = "sequence(x, x + (height - 1) * width, width)"
+    across = "IF(searched, sequence(y * width, (y + 1) * width - 1), array())"
+    return (
+        lookup(members, materialize(grids.where("width > 1")), "bucket", "left")
+        .fillna(1, ["height", "width"])
+        .selectExpr("*", "pmod(hash(term), height) AS y", "pmod(xxhash64(term), width) AS x")
+        .selectExpr("*", f"explode(IF(width = 1, array(0L), array_union({down}, {across}))) tile")
+        .selectExpr("*", "searched AND tile DIV width = y AS asks", "tile % width = x AS offered")
+        .select("bucket", "tile", "term", "vector", "asks", "offered")
     )
-    pairs = unordered.selectExpr("stack(2, a, b, b, a) AS (term, context)", "count")
-    uses = pairs.groupBy("term").agg(F.sum("count").alias("uses"))
-    pairs = lookup(lookup(pairs, uses, "term"), uses.toDF("context", "context_uses"), "context")
-    evidence = f"count * ln({size['pairs']}D * count / uses / context_uses) AS evidence"
-    telling = pairs.selectExpr("term", "context", evidence).where("evidence > 0")
-    return telling.selectExpr("term", "context", "sqrt(evidence) AS weight")
+
+
+def _best_per_tile(rows: pa.Table, k: int) -> pa.Table:
+    """For each term that asks in a tile, the ``k`` offered there of highest positive cosine."""
+    rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", "term")])
+    matrix = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    bucket, tile, asks, offered = (
+        rows[name].to_numpy() for name in ("bucket", "tile", "asks", "offered")
+    )
+    scale, found = 10.0**SCORE_DECIMALS, [np.empty((3, 0), np.int64)]
+    for own in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(bucket) | np.diff(tile)) + 1):
+        asking, others = own[asks[own]], own[offered[own]][::-1]
+        if not (size := len(others)):
+            continue
+        columns, step = matrix[others].T, math.ceil(_SCORES_AT_ONCE / size)
+        for start in range(0, len(asking), step):
+            some = asking[start : start + step]
+            # One whole number orders the pairs by rounded similarity, and equal ones by term.
+            keys = np.rint(matrix[some] @ columns * scale) * size + np.arange(size)
+            keys[some[:, None] == others] = 0
+            best = np.partition(keys, -min(k, size))[:, -k:].astype(np.int64)
+            positive = best >= size
+            units, places = np.divmod(best[positive], size)
+            found.append([some.repeat(positive.sum(axis=1)), others[places], units])
+    terms, related, units = np.hstack(found)
+    columns = [rows["term"].take(terms), rows["term"].take(related), units / scale]
+    return pa.table(columns, ["term", "related_term", "similarity"])
 
 
 def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -111,16 +169,13 @@ def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
     squares, directions = np.linalg.eigh([row[1:] for row in sorted(rows)])
     kept = squares > 1e-12 * squares.max()
     whitening = directions[:, kept] / np.sqrt(squares[kept]) @ directions[:, kept].T
-    return vectors.selectExpr("term", f"transform({_literal(whitening)}, row -> {_product('row')})")
+    turned = f"transform({_literal(whitening)}, row -> {_dot('vector', 'row', dimensions)})"
+    return vectors.withColumn("vector", F.expr(turned))
 
 
 def _dot(left: str, right: str, dimensions: int) -> str:
     return " + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(dimensions))
 
 
-def _product(other: str) -> str:
-    return f"aggregate(zip_with(vector, {other}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
-
-
 def _literal(values: np.ndarray) -> str:
     return f"from_json('{values.tolist()}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
