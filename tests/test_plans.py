@@ -169,3 +169,8 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_settings_of_the_sessions_owner_are_kept(large_scale):
     threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
     assert large_scale.conf.get(threshold) == "8k"
+
+
+def test_tables_are_written_with_a_dense_codec(spark):
+    (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert file.endswith(".zstd.parquet")
