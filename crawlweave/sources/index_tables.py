@@ -23,6 +23,7 @@ from crawlweave.operators.search.index import (
 )
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.lineage import measured
+from crawlweave.plans.sieve import only
 from crawlweave.sources.snapshots import Draft, Snapshot
 
 POSTINGS, PLACES, TERMS, RETIRED = "index_postings", "index_places", "index_terms", "index_retired"
@@ -72,7 +73,7 @@ def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: Dat
     """
     index = read_index(draft.base)
     draft.properties[_GENERATION] += 1
-    old, new = (pages.join(changed, "url_id", "semi") for pages in (before, after))
+    old, new = (only(pages, changed, "url_id") for pages in (before, after))
     fresh = {
         POSTINGS: _for_storage(page_postings(new), draft),
         RETIRED: _with_generation(changed.select("url_id"), draft),
