@@ -7,11 +7,13 @@ from crawlweave.functions import json_text
 from crawlweave.functions.text import token_spans, tokens, without_separator
 from crawlweave.operators.search.index import SearchIndex
 from crawlweave.operators.search.searches import fingerprint, search_terms, searched_terms
-from crawlweave.plans.frames import spread
 from crawlweave.plans.lineage import materialize
+from crawlweave.plans.sieve import candidates
 from crawlweave.plans.skew import lookup, pair_up
 
 UNKNOWN_LANGUAGE = "unknown"
+# The hits of a page meet its text in groups of about this many at most.
+GROUP_HITS = 1024
 
 
 def with_snippets(
@@ -20,13 +22,19 @@ def with_snippets(
     """Add to each hit its page's ``title`` and ``icon`` and a ``snippet`` of the content.
 
     The snippet is the original text from ``context`` tokens before the first matching token to as
-    many after it, and null if only another field matches. A page is tokenized once for all its
-    hits.
+    many after it, and null if only another field matches. A page is tokenized after it has met
+    its hits, once for a whole group of them, so only the plain texts of shown pages are shuffled.
     """
     hits = materialize(hits.join(searches.select("search", "terms").distinct(), "search"))
-    shown = spread(pages.join(hits.select("url_id").distinct(), "url_id", "semi"), "url_id")
-    shown = shown.select(
+    crowded = hits.groupBy("url_id").agg(F.expr(f"ceil(count(*) / {GROUP_HITS}) AS _groups"))
+    groups = (
+        lookup(hits, materialize(crowded.where("_groups > 1")), "url_id", "left")
+        .groupBy("url_id", F.expr("pmod(xxhash64(search), _groups) AS _group"))
+        .agg(F.collect_list(F.struct(*hits.drop("url_id").columns)).alias("hits"))
+    )
+    shown = lookup(groups, candidates(pages, hits, "url_id"), "url_id").select(
         "url_id",
+        "hits",
         "title",
         "icon",
         tokens("content").alias("tokens"),
@@ -34,7 +42,7 @@ def with_snippets(
     )
     match = "array_min(transform(terms, term -> nullif(array_position(tokens, term), 0)))"
     passages = (
-        lookup(hits, shown, "url_id")
+        shown.selectExpr("* EXCEPT (hits)", "inline(hits)")
         .withColumn("match", F.expr(f"int({match})"))
         .withColumn("first", F.expr(f"greatest(match - {context}, 1)"))
         .withColumn("passage", F.expr(f"slice(spans, first, match + {context} - first + 1)"))
