@@ -89,9 +89,13 @@ def per_field_sums(value: str) -> dict[str, Column]:
     return {name: F.expr(f"sum(IF(field = '{name}', {value}, 0))") for name in TEXT_FIELDS}
 
 
-def field_tokens(pages: DataFrame) -> DataFrame:
-    """The ``tokens`` of every ``url_id`` and ``field`` that is not null."""
-    texts = spread(pages.select("url_id", *TEXT_FIELDS), "url_id")
+def field_tokens(pages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The ``tokens`` of every ``url_id`` and ``field`` that is not null.
+
+    With ``tasks``, the pages are first dealt evenly over that many partitions.
+    """
+    texts = pages.select("url_id", *TEXT_FIELDS)
+    texts = texts.repartition(tasks, "url_id") if tasks else spread(texts, "url_id")
     pairs = ", ".join(f"'{name}', {name}" for name in TEXT_FIELDS)
     fields = texts.selectExpr("url_id", f"stack({len(TEXT_FIELDS)}, {pairs}) AS (field, text)")
     return fields.dropna(subset="text").select("url_id", "field", tokens("text").alias("tokens"))
@@ -103,17 +107,17 @@ def vocabulary(pages: DataFrame) -> DataFrame:
     return spread(pages, "url_id").select(terms).groupBy("term").agg(F.count("*").alias("pages"))
 
 
-def page_places(pages: DataFrame) -> DataFrame:
+def page_places(pages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every ``term`` at its ``place`` in a page's field, with the term ``following`` it."""
-    words = field_tokens(pages).selectExpr("*", "posexplode_outer(tokens) AS (place, term)")
+    words = field_tokens(pages, tasks).selectExpr("*", "posexplode_outer(tokens) AS (place, term)")
     return words.where("place < size(tokens)").selectExpr(
         "term", "get(tokens, place + 1) AS following", "url_id", "field", "place"
     )
 
 
-def page_postings(pages: DataFrame) -> DataFrame:
+def page_postings(pages: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per field, term and page, with the term's ``tf`` and the ``field_length``."""
-    return _counted_tokens(pages).drop("run")
+    return _counted_tokens(pages, tasks).drop("run")
 
 
 def partial_index(pages: DataFrame, terms: DataFrame) -> SearchIndex:
@@ -188,11 +192,11 @@ def posting_changes(old: SearchIndex, new: SearchIndex, url_ids: DataFrame) -> D
     )
 
 
-def _counted_tokens(pages: DataFrame) -> DataFrame:
+def _counted_tokens(pages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Postings without a shuffle: a field's tokens are sorted, and each ``run`` of them is one."""
     starts = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i - 1) <=> get(sorted, i))"
     return (
-        field_tokens(pages)
+        field_tokens(pages, tasks)
         .selectExpr("url_id", "field", "sort_array(tokens) AS sorted")
         .selectExpr("*", f"{starts} AS starts")
         # With an inner explode the optimizer would tokenize again, just to test for emptiness.

@@ -22,8 +22,10 @@ from crawlweave.operators.search.index import (
     term_changes,
 )
 from crawlweave.plans.concurrency import run_together
+from crawlweave.plans.frames import task_count
 from crawlweave.plans.lineage import measured
 from crawlweave.plans.sieve import only
+from crawlweave.schemas import TEXT_FIELDS
 from crawlweave.sources.snapshots import Draft, Snapshot
 
 POSTINGS, PLACES, TERMS, RETIRED = "index_postings", "index_places", "index_terms", "index_retired"
@@ -32,6 +34,9 @@ TERM_CHANGES = "index_term_changes"
 _GENERATION = "index_generation"
 # The postings are rewritten when the retired pages outnumber this share of the live ones.
 MAX_RETIRED_SHARE = 0.5
+# A task sorts the postings of this much text, or this many stored ones: a few hundred MB in memory.
+TASK_TEXT_BYTES = 16_000_000
+TASK_POSTINGS = 2_000_000
 
 
 def has_index(snapshot: Snapshot) -> bool:
@@ -52,9 +57,10 @@ def read_index(snapshot: Snapshot) -> SearchIndex:
 def write_index(draft: Draft, pages: DataFrame, places: bool = False) -> None:
     """Index ``pages`` in place of any earlier index, with ``places`` if that had them too."""
     draft.properties[_GENERATION] = 0
-    postings = draft.replace(POSTINGS, _for_storage(page_postings(pages), draft))
+    tasks = _sorting_tasks(pages)
+    postings = draft.replace(POSTINGS, _for_storage(page_postings(pages, tasks), draft))
     if places or PLACES in draft.tables:
-        draft.replace(PLACES, _for_storage(page_places(pages), draft))
+        draft.replace(PLACES, _for_storage(page_places(pages, tasks), draft))
     draft.drop(RETIRED)
     draft.drop(TERM_CHANGES)
     write = partial(draft.replace, TERMS)
@@ -74,12 +80,13 @@ def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: Dat
     index = read_index(draft.base)
     draft.properties[_GENERATION] += 1
     old, new = (only(pages, changed, "url_id") for pages in (before, after))
+    tasks = _sorting_tasks(after, changed)
     fresh = {
-        POSTINGS: _for_storage(page_postings(new), draft),
+        POSTINGS: _for_storage(page_postings(new, tasks), draft),
         RETIRED: _with_generation(changed.select("url_id"), draft),
     }
     if PLACES in draft.tables:
-        fresh[PLACES] = _for_storage(page_places(new), draft)
+        fresh[PLACES] = _for_storage(page_places(new, tasks), draft)
     added, *_ = run_together(draft.base.spark, [partial(draft.append, *t) for t in fresh.items()])
     page_count, growth = _write_counts(
         partial(draft.append, TERM_CHANGES),
@@ -92,7 +99,9 @@ def update_index(draft: Draft, before: DataFrame, after: DataFrame, changed: Dat
     updated = draft.preview()
     if updated.read(RETIRED).count() > MAX_RETIRED_SHARE * page_count:
         for name in fresh.keys() - {RETIRED}:
-            draft.replace(name, _for_storage(_live_rows(updated, name), draft))
+            tasks = task_count(updated.spark, updated.read(name).count(), TASK_POSTINGS)
+            live = _live_rows(updated, name).repartition(tasks, "url_id")
+            draft.replace(name, _for_storage(live, draft))
         draft.replace(TERMS, _current_terms(updated))
         draft.drop(RETIRED)
         draft.drop(TERM_CHANGES)
@@ -117,6 +126,18 @@ def _with_generation(rows: DataFrame, draft: Draft) -> DataFrame:
     return rows.withColumn("generation", F.lit(draft.properties[_GENERATION]))
 
 
+def _sorting_tasks(pages: DataFrame, ids: DataFrame | None = None) -> int:
+    """How many tasks the text of the pages needs, or of those with ``ids``.
+
+    The size of the files is no guide: postings take over twenty times as much room in a sort.
+    """
+    sizes = pages.select("url_id", F.octet_length(F.concat_ws(" ", *TEXT_FIELDS)).alias("bytes"))
+    if ids is not None:
+        sizes = sizes.join(ids, "url_id", "semi")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    return task_count(pages.sparkSession, total, TASK_TEXT_BYTES)
+
+
 def _for_storage(postings: DataFrame, draft: Draft) -> DataFrame:
     """Files stay divided by page, which is even; sorting them lets a reader skip to a term."""
     return _with_generation(postings, draft).sortWithinPartitions("term")
