@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlweave.operators.ingest import staging
 from crawlweave.operators.ingest.addresses import AddressBook, address_book, mentions
+from crawlweave.plans.sieve import without
 from crawlweave.plans.skew import lookup
 from crawlweave.schemas import CONTENT_FIELDS
 from crawlweave.state import CrawlState
@@ -136,7 +137,9 @@ def upsert_redirects(redirects: DataFrame, writes: DataFrame, book: AddressBook)
     rows = last.selectExpr(
         "id AS source_url_id", "target_id AS destination_url_id", "redirect_type", "written_at"
     )
-    return _upsert(redirects, rows, book.ids_with("redirect_version", "source_url_id"))
+    written = book.ids_with("redirect_version", "source_url_id")
+    kept = redirects.join(written, "source_url_id", "anti")
+    return kept.unionByName(_dated(rows, redirects, "source_url_id"))
 
 
 def merge_redirects(redirects: DataFrame, records: DataFrame, book: AddressBook) -> DataFrame:
@@ -157,7 +160,7 @@ def extract_links(records: DataFrame, book: AddressBook) -> DataFrame:
 
 def replace_outlinks(links: DataFrame, records: DataFrame, book: AddressBook) -> DataFrame:
     """Replace all links out of each fetched URL. A record without links leaves none."""
-    kept = lookup(links, book.ids_with("fetch_version", "source_url_id"), "source_url_id", "anti")
+    kept = without(links, book.ids_with("fetch_version", "source_url_id"), "source_url_id")
     return kept.unionByName(extract_links(records, book))
 
 
@@ -169,7 +172,8 @@ def canonical_pages(records: DataFrame, book: AddressBook) -> DataFrame:
 
 def upsert_pages(pages: DataFrame, records: DataFrame, book: AddressBook) -> DataFrame:
     """Insert pages or overwrite all their content, nulls included. ``created_at`` stays."""
-    return _upsert(pages, canonical_pages(records, book), book.ids_with("page_version", "url_id"))
+    kept = without(pages, book.ids_with("page_version", "url_id"), "url_id")
+    return kept.unionByName(_dated(canonical_pages(records, book), pages, "url_id"))
 
 
 def _winners(records: DataFrame, book: AddressBook, address: str, version: str) -> DataFrame:
@@ -190,10 +194,9 @@ def _with_target_id(rows: DataFrame, book: AddressBook) -> DataFrame:
     return lookup(rows, targets, "target").where("first_seen_at <= received_at")
 
 
-def _upsert(table: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Put ``rows`` in place of those with ``keys``; new ones are created at ``written_at``."""
-    (key,) = keys.columns
+def _dated(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with their ``created_at`` in ``table``; new ones are created at ``written_at``."""
     dated = rows.join(table.select(key, "created_at"), key, "left").withColumn(
         "created_at", F.coalesce("created_at", "written_at")
     )
-    return table.join(keys, key, "anti").unionByName(dated.drop("written_at"))
+    return dated.drop("written_at")
