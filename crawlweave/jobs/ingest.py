@@ -13,6 +13,7 @@ from crawlweave.operators.ingest.addresses import AddressBook
 from crawlweave.operators.ingest.replay import replay
 from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.lineage import materialize_measured
+from crawlweave.plans.sieve import candidates
 from crawlweave.plans.skew import lookup, unseen
 from crawlweave.sources.archive import read_archive
 from crawlweave.sources.snapshots import Tables
@@ -172,12 +173,11 @@ def _take_in(store: Store, batches: DataFrame) -> _Intake:
     checked, size = materialize_measured(payloads.check_batches(fresh), rows=F.count("*"))
     faults = payloads.batch_faults(checked).groupBy("batch_id")
     faults = faults.agg(F.expr("sort_array(collect_list(struct(position, rule))) AS faults"))
+    rejected = lookup(candidates(batches, faults, "batch_id"), faults, "batch_id")
     side_rows = {
         side_tables.SEEN_BATCHES: checked.where("position <= 0").select(
             "batch_id", "received_at", "rejected"
         ),
-        side_tables.REJECTED_BATCHES: lookup(batches, faults, "batch_id").dropDuplicates(
-            ["batch_id"]
-        ),
+        side_tables.REJECTED_BATCHES: rejected.dropDuplicates(["batch_id"]),
     }
     return _Intake(payloads.accepted(checked), side_rows, is_empty=not size["rows"])
