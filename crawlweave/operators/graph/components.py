@@ -1,5 +1,6 @@
 """Connected and strongly connected components of graphs with ``bigint`` node ids."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,14 @@ from crawlweave.operators.graph.contraction import (
 from crawlweave.operators.graph.shortcuts import chain_shortcuts, settle_with_shortcuts
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize, materialize_measured
-from crawlweave.plans.propagation import Graph
+from crawlweave.plans.propagation import Graph, prepared_graph, until_settled
+from crawlweave.plans.sessions import in_session
 from crawlweave.plans.skew import lookup
 
 # The label of the node that a sweep starts from; no other is lower.
 _PIVOT_LABEL = -(2**63)
+# A sweep takes this many steps over all edges, and the rest over those that can still matter.
+OPENING_STEPS = 9
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
@@ -130,7 +134,8 @@ def _sweep(edges: DataFrame, pivot: int, seed: int = 0) -> DataFrame:
     """Per ``id`` on an edge, the lowest label ``upstream`` and ``downstream``, its own included.
 
     A node's own label is its hash, shifted so that ``pivot`` gets the lowest. xxHash maps 64 bits
-    one to one, so no two nodes share a label.
+    one to one, so no two nodes share a label. That of the pivot soon reaches most nodes and is
+    final, so the edges that lead to them are left out of the many later steps.
     """
     own = f"xxhash64({seed}, id) ^ xxhash64({seed}, {pivot}L) ^ {_PIVOT_LABEL}L"
 
@@ -152,12 +157,27 @@ def _sweep(edges: DataFrame, pivot: int, seed: int = 0) -> DataFrame:
             "(offered_up < upstream OR offered_down < downstream) IS TRUE AS changed",
         )
 
-    return settle_with_shortcuts(
-        _in_both_directions(edges),
-        own_labels,
+    with prepared_graph(_in_both_directions(edges)) as graph:
+        labels, settled = until_settled(own_labels(graph), partial(spread, graph), OPENING_STEPS)
+    labels = in_session(labels, edges.sparkSession)
+    if settled:
+        return labels
+
+    labels = materialize(labels)
+    receivers = labels.selectExpr(
+        "id AS destination", "stack(2, true, upstream, false, downstream) AS (forward, label)"
+    ).where(f"label != {_PIVOT_LABEL}")
+    live = lookup(_in_both_directions(edges), receivers, ["destination", "forward"], "semi")
+    live = materialize(live)
+    ends = materialize(Graph(live).nodes())
+    moved = settle_with_shortcuts(
+        live,
+        lambda _: labels.join(ends, "id", "semi"),
         spread,
         lambda: _in_both_directions(chain_shortcuts(edges)),
+        OPENING_STEPS,
     )
+    return materialize(labels.join(ends, "id", "anti").unionByName(moved))
 
 
 def _in_both_directions(edges: DataFrame) -> DataFrame:

@@ -24,10 +24,11 @@ def settle_with_shortcuts(
     start: Callable[[Graph], DataFrame],
     step: Callable[[Graph, DataFrame], DataFrame],
     shortcuts: Callable[[], DataFrame],
+    steps_taken: int = 0,
 ) -> DataFrame:
     """Run ``until_settled`` over ``edges``, and add ``shortcuts()`` to them if it takes long."""
     with prepared_graph(edges) as graph:
-        values, settled = until_settled(start(graph), partial(step, graph), PATIENCE)
+        values, settled = until_settled(start(graph), partial(step, graph), PATIENCE - steps_taken)
     if not settled:
         with prepared_graph(edges.unionByName(shortcuts())) as graph:
             values, _ = until_settled(values, partial(step, graph))
