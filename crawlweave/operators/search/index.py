@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlweave.functions.text import tokens
-from crawlweave.plans.frames import spread, union_all
+from crawlweave.plans.frames import divided, spread, union_all
 from crawlweave.plans.lineage import materialize_measured
 from crawlweave.plans.skew import lookup
 from crawlweave.schemas import TEXT_FIELDS
@@ -73,12 +73,16 @@ class SearchIndex:
         ``demand`` is the number of rows of ``terms`` that name the term.
         """
         demand = terms.groupBy("term").agg(F.count("*").alias("demand"))
-        statistics = self.term_statistics().join(demand, "term")
+        statistics, size = materialize_measured(
+            self.term_statistics().join(demand, "term"), postings=F.sum("df")
+        )
         weight = f"idf * tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * field_length / avgdl))"
         parts = [total.alias(field) for field, total in per_field_sums("weight").items()]
+        weighted = lookup(self.postings_of(terms), statistics, ["field", "term"]).withColumn(
+            "weight", F.expr(weight)
+        )
         return (
-            lookup(self.postings_of(terms), statistics, ["field", "term"])
-            .withColumn("weight", F.expr(weight))
+            divided(weighted, size["postings"], "term", "url_id")
             .groupBy("term", "demand", "url_id")
             .agg(F.sum("weight").alias("weight"), *parts)
         )
