@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlweave.functions.text import tokens
 from crawlweave.plans.frames import divided, spread, union_all
 from crawlweave.plans.lineage import materialize_measured
+from crawlweave.plans.sieve import only
 from crawlweave.plans.skew import lookup
 from crawlweave.schemas import TEXT_FIELDS
 
@@ -182,14 +183,17 @@ def _summed_per_term(counts: list[DataFrame]) -> DataFrame:
 
 
 def posting_changes(old: SearchIndex, new: SearchIndex, url_ids: DataFrame) -> DataFrame:
-    """Where the two indexes differ on the given pages: ``old_tf`` and ``new_tf``, 0 if absent."""
+    """Where the two indexes differ on the given pages: ``old_tf`` and ``new_tf``, 0 if absent.
+
+    The number of tasks follows the number of those pages and the mean length of a page.
+    """
     sides = [
         old.postings.selectExpr("url_id", "field", "term", "tf AS old_tf", "0L AS new_tf"),
         new.postings.selectExpr("url_id", "field", "term", "0L AS old_tf", "tf AS new_tf"),
     ]
+    expected = url_ids.count() * sum([*old.mean_lengths.values(), *new.mean_lengths.values()])
     return (
-        union_all(sides)
-        .join(url_ids, "url_id", "semi")
+        divided(only(union_all(sides), url_ids, "url_id"), expected, "url_id", "field", "term")
         .groupBy("url_id", "field", "term")
         .agg(F.sum("old_tf").alias("old_tf"), F.sum("new_tf").alias("new_tf"))
         .where("old_tf != new_tf")
