@@ -16,6 +16,7 @@ from crawlweave.plans.concurrency import run_together
 from crawlweave.plans.frames import union_all
 from crawlweave.plans.lineage import materialize
 from crawlweave.plans.ordering import with_preceding
+from crawlweave.plans.sieve import annotated, candidates, without
 from crawlweave.plans.skew import lookup
 from crawlweave.state import CrawlState
 
@@ -34,23 +35,24 @@ def replay(state: CrawlState, records: DataFrame, updates: DataFrame) -> Replay:
 
     An evicted address that a later batch names comes back under a new id, with nothing of its past.
     """
-    reports = materialize(last_reports(updates).join(state.urls.select("url", "id"), "url", "left"))
+    reported = candidates(state.urls.select("url", "id"), updates, "url")
+    reports = materialize(last_reports(updates).join(reported, "url", "left"))
     deaths = reports.where("last_fatal_at IS NOT NULL")
-    mentioned = lookup(mentions(records), deaths.select("url", "last_fatal_at"), "url", "left")
+    mentioned = annotated(mentions(records), deaths.select("url", "last_fatal_at"), "url")
     before_death = F.expr("(received_at <= last_fatal_at) IS TRUE")
     fatal = updates.where(FATAL).selectExpr("url", "reported_at AS at", "true AS fatal")
 
-    evictions, breaks, last_id = run_together(
+    evictions, breaks, dead_ids, last_id = run_together(
         records.sparkSession,
         [
             lambda: _count_evictions(mentioned.where(before_death), fatal, deaths),
             lambda: _redirect_breaks(state, records, fatal, deaths),
+            lambda: materialize(deaths.where("id IS NOT NULL").select("id")),
             state.highest_id,
         ],
     )
-    dead_ids = deaths.where("id IS NOT NULL").select("id")
     book = address_book(
-        state.urls.join(dead_ids, "id", "anti"),
+        without(state.urls, dead_ids, "id"),
         last_id,
         union_all([mentioned.where(~before_death), breaks]),
     )
@@ -101,9 +103,10 @@ def _redirect_breaks(
     )
     writes = lookup(writes, deaths.select("url", "last_fatal_at"), "url", "left")
     writes = writes.where("(received_at <= last_fatal_at) IS NOT TRUE").drop("last_fatal_at")
+    sources = state.urls.selectExpr("id AS source_url_id", "url")
     doomed = state.redirects.join(
         deaths.selectExpr("id AS destination_url_id", "url AS target"), "destination_url_id"
-    ).join(state.urls.selectExpr("id AS source_url_id", "url"), "source_url_id")
+    ).join(candidates(sources, state.redirects, "source_url_id"), "source_url_id")
 
     successive = with_preceding(
         union_all([writes, doomed.select("url", "target")]),

@@ -2,29 +2,42 @@
 
 The ids are folded into a bitmap of bounded size, which is broadcast however many they are. A row
 whose bit is not set cannot match and stays where it is. An exact join decides on the others.
+An id is an integer or a string, for which its hash stands in the bitmap.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.plans.frames import union_all
+from crawlweave.plans.skew import lookup
+
 # The most 64-bit words in a bitmap. A prime, so that ids with a common stride use them all.
 BITMAP_WORDS = 524_287
 
 
 def candidates(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose integer ``key`` occurs in ``ids``, and maybe others, without a shuffle."""
+    """All ``rows`` whose ``key`` occurs in ``ids``, and maybe others, without a shuffle."""
     return _marked(rows, ids, key).where("_marked").select(rows.columns)
 
 
 def only(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Exactly the ``rows`` whose integer ``key`` is among the distinct ``ids``."""
+    """Exactly the ``rows`` whose ``key`` is among the distinct ``ids``."""
     return _decided(rows, ids, key, "semi")
 
 
 def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The ``rows`` that ``only`` leaves out. They are read twice."""
-    clear = _marked(rows, ids, key).where("NOT _marked").select(rows.columns)
-    return _decided(rows, ids, key, "anti").union(clear)
+    return _decided(rows, ids, key, "anti").union(_clear(rows, ids, key))
+
+
+def annotated(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join for a ``table`` that concerns few of the ``rows``. They are read twice."""
+    joined = lookup(candidates(rows, table, key), table, key, "left")
+    return union_all([joined, _clear(rows, table, key)])
+
+
+def _clear(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    return _marked(rows, ids, key).where("NOT _marked").select(rows.columns)
 
 
 def _decided(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
@@ -35,8 +48,9 @@ def _decided(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    word = F.expr(f"pmod(shiftright({key}, 6), {BITMAP_WORDS}) AS _word")
-    bit = f"shiftleft(1L, int({key} & 63))"
+    number = f"xxhash64({key})" if dict(rows.dtypes)[key] == "string" else key
+    word = F.expr(f"pmod(shiftright({number}, 6), {BITMAP_WORDS}) AS _word")
+    bit = f"shiftleft(1L, int({number} & 63))"
     bitmap = ids.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
     probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     return probed.withColumn("_marked", F.expr(f"coalesce(_bits & {bit}, 0) != 0"))
