@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlweave.operators.search.index import SearchIndex
-from crawlweave.plans.lineage import materialize
+from crawlweave.plans.frames import divided
+from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.ordering import top_per_group
 from crawlweave.plans.skew import lookup, pair_up
 
@@ -32,13 +33,17 @@ def best_phrase_pages(index: SearchIndex, searches: DataFrame, k: int = 10) -> D
     found = materialize(lookup(grams, asked.select("gram").distinct(), "gram", "semi"))
 
     counted = lookup(asked, found.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
-    anchors = materialize(top_per_group(counted, ["search"], ["count", "shift"], 1))
+    anchors, size = materialize_measured(
+        top_per_group(counted, ["search"], ["count", "shift"], 1),
+        expected=F.expr("sum(count * grams)"),
+    )
     starts = pair_up(found, anchors, "gram").selectExpr(
         "search", "url_id", "field", "place - shift AS start"
     )
     expected = lookup(starts, asked, "search").withColumn("place", F.expr("start + shift"))
+    confirmed = lookup(expected, found, ["url_id", "field", "place", "gram"])
     occurrences = (
-        lookup(expected, found, ["url_id", "field", "place", "gram"])
+        divided(confirmed, size["expected"], "search", "url_id")
         .groupBy("search", "url_id", "field", "start", "grams")
         .count()
         .where("count = grams")

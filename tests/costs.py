@@ -9,6 +9,7 @@ from uuid import uuid4
 class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    most_tasks: int = 0
 
 
 @contextmanager
@@ -24,7 +25,8 @@ def measured_costs(spark):
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
-        if tracker.getStageInfo(number):
+        if info := tracker.getStageInfo(number):
+            costs.most_tasks = max(costs.most_tasks, info.numTasks)
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.shuffled_rows += stage.shuffleWriteRecords()
