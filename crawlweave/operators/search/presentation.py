@@ -7,7 +7,8 @@ from crawlweave.functions import json_text
 from crawlweave.functions.text import token_spans, tokens, without_separator
 from crawlweave.operators.search.index import SearchIndex
 from crawlweave.operators.search.searches import fingerprint, search_terms, searched_terms
-from crawlweave.plans.lineage import materialize
+from crawlweave.plans.frames import divided
+from crawlweave.plans.lineage import materialize, materialize_measured
 from crawlweave.plans.sieve import candidates
 from crawlweave.plans.skew import lookup, pair_up
 
@@ -102,7 +103,7 @@ def suggest_spellings(index: SearchIndex, queries: DataFrame) -> DataFrame:
     word is expanded only if the other side has one of nearly its length.
     """
     described = ("*", "length(term) AS length", "unhex(sha2(term, 224)) AS key")
-    dictionary = index.terms.select("term").distinct().selectExpr(*described)
+    dictionary = index.terms.groupBy("term").agg(F.sum("df").alias("df")).selectExpr(*described)
     searched = searched_terms(queries).join(dictionary.select("term", "length"), "term", "left")
     unknown = materialize(searched.where("length IS NULL").drop("length").selectExpr(*described))
 
@@ -113,7 +114,9 @@ def suggest_spellings(index: SearchIndex, queries: DataFrame) -> DataFrame:
     offers = _patterns(dictionary, unknown, substituted)
     offers = materialize(lookup(offers, wanted.select("pattern").distinct(), "pattern", "semi"))
 
-    offered = index.postings_of(dictionary.join(offers.select("key").distinct(), "key"))
+    near = dictionary.join(offers.select("key").distinct(), "key").select("term", "df")
+    near, size = materialize_measured(near, postings=F.sum("df"))
+    offered = divided(index.postings_of(near), size["postings"], "term", "url_id")
     words = offered.groupBy("term").agg(F.count_distinct("url_id").alias("pages"))
     words = materialize(words.selectExpr("term AS suggestion", "pages", described[-1]))
     # The words of one pattern differ only in the symbol at its wildcard.
